@@ -154,3 +154,278 @@ def legacy_only_ratio(spark: SparkSession, root: str) -> DataFrame:
 def duplicate_field_diff(spark: SparkSession, root: str) -> DataFrame:
     (t,) = _t(spark, root, "tickets")
     return R.duplicate_field_diff(t)
+
+
+# --- shared inputs -------------------------------------------------------------------------------
+
+def _canon_roster(spark, root):
+    t, a = _t(spark, root, "tickets", "agents")
+    return C.attach_roster(C.canonical_rows(t), a)
+
+
+def _canon_orders(spark, root, with_products=True):
+    """Canonical rows with the resolved order (and products for replacement cost)."""
+    t, o = _t(spark, root, "tickets", "shop_orders")
+    df = C.resolve_orders(C.canonical_rows(t), o)
+    if with_products:
+        (p,) = _t(spark, root, "products")
+        df = C.attach_products(df, p)
+    return df
+
+
+def _register(spark, root, rank=True):
+    from refundlens.plans import controls as X
+    return X.exception_register(_canon_orders(spark, root), rank=rank)
+
+
+def _flagged_refunds(spark, root):
+    (t,) = _t(spark, root, "tickets")
+    return C.with_text_flags(C.canonical_refunds(t), refunds_only=False)
+
+
+# --- refund and agent reports --------------------------------------------------------------------
+
+def monthly_refunds(spark: SparkSession, root: str) -> DataFrame:
+    """Canonical refunds per creation month: count, value, average."""
+    from refundlens.plans import reports as RP
+    (t,) = _t(spark, root, "tickets")
+    return RP.monthly_refunds(C.canonical_rows(t))
+
+
+def quarterly_refunds(spark: SparkSession, root: str) -> DataFrame:
+    from refundlens.plans import reports as RP
+    (t,) = _t(spark, root, "tickets")
+    return RP.quarterly_refunds(C.canonical_rows(t))
+
+
+def reason_summary(spark: SparkSession, root: str) -> DataFrame:
+    from refundlens.plans import reports as RP
+    (t,) = _t(spark, root, "tickets")
+    return RP.reason_summary(C.canonical_rows(t))
+
+
+def approx_reason_median(spark: SparkSession, root: str) -> DataFrame:
+    from refundlens.plans import reports as RP
+    (t,) = _t(spark, root, "tickets")
+    return RP.approx_reason_median(C.canonical_rows(t))
+
+
+def reason_by_month(spark: SparkSession, root: str) -> DataFrame:
+    from refundlens.plans import reports as RP
+    (t,) = _t(spark, root, "tickets")
+    return RP.reason_by_month(C.canonical_rows(t))
+
+
+def reason_by_quarter(spark: SparkSession, root: str) -> DataFrame:
+    from refundlens.plans import reports as RP
+    (t,) = _t(spark, root, "tickets")
+    return RP.reason_by_quarter(C.canonical_rows(t))
+
+
+def refund_incidence(spark: SparkSession, root: str) -> DataFrame:
+    from refundlens.plans import reports as RP
+    t, p, c = _t(spark, root, "tickets", "products", "customers")
+    return RP.refund_incidence(C.attach_customers(C.attach_products(C.canonical_rows(t), p), c))
+
+
+def agent_monthly(spark: SparkSession, root: str) -> DataFrame:
+    from refundlens.plans import reports as RP
+    return RP.agent_monthly(_canon_roster(spark, root))
+
+
+def agent_peer_zscore(spark: SparkSession, root: str) -> DataFrame:
+    from refundlens.plans import reports as RP
+    return RP.agent_peer_zscore(_canon_roster(spark, root)).drop("refund_value")
+
+
+def team_summary(spark: SparkSession, root: str) -> DataFrame:
+    from refundlens.plans import reports as RP
+    return RP.team_summary(_canon_roster(spark, root))
+
+
+def reason_mix(spark: SparkSession, root: str) -> DataFrame:
+    from refundlens.plans import reports as RP
+    return RP.reason_mix(_canon_roster(spark, root))
+
+
+def ticket_volume(spark: SparkSession, root: str) -> DataFrame:
+    from refundlens.plans import reports as RP
+    (t,) = _t(spark, root, "tickets")
+    return RP.ticket_volume(C.canonical_rows(t))
+
+
+def latest_quarter(spark: SparkSession, root: str) -> DataFrame:
+    from refundlens.plans import reports as RP
+    (t,) = _t(spark, root, "tickets")
+    return RP.latest_quarter(C.canonical_rows(t))
+
+
+def team_agents(spark: SparkSession, root: str, team: str = "logistics") -> DataFrame:
+    """Whole-period figures of one team's agents in agent-id order."""
+    from refundlens.plans import reports as RP
+    return RP.team_agents(RP.agent_peer_zscore(_canon_roster(spark, root)), team)
+
+
+def board_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """One row of headline figures for the audit board."""
+    from refundlens.plans import reports as RP
+    t, a = _t(spark, root, "tickets", "agents")
+    canon = C.canonical_rows(t)
+    raw = C.typed_tickets(t).agg(P.zero_money(F.sum("amount_raw")).alias("raw_total"))
+    tot = canon.where("has_refund").agg(P.zero_money(F.sum("amount_norm")).alias("canonical_total"),
+                                        F.count(F.lit(1)).alias("canonical_refunds"))
+    q = RP.quarterly_refunds(canon).where(F.col("quarter") != "unknown")
+    per_q = q.agg(F.count(F.lit(1)).alias("quarters"), F.sum("refund_value").alias("_qv"),
+                  F.max_by(F.struct("quarter", "refund_value"), "quarter").alias("_l"))
+    out = RP.agent_peer_zscore(C.attach_roster(canon, a)).agg(
+        F.count(F.when(F.col("outside_normal_range"), 1)).alias("outlier_agents"))
+    return (raw.crossJoin(tot).crossJoin(per_q).crossJoin(out)
+            .select("raw_total", "canonical_total", "canonical_refunds", "quarters",
+                    P.ratio("_qv", "quarters").alias("mean_per_quarter"),
+                    F.col("_l.quarter").alias("latest_quarter"), F.col("_l.refund_value").alias("latest_value"),
+                    "outlier_agents"))
+
+
+EXPLORER_EXAMPLE = {"months": ["2025-10", "2025-11", "2025-12"], "codes": ["GW-OTHER", "CANCEL"]}
+
+
+def _explorer_rows(spark, root, **filters):
+    from refundlens.plans import reports as RP
+    t, o, a = _t(spark, root, "tickets", "shop_orders", "agents")
+    refunds = C.attach_roster(C.resolve_orders(C.canonical_refunds(t), o), a)
+    return RP.explore_refunds(refunds, **filters)
+
+
+def explore_refunds(spark: SparkSession, root: str, **filters) -> DataFrame:
+    """A refund slice by months, codes, teams, tiers, agents, sources and channels."""
+    filters = filters or EXPLORER_EXAMPLE
+    return _explorer_rows(spark, root, **filters).select(
+        "ticket_id", "month", "refund_reason_code", "agent_team",
+        F.col("amount_norm").cast(P.AMOUNT_TYPE).alias("amount_norm"))
+
+
+def explorer_totals(spark: SparkSession, root: str, **filters) -> DataFrame:
+    from refundlens.plans import reports as RP
+    return RP.explorer_totals(_explorer_rows(spark, root, **(filters or EXPLORER_EXAMPLE)))
+
+
+# --- text classification -------------------------------------------------------------------------
+
+def infer_topic(spark: SparkSession, root: str) -> DataFrame:
+    """Refund topic of each canonical ticket from its note, then its message."""
+    from refundlens.functions import text as TX
+    (t,) = _t(spark, root, "tickets")
+    topic, source = TX.topic_parts("agent_notes", "customer_message")
+    return C.canonical_rows(t).select("ticket_id", topic.alias("ai_topic"), source.alias("ai_topic_source"))
+
+
+def replacement_signal(spark: SparkSession, root: str) -> DataFrame:
+    from refundlens.functions import text as TX
+    (t,) = _t(spark, root, "tickets")
+    return C.canonical_rows(t).select("ticket_id", TX.replacement_signal("agent_notes").alias("ai_replacement_signal"))
+
+
+def low_info_notes(spark: SparkSession, root: str) -> DataFrame:
+    from refundlens.functions import text as TX
+    (t,) = _t(spark, root, "tickets")
+    return C.canonical_rows(t).select("ticket_id", TX.low_info("agent_notes").alias("ai_low_info_note"))
+
+
+def classify_tickets(spark: SparkSession, root: str) -> DataFrame:
+    """Rule-based text flags on canonical refund tickets."""
+    return _flagged_refunds(spark, root).select(
+        "ticket_id", "ai_topic", "ai_suggested_codes", "ai_code_matches_text", "ai_gw_specific_reason",
+        "ai_code_mismatch", "ai_needs_review")
+
+
+def reason_review_queue(spark: SparkSession, root: str) -> DataFrame:
+    f = _flagged_refunds(spark, root).where(F.col("ai_gw_specific_reason") | F.col("ai_code_mismatch"))
+    return f.select("ticket_id", "refund_reason_code", "ai_topic",
+                    F.when(F.col("ai_gw_specific_reason"), F.lit("gw_specific_reason"))
+                    .otherwise(F.lit("code_mismatch")).alias("kind"))
+
+
+def note_amount_agreement(spark: SparkSession, root: str) -> DataFrame:
+    from refundlens.plans import controls as X
+    (t,) = _t(spark, root, "tickets")
+    return X.note_amount_agreement(C.canonical_rows(t))
+
+
+# --- exceptions and their cost -------------------------------------------------------------------
+
+def exception_register(spark: SparkSession, root: str) -> DataFrame:
+    """Refunds that may break 'refund or replacement, never both', ranked for case work."""
+    return _register(spark, root).select(
+        "ticket_id", "exception_class", "evidence_source", "order_id_basis", "cross_ticket_partner",
+        "repl_cost_inr", "register_rank")
+
+
+def exception_counts(spark: SparkSession, root: str) -> DataFrame:
+    from refundlens.plans import controls as X
+    return X.exception_counts(_register(spark, root, rank=False))
+
+
+def exception_queue(spark: SparkSession, root: str, classes=("confirmed", "likely"), evidence_source=None) -> DataFrame:
+    from refundlens.plans import controls as X
+    return X.exception_queue(_register(spark, root, rank=False), classes, evidence_source)
+
+
+def exception_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    from refundlens.plans import controls as X
+    (a,) = _t(spark, root, "agents")
+    reg = X.exception_register(_canon_orders(spark, root), rank=False)
+    return X.exception_breakdown(C.attach_roster(reg, a))
+
+
+def _figures(spark, root):
+    from refundlens.plans import controls as X
+    canon = _canon_orders(spark, root)
+    return X.business_figures(canon, X.exception_register(canon, rank=False))
+
+
+def business_case(spark: SparkSession, root: str) -> DataFrame:
+    from refundlens.plans import controls as X
+    return X.business_case(_figures(spark, root))
+
+
+def target_sensitivity(spark: SparkSession, root: str) -> DataFrame:
+    from refundlens.plans import controls as X
+    return X.target_sensitivity(_figures(spark, root))
+
+
+def sensitivity_range(spark: SparkSession, root: str) -> DataFrame:
+    from refundlens.plans import controls as X
+    return X.sensitivity_range(X.target_sensitivity(_figures(spark, root)))
+
+
+def review_workload(spark: SparkSession, root: str) -> DataFrame:
+    from refundlens.plans import controls as X
+    canon = _canon_orders(spark, root)
+    return X.review_workload(canon, X.exception_register(canon, rank=False))
+
+
+def over_cap_refunds(spark: SparkSession, root: str) -> DataFrame:
+    from refundlens.plans import controls as X
+    (t,) = _t(spark, root, "tickets")
+    return X.over_cap_refunds(C.canonical_rows(t))
+
+
+def cap_review_metrics(spark: SparkSession, root: str) -> DataFrame:
+    from refundlens.plans import controls as X
+    return X.cap_review_metrics(_flagged_refunds(spark, root))
+
+
+def cap_topic_pivot(spark: SparkSession, root: str) -> DataFrame:
+    from refundlens.plans import controls as X
+    return X.cap_topic_pivot(_flagged_refunds(spark, root))
+
+
+def cap_review_table(spark: SparkSession, root: str) -> DataFrame:
+    from refundlens.plans import controls as X
+    return X.cap_review_table(_flagged_refunds(spark, root))
+
+
+def sibling_tickets(spark: SparkSession, root: str) -> DataFrame:
+    """Other tickets of each canonical ticket's quoted or inferred order."""
+    from refundlens.plans import review as RV
+    return RV.sibling_lists(_canon_orders(spark, root, with_products=False)).select("ticket_id", "other_tickets")
