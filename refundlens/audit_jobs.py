@@ -247,3 +247,58 @@ def reaggregate_reasons(spark: SparkSession, root: str, code_sets=(("GW-OTHER",
         part = RP.reaggregate_reasons(published, list(codes))
         out = part if out is None else out.unionByName(part)
     return out
+
+
+# --- runs that write their outputs to the cluster's shared folder --------------------------------
+
+def learned_exception_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """A classifier trained on reviewed labels that predicts the class of every canonical refund."""
+    from refundlens.plans import learned as L
+    (lab,) = _t(spark, root, "review_labels")
+    canon = J._canon_orders(spark, root)
+    reg = X.exception_register(canon, rank=False).select("ticket_id", "exception_class")
+    refunds = canon.where("has_refund").join(reg, "ticket_id", "left")
+    return L.train_and_score(L.refund_features(refunds), lab)
+
+
+def load_published(spark: SparkSession, root: str, out_dir: str = None) -> DataFrame:
+    """Publish four report tables as files, read them back with declared schemas and count rows."""
+    from refundlens.session import shared_dir
+    out_dir = out_dir or shared_dir(spark, "published")
+    t, o, p, a = _t(spark, root, "tickets", "shop_orders", "products", "agents")
+    canon = C.attach_products(C.resolve_orders(C.canonical_rows(t), o), p)
+    figures = X.business_figures(canon, X.exception_register(canon, rank=False))
+    IN.write_published({
+        "reason_summary": RP.reason_summary(canon),
+        "bridge_with_total": R.bridge_with_total(t),
+        "agent_peer_zscore": RP.agent_peer_zscore(C.attach_roster(canon, a)),
+        "target_sensitivity": X.target_sensitivity(figures),
+    }, out_dir)
+    back = IN.read_published(spark, out_dir)
+    out = None
+    for name, df in back.items():
+        part = df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def verify_manifest(spark: SparkSession, root: str, manifest_path: str = None) -> DataFrame:
+    """SHA-256 of every input file against a checksum manifest (CSV: file_name, sha256).
+
+    Without a manifest, one is recorded from the current files first, as a
+    baseline for later runs, and the files are verified against it.
+    """
+    from refundlens.session import shared_dir
+    digests = IN.file_digests(spark, root, "*.parquet")
+    if manifest_path is None:
+        manifest_path = shared_dir(spark, "manifest")
+        digests.select("file_name", "sha256").coalesce(1).write.option("header", True).csv(manifest_path)
+    manifest = spark.read.schema("file_name string, sha256 string").option("header", True).csv(manifest_path)
+    return IN.verify_manifest(digests, manifest)
+
+
+def refund_audit_run(spark: SparkSession, root: str, out_dir: str = None) -> DataFrame:
+    """The whole batch audit, written under ``out_dir``; returns the written tables and row counts."""
+    from refundlens.plans import audit as AU
+    from refundlens.session import shared_dir
+    return AU.run_audit(spark, root, out_dir or shared_dir(spark, "audit"))

@@ -197,3 +197,88 @@ def with_text_flags(df: DataFrame, refunds_only: bool = True) -> DataFrame:
                               "ai_code_mismatch", "ai_needs_review"]
         out = out.withColumns({n: F.when(F.col("has_refund"), F.col(n)) for n in names})
     return out
+
+
+# Reference SQL (DuckDB) stating the canonical rows: typed fields, copy rank, kept copy.
+CANONICAL_SQL_CTE = r"""
+typed AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(trim(refund_amount_inr), '-?[0-9]+(\.[0-9]+)?')
+         THEN CAST(trim(refund_amount_inr) AS DECIMAL(18,2)) END AS amount_raw,
+    CASE WHEN regexp_full_match(created_at, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}')
+         THEN TRY_CAST(created_at AS TIMESTAMP) END AS created_ts,
+    CASE source_system WHEN 'helpdesk' THEN 0 WHEN 'legacy_fd' THEN 1 ELSE 2 END AS pri
+  FROM tickets
+),
+typed2 AS (
+  SELECT *,
+    CAST(CASE WHEN source_system = 'legacy_fd' THEN amount_raw * 0.01 ELSE amount_raw END AS DECIMAL(18,4)) AS amount_norm,
+    COALESCE(strftime(created_ts, '%Y-%m'), 'unknown') AS month,
+    COALESCE(CAST(year(created_ts) AS VARCHAR) || 'Q' || CAST(quarter(created_ts) AS VARCHAR), 'unknown') AS quarter,
+    CAST(created_ts AS DATE) AS created_date,
+    COALESCE(status IN ('resolved', 'closed'), false) AS is_attended
+  FROM typed
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY ticket_id ORDER BY pri, export_seq) AS copy_rank,
+         count(*) OVER (PARTITION BY ticket_id) AS copies
+  FROM typed2
+),
+canon AS (SELECT * FROM ranked WHERE copy_rank = 1),
+refunds AS (SELECT * FROM canon WHERE amount_raw IS NOT NULL)
+"""
+
+DEDUPE_BY_PRIORITY_SQL = "WITH " + CANONICAL_SQL_CTE + """
+SELECT ticket_id, source_system, export_seq, status, refund_amount_inr, copies FROM canon"""
+
+DROPPED_ROWS_SQL = "WITH " + CANONICAL_SQL_CTE + """
+SELECT r.ticket_id, r.source_system, r.export_seq, r.amount_raw,
+       CASE WHEN r.source_system <> c.source_system THEN 'reimport' ELSE 'same_source_repeat' END AS reason
+FROM ranked r JOIN canon c USING (ticket_id) WHERE r.copy_rank > 1"""
+
+NORMALISE_MONEY_SQL = "WITH " + CANONICAL_SQL_CTE + """
+SELECT ticket_id, source_system, amount_raw,
+       CAST(CASE WHEN source_system = 'legacy_fd' THEN 100 ELSE 1 END AS INTEGER) AS scale_divisor,
+       amount_norm, amount_norm IS NOT NULL AS has_refund FROM canon"""
+
+DERIVE_PERIODS_SQL = "WITH " + CANONICAL_SQL_CTE + """
+SELECT ticket_id, month, quarter, is_attended FROM canon"""
+
+JOIN_ORDERS_EXACT_SQL = "WITH " + CANONICAL_SQL_CTE + """
+SELECT c.ticket_id, c.order_id,
+       CASE WHEN c.order_id IS NULL THEN 'no_order_id' WHEN o.order_id IS NOT NULL THEN 'order_id'
+            ELSE 'order_id_not_found' END AS order_join,
+       o.order_date, o.channel AS order_channel,
+       (o.order_id IS NOT NULL AND COALESCE(o.customer_id <> c.customer_id, true)) AS order_cust_mismatch,
+       (o.order_id IS NOT NULL AND COALESCE(o.sku <> c.product_sku, true)) AS order_sku_mismatch
+FROM canon c LEFT JOIN shop_orders o ON o.order_id = c.order_id"""
+
+# Brute force on purpose: every candidate pair, then the latest (order_date, order_id).
+JOIN_ORDERS_ASOF_SQL = "WITH " + CANONICAL_SQL_CTE + """,
+cand AS (
+  SELECT c.ticket_id, o.order_id, o.order_date,
+         row_number() OVER (PARTITION BY c.ticket_id ORDER BY o.order_date DESC, o.order_id DESC) AS rn
+  FROM canon c JOIN shop_orders o
+    ON o.customer_id = c.customer_id AND o.sku = c.product_sku AND o.order_date <= c.created_date
+  WHERE c.order_id IS NULL
+)
+SELECT c.ticket_id, CASE WHEN k.order_id IS NOT NULL THEN 'fallback_cust_sku' ELSE 'unmatched' END AS order_join,
+       k.order_id AS resolved_order_id, k.order_date
+FROM canon c LEFT JOIN (SELECT * FROM cand WHERE rn = 1) k USING (ticket_id)
+WHERE c.order_id IS NULL"""
+
+JOIN_ROSTER_SQL = "WITH " + CANONICAL_SQL_CTE + """,
+cand AS (
+  SELECT c.ticket_id, a.name, a.team, a.tier, a.site,
+         COALESCE(a.from_date <= c.created_date AND (a.to_date IS NULL OR c.created_date <= a.to_date), false) AS covers,
+         row_number() OVER (PARTITION BY c.ticket_id ORDER BY
+           COALESCE(a.from_date <= c.created_date AND (a.to_date IS NULL OR c.created_date <= a.to_date), false) DESC,
+           COALESCE(a.from_date, DATE '9999-12-31') DESC, COALESCE(a.to_date, DATE '9999-12-31') DESC,
+           a.team, a.site, a.shift, a.name, a.tier) AS rn
+  FROM canon c JOIN agents a ON a.agent_id = c.agent_id
+)
+SELECT c.ticket_id, k.name AS agent_name, k.team AS agent_team, CAST(k.tier AS INTEGER) AS agent_tier,
+       k.site AS agent_site,
+       CASE WHEN k.ticket_id IS NULL THEN 'agent_not_in_roster' WHEN k.covers THEN 'in_window'
+            ELSE 'outside_window' END AS roster_match
+FROM canon c LEFT JOIN (SELECT * FROM cand WHERE rn = 1) k USING (ticket_id)"""

@@ -263,3 +263,45 @@ def duplicate_field_diff(tickets: DataFrame) -> DataFrame:
                 *[F.count(F.when(differs(c), 1)).alias(c) for c in compared])
     return (agg.unpivot("pairs", compared, "column_name", "differing")
             .select("column_name", "pairs", F.col("differing").cast("long")))
+
+
+# Reference SQL (DuckDB) for the reconciliation queries.
+QUARTERLY_BRIDGE_SQL = "WITH " + C.CANONICAL_SQL_CTE + """,
+q AS (
+  SELECT quarter,
+    count(amount_raw) AS raw_refund_rows,
+    CAST(COALESCE(sum(amount_raw), 0) AS DECIMAL(22,2)) AS raw_value,
+    count(CASE WHEN copy_rank > 1 THEN amount_raw END) AS dup_rows,
+    CAST(COALESCE(sum(CASE WHEN copy_rank > 1 THEN amount_raw END), 0) AS DECIMAL(22,2)) AS dup_value,
+    count(CASE WHEN copy_rank = 1 THEN amount_raw END) AS canonical_refund_rows,
+    CAST(COALESCE(sum(CASE WHEN copy_rank = 1 THEN amount_norm END), 0) AS DECIMAL(22,2)) AS canonical_value,
+    CAST(COALESCE(sum(CASE WHEN copy_rank = 1 THEN amount_raw END), 0) AS DECIMAL(22,2)) AS kept_raw
+  FROM ranked GROUP BY quarter
+)
+SELECT quarter, CAST(raw_refund_rows AS BIGINT) AS raw_refund_rows, raw_value,
+       CAST(-dup_rows AS BIGINT) AS duplicate_refund_rows, CAST(-dup_value AS DECIMAL(22,2)) AS duplicates_value,
+       CAST(canonical_value - kept_raw AS DECIMAL(22,2)) AS scaling_value,
+       CAST(canonical_refund_rows AS BIGINT) AS canonical_refund_rows, canonical_value
+FROM q"""
+
+SOURCE_SPLIT_SQL = "WITH " + C.CANONICAL_SQL_CTE + """
+SELECT source_system, CAST(count(*) AS BIGINT) AS rows, CAST(count(amount_raw) AS BIGINT) AS refund_rows,
+  CAST(COALESCE(sum(amount_raw), 0) AS DECIMAL(22,2)) AS raw_value,
+  CAST(count(CASE WHEN copy_rank = 1 THEN amount_raw END) AS BIGINT) AS canonical_refund_rows,
+  CAST(COALESCE(sum(CASE WHEN copy_rank = 1 THEN amount_norm END), 0) AS DECIMAL(22,2)) AS canonical_value
+FROM ranked GROUP BY source_system"""
+
+SCALE_PAIR_EVIDENCE_SQL = "WITH " + C.CANONICAL_SQL_CTE + """,
+ids AS (
+  SELECT ticket_id,
+    max(CASE WHEN source_system = 'helpdesk' THEN 1 ELSE 0 END) AS has_hd,
+    max(CASE WHEN source_system = 'legacy_fd' THEN 1 ELSE 0 END) AS has_lg,
+    arg_min(amount_raw, CASE WHEN source_system = 'helpdesk' AND amount_raw IS NOT NULL THEN export_seq END) AS hd_amt,
+    arg_min(amount_raw, CASE WHEN source_system = 'legacy_fd' AND amount_raw IS NOT NULL THEN export_seq END) AS lg_amt
+  FROM typed GROUP BY ticket_id
+),
+pairs AS (SELECT * FROM ids WHERE has_hd = 1 AND has_lg = 1 AND (hd_amt IS NOT NULL OR lg_amt IS NOT NULL))
+SELECT CAST(count(*) AS BIGINT) AS pairs_with_refund,
+       CAST(count(CASE WHEN lg_amt = hd_amt * 100 THEN 1 END) AS BIGINT) AS pairs_exact_x100,
+       CAST(count(CASE WHEN lg_amt = hd_amt * 100 THEN 1 END) AS DOUBLE) / NULLIF(count(*), 0) AS share_exact_x100
+FROM pairs"""

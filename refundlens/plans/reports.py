@@ -220,3 +220,27 @@ def reaggregate_reasons(published: DataFrame, codes) -> DataFrame:
             .select(F.lit(label).alias("codes"), "refund_count", "refund_value", "pct_of_value",
                     F.coalesce(P.ratio("refund_value", "refund_count"), F.lit(0.0)).alias("average_refund"),
                     (F.col("_median") if len(codes) == 1 else F.lit(None).cast("double")).alias("median_refund")))
+
+
+# Reference SQL (DuckDB) for the refund reports.
+def _refund_totals_sql(key: str) -> str:
+    from refundlens.plans.canonical import CANONICAL_SQL_CTE
+    return "WITH " + CANONICAL_SQL_CTE + f"""
+SELECT {key}, CAST(count(*) AS BIGINT) AS refund_count, CAST(sum(amount_norm) AS DECIMAL(22,2)) AS refund_value,
+       CAST(sum(amount_norm) AS DOUBLE) / count(*) AS average_refund
+FROM refunds GROUP BY {key}"""
+
+
+MONTHLY_REFUNDS_SQL = _refund_totals_sql("month")
+QUARTERLY_REFUNDS_SQL = _refund_totals_sql("quarter")
+
+TICKET_VOLUME_SQL = _refund_totals_sql("month").split("\nSELECT")[0] + """
+SELECT CAST(count(*) AS BIGINT) AS tickets,
+       CAST(count(DISTINCT CASE WHEN created_ts IS NOT NULL THEN month END) AS BIGINT) AS months,
+       CAST(count(created_ts) AS DOUBLE) / NULLIF(count(DISTINCT CASE WHEN created_ts IS NOT NULL THEN month END), 0)
+         AS tickets_per_month
+FROM canon"""
+
+LATEST_QUARTER_SQL = _refund_totals_sql("month").split("\nSELECT")[0] + """
+SELECT quarter, CAST(count(*) AS BIGINT) AS refund_count, CAST(sum(amount_norm) AS DECIMAL(22,2)) AS refund_value
+FROM refunds WHERE quarter <> 'unknown' GROUP BY quarter ORDER BY quarter DESC LIMIT 1"""

@@ -269,3 +269,65 @@ def sibling_lists(canon: DataFrame) -> DataFrame:
                 F.array_join(F.transform(F.filter("_entries", lambda e: e["id"] != F.col("ticket_id")),
                                          lambda e: e["text"]), "; "), F.lit("")))
             .drop("_entries"))
+
+
+# Reference SQL (DuckDB) for the review summaries; exact repeated rows count once.
+_LABELS_SQL_CTE = """
+lab AS (SELECT DISTINCT * FROM review_labels),
+s AS (
+  SELECT *, lower(trim(COALESCE(human_label, ''))) AS label,
+         lower(trim(COALESCE(existing_prediction, ''))) AS prediction,
+         lower(trim(COALESCE(reviewer_type, ''))) AS rtype
+  FROM lab
+),
+v AS (SELECT *, label IN ('confirmed', 'likely') AS pos_label, prediction IN ('confirmed', 'likely') AS pos_pred
+      FROM s WHERE label IN ('confirmed', 'likely', 'ambiguous', 'not_confirmed'))
+"""
+
+RULE_EVALUATION_SQL = "WITH " + _LABELS_SQL_CTE + """
+SELECT review_round,
+  CAST(count(CASE WHEN pos_pred AND pos_label THEN 1 END) AS BIGINT) AS tp,
+  CAST(count(CASE WHEN pos_pred AND NOT pos_label THEN 1 END) AS BIGINT) AS fp,
+  CAST(count(CASE WHEN NOT pos_pred AND pos_label THEN 1 END) AS BIGINT) AS fn,
+  CAST(count(CASE WHEN NOT pos_pred AND NOT pos_label THEN 1 END) AS BIGINT) AS tn,
+  CAST(count(CASE WHEN pos_pred AND pos_label THEN 1 END) AS DOUBLE)
+    / NULLIF(count(CASE WHEN pos_pred THEN 1 END), 0) AS precision,
+  CAST(count(CASE WHEN pos_pred AND pos_label THEN 1 END) AS DOUBLE)
+    / NULLIF(count(CASE WHEN pos_label THEN 1 END), 0) AS recall,
+  CAST(count(CASE WHEN starts_with(sample_group, 'exc_') THEN 1 END) AS BIGINT) AS exc_rows,
+  CAST(count(CASE WHEN starts_with(sample_group, 'exc_') AND label = prediction THEN 1 END) AS BIGINT) AS exc_class_correct,
+  CAST(count(CASE WHEN NOT COALESCE(starts_with(sample_group, 'exc_'), false) AND pos_label THEN 1 END) AS BIGINT) AS missed,
+  CAST(count(CASE WHEN NOT COALESCE(starts_with(sample_group, 'exc_'), false) AND predicted_topic <> 'unknown'
+                   AND COALESCE(predicted_topic = reviewer_topic, false) THEN 1 END) AS BIGINT) AS topic_correct,
+  CAST(count(CASE WHEN NOT COALESCE(starts_with(sample_group, 'exc_'), false) AND predicted_topic <> 'unknown'
+                   AND NOT COALESCE(predicted_topic = reviewer_topic, false) THEN 1 END) AS BIGINT) AS topic_wrong,
+  CAST(count(CASE WHEN NOT COALESCE(starts_with(sample_group, 'exc_'), false) AND predicted_topic = 'unknown'
+                   THEN 1 END) AS BIGINT) AS topic_abstain
+FROM v GROUP BY review_round"""
+
+WILSON_INTERVAL_SQL = "WITH " + _LABELS_SQL_CTE + """,
+kn AS (SELECT r.review_round, CAST(count(CASE WHEN v.label = v.prediction THEN 1 END) AS BIGINT) AS k,
+              CAST(count(v.label) AS BIGINT) AS n
+       FROM (SELECT DISTINCT review_round FROM lab) r LEFT JOIN v USING (review_round) GROUP BY r.review_round)
+SELECT review_round, k, n,
+  CASE WHEN n > 0 THEN greatest(0.0, (k + 1.96*1.96/2 - 1.96 * sqrt(k * (n - k) / n + 1.96*1.96/4)) / (n + 1.96*1.96)) END AS ci_low,
+  CASE WHEN n > 0 THEN least(1.0, (k + 1.96*1.96/2 + 1.96 * sqrt(k * (n - k) / n + 1.96*1.96/4)) / (n + 1.96*1.96)) END AS ci_high
+FROM kn"""
+
+AGREEMENT_BY_CLASS_SQL = "WITH " + _LABELS_SQL_CTE + """,
+classes AS (SELECT * FROM (VALUES ('confirmed'), ('likely'), ('ambiguous'), ('not_confirmed')) t(class_name)),
+rounds AS (SELECT DISTINCT review_round FROM review_labels)
+SELECT r.review_round, c.class_name,
+  CAST((SELECT count(*) FROM v WHERE v.review_round = r.review_round AND v.prediction = c.class_name) AS BIGINT) AS predicted,
+  CAST((SELECT count(*) FROM v WHERE v.review_round = r.review_round AND v.prediction = c.class_name
+        AND v.label = v.prediction) AS BIGINT) AS correct,
+  CAST((SELECT count(*) FROM v WHERE v.review_round = r.review_round AND v.label = c.class_name) AS BIGINT) AS labelled
+FROM rounds r CROSS JOIN classes c"""
+
+def _exclude_reviewed_sql() -> str:
+    from refundlens.plans.canonical import CANONICAL_SQL_CTE
+    return "WITH " + CANONICAL_SQL_CTE + """
+SELECT ticket_id FROM refunds WHERE ticket_id NOT IN (SELECT ticket_id FROM review_labels WHERE ticket_id IS NOT NULL)"""
+
+
+EXCLUDE_REVIEWED_SQL = _exclude_reviewed_sql()
