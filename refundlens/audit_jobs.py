@@ -55,7 +55,7 @@ def _full_canonical(spark, root):
 
 def join_coverage(spark: SparkSession, root: str) -> DataFrame:
     t, o, a = _t(spark, root, "tickets", "shop_orders", "agents")
-    return Q.join_coverage(C.attach_roster(C.resolve_orders(C.canonical_rows(t), o), a))
+    return Q.join_coverage(C.attach_roster(C.resolve_orders(C.canonical_rows(t), o, C.typed_tickets(t)), a))
 
 
 def null_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -115,7 +115,7 @@ def public_export(spark: SparkSession, root: str) -> DataFrame:
 def public_tables(spark: SparkSession, root: str) -> dict:
     """The public report tables, lazily built, keyed by export name."""
     t, o, p, c, a, lab = _t(spark, root, "tickets", "shop_orders", "products", "customers", "agents", "review_labels")
-    canon = C.resolve_orders(C.canonical_rows(t), o)
+    canon = C.resolve_orders(C.canonical_rows(t), o, C.typed_tickets(t))
     canon = C.attach_products(canon, p)
     roster = C.attach_roster(canon, a)
     reg = X.exception_register(canon, rank=False)
@@ -266,7 +266,7 @@ def load_published(spark: SparkSession, root: str, out_dir: str = None) -> DataF
     from refundlens.session import shared_dir
     out_dir = out_dir or shared_dir(spark, "published")
     t, o, p, a = _t(spark, root, "tickets", "shop_orders", "products", "agents")
-    canon = C.attach_products(C.resolve_orders(C.canonical_rows(t), o), p)
+    canon = C.attach_products(C.resolve_orders(C.canonical_rows(t), o, C.typed_tickets(t)), p)
     figures = X.business_figures(canon, X.exception_register(canon, rank=False))
     IN.write_published({
         "reason_summary": RP.reason_summary(canon),

@@ -74,7 +74,7 @@ def join_orders_asof(spark: SparkSession, root: str) -> DataFrame:
     """For tickets without an order id, the latest order of the same customer and SKU."""
     t, o = _t(spark, root, "tickets", "shop_orders")
     missing = C.canonical_rows(t).where(F.col("order_id").isNull())
-    found = C.inferred_orders(missing, o)
+    found = C.inferred_orders(C.typed_tickets(t).where(F.col("order_id").isNull()), o)
     return (missing.join(found, ["customer_id", "product_sku", "created_date"], "left")
             .select("ticket_id",
                     F.when(F.col("inferred_order_id").isNotNull(), F.lit("fallback_cust_sku"))
@@ -166,7 +166,7 @@ def _canon_roster(spark, root):
 def _canon_orders(spark, root, with_products=True):
     """Canonical rows with the resolved order (and products for replacement cost)."""
     t, o = _t(spark, root, "tickets", "shop_orders")
-    df = C.resolve_orders(C.canonical_rows(t), o)
+    df = C.resolve_orders(C.canonical_rows(t), o, C.typed_tickets(t))
     if with_products:
         (p,) = _t(spark, root, "products")
         df = C.attach_products(df, p)
@@ -292,7 +292,7 @@ EXPLORER_EXAMPLE = {"months": ["2025-10", "2025-11", "2025-12"], "codes": ["GW-O
 def _explorer_rows(spark, root, **filters):
     from refundlens.plans import reports as RP
     t, o, a = _t(spark, root, "tickets", "shop_orders", "agents")
-    refunds = C.attach_roster(C.resolve_orders(C.canonical_refunds(t), o), a)
+    refunds = C.attach_roster(C.resolve_orders(C.canonical_refunds(t), o, C.typed_tickets(t)), a)
     return RP.explore_refunds(refunds, **filters)
 
 

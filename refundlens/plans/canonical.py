@@ -95,17 +95,25 @@ def inferred_orders(probes: DataFrame, orders: DataFrame) -> DataFrame:
                                out_id="inferred_order_id", out_day="inferred_order_date")
 
 
-def resolve_orders(canon: DataFrame, orders: DataFrame) -> DataFrame:
+def resolve_orders(canon: DataFrame, orders: DataFrame, probe_rows: DataFrame = None) -> DataFrame:
     """Attach the quoted order, or infer one for tickets without an order id.
 
     Adds ``order_join``, ``resolved_order_id``, the order's date, channel, qty,
     value and lot, and the customer / SKU integrity flags of quoted matches.
+
+    ``probe_rows`` (default ``canon``) supplies the (customer, SKU, day) points to
+    look up; passing the typed raw rows gives a superset of points with no
+    de-duplication window, so the canonical rows are computed once.
     """
-    quoted = canon.where(F.col("order_id").isNotNull()).withColumn("inferred_order_id", F.lit(None).cast("string"))
-    missing = canon.where(F.col("order_id").isNull())
-    found = inferred_orders(missing, orders).drop("inferred_order_date")
-    missing = missing.join(found, ["customer_id", "product_sku", "created_date"], "left")
-    both = quoted.unionByName(missing)
+    probes = (canon if probe_rows is None else probe_rows).where(F.col("order_id").isNull())
+    found = (inferred_orders(probes, orders)
+             .select(F.col("customer_id").alias("_p_customer_id"), F.col("product_sku").alias("_p_sku"),
+                     F.col("created_date").alias("_p_day"), "inferred_order_id"))
+    # Only tickets without an order id carry a probe day, so quoted tickets never match a point.
+    probe_day = F.when(F.col("order_id").isNull(), F.col("created_date"))
+    both = (canon.join(found, (F.col("customer_id") == F.col("_p_customer_id"))
+                       & (F.col("product_sku") == F.col("_p_sku")) & (probe_day == F.col("_p_day")), "left")
+            .drop("_p_customer_id", "_p_sku", "_p_day"))
     both = both.withColumn("resolved_order_id", F.coalesce("order_id", "inferred_order_id"))
     joined = both.join(_orders_for_lookup(orders), F.col("resolved_order_id") == F.col("_o_id"), "left")
     matched = F.col("_o_id").isNotNull()
@@ -178,7 +186,7 @@ def build_canonical(tickets: DataFrame, orders: DataFrame, products: DataFrame,
     """The full canonical ticket table: every source column plus the derived,
     order, product, customer and roster attributes."""
     canon = ranked_tickets(tickets).where("copy_rank = 1").drop("copy_rank", "winner_source")
-    canon = resolve_orders(canon, orders)
+    canon = resolve_orders(canon, orders, typed_tickets(tickets))
     canon = attach_products(canon, products)
     canon = attach_customers(canon, customers)
     return attach_roster(canon, agents)
