@@ -1,6 +1,6 @@
 """Backward as-of lookup on a day calendar, safe for hot keys.
 
-For each probe (keys, day) we want the reference event of the same keys with
+For each probe (keys, day) we want the event of the same keys with
 the latest day on or before the probe's day; among events of that day, the
 greatest id.  A plain range join fans out: one reseller key with many orders
 and many tickets would emit every (ticket, order) pair.

@@ -207,7 +207,7 @@ def with_text_flags(df: DataFrame, refunds_only: bool = True) -> DataFrame:
     return out
 
 
-# Reference SQL (DuckDB) stating the canonical rows: typed fields, copy rank, kept copy.
+# Cross-check SQL (DuckDB) stating the canonical rows: typed fields, copy rank, kept copy.
 CANONICAL_SQL_CTE = r"""
 typed AS (
   SELECT *,

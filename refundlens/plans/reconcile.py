@@ -265,7 +265,7 @@ def duplicate_field_diff(tickets: DataFrame) -> DataFrame:
             .select("column_name", "pairs", F.col("differing").cast("long")))
 
 
-# Reference SQL (DuckDB) for the reconciliation queries.
+# Cross-check SQL (DuckDB) for the reconciliation queries.
 QUARTERLY_BRIDGE_SQL = "WITH " + C.CANONICAL_SQL_CTE + """,
 q AS (
   SELECT quarter,

@@ -222,7 +222,7 @@ def reaggregate_reasons(published: DataFrame, codes) -> DataFrame:
                     (F.col("_median") if len(codes) == 1 else F.lit(None).cast("double")).alias("median_refund")))
 
 
-# Reference SQL (DuckDB) for the refund reports.
+# Cross-check SQL (DuckDB) for the refund reports.
 def _refund_totals_sql(key: str) -> str:
     from refundlens.plans.canonical import CANONICAL_SQL_CTE
     return "WITH " + CANONICAL_SQL_CTE + f"""

@@ -271,7 +271,7 @@ def sibling_lists(canon: DataFrame) -> DataFrame:
             .drop("_entries"))
 
 
-# Reference SQL (DuckDB) for the review summaries; exact repeated rows count once.
+# Cross-check SQL (DuckDB) for the review summaries; exact repeated rows count once.
 _LABELS_SQL_CTE = """
 lab AS (SELECT DISTINCT * FROM review_labels),
 s AS (
