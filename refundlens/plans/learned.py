@@ -41,17 +41,25 @@ def training_labels(labels: DataFrame, rounds=TRAIN_ROUNDS) -> DataFrame:
             .where(F.col("label_text").isin(*config.REVIEW_LABELS)).distinct())
 
 
-def pipeline(hash_features: int = 1 << 12) -> Pipeline:
+def pipeline(hash_features: int = 1 << 12, use_text: bool = False, reg: float = 0.1) -> Pipeline:
+    """Indexers, encoders and a multinomial logistic regression.
+
+    Hashed words are opt-in: with only a few dozen labels per round they swamp
+    the structured fields, and held-out agreement drops well below the rules'.
+    """
     stages = []
     for c in CATEGORICAL:
         stages.append(StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep"))
     stages.append(OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORICAL],
                                 outputCols=[f"{c}_oh" for c in CATEGORICAL], handleInvalid="keep"))
-    stages += [RegexTokenizer(inputCol="text", outputCol="words", pattern="\\W+", minTokenLength=2),
-               HashingTF(inputCol="words", outputCol="tf", numFeatures=hash_features),
-               VectorAssembler(inputCols=[f"{c}_oh" for c in CATEGORICAL] + ["tf"], outputCol="features"),
+    inputs = [f"{c}_oh" for c in CATEGORICAL]
+    if use_text:
+        stages += [RegexTokenizer(inputCol="text", outputCol="words", pattern="\\W+", minTokenLength=2),
+                   HashingTF(inputCol="words", outputCol="tf", numFeatures=hash_features)]
+        inputs.append("tf")
+    stages += [VectorAssembler(inputCols=inputs, outputCol="features"),
                StringIndexer(inputCol="label_text", outputCol="label", stringOrderType="alphabetAsc"),
-               LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01,
+               LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=reg,
                                   family="multinomial")]
     return Pipeline(stages=stages)
 
