@@ -258,7 +258,7 @@ def learned_exception_classifier(spark: SparkSession, root: str) -> DataFrame:
     canon = J._canon_orders(spark, root)
     reg = X.exception_register(canon, rank=False).select("ticket_id", "exception_class")
     refunds = canon.where("has_refund").join(reg, "ticket_id", "left")
-    return L.train_and_score(L.refund_features(refunds), lab)
+    return L.train_and_score(L.refund_features(refunds, lab), lab)
 
 
 def load_published(spark: SparkSession, root: str, out_dir: str = None) -> DataFrame:

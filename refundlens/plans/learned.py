@@ -21,12 +21,33 @@ HOLDOUT_ROUND = "holdout_2026q1"
 CATEGORICAL = ("rule_class", "replacement_flag", "ai_replacement_signal", "ai_topic")
 
 
-def refund_features(register_all: DataFrame) -> DataFrame:
-    """``register_all``: canonical refunds left-joined to the rule register (exception_class or null)."""
+def stored_predictions(labels: DataFrame) -> DataFrame:
+    """The earlier run's prediction per reviewed ticket (the latest non-empty one)."""
+    pred = clean("existing_prediction")
+    return (labels.where(pred.isin(*config.REVIEW_LABELS))
+            .groupBy("ticket_id")
+            .agg(F.max_by(pred, F.struct(F.coalesce(F.col("reviewed_at").cast("string"), F.lit("")),
+                                         F.col("review_round"))).alias("stored_prediction")))
+
+
+def refund_features(register_all: DataFrame, labels: DataFrame = None) -> DataFrame:
+    """Model inputs per canonical refund.
+
+    ``register_all``: canonical refunds left-joined to the rule register
+    (``exception_class`` or null).  ``rule_class`` is the earlier run's stored
+    prediction where the ticket has one, else the current rules' class: the
+    model is stacked on the rule output it replaces, and learns where reviewers
+    depart from it.
+    """
     topic, _ = TX.topic_parts("agent_notes", "customer_message")
-    return register_all.select(
+    base = register_all
+    if labels is not None:
+        base = base.join(stored_predictions(labels), "ticket_id", "left")
+    else:
+        base = base.withColumn("stored_prediction", F.lit(None).cast("string"))
+    return base.select(
         "ticket_id",
-        F.coalesce("exception_class", F.lit("not_confirmed")).alias("rule_class"),
+        F.coalesce("stored_prediction", "exception_class", F.lit("not_confirmed")).alias("rule_class"),
         F.when(F.trim(F.coalesce("replacement_issued", F.lit(""))) == "", F.lit("blank"))
         .otherwise(F.col("replacement_issued")).alias("replacement_flag"),
         TX.replacement_signal("agent_notes").alias("ai_replacement_signal"),
@@ -41,7 +62,7 @@ def training_labels(labels: DataFrame, rounds=TRAIN_ROUNDS) -> DataFrame:
             .where(F.col("label_text").isin(*config.REVIEW_LABELS)).distinct())
 
 
-def pipeline(hash_features: int = 1 << 12, use_text: bool = False, reg: float = 0.1) -> Pipeline:
+def pipeline(hash_features: int = 1 << 12, use_text: bool = False, reg: float = 0.001) -> Pipeline:
     """Indexers, encoders and a multinomial logistic regression.
 
     Hashed words are opt-in: with only a few dozen labels per round they swamp
@@ -64,8 +85,14 @@ def pipeline(hash_features: int = 1 << 12, use_text: bool = False, reg: float =
     return Pipeline(stages=stages)
 
 
-def train_and_score(features: DataFrame, labels: DataFrame) -> DataFrame:
-    """Fit on the training rounds and score every refund: (ticket_id, predicted_class, score)."""
+def train_and_score(features: DataFrame, labels: DataFrame, min_score: float = 0.9) -> DataFrame:
+    """Fit on the training rounds and score every refund: (ticket_id, predicted_class, score).
+
+    The model departs from the rule output only when it is confident
+    (probability at least ``min_score``) and knows the rule's class; the score
+    is the model's probability of the class finally predicted (0 for a class
+    it has never seen).
+    """
     # The fit makes many passes over the (small) training set: keep it cached so each
     # pass does not re-run the canonical build behind it.
     train = features.join(training_labels(labels), "ticket_id", "inner").persist()
@@ -75,7 +102,13 @@ def train_and_score(features: DataFrame, labels: DataFrame) -> DataFrame:
         train.unpersist()
     label_names = model.stages[-2].labels
     scored = model.transform(features.withColumn("label_text", F.lit(label_names[0])))
-    to_name = IndexToString(inputCol="prediction", outputCol="predicted_class", labels=label_names)
+    to_name = IndexToString(inputCol="prediction", outputCol="model_class", labels=label_names)
+    probs = vector_to_array("probability")
+    best = F.array_max(probs)
+    # A class no reviewer has used yet cannot be learned; there the rule output stands.
+    keep_rule = ~F.col("rule_class").isin(*label_names) | (best < min_score)
+    chosen = F.when(keep_rule, F.col("rule_class")).otherwise(F.col("model_class"))
+    position = F.array_position(F.array(*[F.lit(n) for n in label_names]), chosen)
+    score = F.when(position > 0, F.element_at(probs, position.cast("int"))).otherwise(F.lit(0.0))
     return (to_name.transform(scored)
-            .select("ticket_id", "predicted_class",
-                    F.array_max(vector_to_array("probability")).alias("score")))
+            .select("ticket_id", chosen.alias("predicted_class"), score.alias("score")))
