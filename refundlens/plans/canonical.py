@@ -290,3 +290,35 @@ SELECT c.ticket_id, k.name AS agent_name, k.team AS agent_team, CAST(k.tier AS I
        CASE WHEN k.ticket_id IS NULL THEN 'agent_not_in_roster' WHEN k.covers THEN 'in_window'
             ELSE 'outside_window' END AS roster_match
 FROM canon c LEFT JOIN (SELECT * FROM cand WHERE rn = 1) k USING (ticket_id)"""
+
+FLAG_REIMPORTS_SQL = "WITH " + CANONICAL_SQL_CTE + """
+SELECT ticket_id, source_system, export_seq,
+       min(source_system) OVER (PARTITION BY ticket_id) <> max(source_system) OVER (PARTITION BY ticket_id)
+         AS in_reimport_pair,
+       copies AS rows_for_id
+FROM ranked"""
+
+SPLIT_KEPT_DROPPED_SQL = "WITH " + CANONICAL_SQL_CTE + """
+SELECT r.ticket_id, r.source_system, r.export_seq, r.source_system = c.source_system AS kept_pair,
+       r.copy_rank = 1 AS ranked_first
+FROM ranked r JOIN canon c USING (ticket_id)"""
+
+JOIN_DIMENSIONS_SQL = "WITH " + CANONICAL_SQL_CTE + """
+SELECT c.ticket_id, p.product_name, p.family, p.unit_cost_inr, u.care_plus, u.signup_date
+FROM canon c LEFT JOIN products p ON p.sku = c.product_sku LEFT JOIN customers u ON u.customer_id = c.customer_id"""
+
+# Canonical rows with the roster stint chosen by brute force over all stints of the agent.
+ROSTER_SQL_CTE = CANONICAL_SQL_CTE + """,
+stint AS (
+  SELECT c.ticket_id, a.name, a.team, a.tier, a.site,
+         COALESCE(a.from_date <= c.created_date AND (a.to_date IS NULL OR c.created_date <= a.to_date), false) AS covers,
+         row_number() OVER (PARTITION BY c.ticket_id ORDER BY
+           COALESCE(a.from_date <= c.created_date AND (a.to_date IS NULL OR c.created_date <= a.to_date), false) DESC,
+           COALESCE(a.from_date, DATE '9999-12-31') DESC, COALESCE(a.to_date, DATE '9999-12-31') DESC,
+           a.team, a.site, a.shift, a.name, a.tier) AS rn
+  FROM canon c JOIN agents a ON a.agent_id = c.agent_id
+),
+rostered AS (
+  SELECT c.*, s.name AS agent_name, s.team AS agent_team, CAST(s.tier AS INTEGER) AS agent_tier, s.site AS agent_site
+  FROM canon c JOIN (SELECT * FROM stint WHERE rn = 1) s USING (ticket_id)
+)"""

@@ -305,3 +305,59 @@ SELECT CAST(count(*) AS BIGINT) AS pairs_with_refund,
        CAST(count(CASE WHEN lg_amt = hd_amt * 100 THEN 1 END) AS BIGINT) AS pairs_exact_x100,
        CAST(count(CASE WHEN lg_amt = hd_amt * 100 THEN 1 END) AS DOUBLE) / NULLIF(count(*), 0) AS share_exact_x100
 FROM pairs"""
+
+BRIDGE_WITH_TOTAL_SQL = "WITH " + C.CANONICAL_SQL_CTE + """,
+q AS (
+  SELECT COALESCE(quarter, 'TOTAL') AS quarter,
+    count(amount_raw) AS raw_refund_rows,
+    CAST(COALESCE(sum(amount_raw), 0) AS DECIMAL(22,2)) AS raw_value,
+    count(CASE WHEN copy_rank > 1 THEN amount_raw END) AS dup_rows,
+    CAST(COALESCE(sum(CASE WHEN copy_rank > 1 THEN amount_raw END), 0) AS DECIMAL(22,2)) AS dup_value,
+    count(CASE WHEN copy_rank = 1 THEN amount_raw END) AS canonical_refund_rows,
+    CAST(COALESCE(sum(CASE WHEN copy_rank = 1 THEN amount_norm END), 0) AS DECIMAL(22,2)) AS canonical_value,
+    CAST(COALESCE(sum(CASE WHEN copy_rank = 1 THEN amount_raw END), 0) AS DECIMAL(22,2)) AS kept_raw
+  FROM ranked GROUP BY ROLLUP (quarter)
+)
+SELECT quarter, CAST(raw_refund_rows AS BIGINT) AS raw_refund_rows, raw_value AS raw_export_inr,
+       CAST(dup_rows AS BIGINT) AS duplicate_refund_rows_removed,
+       CAST(-dup_value AS DECIMAL(22,2)) AS less_reimport_duplicates_inr,
+       CAST(canonical_value - kept_raw AS DECIMAL(22,2)) AS less_legacy_paise_scaling_inr,
+       CAST(canonical_refund_rows AS BIGINT) AS canonical_refund_rows, canonical_value AS canonical_inr,
+       CAST(raw_value - dup_value + (canonical_value - kept_raw) - canonical_value AS DECIMAL(22,2)) AS bridge_check_inr
+FROM q"""
+
+BRIDGE_SCALE_FIRST_SQL = "WITH " + C.CANONICAL_SQL_CTE + """
+SELECT COALESCE(quarter, 'TOTAL') AS quarter,
+  CAST(COALESCE(sum(amount_raw), 0) AS DECIMAL(22,2)) AS raw_value,
+  CAST(COALESCE(sum(amount_norm - amount_raw), 0) AS DECIMAL(22,2)) AS scaling_value,
+  CAST(-COALESCE(sum(CASE WHEN copy_rank > 1 THEN amount_norm END), 0) AS DECIMAL(22,2)) AS duplicates_value,
+  CAST(COALESCE(sum(CASE WHEN copy_rank = 1 THEN amount_norm END), 0) AS DECIMAL(22,2)) AS canonical_value
+FROM ranked GROUP BY ROLLUP (quarter)"""
+
+TOTAL_WATERFALL_SQL = "WITH " + C.CANONICAL_SQL_CTE + """,
+g AS (
+  SELECT count(amount_raw) AS raw_n, CAST(COALESCE(sum(amount_raw), 0) AS DECIMAL(22,2)) AS raw_v,
+         count(CASE WHEN copy_rank > 1 THEN amount_raw END) AS dup_n,
+         CAST(COALESCE(sum(CASE WHEN copy_rank > 1 THEN amount_raw END), 0) AS DECIMAL(22,2)) AS dup_v,
+         count(CASE WHEN copy_rank = 1 THEN amount_raw END) AS can_n,
+         CAST(COALESCE(sum(CASE WHEN copy_rank = 1 THEN amount_raw END), 0) AS DECIMAL(22,2)) AS kept_v,
+         CAST(COALESCE(sum(CASE WHEN copy_rank = 1 THEN amount_norm END), 0) AS DECIMAL(22,2)) AS can_v
+  FROM ranked
+)
+SELECT 1 AS step, '1. Raw export (as exported, mixed units)' AS item, CAST(raw_n AS BIGINT), raw_v FROM g
+UNION ALL SELECT 2, '2. Less re-imported duplicate rows (raw units)', CAST(-dup_n AS BIGINT), CAST(-dup_v AS DECIMAL(22,2)) FROM g
+UNION ALL SELECT 3, '3. After de-duplication, still mixed units', CAST(can_n AS BIGINT), kept_v FROM g
+UNION ALL SELECT 4, '4. Less legacy unit scaling (legacy_fd / 100)', CAST(0 AS BIGINT), CAST(can_v - kept_v AS DECIMAL(22,2)) FROM g
+UNION ALL SELECT 5, '5. Canonical refund total (rupees)', CAST(can_n AS BIGINT), can_v FROM g"""
+
+SCALE_RATIO_EVIDENCE_SQL = "WITH " + C.CANONICAL_SQL_CTE + """
+SELECT t.source_system, CAST(count(*) AS BIGINT) AS rows_used,
+       median(CAST(t.amount_raw AS DOUBLE) / CAST(p.retail_price_inr AS DOUBLE)) AS median_ratio
+FROM typed t JOIN products p ON p.sku = t.product_sku
+WHERE t.amount_raw IS NOT NULL AND p.retail_price_inr <> 0 GROUP BY t.source_system"""
+
+LEGACY_ONLY_RATIO_SQL = "WITH " + C.CANONICAL_SQL_CTE + """
+SELECT c.source_system, CAST(count(*) AS BIGINT) AS rows_used,
+       median(CAST(c.amount_norm AS DOUBLE) / CAST(p.retail_price_inr AS DOUBLE)) AS median_ratio
+FROM canon c JOIN products p ON p.sku = c.product_sku
+WHERE c.amount_norm IS NOT NULL AND p.retail_price_inr <> 0 GROUP BY c.source_system"""

@@ -244,3 +244,124 @@ FROM canon"""
 LATEST_QUARTER_SQL = _refund_totals_sql("month").split("\nSELECT")[0] + """
 SELECT quarter, CAST(count(*) AS BIGINT) AS refund_count, CAST(sum(amount_norm) AS DECIMAL(22,2)) AS refund_value
 FROM refunds WHERE quarter <> 'unknown' GROUP BY quarter ORDER BY quarter DESC LIMIT 1"""
+
+
+def _with(extra: str = "") -> str:
+    from refundlens.plans.canonical import CANONICAL_SQL_CTE, ROSTER_SQL_CTE
+    return "WITH " + (ROSTER_SQL_CTE if extra == "roster" else CANONICAL_SQL_CTE)
+
+
+REASON_SUMMARY_SQL = _with() + """,
+g AS (
+  SELECT refund_reason_code, count(*) AS n, sum(amount_norm) AS v, median(CAST(amount_norm AS DOUBLE)) AS med
+  FROM refunds WHERE refund_reason_code IS NOT NULL GROUP BY refund_reason_code
+)
+SELECT refund_reason_code, CAST(n AS BIGINT) AS refund_count, CAST(v AS DECIMAL(22,2)) AS refund_value,
+       CAST(v AS DOUBLE) / n AS average_refund, med AS median_refund,
+       100 * (CAST(n AS DOUBLE) / sum(n) OVER ()) AS pct_of_count,
+       100 * (CAST(v AS DOUBLE) / CAST(sum(v) OVER () AS DOUBLE)) AS pct_of_value,
+       CAST(row_number() OVER (ORDER BY v DESC, refund_reason_code) AS INTEGER) AS report_rank
+FROM g"""
+
+REASON_BY_QUARTER_SQL = _with() + """
+SELECT quarter,
+""" + ",\n".join(
+    f"  CAST(COALESCE(sum(CASE WHEN refund_reason_code = '{c}' THEN amount_norm END), 0) AS DECIMAL(22,2)) AS {c.lower().replace('-', '_')}"
+    for c in config.REASON_CODES) + """,
+  CAST(COALESCE(sum(CASE WHEN refund_reason_code NOT IN (""" + ", ".join(f"'{c}'" for c in config.REASON_CODES) + """)
+       THEN amount_norm END), 0) AS DECIMAL(22,2)) AS other
+FROM refunds WHERE refund_reason_code IS NOT NULL GROUP BY quarter"""
+
+REASON_BY_MONTH_SQL = _with() + """
+SELECT month,
+""" + ",\n".join(
+    f"  CAST(count(CASE WHEN refund_reason_code = '{c}' THEN 1 END) AS BIGINT) AS {c.lower().replace('-', '_')}_count,\n"
+    f"  CAST(COALESCE(sum(CASE WHEN refund_reason_code = '{c}' THEN amount_norm END), 0) AS DECIMAL(22,2)) AS {c.lower().replace('-', '_')}_value"
+    for c in config.REASON_CODES) + """,
+  CAST(count(CASE WHEN refund_reason_code NOT IN (""" + ", ".join(f"'{c}'" for c in config.REASON_CODES) + """) THEN 1 END) AS BIGINT) AS other_count,
+  CAST(COALESCE(sum(CASE WHEN refund_reason_code NOT IN (""" + ", ".join(f"'{c}'" for c in config.REASON_CODES) + """)
+       THEN amount_norm END), 0) AS DECIMAL(22,2)) AS other_value
+FROM refunds WHERE refund_reason_code IS NOT NULL GROUP BY month"""
+
+REFUND_INCIDENCE_SQL = _with() + """
+SELECT p.family, u.care_plus, CAST(count(*) AS BIGINT) AS tickets, CAST(count(c.amount_norm) AS BIGINT) AS refunds,
+       CAST(COALESCE(sum(c.amount_norm), 0) AS DECIMAL(22,2)) AS refund_value,
+       CAST(count(c.amount_norm) AS DOUBLE) / count(*) AS refund_rate,
+       CAST(sum(c.amount_norm) AS DOUBLE) / NULLIF(count(c.amount_norm), 0) AS avg_refund
+FROM canon c JOIN products p ON p.sku = c.product_sku JOIN customers u ON u.customer_id = c.customer_id
+WHERE c.is_attended AND p.family IS NOT NULL AND u.care_plus IS NOT NULL
+GROUP BY p.family, u.care_plus"""
+
+AGENT_PEER_ZSCORE_SQL = _with("roster") + """,
+g AS (
+  SELECT agent_id, agent_team AS team,
+         count(CASE WHEN is_attended THEN 1 END) AS attended,
+         count(amount_norm) AS refund_count,
+         count(CASE WHEN is_attended AND amount_norm IS NOT NULL THEN 1 END) AS refund_attended
+  FROM rostered GROUP BY agent_id, agent_team
+),
+t AS (
+  SELECT *, CAST(refund_attended AS DOUBLE) / NULLIF(attended, 0) AS refund_rate,
+         sum(attended) OVER (PARTITION BY team) AS team_att, sum(refund_attended) OVER (PARTITION BY team) AS team_ref
+  FROM g
+),
+z AS (
+  SELECT *, CAST(team_ref AS DOUBLE) / NULLIF(team_att, 0) AS team_rate FROM t
+),
+z2 AS (
+  SELECT *, (refund_rate - team_rate) / NULLIF(sqrt(team_rate * (1 - team_rate) / NULLIF(attended, 0)), 0) AS z_vs_team
+  FROM z
+)
+SELECT agent_id, team, CAST(attended AS BIGINT), CAST(refund_count AS BIGINT), CAST(refund_attended AS BIGINT),
+       refund_rate, CAST(team_att AS BIGINT), CAST(team_ref AS BIGINT), team_rate, z_vs_team,
+       COALESCE(abs(z_vs_team) > 3, false) AS outside_normal_range
+FROM z2"""
+
+TEAM_SUMMARY_SQL = _with("roster") + """,
+g AS (
+  SELECT agent_team AS team, agent_tier AS tier, count(CASE WHEN is_attended THEN 1 END) AS attended,
+         count(amount_norm) AS refunds, sum(amount_norm) AS v
+  FROM rostered GROUP BY agent_team, agent_tier
+)
+SELECT team, tier, CAST(attended AS BIGINT), CAST(refunds AS BIGINT),
+       CAST(COALESCE(v, 0) AS DECIMAL(22,2)) AS refund_value,
+       CAST(refunds AS DOUBLE) / NULLIF(attended, 0) AS refund_rate,
+       CAST(v AS DOUBLE) / NULLIF(refunds, 0) AS avg_refund,
+       CAST(COALESCE(v, 0) AS DOUBLE) / CAST(sum(v) OVER () AS DOUBLE) AS share_of_refund_value
+FROM g"""
+
+REASON_MIX_SQL = _with("roster") + """,
+g AS (
+  SELECT agent_team AS team, agent_id, count(*) AS n,
+         CAST(count(CASE WHEN refund_reason_code = 'GW-OTHER' THEN 1 END) AS DOUBLE) / count(*) AS gw_share
+  FROM rostered WHERE amount_norm IS NOT NULL GROUP BY agent_team, agent_id HAVING count(*) >= 15
+)
+SELECT team, agent_id, CAST(n AS BIGINT), gw_share, avg(gw_share) OVER (PARTITION BY team) AS team_gw_share,
+       gw_share - avg(gw_share) OVER (PARTITION BY team) AS gw_delta_vs_team
+FROM g"""
+
+AGENT_MONTHLY_SQL = _with("roster") + """,
+codes AS (
+  SELECT month, agent_id, agent_team, agent_tier, agent_site, refund_reason_code, count(*) AS k
+  FROM rostered WHERE amount_norm IS NOT NULL AND refund_reason_code IS NOT NULL
+  GROUP BY ALL
+),
+top AS (
+  SELECT month, agent_id, agent_team, agent_tier, agent_site, refund_reason_code AS top_reason_code
+  FROM (SELECT *, row_number() OVER (PARTITION BY month, agent_id, agent_team, agent_tier, agent_site
+                                     ORDER BY k DESC, refund_reason_code) AS rn FROM codes) WHERE rn = 1
+),
+g AS (
+  SELECT month, agent_id, agent_team, agent_tier, agent_site,
+         count(CASE WHEN is_attended THEN 1 END) AS att, count(amount_norm) AS n, sum(amount_norm) AS v,
+         count(CASE WHEN is_attended AND amount_norm IS NOT NULL THEN 1 END) AS n_att
+  FROM rostered GROUP BY ALL
+)
+SELECT g.month, g.agent_id, g.agent_team AS team, g.agent_tier AS tier, g.agent_site AS site,
+       CAST(att AS BIGINT) AS resolved_ticket_count, CAST(n AS BIGINT) AS refund_count,
+       CAST(COALESCE(v, 0) AS DECIMAL(22,2)) AS refund_value, CAST(n_att AS BIGINT) AS refund_count_attended,
+       top.top_reason_code,
+       CAST(n_att AS DOUBLE) / NULLIF(att, 0) AS refund_rate,
+       CAST(COALESCE(v, 0) AS DOUBLE) / NULLIF(att, 0) AS value_per_resolved_ticket,
+       CAST(v AS DOUBLE) / NULLIF(n, 0) AS average_refund
+FROM g LEFT JOIN top USING (month, agent_id, agent_team, agent_tier, agent_site)"""
