@@ -331,3 +331,110 @@ SELECT ticket_id FROM refunds WHERE ticket_id NOT IN (SELECT ticket_id FROM revi
 
 
 EXCLUDE_REVIEWED_SQL = _exclude_reviewed_sql()
+
+
+def _sql_text(s: str) -> str:
+    return "'" + s.replace("'", "''") + "'"
+
+
+REVIEW_SUMMARY_SQL = "WITH " + _LABELS_SQL_CTE + """,
+g AS (
+  SELECT review_round, count(*) AS total_rows,
+    count(CASE WHEN label <> '' THEN 1 END) AS labelled,
+    count(CASE WHEN label IN ('confirmed', 'likely', 'ambiguous', 'not_confirmed') THEN 1 END) AS valid,
+    count(CASE WHEN label IN ('confirmed', 'likely', 'ambiguous', 'not_confirmed') AND label = prediction THEN 1 END) AS correct,
+    count(CASE WHEN label IN ('confirmed', 'likely', 'ambiguous', 'not_confirmed') AND prediction IN ('confirmed', 'likely')
+               AND label IN ('confirmed', 'likely') THEN 1 END) AS tp,
+    count(CASE WHEN label IN ('ambiguous', 'not_confirmed') AND prediction IN ('confirmed', 'likely') THEN 1 END) AS fp,
+    count(CASE WHEN label IN ('confirmed', 'likely') AND prediction NOT IN ('confirmed', 'likely') THEN 1 END) AS fn,
+    count(CASE WHEN label IN ('ambiguous', 'not_confirmed') AND prediction NOT IN ('confirmed', 'likely') THEN 1 END) AS tn,
+    count(CASE WHEN label IN ('confirmed', 'likely', 'ambiguous', 'not_confirmed') AND lower(human_confidence) = 'low'
+               THEN 1 END) AS low_confidence,
+    bool_and(CASE WHEN label IN ('confirmed', 'likely', 'ambiguous', 'not_confirmed') THEN rtype = 'ai_assistant' END) AS all_ai,
+    bool_and(CASE WHEN label IN ('confirmed', 'likely', 'ambiguous', 'not_confirmed') THEN rtype IN ('independent', 'author') END) AS all_human,
+    bool_and(CASE WHEN label IN ('confirmed', 'likely', 'ambiguous', 'not_confirmed') THEN rtype = 'independent' END) AS all_indep
+  FROM s GROUP BY review_round
+)
+SELECT review_round,
+  CASE WHEN labelled = 0 THEN 'pending' WHEN valid >= 40 THEN 'complete' ELSE 'partial' END AS status,
+  CAST(total_rows AS BIGINT), CAST(valid AS BIGINT), CAST(labelled - valid AS BIGINT) AS invalid_labels,
+  CAST(correct AS BIGINT), CAST(correct AS DOUBLE) / NULLIF(valid, 0) AS accuracy,
+  CAST(tp AS BIGINT), CAST(fp AS BIGINT), CAST(fn AS BIGINT), CAST(tn AS BIGINT), CAST(low_confidence AS BIGINT),
+  CASE WHEN COALESCE(all_ai, true) THEN 'ai' WHEN COALESCE(all_human, true) THEN 'human' ELSE 'mixed' END AS reviewer_kind,
+  (valid >= 40 AND labelled > 0) AND COALESCE(all_indep, true) AS independent_complete
+FROM g"""
+
+REVIEW_DISAGREEMENTS_SQL = "WITH " + _LABELS_SQL_CTE + """
+SELECT ticket_id, review_round, existing_prediction, human_label,
+  CASE WHEN prediction || '>' || label IN (""" + ", ".join(_sql_text(f"{p}>{l}") for p, l in RESOLUTIONS) + """)
+       THEN prediction || '>' || label ELSE 'default' END AS resolution_key,
+  CASE prediction || '>' || label
+""" + "\n".join(f"    WHEN {_sql_text(f'{p}>{l}')} THEN {_sql_text(t)}" for (p, l), t in RESOLUTIONS.items()) + f"""
+    ELSE {_sql_text(DEFAULT_RESOLUTION)} END AS recommended_resolution,
+  reasoning AS reason_for_disagreement, evidence_basis AS evidence
+FROM s WHERE label <> '' AND label <> prediction"""
+
+PUBLIC_REVIEW_SUMMARY_SQL = "WITH " + _LABELS_SQL_CTE + """
+SELECT review_round, CAST(count(*) AS BIGINT) AS sample_size,
+  CAST(count(CASE WHEN label = prediction THEN 1 END) AS BIGINT) AS correct_count,
+  CAST(count(CASE WHEN label <> prediction THEN 1 END) AS BIGINT) AS incorrect_count,
+  CAST(count(CASE WHEN label = 'ambiguous' THEN 1 END) AS BIGINT) AS ambiguous_count,
+  round(CAST(count(CASE WHEN label = prediction THEN 1 END) AS DOUBLE) / count(*), 4) AS accuracy,
+  round(CAST(count(CASE WHEN label <> prediction THEN 1 END) AS DOUBLE) / count(*), 4) AS error_rate,
+  CAST(count(CASE WHEN pos_pred AND NOT pos_label THEN 1 END) AS BIGINT) AS false_positive_count,
+  CAST(count(CASE WHEN NOT pos_pred AND pos_label THEN 1 END) AS BIGINT) AS false_negative_count,
+  CAST(count(CASE WHEN label = 'confirmed' THEN 1 END) AS BIGINT) AS confirmed_count,
+  CAST(count(CASE WHEN label = 'likely' THEN 1 END) AS BIGINT) AS likely_count,
+  'existing=' || count(CASE WHEN prediction = 'ambiguous' THEN 1 END) || ';reviewer='
+    || count(CASE WHEN label = 'ambiguous' THEN 1 END) || ';both='
+    || count(CASE WHEN prediction = 'ambiguous' AND label = 'ambiguous' THEN 1 END) AS ambiguous_distribution,
+  CAST(count(CASE WHEN label = 'not_confirmed' THEN 1 END) AS BIGINT) AS not_confirmed_count,
+  CASE WHEN bool_and(rtype = 'ai_assistant') THEN 'ai_assistant'
+       WHEN bool_and(rtype IN ('independent', 'author')) THEN 'human' ELSE 'mixed' END AS reviewer_type
+FROM v GROUP BY review_round"""
+
+REVIEW_SCORING_RUN_SQL = "WITH " + _LABELS_SQL_CTE + """,
+st AS (
+  SELECT review_round,
+    CASE WHEN count(CASE WHEN label <> '' THEN 1 END) = 0 THEN 'pending'
+         WHEN count(CASE WHEN label IN ('confirmed', 'likely', 'ambiguous', 'not_confirmed') THEN 1 END) >= 40
+         THEN 'complete' ELSE 'partial' END AS status
+  FROM s GROUP BY review_round
+),
+every AS (
+  SELECT ticket_id, review_round, lower(trim(COALESCE(human_label, ''))) AS label,
+         lower(trim(COALESCE(existing_prediction, ''))) AS prediction
+  FROM review_labels
+)
+SELECT e.ticket_id, e.review_round, e.label,
+  e.label IN ('confirmed', 'likely', 'ambiguous', 'not_confirmed') AS valid,
+  CASE WHEN e.label = '' THEN '' WHEN e.label = e.prediction THEN 'Yes' ELSE 'No' END AS correct,
+  st.status
+FROM every e LEFT JOIN st USING (review_round)"""
+
+REVIEW_SHEET_CHECKS_SQL = """
+SELECT check_name, violations, violations = 0 AS passed FROM (
+WITH r AS (SELECT *, lower(trim(COALESCE(human_label, ''))) AS label,
+                  lower(trim(COALESCE(existing_prediction, ''))) AS prediction,
+                  lower(trim(COALESCE(human_confidence, ''))) AS conf,
+                  lower(trim(COALESCE(reviewer_type, ''))) AS rtype
+           FROM review_labels WHERE review_round = 'round_2026q2'),
+earlier AS (SELECT DISTINCT ticket_id FROM review_labels WHERE review_round <> 'round_2026q2')
+SELECT 'ids_unique' AS check_name, CAST(count(*) - count(DISTINCT ticket_id) AS BIGINT) AS violations FROM r
+UNION ALL SELECT 'no_overlap', CAST(count(*) AS BIGINT) FROM r WHERE ticket_id IN (SELECT ticket_id FROM earlier)
+UNION ALL SELECT 'labels_valid', CAST(count(*) AS BIGINT) FROM r
+  WHERE label <> '' AND label NOT IN ('confirmed', 'likely', 'ambiguous', 'not_confirmed')
+UNION ALL SELECT 'confidence_valid', CAST(count(*) AS BIGINT) FROM r WHERE conf <> '' AND conf NOT IN ('high', 'medium', 'low')
+UNION ALL SELECT 'reviewer_type_valid', CAST(count(*) AS BIGINT) FROM r
+  WHERE rtype <> '' AND rtype NOT IN ('independent', 'author', 'ai_assistant')
+UNION ALL SELECT 'reasons_filled', CAST(count(*) AS BIGINT) FROM r WHERE label <> '' AND trim(COALESCE(reasoning, '')) = ''
+UNION ALL SELECT 'not_all_copied', CAST(CASE WHEN count(*) > 0 AND bool_and(label = prediction) THEN 1 ELSE 0 END AS BIGINT)
+  FROM r WHERE label <> ''
+)"""
+
+LOAD_LABELS_SQL = """
+SELECT COALESCE(ticket_id, '') AS ticket_id, COALESCE(review_round, '') AS review_round,
+       COALESCE(existing_prediction, '') AS existing_prediction, COALESCE(human_label, '') AS human_label,
+       COALESCE(reviewer_type, '') AS reviewer_type,
+       COALESCE(strftime(reviewed_at, '%Y-%m-%d %H:%M:%S'), '') AS reviewed_at
+FROM review_labels"""

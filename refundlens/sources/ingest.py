@@ -101,3 +101,35 @@ def verify_manifest(digests: DataFrame, manifest: DataFrame) -> DataFrame:
               .when(F.col("sha256") == F.col("expected_sha256"), F.lit("ok")).otherwise(F.lit("changed")))
     return j.select("file_name", "bytes", "expected_sha256", F.col("sha256").alias("actual_sha256"),
                     status.alias("status"), (status == "ok").alias("passed"))
+
+
+def _typed_export_sql() -> str:
+    def present(c):
+        return f"CASE WHEN lower(trim({c})) NOT IN ('na', 'n/a', 'null', 'none', '') THEN {c} END"
+
+    def ts(c):
+        return (f"CASE WHEN regexp_full_match({present(c)}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}') "
+                f"THEN TRY_CAST({c} AS TIMESTAMP) END")
+
+    def num(c, t):
+        return (f"CASE WHEN regexp_full_match(trim({present(c)}), '-?[0-9]+(\\.[0-9]+)?') "
+                f"THEN TRY_CAST(trim({c}) AS {t}) END")
+
+    parsed = {"created_ts": ("created_at", ts("created_at")),
+              "first_response_ts": ("first_response_at", ts("first_response_at")),
+              "resolved_ts": ("resolved_at", ts("resolved_at")),
+              "amount_raw": ("refund_amount_inr", num("refund_amount_inr", "DECIMAL(18,2)")),
+              "transfers_num": ("transfers", num("transfers", "DOUBLE")),
+              "csat_num": ("csat_score", num("csat_score", "DOUBLE"))}
+    errors = " + ".join(f"CASE WHEN ({present(src)}) IS NOT NULL AND ({expr}) IS NULL THEN 1 ELSE 0 END"
+                        for src, expr in parsed.values())
+    cols = ",\n  ".join(f"{expr} AS {name}" for name, (src, expr) in parsed.items())
+    return f"""
+SELECT ticket_id, source_system, export_seq,
+  {cols},
+  CAST({errors} AS INTEGER) AS parse_errors
+FROM tickets"""
+
+
+# Cross-check SQL (DuckDB).
+INGEST_TICKET_EXPORT_SQL = _typed_export_sql()
