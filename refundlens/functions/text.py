@@ -138,3 +138,4 @@ def note_amounts(notes) -> Column:
     """Array of the integer amounts typed in a raw note (empty for null notes)."""
     found = F.regexp_extract_all(F.coalesce(col_of(notes), F.lit("")), F.lit(FLAGS + NOTE_AMOUNT), 1)
     return F.transform(found, lambda x: x.try_cast("int"))
+

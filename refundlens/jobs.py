@@ -179,8 +179,9 @@ def _register(spark, root, rank=True):
 
 
 def _flagged_refunds(spark, root):
+    from refundlens.plans import classify as CL
     (t,) = _t(spark, root, "tickets")
-    return C.with_text_flags(C.canonical_refunds(t), refunds_only=False)
+    return CL.classify_refunds(C.canonical_rows(t))
 
 
 # --- refund and agent reports --------------------------------------------------------------------
