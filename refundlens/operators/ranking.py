@@ -1,30 +1,31 @@
 """Global row numbers without funnelling the table through one task.
 
 ``row_number()`` over an unpartitioned window moves every row into a single
-partition.  Here the rows are range-partitioned on the ordering keys and
-sorted within each partition; each row's number is its position in its
-partition plus the number of rows in all earlier partitions.  Only the small
-table of per-partition counts (one row per partition) is broadcast.  The
-range bounds are sampled deterministically and both branches share one
-exchange, so the counts always agree with the numbered rows; pass a total
-order (end with a unique key) for a numbering that is stable across reruns.
+partition.  Instead the caller names *coarse* keys: a prefix of the ordering
+whose values are non-decreasing along it (a class, a day, an id prefix).
+Each row is numbered within its coarse group by a partitioned window, and the
+rows of all earlier groups are added from a small table of group counts
+(one row per group, bounded by the calendar or the key prefix, not by the
+data).  The numbering depends only on values, never on physical partitions,
+so it is the same under any partitioning, adaptive coalescing or re-execution.
 """
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def with_global_rank(df: DataFrame, order_by: list, out: str = "rank", partitions: int = 0) -> DataFrame:
-    """Add ``out`` = 1..n in ``order_by`` order (make the order total for a unique numbering)."""
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sorted_df = (df.repartitionByRange(n, *order_by)
-                 .sortWithinPartitions(*order_by)
-                 .withColumn("_part", F.spark_partition_id())
-                 .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(F.col("_part").cast("long"), 33)))
-    counts = sorted_df.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.withColumn(
-        "_offset",
-        F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    return (sorted_df.join(F.broadcast(offsets.select("_part", "_offset")), "_part")
-            .withColumn(out, (F.col("_offset") + F.col("_pos") + 1).cast("int"))
-            .drop("_part", "_pos", "_offset"))
+def with_global_rank(df: DataFrame, order_by: list, coarse: dict, out: str = "rank") -> DataFrame:
+    """Add ``out`` = 1..n in ``order_by`` order.
+
+    ``coarse`` maps new column names to non-null expressions that, compared
+    ascending in the given order, never decrease along ``order_by``.  Make
+    ``order_by`` total (end with a unique key) for a unique numbering.
+    """
+    names = list(coarse)
+    keyed = df.withColumns(coarse)
+    numbered = keyed.withColumn("_rn", F.row_number().over(Window.partitionBy(*names).orderBy(*order_by)))
+    counts = keyed.groupBy(*names).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy(*names).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
+    return (numbered.join(offsets, names, "left")
+            .withColumn(out, (F.col("_offset") + F.col("_rn")).cast("int"))
+            .drop("_rn", "_offset", *names))

@@ -47,11 +47,14 @@ def test_stint_choice(spark):
 
 def test_global_rank_is_dense_and_ordered(spark):
     df = spark.range(0, 1000).select((F.col("id") * 7919 % 1000).alias("v"), F.col("id"))
-    ranked = with_global_rank(df, [F.col("v"), F.col("id")], partitions=5).collect()
+    coarse = {"_g": (F.col("v") / 100).cast("int")}
+    ranked = with_global_rank(df.repartition(7), [F.col("v"), F.col("id")], coarse).collect()
     ranks = sorted(r["rank"] for r in ranked)
     assert ranks == list(range(1, 1001))
-    by_rank = [r["v"] for r in sorted(ranked, key=lambda r: r["rank"])]
+    by_rank = [(r["v"], r["id"]) for r in sorted(ranked, key=lambda r: r["rank"])]
     assert by_rank == sorted(by_rank)
+    again = {(r["id"], r["rank"]) for r in with_global_rank(df.repartition(3), [F.col("v"), F.col("id")], coarse).collect()}
+    assert again == {(r["id"], r["rank"]) for r in ranked}
 
 
 def test_pseudonym_values(spark):
