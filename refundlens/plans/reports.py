@@ -365,3 +365,80 @@ SELECT g.month, g.agent_id, g.agent_team AS team, g.agent_tier AS tier, g.agent_
        CAST(COALESCE(v, 0) AS DOUBLE) / NULLIF(att, 0) AS value_per_resolved_ticket,
        CAST(v AS DOUBLE) / NULLIF(n, 0) AS average_refund
 FROM g LEFT JOIN top USING (month, agent_id, agent_team, agent_tier, agent_site)"""
+
+BRIDGE_LONG_SQL = _with() + """
+SELECT quarter, 'raw_export_inr' AS measure, CAST(COALESCE(sum(amount_raw), 0) AS DECIMAL(22,2)) AS value
+FROM ranked GROUP BY quarter
+UNION ALL
+SELECT quarter, 'canonical_inr', CAST(COALESCE(sum(CASE WHEN copy_rank = 1 THEN amount_norm END), 0) AS DECIMAL(22,2))
+FROM ranked GROUP BY quarter"""
+
+TEAM_AGENTS_SQL = AGENT_PEER_ZSCORE_SQL.replace("""SELECT agent_id, team, CAST(attended AS BIGINT), CAST(refund_count AS BIGINT), CAST(refund_attended AS BIGINT),
+       refund_rate, CAST(team_att AS BIGINT), CAST(team_ref AS BIGINT), team_rate, z_vs_team,
+       COALESCE(abs(z_vs_team) > 3, false) AS outside_normal_range
+FROM z2""", """SELECT agent_id, CAST(attended AS BIGINT), CAST(refund_count AS BIGINT), refund_rate, z_vs_team,
+       CAST(row_number() OVER (ORDER BY agent_id) AS INTEGER) AS position
+FROM z2 WHERE team = 'logistics'""")
+
+_EXPLORER_CTE = """,
+cand AS (
+  SELECT c.ticket_id, o.order_id,
+         row_number() OVER (PARTITION BY c.ticket_id ORDER BY o.order_date DESC, o.order_id DESC) AS rn
+  FROM canon c JOIN shop_orders o
+    ON o.customer_id = c.customer_id AND o.sku = c.product_sku AND o.order_date <= c.created_date
+  WHERE c.order_id IS NULL
+),
+sl AS (
+  SELECT c.ticket_id, c.month, c.refund_reason_code, s.team AS agent_team, c.amount_norm
+  FROM refunds c LEFT JOIN (SELECT * FROM stint WHERE rn = 1) s USING (ticket_id)
+  WHERE c.month IN ('2025-10', '2025-11', '2025-12') AND c.refund_reason_code IN ('GW-OTHER', 'CANCEL')
+)"""
+
+EXPLORE_REFUNDS_SQL = _with("roster") + _EXPLORER_CTE + """
+SELECT ticket_id, month, refund_reason_code, agent_team, CAST(amount_norm AS DECIMAL(18,2)) AS amount_norm FROM sl"""
+
+EXPLORER_TOTALS_SQL = _with("roster") + _EXPLORER_CTE + """
+SELECT month, refund_reason_code, CAST(count(*) AS BIGINT) AS refund_count,
+       CAST(sum(amount_norm) AS DECIMAL(22,2)) AS refund_value, CAST(NULL AS DOUBLE) AS average_refund
+FROM sl GROUP BY month, refund_reason_code
+UNION ALL
+SELECT 'ALL', 'ALL', CAST(count(*) AS BIGINT), CAST(COALESCE(sum(amount_norm), 0) AS DECIMAL(22,2)),
+       CAST(sum(amount_norm) AS DOUBLE) / NULLIF(count(*), 0)
+FROM sl"""
+
+BOARD_KPIS_SQL = AGENT_PEER_ZSCORE_SQL.replace("""SELECT agent_id, team, CAST(attended AS BIGINT), CAST(refund_count AS BIGINT), CAST(refund_attended AS BIGINT),
+       refund_rate, CAST(team_att AS BIGINT), CAST(team_ref AS BIGINT), team_rate, z_vs_team,
+       COALESCE(abs(z_vs_team) > 3, false) AS outside_normal_range
+FROM z2""", """, q AS (SELECT quarter, sum(amount_norm) AS v FROM refunds WHERE quarter <> 'unknown' GROUP BY quarter)
+SELECT
+  (SELECT CAST(COALESCE(sum(amount_raw), 0) AS DECIMAL(22,2)) FROM typed) AS raw_total,
+  (SELECT CAST(COALESCE(sum(amount_norm), 0) AS DECIMAL(22,2)) FROM refunds) AS canonical_total,
+  (SELECT CAST(count(*) AS BIGINT) FROM refunds) AS canonical_refunds,
+  (SELECT CAST(count(*) AS BIGINT) FROM q) AS quarters,
+  (SELECT CAST(sum(CAST(v AS DECIMAL(22,2))) AS DOUBLE) / NULLIF(count(*), 0) FROM q) AS mean_per_quarter,
+  (SELECT max(quarter) FROM q) AS latest_quarter,
+  (SELECT CAST(v AS DECIMAL(22,2)) FROM q ORDER BY quarter DESC LIMIT 1) AS latest_value,
+  (SELECT CAST(count(*) AS BIGINT) FROM z2 WHERE COALESCE(abs(z_vs_team) > 3, false)) AS outlier_agents""")
+
+
+def _reaggregate_sql(code_sets) -> str:
+    parts = []
+    for codes in code_sets:
+        listed = ", ".join(f"'{c}'" for c in codes)
+        median = "max(med)" if len(codes) == 1 else "CAST(NULL AS DOUBLE)"
+        parts.append(f"""
+SELECT '{"|".join(codes)}' AS codes, CAST(COALESCE(sum(n), 0) AS BIGINT) AS refund_count,
+       CAST(COALESCE(sum(refund_value), 0) AS DECIMAL(22,2)) AS refund_value, sum(pct) AS pct_of_value,
+       COALESCE(CAST(sum(refund_value) AS DOUBLE) / NULLIF(sum(n), 0), 0.0) AS average_refund, {median} AS median_refund
+FROM rs WHERE refund_reason_code IN ({listed})""")
+    return _with() + """,
+g AS (
+  SELECT refund_reason_code, count(*) AS n, sum(amount_norm) AS v, median(CAST(amount_norm AS DOUBLE)) AS med
+  FROM refunds WHERE refund_reason_code IS NOT NULL GROUP BY refund_reason_code
+),
+rs AS (SELECT refund_reason_code, n, CAST(v AS DECIMAL(22,2)) AS refund_value, med,
+              100 * (CAST(v AS DOUBLE) / CAST(sum(v) OVER () AS DOUBLE)) AS pct FROM g)
+""" + "\nUNION ALL".join(parts)
+
+
+REAGGREGATE_REASONS_SQL = _reaggregate_sql([("GW-OTHER", "CANCEL"), ("CANCEL",)])

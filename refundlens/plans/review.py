@@ -438,3 +438,26 @@ SELECT COALESCE(ticket_id, '') AS ticket_id, COALESCE(review_round, '') AS revie
        COALESCE(reviewer_type, '') AS reviewer_type,
        COALESCE(strftime(reviewed_at, '%Y-%m-%d %H:%M:%S'), '') AS reviewed_at
 FROM review_labels"""
+
+
+def _stratified_sample_sql(seed: int = config.SAMPLE_SEED, plan: dict = None) -> str:
+    from refundlens.plans.controls import _register_sql_cte
+    plan = config.SAMPLE_PLAN if plan is None else plan
+    quota = "CASE stratum " + " ".join(f"WHEN '{k}' THEN {v}" for k, v in plan.items()) + " END"
+    return _register_sql_cte() + f""",
+pool AS (
+  SELECT c.ticket_id, COALESCE(e.exception_class, 'not_confirmed') AS stratum
+  FROM canon c LEFT JOIN exc e USING (ticket_id)
+  WHERE c.amount_raw IS NOT NULL
+    AND c.ticket_id NOT IN (SELECT ticket_id FROM review_labels WHERE ticket_id IS NOT NULL)
+),
+drawn AS (
+  SELECT *, row_number() OVER (PARTITION BY stratum ORDER BY sha256('{seed}:draw:' || ticket_id), ticket_id) AS r
+  FROM pool
+)
+SELECT ticket_id, stratum,
+       CAST(row_number() OVER (ORDER BY sha256('{seed}:shuffle:' || ticket_id), ticket_id) AS INTEGER) AS draw_order
+FROM drawn WHERE r <= {quota}"""
+
+
+STRATIFIED_SAMPLE_SQL = _stratified_sample_sql()
