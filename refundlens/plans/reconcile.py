@@ -344,7 +344,8 @@ g AS (
          CAST(COALESCE(sum(CASE WHEN copy_rank = 1 THEN amount_norm END), 0) AS DECIMAL(22,2)) AS can_v
   FROM ranked
 )
-SELECT 1 AS step, '1. Raw export (as exported, mixed units)' AS item, CAST(raw_n AS BIGINT), raw_v FROM g
+SELECT 1 AS step, '1. Raw export (as exported, mixed units)' AS item, CAST(raw_n AS BIGINT) AS refund_count,
+       raw_v AS refund_value FROM g
 UNION ALL SELECT 2, '2. Less re-imported duplicate rows (raw units)', CAST(-dup_n AS BIGINT), CAST(-dup_v AS DECIMAL(22,2)) FROM g
 UNION ALL SELECT 3, '3. After de-duplication, still mixed units', CAST(can_n AS BIGINT), kept_v FROM g
 UNION ALL SELECT 4, '4. Less legacy unit scaling (legacy_fd / 100)', CAST(0 AS BIGINT), CAST(can_v - kept_v AS DECIMAL(22,2)) FROM g
@@ -361,3 +362,42 @@ SELECT c.source_system, CAST(count(*) AS BIGINT) AS rows_used,
        median(CAST(c.amount_norm AS DOUBLE) / CAST(p.retail_price_inr AS DOUBLE)) AS median_ratio
 FROM canon c JOIN products p ON p.sku = c.product_sku
 WHERE c.amount_norm IS NOT NULL AND p.retail_price_inr <> 0 GROUP BY c.source_system"""
+
+
+def _ledger_sql(pseudonymise_agents: bool = False, with_note: bool = True) -> str:
+    notes = " ".join(f"WHEN '{k}' THEN '{v.replace(chr(39), chr(39) * 2)}'" for k, v in LEDGER_NOTES.items())
+    item = "item"
+    if pseudonymise_agents:
+        item = ("CASE WHEN section = 'G_agent_canonical' AND item IS NOT NULL AND trim(item) <> '' "
+                "THEN 'agent-' || upper(substr(sha256('agent|' || item), 1, 10)) ELSE item END")
+    steps = " UNION ALL ".join(
+        f"SELECT 'A_total_bridge' AS section, 'all' AS period, '{label}' AS item, refund_count, refund_value "
+        f"FROM ({TOTAL_WATERFALL_SQL}) w WHERE w.step = {k}" for k, label in WATERFALL_ITEMS.items())
+    body = "WITH " + C.CANONICAL_SQL_CTE + f""",
+qb AS ({QUARTERLY_BRIDGE_SQL.replace("WITH " + C.CANONICAL_SQL_CTE + ",", "WITH ", 1)}),
+ledger AS (
+  {steps}
+  UNION ALL SELECT 'B_quarterly_bridge', quarter, 'raw export value', raw_refund_rows, raw_value FROM qb
+  UNION ALL SELECT 'B_quarterly_bridge', quarter, 'less re-import duplicates', duplicate_refund_rows, duplicates_value FROM qb
+  UNION ALL SELECT 'B_quarterly_bridge', quarter, 'less legacy unit scaling', 0, scaling_value FROM qb
+  UNION ALL SELECT 'B_quarterly_bridge', quarter, 'canonical value', canonical_refund_rows, canonical_value FROM qb
+  UNION ALL SELECT 'C_source_system_canonical', 'all', source_system, count(amount_raw),
+                   CAST(COALESCE(sum(amount_norm), 0) AS DECIMAL(22,2)) FROM canon GROUP BY source_system
+  UNION ALL SELECT 'D_monthly_canonical', month, 'all reasons', count(amount_raw),
+                   CAST(COALESCE(sum(amount_norm), 0) AS DECIMAL(22,2)) FROM canon GROUP BY month
+  UNION ALL SELECT 'E_quarterly_canonical', quarter, 'all reasons', count(amount_raw),
+                   CAST(COALESCE(sum(amount_norm), 0) AS DECIMAL(22,2)) FROM canon GROUP BY quarter
+  UNION ALL SELECT 'F_reason_canonical', 'all', refund_reason_code, count(*), CAST(sum(amount_norm) AS DECIMAL(22,2))
+            FROM refunds WHERE refund_reason_code IS NOT NULL GROUP BY refund_reason_code
+  UNION ALL SELECT 'G_agent_canonical', 'all', agent_id, count(*), CAST(sum(amount_norm) AS DECIMAL(22,2))
+            FROM refunds WHERE agent_id IS NOT NULL GROUP BY agent_id
+)
+SELECT section, period, {item} AS item, CAST(refund_count AS BIGINT) AS refund_count,
+       CAST(refund_value AS DECIMAL(22,2)) AS refund_value"""
+    if with_note:
+        body += f", CASE section {notes} END AS note"
+    return body + "\nFROM ledger"
+
+
+RECONCILIATION_LEDGER_SQL = _ledger_sql()
+ANONYMISE_LEDGER_SQL = _ledger_sql(pseudonymise_agents=True, with_note=False)
