@@ -238,16 +238,19 @@ COPY_IDENTITY = ("ticket_id", "source_system", "export_batch", "exported_at", "e
 def duplicate_field_diff(tickets: DataFrame) -> DataFrame:
     """Per field, how many dropped copies differ from their kept copy.
 
-    The kept copy's values reach every copy through the same window exchange
-    that ranks the copies, so no self-join is needed.
+    The kept copy's fields reach every copy of its ticket id as one struct,
+    taken by a single window function in the same exchange that ranks the
+    copies: one shuffle, no self-join.
     """
     compared = [c for c in tickets.columns if c not in COPY_IDENTITY]
     w = Window.partitionBy("ticket_id").orderBy(*C.copy_order())
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    t = tickets.withColumn("_rank", F.row_number().over(w))
-    for c in compared:
-        t = t.withColumn(f"_w_{c}", F.first(F.col(c)).over(whole))
-    t = t.withColumn("_w_source_system", F.first("source_system").over(whole)).where("_rank > 1")
+    kept = F.struct(F.col("source_system").alias("_w_source_system"), *[F.col(c).alias(f"_w_{c}") for c in compared])
+    t = (tickets.select("ticket_id", "source_system", "export_seq", *compared)
+         .withColumn("_rank", F.row_number().over(w))
+         .withColumn("_w", F.first(kept).over(whole))
+         .where("_rank > 1")
+         .select("source_system", *compared, "_w.*"))
 
     def differs(c):
         mine, theirs = F.col(c).cast("string"), F.col(f"_w_{c}").cast("string")
