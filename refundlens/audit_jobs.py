@@ -69,9 +69,15 @@ def control_totals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quality_checks(spark: SparkSession, root: str) -> DataFrame:
-    """The 26 automated checks over the canonical table and its reports."""
+    """The 26 automated checks over the canonical table and its reports.
+
+    The canonical table feeds about eight checks; it is persisted (memory, then
+    local disk) so the de-duplication and joins run once rather than per check.
+    Lost blocks are recomputed from the lineage.
+    """
+    from pyspark import StorageLevel
     t, o, p, c, a = _t(spark, root, "tickets", "shop_orders", "products", "customers", "agents")
-    canon = C.build_canonical(t, o, p, c, a)
+    canon = C.build_canonical(t, o, p, c, a).persist(StorageLevel.MEMORY_AND_DISK)
     return Q.quality_checks(
         tickets=t, canon=canon, dropped=C.dropped_copies(t), register=X.exception_register(canon, rank=False),
         reason=RP.reason_summary(canon), agent_month=RP.agent_monthly(canon), bridge=R.quarterly_bridge(t),
