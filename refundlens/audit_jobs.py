@@ -44,6 +44,7 @@ def build_canonical_tickets(spark: SparkSession, root: str) -> DataFrame:
 
 
 def join_cardinality(spark: SparkSession, root: str) -> DataFrame:
+    """Dimension keys that repeat where a many-to-one join needs them unique."""
     o, p, c = _t(spark, root, "shop_orders", "products", "customers")
     return Q.duplicate_keys({"shop_orders": (o, "order_id"), "products": (p, "sku"), "customers": (c, "customer_id")})
 
@@ -54,16 +55,19 @@ def _full_canonical(spark, root):
 
 
 def join_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Canonical tickets per order-match and roster-match outcome, zeros included."""
     t, o, a = _t(spark, root, "tickets", "shop_orders", "agents")
     return Q.join_coverage(C.attach_roster(C.resolve_orders(C.canonical_rows(t), o, C.typed_tickets(t)), a))
 
 
 def null_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, nulls and blank strings per column of every input table."""
     names = ["tickets", "shop_orders", "customers", "products", "agents", "review_labels"]
     return Q.null_profile(load_tables(spark, root, names))
 
 
 def control_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Headline totals recomputed from the raw strings, independently of the canonical build."""
     (t,) = _t(spark, root, "tickets")
     return Q.control_totals(t)
 
@@ -94,12 +98,14 @@ def anonymise_tickets(spark: SparkSession, root: str) -> DataFrame:
 
 
 def anonymise_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """The reconciliation ledger with the agent ids of its agent section pseudonymised."""
     (t,) = _t(spark, root, "tickets")
     return PV.anonymise_ledger(R.reconciliation_ledger(t)).select(
         "section", "period", "item", "refund_count", "refund_value")
 
 
 def name_dictionary(spark: SparkSession, root: str) -> DataFrame:
+    """Agent name tokens to mask in free text, longest first."""
     (a,) = _t(spark, root, "agents")
     return PV.name_dictionary(a)
 
@@ -141,6 +147,7 @@ def public_tables(spark: SparkSession, root: str) -> dict:
 
 
 def export_leak_check(spark: SparkSession, root: str) -> DataFrame:
+    """Public tables checked for name or free-text columns and the review summary for ticket ids."""
     (t,) = _t(spark, root, "tickets")
     return PV.export_leak_check(public_tables(spark, root), "review_summary", t.select("ticket_id"))
 
@@ -158,11 +165,13 @@ def _pool(spark, root):
 
 
 def exclude_reviewed(spark: SparkSession, root: str) -> DataFrame:
+    """Canonical refund tickets no review round has used: the pool for a new sample."""
     t, lab = _t(spark, root, "tickets", "review_labels")
     return RV.exclude_reviewed(C.canonical_refunds(t), lab).select("ticket_id")
 
 
 def stratified_sample(spark: SparkSession, root: str) -> DataFrame:
+    """A seeded sample of exactly the quota per predicted class from the unreviewed pool."""
     return RV.stratified_sample(_pool(spark, root).select("ticket_id", "stratum")).select(
         "ticket_id", "stratum", "draw_order")
 
@@ -205,41 +214,49 @@ def write_review_sheet(sheet: DataFrame, path: str, force: bool = False) -> None
 
 
 def review_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Agreement between reviewers' labels and the predictions per review round."""
     (lab,) = _t(spark, root, "review_labels")
     return RV.review_summary(lab).select(*RV.REVIEW_SUMMARY_COLUMNS)
 
 
 def wilson_interval(spark: SparkSession, root: str) -> DataFrame:
+    """A 95% Wilson score interval for review accuracy per round."""
     (lab,) = _t(spark, root, "review_labels")
     return RV.wilson_interval(lab)
 
 
 def agreement_by_class(spark: SparkSession, root: str) -> DataFrame:
+    """Per round and class: predicted, correct and labelled counts, zeros included."""
     (lab,) = _t(spark, root, "review_labels")
     return RV.agreement_by_class(lab)
 
 
 def review_disagreements(spark: SparkSession, root: str) -> DataFrame:
+    """Labelled disagreements with a recommended resolution per kind, without ticket text."""
     (lab,) = _t(spark, root, "review_labels")
     return RV.review_disagreements(lab)
 
 
 def public_review_summary(spark: SparkSession, root: str) -> DataFrame:
+    """One row of review aggregates per round with no ticket ids or text."""
     (lab,) = _t(spark, root, "review_labels")
     return RV.public_review_summary(lab)
 
 
 def review_sheet_checks(spark: SparkSession, root: str) -> DataFrame:
+    """Validity checks of the latest review round's sheet."""
     (lab,) = _t(spark, root, "review_labels")
     return RV.review_sheet_checks(lab)
 
 
 def rule_evaluation(spark: SparkSession, root: str) -> DataFrame:
+    """Earlier predictions scored against reviewers' labels per round."""
     (lab,) = _t(spark, root, "review_labels")
     return RV.rule_evaluation(lab)
 
 
 def review_scoring_run(spark: SparkSession, root: str) -> DataFrame:
+    """Every sheet row marked correct or not, with the round's status."""
     (lab,) = _t(spark, root, "review_labels")
     return RV.score_sheet(lab)
 

@@ -112,46 +112,55 @@ def bridge_with_total(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bridge_long(spark: SparkSession, root: str) -> DataFrame:
+    """Quarterly raw and canonical refund value as one row per quarter and measure."""
     (t,) = _t(spark, root, "tickets")
     return R.bridge_long(t)
 
 
 def bridge_scale_first(spark: SparkSession, root: str) -> DataFrame:
+    """The bridge in the other order: legacy amounts scaled first, duplicates removed after."""
     (t,) = _t(spark, root, "tickets")
     return R.bridge_scale_first(t)
 
 
 def source_split(spark: SparkSession, root: str) -> DataFrame:
+    """Raw exported refunds per source system against the canonical refunds that system supplied."""
     (t,) = _t(spark, root, "tickets")
     return R.source_split(t)
 
 
 def total_waterfall(spark: SparkSession, root: str) -> DataFrame:
+    """Five signed steps from the raw export total to the canonical refund total."""
     (t,) = _t(spark, root, "tickets")
     return R.total_waterfall(t)
 
 
 def reconciliation_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """The long ledger: waterfall, quarterly bridge and canonical breakdowns by source, month, quarter, reason and agent."""
     (t,) = _t(spark, root, "tickets")
     return R.reconciliation_ledger(t)
 
 
 def scale_pair_evidence(spark: SparkSession, root: str) -> DataFrame:
+    """How often the legacy amount is exactly 100 times the helpdesk amount on re-imported tickets."""
     (t,) = _t(spark, root, "tickets")
     return R.scale_pair_evidence(t)
 
 
 def scale_ratio_evidence(spark: SparkSession, root: str) -> DataFrame:
+    """Median raw refund to retail price per source system: which system stores paise."""
     t, p = _t(spark, root, "tickets", "products")
     return R.scale_ratio_evidence(t, p)
 
 
 def legacy_only_ratio(spark: SparkSession, root: str) -> DataFrame:
+    """Median rupee refund to retail price per source system after normalisation."""
     t, p = _t(spark, root, "tickets", "products")
     return R.legacy_only_ratio(t, p)
 
 
 def duplicate_field_diff(spark: SparkSession, root: str) -> DataFrame:
+    """Per field, how many dropped copies differ from the kept copy of their ticket."""
     (t,) = _t(spark, root, "tickets")
     return R.duplicate_field_diff(t)
 
@@ -194,68 +203,80 @@ def monthly_refunds(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarterly_refunds(spark: SparkSession, root: str) -> DataFrame:
+    """Canonical refunds per creation quarter: count, value, average."""
     from refundlens.plans import reports as RP
     (t,) = _t(spark, root, "tickets")
     return RP.quarterly_refunds(C.canonical_rows(t))
 
 
 def reason_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Canonical refunds per recorded reason code with mean, exact median, shares and a value rank."""
     from refundlens.plans import reports as RP
     (t,) = _t(spark, root, "tickets")
     return RP.reason_summary(C.canonical_rows(t))
 
 
 def approx_reason_median(spark: SparkSession, root: str) -> DataFrame:
+    """Per reason code, the exact refund count and a sketch-based median for very large inputs."""
     from refundlens.plans import reports as RP
     (t,) = _t(spark, root, "tickets")
     return RP.approx_reason_median(C.canonical_rows(t))
 
 
 def reason_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Month by reason-code grid of refund counts and values."""
     from refundlens.plans import reports as RP
     (t,) = _t(spark, root, "tickets")
     return RP.reason_by_month(C.canonical_rows(t))
 
 
 def reason_by_quarter(spark: SparkSession, root: str) -> DataFrame:
+    """Quarter by reason-code grid of refund values."""
     from refundlens.plans import reports as RP
     (t,) = _t(spark, root, "tickets")
     return RP.reason_by_quarter(C.canonical_rows(t))
 
 
 def refund_incidence(spark: SparkSession, root: str) -> DataFrame:
+    """Refund incidence per attended ticket by product family and extended-care status."""
     from refundlens.plans import reports as RP
     t, p, c = _t(spark, root, "tickets", "products", "customers")
     return RP.refund_incidence(C.attach_customers(C.attach_products(C.canonical_rows(t), p), c))
 
 
 def agent_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Per month and rostered stint: attended tickets, refunds, rates, value per ticket and top reason."""
     from refundlens.plans import reports as RP
     return RP.agent_monthly(_canon_roster(spark, root))
 
 
 def agent_peer_zscore(spark: SparkSession, root: str) -> DataFrame:
+    """Each rostered agent's refund rate against their own team's pooled rate, with a z-score flag."""
     from refundlens.plans import reports as RP
     return RP.agent_peer_zscore(_canon_roster(spark, root)).drop("refund_value")
 
 
 def team_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Refund totals per team and tier with rate, average and share of all refund value."""
     from refundlens.plans import reports as RP
     return RP.team_summary(_canon_roster(spark, root))
 
 
 def reason_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Agents' catch-all share against the plain average of their team's qualifying agents."""
     from refundlens.plans import reports as RP
     return RP.reason_mix(_canon_roster(spark, root))
 
 
 def ticket_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Canonical tickets of every status, the months they span and tickets per month."""
     from refundlens.plans import reports as RP
     (t,) = _t(spark, root, "tickets")
     return RP.ticket_volume(C.canonical_rows(t))
 
 
 def latest_quarter(spark: SparkSession, root: str) -> DataFrame:
+    """The latest quarter with canonical refunds and its refund value."""
     from refundlens.plans import reports as RP
     (t,) = _t(spark, root, "tickets")
     return RP.latest_quarter(C.canonical_rows(t))
@@ -306,6 +327,7 @@ def explore_refunds(spark: SparkSession, root: str, **filters) -> DataFrame:
 
 
 def explorer_totals(spark: SparkSession, root: str, **filters) -> DataFrame:
+    """A refund slice's value by month and reason code, plus one ALL row with its count, value and mean."""
     from refundlens.plans import reports as RP
     return RP.explorer_totals(_explorer_rows(spark, root, **(filters or EXPLORER_EXAMPLE)))
 
@@ -321,12 +343,14 @@ def infer_topic(spark: SparkSession, root: str) -> DataFrame:
 
 
 def replacement_signal(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each canonical ticket's note declines a replacement, states both remedies, or mentions one."""
     from refundlens.functions import text as TX
     (t,) = _t(spark, root, "tickets")
     return C.canonical_rows(t).select("ticket_id", TX.replacement_signal("agent_notes").alias("ai_replacement_signal"))
 
 
 def low_info_notes(spark: SparkSession, root: str) -> DataFrame:
+    """Canonical tickets whose agent note carries no information."""
     from refundlens.functions import text as TX
     (t,) = _t(spark, root, "tickets")
     return C.canonical_rows(t).select("ticket_id", TX.low_info("agent_notes").alias("ai_low_info_note"))
@@ -340,6 +364,7 @@ def classify_tickets(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reason_review_queue(spark: SparkSession, root: str) -> DataFrame:
+    """Refunds whose text contradicts the recorded reason code, with the kind of contradiction."""
     f = _flagged_refunds(spark, root).where(F.col("ai_gw_specific_reason") | F.col("ai_code_mismatch"))
     return f.select("ticket_id", "refund_reason_code", "ai_topic",
                     F.when(F.col("ai_gw_specific_reason"), F.lit("gw_specific_reason"))
@@ -347,6 +372,7 @@ def reason_review_queue(spark: SparkSession, root: str) -> DataFrame:
 
 
 def note_amount_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """How often a rupee amount typed in the note agrees with the recorded refund."""
     from refundlens.plans import controls as X
     (t,) = _t(spark, root, "tickets")
     return X.note_amount_agreement(C.canonical_rows(t))
@@ -362,16 +388,19 @@ def exception_register(spark: SparkSession, root: str) -> DataFrame:
 
 
 def exception_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Exceptions per class (zero when absent) and their total."""
     from refundlens.plans import controls as X
     return X.exception_counts(_register(spark, root, rank=False))
 
 
 def exception_queue(spark: SparkSession, root: str, classes=("confirmed", "likely"), evidence_source=None) -> DataFrame:
+    """Exceptions of chosen classes (and optionally one evidence source) for case work."""
     from refundlens.plans import controls as X
     return X.exception_queue(_register(spark, root, rank=False), classes, evidence_source)
 
 
 def exception_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    """Exceptions and replacement cost by agent tier, order-id basis and reason code."""
     from refundlens.plans import controls as X
     (a,) = _t(spark, root, "agents")
     reg = X.exception_register(_canon_orders(spark, root), rank=False)
@@ -385,43 +414,51 @@ def _figures(spark, root):
 
 
 def business_case(spark: SparkSession, root: str) -> DataFrame:
+    """Run-rate cost of confirmed refund-plus-replacement cases and the avoidable part at the target rate."""
     from refundlens.plans import controls as X
     return X.business_case(_figures(spark, root))
 
 
 def target_sensitivity(spark: SparkSession, root: str) -> DataFrame:
+    """Avoidable replacement cost per quarter for a range of assumed residual rates."""
     from refundlens.plans import controls as X
     return X.target_sensitivity(_figures(spark, root))
 
 
 def sensitivity_range(spark: SparkSession, root: str) -> DataFrame:
+    """Lowest and highest planning saving, and the saving at the target rate."""
     from refundlens.plans import controls as X
     return X.sensitivity_range(X.target_sensitivity(_figures(spark, root)))
 
 
 def review_workload(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly review hours and cost of the exception queue at the stated operating volume."""
     from refundlens.plans import controls as X
     canon = _canon_orders(spark, root)
     return X.review_workload(canon, X.exception_register(canon, rank=False))
 
 
 def over_cap_refunds(spark: SparkSession, root: str) -> DataFrame:
+    """Catch-all refunds strictly above the goodwill cap."""
     from refundlens.plans import controls as X
     (t,) = _t(spark, root, "tickets")
     return X.over_cap_refunds(C.canonical_rows(t))
 
 
 def cap_review_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Catch-all refunds and those above the cap, with how the text explains the latter."""
     from refundlens.plans import controls as X
     return X.cap_review_metrics(_flagged_refunds(spark, root))
 
 
 def cap_topic_pivot(spark: SparkSession, root: str) -> DataFrame:
+    """Catch-all refunds per text-derived topic, all and above the cap."""
     from refundlens.plans import controls as X
     return X.cap_topic_pivot(_flagged_refunds(spark, root))
 
 
 def cap_review_table(spark: SparkSession, root: str) -> DataFrame:
+    """The cap review as one long table of headline figures, text signals and topic counts."""
     from refundlens.plans import controls as X
     return X.cap_review_table(_flagged_refunds(spark, root))
 

@@ -1,7 +1,6 @@
 """Typing the raw ticket export, published report tables and input checksums."""
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from refundlens.functions import parsing as P
 

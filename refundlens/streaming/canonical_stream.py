@@ -26,7 +26,6 @@ CHANGE_SCHEMA = ("ticket_id string, sign int, quarter string, refund int, amount
 STATE_SCHEMA = ("priority int, export_seq long, quarter string, refund int, amount string, "
                 "source_system string, alert int")
 
-_STATE_FIELDS = ["priority", "export_seq", "quarter", "refund", "amount", "source_system", "alert"]
 
 
 def copy_facts(raw: DataFrame) -> DataFrame:
