@@ -301,7 +301,8 @@ def board_kpis(spark: SparkSession, root: str) -> DataFrame:
                   F.max_by(F.struct("quarter", "refund_value"), "quarter").alias("_l"))
     out = RP.agent_peer_zscore(C.attach_roster(canon, a)).agg(
         F.count(F.when(F.col("outside_normal_range"), 1)).alias("outlier_agents"))
-    return (raw.crossJoin(tot).crossJoin(per_q).crossJoin(out)
+    from refundlens.operators.rows import side_by_side
+    return (side_by_side(raw, tot, per_q, out)
             .select("raw_total", "canonical_total", "canonical_refunds", "quarters",
                     P.ratio("_qv", "quarters").alias("mean_per_quarter"),
                     F.col("_l.quarter").alias("latest_quarter"), F.col("_l.refund_value").alias("latest_value"),

@@ -128,11 +128,10 @@ def agreement_by_class(labels: DataFrame) -> DataFrame:
     """Per round and class, zeros included: predicted, correct and labelled counts."""
     r = scored_rows(labels).where("valid")
     rounds = labels.select("review_round").distinct()
-    classes = r.sparkSession.createDataFrame([(k,) for k in config.REVIEW_LABELS], "class_name string")
     pred = r.groupBy("review_round", F.col("prediction").alias("class_name")).agg(
         F.count(F.lit(1)).alias("predicted"), F.count(F.when(F.col("is_correct"), 1)).alias("correct"))
     lab = r.groupBy("review_round", F.col("label").alias("class_name")).agg(F.count(F.lit(1)).alias("labelled"))
-    grid = rounds.crossJoin(F.broadcast(classes))
+    grid = rounds.withColumn("class_name", F.explode(F.array(*[F.lit(k) for k in config.REVIEW_LABELS])))
     return (grid.join(pred, ["review_round", "class_name"], "left").join(lab, ["review_round", "class_name"], "left")
             .select("review_round", "class_name", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
                                                     for c in ("predicted", "correct", "labelled")]))
@@ -208,7 +207,8 @@ def review_sheet_checks(labels: DataFrame, checked_round: str = "round_2026q2")
                .agg(F.count(F.lit(1)).alias("no_overlap")))
     names = ["ids_unique", "no_overlap", "labels_valid", "confidence_valid", "reviewer_type_valid",
              "reasons_filled", "not_all_copied"]
-    return (g.crossJoin(overlap).select(F.inline(F.array(*[
+    from refundlens.operators.rows import side_by_side
+    return (side_by_side(g, overlap).select(F.inline(F.array(*[
         F.struct(F.lit(n).alias("check_name"), F.col(n).cast("long").alias("violations")) for n in names])))
         .withColumn("passed", F.col("violations") == 0))
 
