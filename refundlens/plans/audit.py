@@ -21,14 +21,18 @@ from refundlens.sources.tables import load_tables
 INPUTS = ("tickets", "shop_orders", "products", "customers", "agents")
 
 
-def write_canonical(tables: dict, out_dir: str) -> DataFrame:
-    """Build, write (partitioned by quarter) and re-read the canonical table and the dropped copies."""
+def write_canonical(tables: dict, out_dir: str, classifier=C.with_text_flags) -> DataFrame:
+    """Build, write (partitioned by quarter) and re-read the canonical table and the dropped copies.
+
+    ``classifier`` attaches the text columns (``DataFrame -> DataFrame``); the
+    keyword rules are the default and any other classifier can be swapped in.
+    """
     t = tables["tickets"]
     Q.assert_unique_keys({"shop_orders": (tables["shop_orders"], "order_id"),
                           "products": (tables["products"], "sku"),
                           "customers": (tables["customers"], "customer_id")})
     canon = C.build_canonical(t, tables["shop_orders"], tables["products"], tables["customers"], tables["agents"])
-    canon = C.with_text_flags(canon)
+    canon = canon.transform(classifier)
     canon.write.mode("overwrite").partitionBy("quarter").parquet(f"{out_dir}/processed/canonical_tickets")
     C.dropped_copies(t).drop("copy_rank", "winner_source") \
         .write.mode("overwrite").parquet(f"{out_dir}/processed/dropped_copies")
@@ -36,12 +40,12 @@ def write_canonical(tables: dict, out_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out_dir}/processed/canonical_tickets")
 
 
-def run_audit(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+def run_audit(spark: SparkSession, tables_dir: str, out_dir: str, classifier=C.with_text_flags) -> DataFrame:
     """Run every stage and write every table; returns (table_name, scope, rows) for what was written."""
     out_dir = out_dir.rstrip("/")
     tables = load_tables(spark, tables_dir, INPUTS)
     t = tables["tickets"]
-    canon = write_canonical(tables, out_dir)
+    canon = write_canonical(tables, out_dir, classifier)
     reg = X.exception_register(canon)
     figures = X.business_figures(canon, reg)
     peer = RP.agent_peer_zscore(canon.where(F.col("agent_team").isNotNull()))
