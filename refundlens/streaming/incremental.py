@@ -5,20 +5,24 @@ Export files arrive as a file stream; each micro-batch is merged in
 
 * rows of export batches already recorded in the batch ledger are skipped, so
   a batch delivered twice changes nothing;
-* the stored winners and the new rows are ranked together per ticket id
-  (helpdesk first, then the lowest export sequence) - the same rule as the
-  one-shot build, so the end state equals a full rebuild whatever the arrival
-  order;
-* losers are appended to the dropped-copies audit table, the batch names to
-  the ledger, and the new winners are written as the next version of the
-  store, named by micro-batch id.
-
-Every write of micro-batch ``n`` derives only from versions below ``n``, so a
-replay after a crash rewrites the same output and a restart skips committed
-batches through the streaming checkpoint.
+* the store is split into buckets of neighbouring ticket ids (the id without
+  its last few characters).  New exports mostly carry new ids, so a batch
+  touches few buckets; only those are read, merged and rewritten;
+* within a touched bucket the stored winners and the new rows are ranked
+  together per ticket id (helpdesk first, then the lowest export sequence) -
+  the same rule as the one-shot build, so the end state equals a full rebuild
+  whatever the arrival order;
+* the merged buckets are written as version ``v = micro-batch id`` with dynamic
+  partition overwrite, losers go to the dropped-copies audit table and batch
+  names to the ledger, each under the same version.
+
+Every write of micro-batch ``n`` reads only versions below ``n``, so a replay
+after a crash rewrites the same partitions, and a restart skips committed
+batches through the streaming checkpoint.  Readers take, per bucket, the
+newest version.
 """
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refundlens.plans import canonical as C
@@ -26,44 +30,65 @@ from refundlens.plans import canonical as C
 STORE_COLUMNS = ["ticket_id", "source_system", "export_seq", "export_batch"]
 
 
-def _read_versions(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def id_bucket(digits: int = 4) -> Column:
+    """Bucket of neighbouring ticket ids: the id without its last ``digits`` characters.
+
+    Prefixed so that a short id never gives an empty (null) folder name.
+    """
+    tid = F.col("ticket_id")
+    return F.concat(F.lit("b"), F.substring(tid, 1, F.greatest(F.length(tid) - digits, F.lit(0))))
+
+
+def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
     try:
-        return spark.read.schema(schema + ", v long").parquet(path)
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException:
-        return spark.createDataFrame([], schema + ", v long")
+        return spark.createDataFrame([], schema)
 
 
-def _latest_below(hist: DataFrame, batch_id: int) -> DataFrame:
-    hist = hist.where(F.col("v") < batch_id)
-    return hist.join(hist.agg(F.max("v").alias("v")), "v", "left_semi").drop("v")
+def _newest(df: DataFrame, below: int = None) -> DataFrame:
+    """Rows of the newest version of each bucket (versions below ``below`` when given)."""
+    if below is not None:
+        df = df.where(F.col("v") < below)
+    newest = df.groupBy("bucket").agg(F.max("v").alias("v"))
+    return df.join(newest, ["bucket", "v"], "left_semi")
 
 
-def merge_batch(rows: DataFrame, batch_id: int, store_dir: str, schema: str) -> None:
-    """Merge one micro-batch of raw export rows into the versioned store under ``store_dir``."""
+def merge_batch(rows: DataFrame, batch_id: int, store_dir: str, schema: str, digits: int = 4) -> None:
+    """Merge one micro-batch of raw export rows into the bucketed, versioned store."""
     spark = rows.sparkSession
     base = store_dir.rstrip("/")
-    ledger = _read_versions(spark, f"{base}/ledger", "export_batch string").where(F.col("v") < batch_id)
-    fresh = rows.join(ledger.select("export_batch").distinct(), "export_batch", "left_anti")
-    current = _latest_below(_read_versions(spark, f"{base}/store", schema), batch_id)
-    ranked = C.ranked_tickets(current.unionByName(fresh.select(*current.columns)))
-    ranked.persist()
+    store_schema = schema + ", bucket string, v long"
+    ledger = _read(spark, f"{base}/ledger", "export_batch string, v long").where(F.col("v") < batch_id)
+    fresh = (rows.join(ledger.select("export_batch").distinct(), "export_batch", "left_anti")
+             .withColumn("bucket", id_bucket(digits)))
+    fresh.persist()
     try:
-        ranked.where("copy_rank = 1").select(*current.columns) \
-            .write.mode("overwrite").parquet(f"{base}/store/v={batch_id}")
-        # Copies that lose now: new rows that lose, and earlier winners that were beaten.
-        (ranked.where("copy_rank > 1").select(*current.columns)
-         .write.mode("overwrite").parquet(f"{base}/dropped/v={batch_id}"))
+        touched = [r.bucket for r in fresh.select("bucket").distinct().collect()]
+        if touched:
+            # Partition pruning: only the touched buckets' folders are listed and read.
+            current = _newest(_read(spark, f"{base}/store", store_schema)
+                              .where(F.col("bucket").isin(touched)), below=batch_id).drop("v")
+            cols = current.columns
+            ranked = C.ranked_tickets(current.unionByName(fresh.select(*cols)))
+            (ranked.where("copy_rank = 1").select(*cols).withColumn("v", F.lit(batch_id).cast("long"))
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("bucket", "v").parquet(f"{base}/store"))
+            (ranked.where("copy_rank > 1").select(*cols)
+             .write.mode("overwrite").parquet(f"{base}/dropped/v={batch_id}"))
         fresh.select("export_batch").distinct().write.mode("overwrite").parquet(f"{base}/ledger/v={batch_id}")
     finally:
-        ranked.unpersist()
+        fresh.unpersist()
 
 
 def stored_table(spark: SparkSession, store_dir: str, schema: str) -> DataFrame:
-    return _latest_below(_read_versions(spark, f"{store_dir.rstrip('/')}/store", schema), 1 << 62)
+    """The current canonical table: per bucket, its newest version."""
+    store = _read(spark, f"{store_dir.rstrip('/')}/store", schema + ", bucket string, v long")
+    return _newest(store).drop("bucket", "v")
 
 
 def dropped_table(spark: SparkSession, store_dir: str, schema: str) -> DataFrame:
-    return _read_versions(spark, f"{store_dir.rstrip('/')}/dropped", schema).drop("v")
+    return _read(spark, f"{store_dir.rstrip('/')}/dropped", schema + ", v long").drop("v")
 
 
 def run_incremental_merge(spark: SparkSession, source_dir: str, schema, store_dir: str,
