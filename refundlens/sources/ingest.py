@@ -81,14 +81,38 @@ def read_published(spark: SparkSession, out_dir: str, names=None) -> dict:
     return out
 
 
+def _stream_digests(batches):
+    """SHA-256 of each listed file, read in 8 MB chunks inside the task (no size limit per file)."""
+    import hashlib
+
+    from pyarrow import fs
+    for pdf in batches:
+        digests = []
+        for path in pdf["path"]:
+            uri = "file://" + path[len("file:"):] if path.startswith("file:") and not path.startswith("file://") else path
+            filesystem, inner = fs.FileSystem.from_uri(uri)
+            h = hashlib.sha256()
+            with filesystem.open_input_stream(inner) as f:
+                while True:
+                    chunk = f.read(8 << 20)
+                    if not chunk:
+                        break
+                    h.update(chunk)
+            digests.append(h.hexdigest())
+        yield pdf.assign(sha256=digests)
+
+
 def file_digests(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
     """(file_name, bytes, sha256) of every file in ``root``, hashed by the executors.
 
-    Each file is one row, so a single file must stay under 2 GB.
+    The listing reads no file content; each task streams its files through
+    SHA-256, so files of any size are fine and hashing spreads over the cluster.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(root)
-    return files.select(F.element_at(F.split("path", "/"), -1).alias("file_name"),
-                        F.col("length").alias("bytes"), F.sha2("content", 256).alias("sha256"))
+    listing = (spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(root)
+               .select("path", "length"))
+    hashed = listing.mapInPandas(_stream_digests, "path string, length long, sha256 string")
+    return hashed.select(F.element_at(F.split("path", "/"), -1).alias("file_name"),
+                         F.col("length").alias("bytes"), "sha256")
 
 
 def verify_manifest(digests: DataFrame, manifest: DataFrame) -> DataFrame:
