@@ -468,3 +468,17 @@ def sibling_tickets(spark: SparkSession, root: str) -> DataFrame:
     """Other tickets of each canonical ticket's quoted or inferred order."""
     from refundlens.plans import review as RV
     return RV.sibling_lists(_canon_orders(spark, root, with_products=False)).select("ticket_id", "other_tickets")
+
+
+def refund_incidence_by_channel(spark: SparkSession, root: str) -> DataFrame:
+    """Refund incidence per attended ticket by the channel of the quoted or inferred order."""
+    from refundlens.plans import reports as RP
+    t, o = _t(spark, root, "tickets", "shop_orders")
+    canon = C.resolve_orders(C.canonical_rows(t), o, C.typed_tickets(t))
+    return RP.refund_incidence(canon, by=("order_channel",))
+
+
+def exception_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Exceptions and their replacement cost per creation quarter and class, to follow a policy fix over time."""
+    from refundlens.plans import controls as X
+    return X.exception_trend(_register(spark, root, rank=False))

@@ -442,3 +442,19 @@ rs AS (SELECT refund_reason_code, n, CAST(v AS DECIMAL(22,2)) AS refund_value, m
 
 
 REAGGREGATE_REASONS_SQL = _reaggregate_sql([("GW-OTHER", "CANCEL"), ("CANCEL",)])
+
+
+def _incidence_by_channel_sql() -> str:
+    from refundlens.plans.controls import _register_sql_cte
+    return _register_sql_cte() + """,
+ch AS (
+  SELECT res.*, o.channel AS order_channel FROM res LEFT JOIN shop_orders o ON o.order_id = res.resolved_order_id
+)
+SELECT order_channel, CAST(count(*) AS BIGINT) AS tickets, CAST(count(amount_norm) AS BIGINT) AS refunds,
+       CAST(COALESCE(sum(amount_norm), 0) AS DECIMAL(22,2)) AS refund_value,
+       CAST(count(amount_norm) AS DOUBLE) / count(*) AS refund_rate,
+       CAST(sum(amount_norm) AS DOUBLE) / NULLIF(count(amount_norm), 0) AS avg_refund
+FROM ch WHERE is_attended AND order_channel IS NOT NULL GROUP BY order_channel"""
+
+
+REFUND_INCIDENCE_BY_CHANNEL_SQL = _incidence_by_channel_sql()
