@@ -175,11 +175,13 @@ def _canon_roster(spark, root):
 def _canon_orders(spark, root, with_products=True):
     """Canonical rows with the resolved order (and products for replacement cost)."""
     t, o = _t(spark, root, "tickets", "shop_orders")
-    df = C.resolve_orders(C.canonical_rows(t), o, C.typed_tickets(t))
-    if with_products:
-        (p,) = _t(spark, root, "products")
-        df = C.attach_products(df, p)
-    return df
+    p = _t(spark, root, "products")[0] if with_products else None
+
+    def enrich(keys):
+        out = C.resolve_orders(keys, o, C.typed_tickets(t))
+        return C.attach_products(out, p) if p is not None else out
+
+    return C.enrich_narrow(C.canonical_rows(t), enrich)
 
 
 def _register(spark, root, rank=True):

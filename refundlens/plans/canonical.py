@@ -181,15 +181,35 @@ def attach_roster(df: DataFrame, agents: DataFrame, day: str = "created_date") -
             .drop("_stints", "_chosen"))
 
 
+ENRICH_KEYS = ["ticket_id", "customer_id", "product_sku", "order_id", "agent_id", "created_date"]
+
+
+def enrich_narrow(canon: DataFrame, enrich) -> DataFrame:
+    """Run ``enrich`` (joins on keys) over a narrow projection and join the result back by ticket id.
+
+    The wide canonical rows (free text included) are hash-partitioned by
+    ``ticket_id`` after de-duplication and are not shuffled again; only the
+    narrow key rows travel through the order, customer and roster joins.
+    """
+    keys = canon.select(*ENRICH_KEYS)
+    added = enrich(keys).drop(*[k for k in ENRICH_KEYS if k != "ticket_id"])
+    return canon.join(added, "ticket_id", "inner")
+
+
 def build_canonical(tickets: DataFrame, orders: DataFrame, products: DataFrame,
                     customers: DataFrame, agents: DataFrame) -> DataFrame:
     """The full canonical ticket table: every source column plus the derived,
     order, product, customer and roster attributes."""
     canon = ranked_tickets(tickets).where("copy_rank = 1").drop("copy_rank", "winner_source")
-    canon = resolve_orders(canon, orders, typed_tickets(tickets))
-    canon = attach_products(canon, products)
-    canon = attach_customers(canon, customers)
-    return attach_roster(canon, agents)
+    probes = typed_tickets(tickets)
+
+    def enrich(keys: DataFrame) -> DataFrame:
+        out = resolve_orders(keys, orders, probes)
+        out = attach_products(out, products)
+        out = attach_customers(out, customers)
+        return attach_roster(out, agents)
+
+    return enrich_narrow(canon, enrich)
 
 
 def with_text_flags(df: DataFrame, refunds_only: bool = True) -> DataFrame:
