@@ -227,6 +227,13 @@ def with_text_flags(df: DataFrame, refunds_only: bool = True) -> DataFrame:
     return out
 
 
+def median_sql(x: str) -> str:
+    """Exact median in DuckDB with Spark's interpolation (0.5 * lower + 0.5 * upper for an even count)."""
+    vals = f"list_sort(list({x}) FILTER (WHERE {x} IS NOT NULL))"
+    return (f"CASE WHEN count({x}) % 2 = 1 THEN {vals}[(count({x}) + 1) // 2] "
+            f"WHEN count({x}) > 0 THEN 0.5 * {vals}[count({x}) // 2] + 0.5 * {vals}[count({x}) // 2 + 1] END")
+
+
 # Cross-check SQL (DuckDB) stating the canonical rows: typed fields, copy rank, kept copy.
 CANONICAL_SQL_CTE = r"""
 typed AS (

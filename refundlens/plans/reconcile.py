@@ -356,13 +356,13 @@ UNION ALL SELECT 5, '5. Canonical refund total (rupees)', CAST(can_n AS BIGINT),
 
 SCALE_RATIO_EVIDENCE_SQL = "WITH " + C.CANONICAL_SQL_CTE + """
 SELECT t.source_system, CAST(count(*) AS BIGINT) AS rows_used,
-       median(CAST(t.amount_raw AS DOUBLE) / CAST(p.retail_price_inr AS DOUBLE)) AS median_ratio
+       """ + C.median_sql("CAST(t.amount_raw AS DOUBLE) / CAST(p.retail_price_inr AS DOUBLE)") + """ AS median_ratio
 FROM typed t JOIN products p ON p.sku = t.product_sku
 WHERE t.amount_raw IS NOT NULL AND p.retail_price_inr <> 0 GROUP BY t.source_system"""
 
 LEGACY_ONLY_RATIO_SQL = "WITH " + C.CANONICAL_SQL_CTE + """
 SELECT c.source_system, CAST(count(*) AS BIGINT) AS rows_used,
-       median(CAST(c.amount_norm AS DOUBLE) / CAST(p.retail_price_inr AS DOUBLE)) AS median_ratio
+       """ + C.median_sql("CAST(c.amount_norm AS DOUBLE) / CAST(p.retail_price_inr AS DOUBLE)") + """ AS median_ratio
 FROM canon c JOIN products p ON p.sku = c.product_sku
 WHERE c.amount_norm IS NOT NULL AND p.retail_price_inr <> 0 GROUP BY c.source_system"""
 

@@ -246,6 +246,11 @@ SELECT quarter, CAST(count(*) AS BIGINT) AS refund_count, CAST(sum(amount_norm)
 FROM refunds WHERE quarter <> 'unknown' GROUP BY quarter ORDER BY quarter DESC LIMIT 1"""
 
 
+def _median(x: str) -> str:
+    from refundlens.plans.canonical import median_sql
+    return median_sql(x)
+
+
 def _with(extra: str = "") -> str:
     from refundlens.plans.canonical import CANONICAL_SQL_CTE, ROSTER_SQL_CTE
     return "WITH " + (ROSTER_SQL_CTE if extra == "roster" else CANONICAL_SQL_CTE)
@@ -253,7 +258,8 @@ def _with(extra: str = "") -> str:
 
 REASON_SUMMARY_SQL = _with() + """,
 g AS (
-  SELECT refund_reason_code, count(*) AS n, sum(amount_norm) AS v, median(CAST(amount_norm AS DOUBLE)) AS med
+  SELECT refund_reason_code, count(*) AS n, sum(amount_norm) AS v,
+         """ + _median("CAST(amount_norm AS DOUBLE)") + """ AS med
   FROM refunds WHERE refund_reason_code IS NOT NULL GROUP BY refund_reason_code
 )
 SELECT refund_reason_code, CAST(n AS BIGINT) AS refund_count, CAST(v AS DECIMAL(22,2)) AS refund_value,
@@ -433,7 +439,8 @@ SELECT '{"|".join(codes)}' AS codes, CAST(COALESCE(sum(n), 0) AS BIGINT) AS refu
 FROM rs WHERE refund_reason_code IN ({listed})""")
     return _with() + """,
 g AS (
-  SELECT refund_reason_code, count(*) AS n, sum(amount_norm) AS v, median(CAST(amount_norm AS DOUBLE)) AS med
+  SELECT refund_reason_code, count(*) AS n, sum(amount_norm) AS v,
+         """ + _median("CAST(amount_norm AS DOUBLE)") + """ AS med
   FROM refunds WHERE refund_reason_code IS NOT NULL GROUP BY refund_reason_code
 ),
 rs AS (SELECT refund_reason_code, n, CAST(v AS DECIMAL(22,2)) AS refund_value, med,

@@ -308,11 +308,12 @@ FROM v GROUP BY review_round"""
 WILSON_INTERVAL_SQL = "WITH " + _LABELS_SQL_CTE + """,
 kn AS (SELECT r.review_round, CAST(count(CASE WHEN v.label = v.prediction THEN 1 END) AS BIGINT) AS k,
               CAST(count(v.label) AS BIGINT) AS n
-       FROM (SELECT DISTINCT review_round FROM lab) r LEFT JOIN v USING (review_round) GROUP BY r.review_round)
+       FROM (SELECT DISTINCT review_round FROM lab) r LEFT JOIN v USING (review_round) GROUP BY r.review_round),
+zz AS (SELECT kn.*, CAST(1.96 AS DOUBLE) AS z, CAST(1.96 AS DOUBLE) * CAST(1.96 AS DOUBLE) AS z2 FROM kn)
 SELECT review_round, k, n,
-  CASE WHEN n > 0 THEN greatest(0.0, (k + 1.96*1.96/2 - 1.96 * sqrt(k * (n - k) / n + 1.96*1.96/4)) / (n + 1.96*1.96)) END AS ci_low,
-  CASE WHEN n > 0 THEN least(1.0, (k + 1.96*1.96/2 + 1.96 * sqrt(k * (n - k) / n + 1.96*1.96/4)) / (n + 1.96*1.96)) END AS ci_high
-FROM kn"""
+  CASE WHEN n > 0 THEN greatest(0.0, ((k + z2 / 2) - z * sqrt(k * (n - k) / n + z2 / 4)) / (n + z2)) END AS ci_low,
+  CASE WHEN n > 0 THEN least(1.0, ((k + z2 / 2) + z * sqrt(k * (n - k) / n + z2 / 4)) / (n + z2)) END AS ci_high
+FROM zz"""
 
 AGREEMENT_BY_CLASS_SQL = "WITH " + _LABELS_SQL_CTE + """,
 classes AS (SELECT * FROM (VALUES ('confirmed'), ('likely'), ('ambiguous'), ('not_confirmed')) t(class_name)),
