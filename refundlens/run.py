@@ -1,6 +1,6 @@
 """Run one audit query and write its result.
 
-    spark-submit --py-files refundlens.zip -m refundlens.run QUERY TABLES_DIR OUT_DIR [--format parquet|csv]
+    spark-submit --py-files refundlens.zip refundlens/run.py QUERY TABLES_DIR OUT_DIR [--format parquet|csv]
 
 QUERY is the name of any function in :mod:`refundlens.jobs` or :mod:`refundlens.audit_jobs`
 that takes (spark, tables_dir).  The result is written to OUT_DIR and never collected to
