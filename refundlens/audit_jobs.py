@@ -75,17 +75,25 @@ def control_totals(spark: SparkSession, root: str) -> DataFrame:
 def quality_checks(spark: SparkSession, root: str) -> DataFrame:
     """The 26 automated checks over the canonical table and its reports.
 
-    The canonical table feeds about eight checks; it is persisted (memory, then
-    local disk) so the de-duplication and joins run once rather than per check.
-    Lost blocks are recomputed from the lineage.
+    The canonical table feeds about eight checks, so it is persisted for the
+    run and its de-duplication and joins run once.  The job computes its 26
+    result rows, releases the cache and returns the rows as a small local
+    table, so nothing stays cached after it.
     """
     from pyspark import StorageLevel
     t, o, p, c, a = _t(spark, root, "tickets", "shop_orders", "products", "customers", "agents")
-    canon = C.build_canonical(t, o, p, c, a).persist(StorageLevel.MEMORY_AND_DISK)
-    return Q.quality_checks(
-        tickets=t, canon=canon, dropped=C.dropped_copies(t), register=X.exception_register(canon, rank=False),
-        reason=RP.reason_summary(canon), agent_month=RP.agent_monthly(canon), bridge=R.quarterly_bridge(t),
-        controls=Q.control_totals(t), canon_monthly=RP.monthly_refunds(canon))
+    ranked = C.ranked_tickets(t)
+    canon = C.build_canonical(t, o, p, c, a, ranked=ranked).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        checks = Q.quality_checks(
+            tickets=t, canon=canon, dropped=C.dropped_copies(t, ranked),
+            register=X.exception_register(canon, rank=False), reason=RP.reason_summary(canon),
+            agent_month=RP.agent_monthly(canon), bridge=R.quarterly_bridge(t, ranked),
+            controls=Q.control_totals(t), canon_monthly=RP.monthly_refunds(canon))
+        rows = checks.collect()
+    finally:
+        canon.unpersist()
+    return spark.createDataFrame(rows, checks.schema)
 
 
 # --- privacy -------------------------------------------------------------------------------------

@@ -67,9 +67,10 @@ def canonical_refunds(tickets: DataFrame) -> DataFrame:
     return canonical_rows(tickets).where("has_refund")
 
 
-def dropped_copies(tickets: DataFrame) -> DataFrame:
-    """Losing copies in raw units, with why they lost."""
-    return (ranked_tickets(tickets).where("copy_rank > 1")
+def dropped_copies(tickets: DataFrame, ranked: DataFrame = None) -> DataFrame:
+    """Losing copies in raw units, with why they lost (``ranked``: an already ranked export)."""
+    ranked = ranked_tickets(tickets) if ranked is None else ranked
+    return (ranked.where("copy_rank > 1")
             .withColumn("reason", F.when(F.col("source_system") != F.col("winner_source"), F.lit("reimport"))
                         .otherwise(F.lit("same_source_repeat"))))
 
@@ -197,10 +198,11 @@ def enrich_narrow(canon: DataFrame, enrich) -> DataFrame:
 
 
 def build_canonical(tickets: DataFrame, orders: DataFrame, products: DataFrame,
-                    customers: DataFrame, agents: DataFrame) -> DataFrame:
+                    customers: DataFrame, agents: DataFrame, ranked: DataFrame = None) -> DataFrame:
     """The full canonical ticket table: every source column plus the derived,
-    order, product, customer and roster attributes."""
-    canon = ranked_tickets(tickets).where("copy_rank = 1").drop("copy_rank", "winner_source")
+    order, product, customer and roster attributes (``ranked``: an already ranked export)."""
+    ranked = ranked_tickets(tickets) if ranked is None else ranked
+    canon = ranked.where("copy_rank = 1").drop("copy_rank", "winner_source", "copies")
     probes = typed_tickets(tickets)
 
     def enrich(keys: DataFrame) -> DataFrame:

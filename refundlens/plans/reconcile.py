@@ -45,9 +45,12 @@ def _bridge_columns(df: DataFrame) -> DataFrame:
     }))
 
 
-def quarterly_bridge(tickets: DataFrame) -> DataFrame:
-    """Per quarter: raw -> less duplicates -> less legacy scaling -> canonical."""
-    agg = _ranked_amounts(tickets).groupBy("quarter").agg(*_bridge_measures())
+def quarterly_bridge(tickets: DataFrame, ranked: DataFrame = None) -> DataFrame:
+    """Per quarter: raw -> less duplicates -> less legacy scaling -> canonical.
+
+    ``ranked``: an already ranked export (with ``copy_rank``), to share one ranking."""
+    ranked = _ranked_amounts(tickets) if ranked is None else ranked
+    agg = ranked.groupBy("quarter").agg(*_bridge_measures())
     return _bridge_columns(agg).select(
         "quarter", "raw_refund_rows", "raw_value", "duplicate_refund_rows", "duplicates_value",
         "scaling_value", "canonical_refund_rows", "canonical_value")
