@@ -108,13 +108,16 @@ def resolve_orders(canon: DataFrame, orders: DataFrame, probe_rows: DataFrame =
     """
     probes = (canon if probe_rows is None else probe_rows).where(F.col("order_id").isNull())
     found = (inferred_orders(probes, orders)
-             .select(F.col("customer_id").alias("_p_customer_id"), F.col("product_sku").alias("_p_sku"),
+             .select(F.concat(F.lit("c:"), F.col("customer_id")).alias("_p_key"), F.col("product_sku").alias("_p_sku"),
                      F.col("created_date").alias("_p_day"), "inferred_order_id"))
-    # Only tickets without an order id carry a probe day, so quoted tickets never match a point.
-    probe_day = F.when(F.col("order_id").isNull(), F.col("created_date"))
-    both = (canon.join(found, (F.col("customer_id") == F.col("_p_customer_id"))
-                       & (F.col("product_sku") == F.col("_p_sku")) & (probe_day == F.col("_p_day")), "left")
-            .drop("_p_customer_id", "_p_sku", "_p_day"))
+    # Tickets with a quoted order must not match a point, and must not pile up on one
+    # (customer, SKU) either: their key is their own ticket id, in a namespace no point uses.
+    missing = F.col("order_id").isNull()
+    key = F.when(missing, F.concat(F.lit("c:"), F.col("customer_id"))).otherwise(F.concat(F.lit("t:"), F.col("ticket_id")))
+    both = (canon.withColumn("_key", key)
+            .join(found, (F.col("_key") == F.col("_p_key")) & (F.col("product_sku") == F.col("_p_sku"))
+                  & (F.col("created_date") == F.col("_p_day")), "left")
+            .drop("_key", "_p_key", "_p_sku", "_p_day"))
     both = both.withColumn("resolved_order_id", F.coalesce("order_id", "inferred_order_id"))
     joined = both.join(_orders_for_lookup(orders), F.col("resolved_order_id") == F.col("_o_id"), "left")
     matched = F.col("_o_id").isNotNull()
