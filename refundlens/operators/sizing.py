@@ -19,3 +19,20 @@ def join_dimension(fact: DataFrame, dim: DataFrame, on, how: str = "left",
     """
     side = F.broadcast(dim) if fits(dim, max_rows) else dim
     return fact.join(side, on, how)
+
+
+def spread_key(key, spread, namespace: str = "k") -> "Column":
+    """Join key for a left join whose fact side has many null keys.
+
+    A null key can never match, but a shuffle join still hashes every null to
+    one partition.  Non-null keys become ``namespace:value``; null keys become
+    ``~:<spread>`` (e.g. the row's own id), which spreads them evenly and can
+    never equal a namespaced key.  Use ``namespaced`` on the other side.
+    """
+    key, spread = F.col(key) if isinstance(key, str) else key, F.col(spread) if isinstance(spread, str) else spread
+    return F.when(key.isNull(), F.concat(F.lit("~:"), spread)).otherwise(namespaced(key, namespace))
+
+
+def namespaced(key, namespace: str = "k") -> "Column":
+    key = F.col(key) if isinstance(key, str) else key
+    return F.concat(F.lit(namespace + ":"), key)

@@ -20,7 +20,7 @@ from refundlens.functions import text as T
 from refundlens.operators.asof import latest_on_or_before
 from refundlens.operators.dedupe import keep_first, rank_with_group_facts
 from refundlens.operators.intervals import pick_stint, stint_arrays
-from refundlens.operators.sizing import join_dimension
+from refundlens.operators.sizing import join_dimension, namespaced, spread_key
 
 
 def far_future():
@@ -119,7 +119,11 @@ def resolve_orders(canon: DataFrame, orders: DataFrame, probe_rows: DataFrame =
                   & (F.col("created_date") == F.col("_p_day")), "left")
             .drop("_key", "_p_key", "_p_sku", "_p_day"))
     both = both.withColumn("resolved_order_id", F.coalesce("order_id", "inferred_order_id"))
-    joined = both.join(_orders_for_lookup(orders), F.col("resolved_order_id") == F.col("_o_id"), "left")
+    # Tickets with no order at all (null key) are spread by their own id rather than hashed together.
+    lookup = _orders_for_lookup(orders).withColumn("_o_key", namespaced("_o_id", "o"))
+    joined = (both.withColumn("_t_key", spread_key("resolved_order_id", "ticket_id", "o"))
+              .join(lookup, F.col("_t_key") == F.col("_o_key"), "left")
+              .drop("_t_key", "_o_key"))
     matched = F.col("_o_id").isNotNull()
     quoted_hit = F.col("order_id").isNotNull() & matched
     return (joined
@@ -136,7 +140,9 @@ def resolve_orders(canon: DataFrame, orders: DataFrame, probe_rows: DataFrame =
 
 def exact_order_join(canon: DataFrame, orders: DataFrame) -> DataFrame:
     """Only the quoted order id: order_join is no_order_id, order_id or order_id_not_found."""
-    joined = canon.join(_orders_for_lookup(orders), F.col("order_id") == F.col("_o_id"), "left")
+    lookup = _orders_for_lookup(orders).withColumn("_o_key", namespaced("_o_id", "o"))
+    joined = (canon.withColumn("_t_key", spread_key("order_id", "ticket_id", "o"))
+              .join(lookup, F.col("_t_key") == F.col("_o_key"), "left").drop("_t_key", "_o_key"))
     matched = F.col("_o_id").isNotNull()
     return joined.withColumns({
         "order_join": F.when(F.col("order_id").isNull(), F.lit("no_order_id"))

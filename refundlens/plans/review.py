@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from refundlens import config
 from refundlens.functions import parsing as P
+from refundlens.operators.sizing import namespaced, spread_key
 
 # Recommended resolution per (prediction, label) disagreement.
 RESOLUTIONS = {
@@ -264,7 +265,9 @@ def sibling_lists(canon: DataFrame) -> DataFrame:
     with_order = canon.where(F.col("resolved_order_id").isNotNull())
     groups = (with_order.groupBy("resolved_order_id")
               .agg(F.sort_array(F.collect_list(entry)).alias("_entries")))
-    return (canon.join(groups, "resolved_order_id", "left")
+    groups = groups.withColumn("_g_key", namespaced("resolved_order_id", "o")).drop("resolved_order_id")
+    return (canon.withColumn("_c_key", spread_key("resolved_order_id", "ticket_id", "o"))
+            .join(groups, F.col("_c_key") == F.col("_g_key"), "left").drop("_c_key", "_g_key")
             .withColumn("other_tickets", F.coalesce(
                 F.array_join(F.transform(F.filter("_entries", lambda e: e["id"] != F.col("ticket_id")),
                                          lambda e: e["text"]), "; "), F.lit("")))
