@@ -49,11 +49,6 @@ def join_cardinality(spark: SparkSession, root: str) -> DataFrame:
     return Q.duplicate_keys({"shop_orders": (o, "order_id"), "products": (p, "sku"), "customers": (c, "customer_id")})
 
 
-def _full_canonical(spark, root):
-    t, o, p, c, a = _t(spark, root, "tickets", "shop_orders", "products", "customers", "agents")
-    return C.build_canonical(t, o, p, c, a)
-
-
 def join_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Canonical tickets per order-match and roster-match outcome, zeros included."""
     t, o, a = _t(spark, root, "tickets", "shop_orders", "agents")

@@ -29,7 +29,6 @@ TOPIC_RULES = [
     ("warranty", r"warranty|\brma\b|repair|esc(alated)? to wty"),
     ("goodwill", r"goodwill|one-time gesture|as a gesture|courtesy"),
 ]
-TOPICS = tuple(t for t, _ in TOPIC_RULES)
 
 # Recorded reason codes acceptable for each inferred topic.
 ALLOWED_CODES = {

@@ -339,24 +339,23 @@ def explorer_totals(spark: SparkSession, root: str, **filters) -> DataFrame:
 
 def infer_topic(spark: SparkSession, root: str) -> DataFrame:
     """Refund topic of each canonical ticket from its note, then its message."""
-    from refundlens.functions import text as TX
+    from refundlens.plans import classify as CL
     (t,) = _t(spark, root, "tickets")
-    topic, source = TX.topic_parts("agent_notes", "customer_message")
-    return C.canonical_rows(t).select("ticket_id", topic.alias("ai_topic"), source.alias("ai_topic_source"))
+    return CL.infer_topic(C.canonical_rows(t))
 
 
 def replacement_signal(spark: SparkSession, root: str) -> DataFrame:
     """Whether each canonical ticket's note declines a replacement, states both remedies, or mentions one."""
-    from refundlens.functions import text as TX
+    from refundlens.plans import classify as CL
     (t,) = _t(spark, root, "tickets")
-    return C.canonical_rows(t).select("ticket_id", TX.replacement_signal("agent_notes").alias("ai_replacement_signal"))
+    return CL.replacement_signals(C.canonical_rows(t))
 
 
 def low_info_notes(spark: SparkSession, root: str) -> DataFrame:
     """Canonical tickets whose agent note carries no information."""
-    from refundlens.functions import text as TX
+    from refundlens.plans import classify as CL
     (t,) = _t(spark, root, "tickets")
-    return C.canonical_rows(t).select("ticket_id", TX.low_info("agent_notes").alias("ai_low_info_note"))
+    return CL.low_info_notes(C.canonical_rows(t))
 
 
 def classify_tickets(spark: SparkSession, root: str) -> DataFrame:

@@ -27,9 +27,6 @@ from pyspark.sql import functions as F
 
 from refundlens.plans import canonical as C
 
-STORE_COLUMNS = ["ticket_id", "source_system", "export_seq", "export_batch"]
-
-
 def id_bucket(digits: int = 4) -> Column:
     """Bucket of neighbouring ticket ids: the id without its last ``digits`` characters.
 
