@@ -45,8 +45,11 @@ def as_text_sheet(labels: DataFrame) -> DataFrame:
     cols = []
     for f in labels.schema.fields:
         c = F.col(f.name)
-        if isinstance(f.dataType, (T.TimestampType, T.TimestampNTZType)):
-            c = F.date_format(c.cast("timestamp_ntz"), "yyyy-MM-dd HH:mm:ss")
+        if isinstance(f.dataType, T.TimestampNTZType):
+            # A plain cast never passes through the session time zone (no daylight-saving shifts).
+            c = F.substring(c.cast("string"), 1, 19)
+        elif isinstance(f.dataType, T.TimestampType):
+            c = F.date_format(c, "yyyy-MM-dd HH:mm:ss")
         elif not isinstance(f.dataType, T.StringType):
             c = c.cast("string")
         name = "existing_prediction" if f.name in PREDICTION_ALIASES and "existing_prediction" not in labels.columns else f.name

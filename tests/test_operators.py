@@ -93,3 +93,19 @@ def test_redaction_order(spark):
     customers = spark.createDataFrame([("c1", "Asha Verma ")], "customer_id string, name string")
     got = PV.redact_tickets(canon, customers, agents, columns=("agent_notes",)).first()["agent_notes"]
     assert got == "Hi [CUSTOMER], mail [CUSTOMER][EMAIL] or [PHONE]. [AGENT] says ok"
+
+
+def test_zone_less_times_survive_a_daylight_saving_gap(spark):
+    from refundlens.functions import parsing as P
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame([("2026-03-08 02:30",)], "created_at string").select(
+            P.minute_timestamp("created_at").alias("ts"))
+        row = df.select(P.month_of("ts"), P.quarter_of("ts"), F.col("ts").cast("date"),
+                        RV.as_text_sheet(df.select("ts")).columns[0] and F.substring(F.col("ts").cast("string"), 1, 19)).first()
+        assert tuple(row) == ("2026-03", "2026Q1", D(2026, 3, 8), "2026-03-08 02:30:00")
+        sheet = RV.as_text_sheet(df).first()
+        assert sheet.ts == "2026-03-08 02:30:00"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
