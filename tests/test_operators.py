@@ -102,9 +102,8 @@ def test_zone_less_times_survive_a_daylight_saving_gap(spark):
     try:
         df = spark.createDataFrame([("2026-03-08 02:30",)], "created_at string").select(
             P.minute_timestamp("created_at").alias("ts"))
-        row = df.select(P.month_of("ts"), P.quarter_of("ts"), F.col("ts").cast("date"),
-                        RV.as_text_sheet(df.select("ts")).columns[0] and F.substring(F.col("ts").cast("string"), 1, 19)).first()
-        assert tuple(row) == ("2026-03", "2026Q1", D(2026, 3, 8), "2026-03-08 02:30:00")
+        row = df.select(P.month_of("ts"), P.quarter_of("ts"), F.col("ts").cast("date")).first()
+        assert tuple(row) == ("2026-03", "2026Q1", D(2026, 3, 8))
         sheet = RV.as_text_sheet(df).first()
         assert sheet.ts == "2026-03-08 02:30:00"
     finally:
