@@ -483,3 +483,9 @@ def exception_trend(spark: SparkSession, root: str) -> DataFrame:
     """Exceptions and their replacement cost per creation quarter and class, to follow a policy fix over time."""
     from refundlens.plans import controls as X
     return X.exception_trend(_register(spark, root, rank=False))
+
+
+def agent_value_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Each rostered agent's refund value per attended ticket against their own team's, with a z-score flag."""
+    from refundlens.plans import reports as RP
+    return RP.agent_value_outliers(_canon_roster(spark, root))

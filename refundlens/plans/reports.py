@@ -465,3 +465,50 @@ FROM ch WHERE is_attended AND order_channel IS NOT NULL GROUP BY order_channel""
 
 
 REFUND_INCIDENCE_BY_CHANNEL_SQL = _incidence_by_channel_sql()
+
+
+def agent_value_outliers(canon_roster: DataFrame, limit: float = config.OUTLIER_Z) -> DataFrame:
+    """Refund value per attended ticket of each rostered agent against their own team's.
+
+    Each attended ticket contributes its refund amount (0 without a refund).  The
+    team's mean and spread per ticket come from exact sums and sums of squares,
+    so the figures are one grouped aggregate plus a window over the small per-agent
+    result.  z = (agent mean - team mean) / (team sd / sqrt(attended)).
+    """
+    v = F.when(F.col("has_refund"), F.col("amount_norm")).otherwise(F.lit(0)).cast(P.NORM_TYPE)
+    g = (_rostered(canon_roster).where(F.col("is_attended"))
+         .withColumn("_v", v)
+         .groupBy("agent_id", F.col("agent_team").alias("team"))
+         .agg(F.count(F.lit(1)).alias("attended"), F.sum("_v").alias("_s"), F.sum(F.col("_v") * F.col("_v")).alias("_q")))
+    team = Window.partitionBy("team")
+    g = g.withColumns({"_tn": F.sum("attended").over(team), "_ts": F.sum("_s").over(team), "_tq": F.sum("_q").over(team)})
+    team_mean = P.ratio("_ts", "_tn")
+    team_var = P.ratio("_tq", "_tn") - team_mean * team_mean
+    sd = F.sqrt(F.greatest(team_var, F.lit(0.0)))
+    mean = P.ratio("_s", "attended")
+    z = F.try_divide(mean - team_mean, F.when(sd > 0, sd / F.sqrt(F.col("attended").cast("double"))))
+    return (g.select("agent_id", "team", "attended", P.money("_s").alias("refund_value"),
+                     mean.alias("value_per_attended"), team_mean.alias("team_value_per_attended"),
+                     sd.alias("team_sd"), z.alias("z_vs_team"))
+            .withColumn("outside_normal_range", F.coalesce(F.abs("z_vs_team") > limit, F.lit(False))))
+
+
+AGENT_VALUE_OUTLIERS_SQL = _with("roster") + """,
+g AS (
+  SELECT agent_id, agent_team AS team, count(*) AS attended,
+         sum(CAST(COALESCE(amount_norm, 0) AS DECIMAL(18,4))) AS s,
+         sum(CAST(COALESCE(amount_norm, 0) AS DECIMAL(18,4)) * CAST(COALESCE(amount_norm, 0) AS DECIMAL(18,4))) AS q
+  FROM rostered WHERE is_attended GROUP BY agent_id, agent_team
+),
+t AS (
+  SELECT *, CAST(sum(s) OVER (PARTITION BY team) AS DOUBLE) / CAST(sum(attended) OVER (PARTITION BY team) AS DOUBLE) AS tm,
+         CAST(sum(q) OVER (PARTITION BY team) AS DOUBLE) / CAST(sum(attended) OVER (PARTITION BY team) AS DOUBLE) AS tq
+  FROM g
+),
+u AS (SELECT *, sqrt(greatest(tq - tm * tm, 0.0)) AS sd, CAST(s AS DOUBLE) / CAST(attended AS DOUBLE) AS m FROM t)
+SELECT agent_id, team, CAST(attended AS BIGINT), CAST(s AS DECIMAL(22,2)) AS refund_value, m AS value_per_attended,
+       tm AS team_value_per_attended, sd AS team_sd,
+       (m - tm) / CASE WHEN sd > 0 THEN sd / sqrt(CAST(attended AS DOUBLE)) END AS z_vs_team,
+       COALESCE(abs((m - tm) / CASE WHEN sd > 0 THEN sd / sqrt(CAST(attended AS DOUBLE)) END) > 3, false)
+         AS outside_normal_range
+FROM u"""
