@@ -68,9 +68,8 @@ def pipeline(hash_features: int = 1 << 12, use_text: bool = False, reg: float =
     Hashed words are opt-in: with only a few dozen labels per round they swamp
     the structured fields, and held-out agreement drops well below the rules'.
     """
-    stages = []
-    for c in CATEGORICAL:
-        stages.append(StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep"))
+    stages = [StringIndexer(inputCols=list(CATEGORICAL), outputCols=[f"{c}_ix" for c in CATEGORICAL],
+                            handleInvalid="keep")]
     stages.append(OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORICAL],
                                 outputCols=[f"{c}_oh" for c in CATEGORICAL], handleInvalid="keep"))
     inputs = [f"{c}_oh" for c in CATEGORICAL]
