@@ -10,15 +10,23 @@ def fits(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def join_dimension(fact: DataFrame, dim: DataFrame, on, how: str = "left",
-                   max_rows: int = config.BROADCAST_MAX_ROWS) -> DataFrame:
-    """Join a dimension, broadcasting it when its row count is proven small.
-
-    Above the bound the join stays a shuffle join, and adaptive execution may
-    still pick a broadcast from the measured size at run time.
+def join_dimension(fact: DataFrame, dim: DataFrame, on: str, how: str = "left",
+                   max_rows: int = config.BROADCAST_MAX_ROWS, spread: str = None) -> DataFrame:
+    """Join a dimension on one key column, broadcasting it when its row count is proven small.
+
+    Above the bound the join stays a shuffle join (adaptive execution may still
+    pick a broadcast from the measured size at run time).  For a left join with
+    ``spread`` (a unique fact column such as the ticket id), fact rows with a
+    null key are spread over all partitions instead of hashing to one.
     """
-    side = F.broadcast(dim) if fits(dim, max_rows) else dim
-    return fact.join(side, on, how)
+    if fits(dim, max_rows):
+        return fact.join(F.broadcast(dim), on, how)
+    if spread is None or how != "left":
+        return fact.join(dim, on, how)
+    keyed = dim.withColumn("_dim_key", namespaced(on, "d")).drop(on)
+    return (fact.withColumn("_fact_key", spread_key(on, spread, "d"))
+            .join(keyed, F.col("_fact_key") == F.col("_dim_key"), "left")
+            .drop("_fact_key", "_dim_key"))
 
 
 def spread_key(key, spread, namespace: str = "k") -> "Column":

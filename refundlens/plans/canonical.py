@@ -155,7 +155,7 @@ def exact_order_join(canon: DataFrame, orders: DataFrame) -> DataFrame:
 def attach_products(df: DataFrame, products: DataFrame) -> DataFrame:
     p = products.select(F.col("sku").alias("product_sku"), "product_name", "family",
                         "retail_price_inr", "unit_cost_inr")
-    return join_dimension(df, p, "product_sku")
+    return join_dimension(df, p, "product_sku", spread="ticket_id" if "ticket_id" in df.columns else None)
 
 
 def attach_customers(df: DataFrame, customers: DataFrame, extra=()) -> DataFrame:
@@ -175,7 +175,8 @@ def roster_stints(agents: DataFrame) -> DataFrame:
 
 def attach_roster(df: DataFrame, agents: DataFrame, day: str = "created_date") -> DataFrame:
     """Add agent_name, agent_team, agent_tier, agent_site, agent_shift and roster_match."""
-    joined = join_dimension(df, roster_stints(agents), "agent_id")
+    joined = join_dimension(df, roster_stints(agents), "agent_id",
+                            spread="ticket_id" if "ticket_id" in df.columns else None)
     chosen, covered = pick_stint(F.col("_stints"), F.col(day))
     return (joined
             .withColumn("_chosen", chosen)

@@ -108,3 +108,16 @@ def test_zone_less_times_survive_a_daylight_saving_gap(spark):
         assert sheet.ts == "2026-03-08 02:30:00"
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_dimension_join_shuffle_path_equals_broadcast_path(spark):
+    from refundlens.operators.sizing import join_dimension
+    fact = spark.createDataFrame([("t1", "a"), ("t2", None), ("t3", "b"), ("t4", "zz")], "ticket_id string, k string")
+    dim = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int")
+
+    def rows(df):
+        return {r.ticket_id: (r.k, r.v) for r in df.select("ticket_id", "k", "v").collect()}
+
+    broadcast = rows(join_dimension(fact, dim, "k", spread="ticket_id"))
+    shuffled = rows(join_dimension(fact, dim, "k", max_rows=0, spread="ticket_id"))
+    assert broadcast == shuffled == {"t1": ("a", 1), "t2": (None, None), "t3": ("b", 2), "t4": ("zz", None)}
