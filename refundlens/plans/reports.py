@@ -159,7 +159,10 @@ def reason_mix(canon_roster: DataFrame, min_refunds: int = config.MIN_REFUNDS_FO
               F.count(F.when(F.col("refund_reason_code") == config.CATCH_ALL_CODE, 1)).alias("_gw"))
          .where(F.col("n") >= min_refunds)
          .withColumn("gw_share", P.ratio("_gw", "n")))
-    return (g.withColumn("team_gw_share", F.avg("gw_share").over(Window.partitionBy("team")))
+    # Summed in agent-id order so the mean is the same on every run, whatever the row order.
+    team = (Window.partitionBy("team").orderBy("agent_id")
+            .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return (g.withColumn("team_gw_share", F.sum("gw_share").over(team) / F.count(F.lit(1)).over(team))
             .select("team", "agent_id", "n", "gw_share", "team_gw_share",
                     (F.col("gw_share") - F.col("team_gw_share")).alias("gw_delta_vs_team")))
 
@@ -342,9 +345,10 @@ g AS (
          CAST(count(CASE WHEN refund_reason_code = 'GW-OTHER' THEN 1 END) AS DOUBLE) / count(*) AS gw_share
   FROM rostered WHERE amount_norm IS NOT NULL GROUP BY agent_team, agent_id HAVING count(*) >= 15
 )
-SELECT team, agent_id, CAST(n AS BIGINT), gw_share, avg(gw_share) OVER (PARTITION BY team) AS team_gw_share,
-       gw_share - avg(gw_share) OVER (PARTITION BY team) AS gw_delta_vs_team
-FROM g"""
+,
+tm AS (SELECT team, sum(gw_share ORDER BY agent_id) / count(*) AS team_gw_share FROM g GROUP BY team)
+SELECT team, agent_id, CAST(n AS BIGINT), gw_share, team_gw_share, gw_share - team_gw_share AS gw_delta_vs_team
+FROM g JOIN tm USING (team)"""
 
 AGENT_MONTHLY_SQL = _with("roster") + """,
 codes AS (
