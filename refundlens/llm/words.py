@@ -15,26 +15,38 @@ _BASE = 0x9E3779B97F4A7C15
 _U = np.uint64
 
 
+WORD, SYMBOL, SPACE = 1, 2, 0
+_STOPS = np.array([ord(c) for c in ".!?:\n"], np.uint32)
+
+
 class Words(NamedTuple):
-    """One entry per word: its hash, the index of its text, and its place in that text (end exclusive)."""
+    """One entry per word: its hash, the index of its text, and its place in that text (end exclusive).
+
+    ``capital`` and ``upper``: the first and the second letter is a capital.  ``digit``:
+    it starts with a digit.  ``opens``: it is the first word of its text or sentence.
+    """
     hash: np.ndarray
     text: np.ndarray
     start: np.ndarray
     end: np.ndarray
+    capital: np.ndarray
+    upper: np.ndarray
+    digit: np.ndarray
+    opens: np.ndarray
 
 
 @functools.cache
 def _tables():
-    """For each code point: whether it belongs to a word, and its lower case."""
+    """For each code point: its kind (WORD, SYMBOL or SPACE), and its lower case."""
     chars = [chr(i) for i in range(0x110000)]
-    member = np.fromiter((c.isalnum() for c in chars), bool, len(chars))
+    kind = np.fromiter((WORD if c.isalnum() else SPACE if c.isspace() else SYMBOL for c in chars), np.uint8, len(chars))
     lower = np.arange(len(chars), dtype=np.uint32)
     for i, c in enumerate(chars[:0x20000]):
-        if not member[i] and i > 0x2FF and unicodedata.category(c)[0] == "M":
-            member[i] = True
+        if kind[i] == SYMBOL and i > 0x2FF and unicodedata.category(c)[0] == "M":
+            kind[i] = WORD
         if c.isupper() and len(c.lower()) == 1:
             lower[i] = ord(c.lower())
-    return member, lower
+    return kind, lower
 
 
 @functools.cache
@@ -74,12 +86,15 @@ def _pieces(texts):
         yield batch
 
 
-def _words_of(batch) -> Words:
-    member, lower = _tables()
+def _words_of(batch, symbols: bool) -> Words:
+    kinds, lower = _tables()
     chars = codes("\n".join(part for _, _, part in batch))
-    inside = np.concatenate([[False], member[chars], [False]])
-    edges = np.flatnonzero(inside[1:] != inside[:-1])
-    start, end = edges[::2], edges[1::2]
+    kind = kinds[chars]
+    if not symbols:
+        kind = np.where(kind == WORD, kind, SPACE)
+    edges = np.flatnonzero(np.diff(kind, prepend=SPACE, append=SPACE))
+    kept = kind[edges[:-1]] != SPACE
+    start, end = edges[:-1][kept], edges[1:][kept]
     size = 1 << max(20, int(len(chars)).bit_length())
     powers, inverses = _powers(size)
     sums = np.concatenate([np.zeros(1, _U), np.cumsum((lower[chars].astype(_U) + _U(1)) * powers[:len(chars)], dtype=_U)])
@@ -87,15 +102,21 @@ def _words_of(batch) -> Words:
     begins = np.cumsum([0] + [len(part) + 1 for _, _, part in batch[:-1]])
     which = np.searchsorted(begins, start, "right") - 1
     shift = np.array([offset for _, offset, _ in batch])[which] - begins[which]
-    return Words(value, np.array([i for i, _, _ in batch])[which], start + shift, end + shift)
-
-
-def words(texts) -> Words:
-    """All words of ``texts`` in order; a null text has none."""
-    found = [_words_of(batch) for batch in _pieces(texts)]
+    capital = chars != lower[chars]
+    stops = np.concatenate([[0], np.cumsum(np.isin(chars, _STOPS), dtype=np.int32)])
+    opens = stops[start] > stops[np.concatenate([start[:0], [0], end[:-1]])[:len(start)]]
+    opens[:1] |= start[:1] + shift[:1] == 0
+    second = np.minimum(start + 1, end - 1)
+    return Words(value, np.array([i for i, _, _ in batch])[which], start + shift, end + shift, capital[start],
+                 capital[second] & (second > start), (chars[start] >= 48) & (chars[start] < 58), opens)
+
+
+def words(texts, symbols: bool = False) -> Words:
+    """All words of ``texts`` in order; a null text has none.  With ``symbols``, runs of other visible signs count too."""
+    found = [_words_of(batch, symbols) for batch in _pieces(texts)]
     if not found:
         none = np.zeros(0, np.int64)
-        return Words(none.astype(_U), none, none, none)
+        return Words(none.astype(_U), none, none, none, *[none.astype(bool)] * 4)
     return Words(*[np.concatenate(column) for column in zip(*found)])
 
 
