@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from refundlens.llm.known import known, signed
 from refundlens.llm.storage import written
-from refundlens.llm.words import windows, words
+from refundlens.llm.words import batches_of, windows, words
 from refundlens.sources.tables import load_tables
 
 WINDOW = 5
@@ -79,7 +79,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     def of_documents(frames):
         for frame in frames:
-            yield template_windows(frame["id"], frame["text"].tolist(), lambda h, *_: hashes.has(h))
+            for at, texts in batches_of(frame["text"].tolist()):
+                yield template_windows(frame["id"].iloc[at:], texts, lambda h, *_: hashes.has(h))
 
     found = (docs.select(F.col("doc_id").cast("long").alias("id"), "text").filter("id IS NOT NULL")
              .mapInPandas(of_documents, schema).withColumnsRenamed({"id": "doc_id", "slots": "values"}))

@@ -15,9 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refundlens.llm.known import known, signed
-from refundlens.llm.quality import batches_of
 from refundlens.llm.storage import written
-from refundlens.llm.words import mix, words
+from refundlens.llm.words import batches_of, mix, words
 from refundlens.sources.tables import load_tables
 
 KINDS = ("email", "ip", "card", "phone")

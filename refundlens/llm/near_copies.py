@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from refundlens.llm.groups import complete_groups, components
 from refundlens.llm.storage import written
-from refundlens.llm.words import mix, windows, words
+from refundlens.llm.words import batches_of, mix, windows, words
 from refundlens.sources.tables import load_tables
 
 SHINGLE = 5
@@ -39,10 +39,13 @@ _FACTORS = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
 
 def shingle_sets(texts):
     """For each text, its sorted distinct shingle hashes."""
-    found = words(texts)
-    value, starts = windows(found.hash, found.text, SHINGLE)
-    ends = np.searchsorted(found.text[starts], np.arange(len(texts) + 1))
-    return [np.unique(value[a:b]) for a, b in zip(ends, ends[1:])]
+    sets = []
+    for _, part in batches_of(texts):
+        found = words(part)
+        value, starts = windows(found.hash, found.text, SHINGLE)
+        ends = np.searchsorted(found.text[starts], np.arange(len(part) + 1))
+        sets += [np.unique(value[a:b]) for a, b in zip(ends, ends[1:])]
+    return sets
 
 
 def minhashes(shingles: np.ndarray) -> np.ndarray:
@@ -160,9 +163,10 @@ def signatures(batches):
     """doc_id, a 128-bit key of the shingle set, and its MinHash values (null if there is no word)."""
     for batch in batches:
         rows = []
-        for doc_id, s in zip(batch["doc_id"], shingle_sets(batch["text"].tolist())):
-            key = [int(x) for x in (s.sum(dtype=np.uint64), mix(s).sum(dtype=np.uint64))]
-            rows.append((doc_id, *[k - (k >> 63 << 64) for k in key], minhashes(s).tobytes() if len(s) else None))
+        for at, texts in batches_of(batch["text"].tolist()):
+            for doc_id, s in zip(batch["doc_id"].iloc[at:], shingle_sets(texts)):
+                key = [int(x) for x in (s.sum(dtype=np.uint64), mix(s).sum(dtype=np.uint64))]
+                rows.append((doc_id, *[k - (k >> 63 << 64) for k in key], minhashes(s).tobytes() if len(s) else None))
         yield pd.DataFrame(rows, columns=["doc_id", "key_a", "key_b", "signature"])
 
 

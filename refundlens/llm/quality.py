@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from refundlens.llm.storage import written
 from refundlens.llm.training import best_temperature, held_out, per_label_sample
-from refundlens.llm.words import words
+from refundlens.llm.words import batches_of, words
 from refundlens.sources.tables import load_tables
 
 BUCKETS = 1 << 14
@@ -47,18 +47,6 @@ def tokens(texts):
     return out, np.repeat(found.text, width)
 
 
-def batches_of(texts, characters: int = 1 << 20):
-    """Consecutive slices of ``texts`` with about so many characters."""
-    start, size = 0, 0
-    for i, text in enumerate(texts):
-        size += len(text or "")
-        if size >= characters:
-            yield start, texts[start:i + 1]
-            start, size = i + 1, 0
-    if start < len(texts):
-        yield start, texts[start:]
-
-
 def neighbour_sums(frames):
     """Per task: the summed random vectors of each token's neighbours."""
     random = index_vectors()
