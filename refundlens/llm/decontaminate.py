@@ -51,7 +51,7 @@ def template_windows(ids, texts, keep) -> pd.DataFrame:
     start, within, filled = start[stay], within[stay], filled[stay]
     begin = np.searchsorted(text, text[start])
     return pd.DataFrame({"id": np.asarray(ids)[text[start]], "hash": signed(hashes[stay]), "place": start - begin,
-                         "slots": list(np.where(filled, signed(value)[within], 0))})
+                         "slots": pd.Series(list(np.where(filled, signed(value)[within], 0)), dtype=object)})
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -131,6 +131,8 @@ def links_in_blocks(batches):
         else:
             first = g["block"].to_numpy() == g["block_a"][0]
             left, right = np.flatnonzero(first), np.flatnonzero(~first)
+        if not len(left) or not len(right):
+            continue
         i, j = likely_pairs(signature[left], signature[right])
         i, j = left[i], right[j]
         if left is right:
@@ -182,9 +184,10 @@ def find_near_copies(docs: DataFrame) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), "text").filter("doc_id IS NOT NULL")
     signed = written(texts.mapInPandas(signatures, "doc_id long, key_a long, key_b long, signature binary"), "signatures")
     worded = signed.filter("signature IS NOT NULL")
-    sets = written(worded.groupBy("key_a", "key_b").agg(F.min("doc_id").alias("leader"), F.count("*").alias("copies")),
+    keyed = worded.select("doc_id", "key_a", "key_b").distinct()
+    sets = written(keyed.groupBy("key_a", "key_b").agg(F.min("doc_id").alias("leader"), F.count("*").alias("copies")),
                    "shingle-sets")
-    copied = (worded.select("doc_id", "key_a", "key_b").join(sets.filter("copies > 1"), ["key_a", "key_b"])
+    copied = (keyed.join(sets.filter("copies > 1"), ["key_a", "key_b"])
               .select("doc_id", "leader", "copies"))
     copied = written(copied, "equal-sets")
     leaders = (worded.join(copied.filter("doc_id <> leader").select("doc_id"), "doc_id", "left_anti")
@@ -200,7 +203,7 @@ def find_near_copies(docs: DataFrame) -> DataFrame:
         F.sum(F.shiftright(F.xxhash64("doc_id", F.lit(1)), 20)).alias("y")).filter("size > 1"))
     buckets = written(buckets.groupBy("size", "x", "y").agg(F.min("bucket").alias("bucket")).select("bucket", "size"), "buckets")
     meetings = (in_band.join(buckets, "bucket").groupBy("doc_id")
-                .agg(F.collect_list(F.struct("band", "bucket", "size")).alias("met")))
+                .agg(F.collect_set(F.struct("band", "bucket", "size")).alias("met")))
     meetings = written(meetings.join(leaders, "doc_id"), "meetings")
     slots = F.transform(band, lambda k: F.coalesce(F.element_at(F.map_from_entries(
         F.transform("met", lambda m: F.struct(m["band"], m["bucket"]))), k), F.lit(0)))
