@@ -1,17 +1,22 @@
 """Runnable privacy, quality, review and ingest queries (same calling convention as
 :mod:`refundlens.jobs`: a SparkSession and the folder holding the input tables)."""
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refundlens import config
 from refundlens import jobs as J
+from refundlens.plans import audit as AU
 from refundlens.plans import canonical as C
 from refundlens.plans import controls as X
+from refundlens.plans import learned as L
 from refundlens.plans import privacy as PV
 from refundlens.plans import quality as Q
 from refundlens.plans import reconcile as R
 from refundlens.plans import reports as RP
 from refundlens.plans import review as RV
+from refundlens.session import shared_dir
 from refundlens.sources import ingest as IN
 from refundlens.sources.tables import load_tables
 
@@ -20,10 +25,12 @@ _t = J._t
 
 # --- ingest --------------------------------------------------------------------------------------
 
-def ingest_ticket_export(spark: SparkSession, root: str) -> DataFrame:
-    """The raw export typed: tokens to nulls, strict timestamps, plain-decimal amounts and scores."""
+def ingest_ticket_export(spark: SparkSession, root: str, out_dir: str = None) -> DataFrame:
+    """The raw export typed (tokens to nulls, strict timestamps, plain decimals), written and read back."""
     (t,) = _t(spark, root, "tickets")
-    return IN.typed_export(t).select(*IN.TYPED_COLUMNS)
+    path = f"{out_dir or shared_dir(spark, 'typed')}/ticket_export"
+    IN.write_typed(IN.typed_export(t), path)
+    return spark.read.parquet(path).select(*IN.TYPED_COLUMNS)
 
 
 def load_labels(spark: SparkSession, root: str) -> DataFrame:
@@ -33,13 +40,10 @@ def load_labels(spark: SparkSession, root: str) -> DataFrame:
                                         "reviewer_type", "reviewed_at")
 
 
-def build_canonical_tickets(spark: SparkSession, root: str) -> DataFrame:
-    """The full canonical ticket table (cardinality of every dimension key checked first)."""
-    t, o, p, c, a = _t(spark, root, "tickets", "shop_orders", "products", "customers", "agents")
-    Q.assert_unique_keys({"shop_orders": (o, "order_id"), "products": (p, "sku"), "customers": (c, "customer_id")})
-    canon = C.build_canonical(t, o, p, c, a)
-    return canon.select("ticket_id", "source_system", "in_reimport_pair",
-                        F.col("amount_norm").cast("decimal(18,2)").alias("amount_norm"), "order_join",
+def build_canonical_tickets(spark: SparkSession, root: str, out_dir: str = None) -> DataFrame:
+    """The full canonical ticket table and the dropped copies, written; returns the canonical table's key columns."""
+    canon = AU.write_canonical(load_tables(spark, root, AU.INPUTS), out_dir or shared_dir(spark, "canonical"))
+    return canon.select("ticket_id", "source_system", "in_reimport_pair", "amount_norm", "order_join",
                         "resolved_order_id", "agent_team", "roster_match", "quarter", "is_attended")
 
 
@@ -119,40 +123,25 @@ def redact_text(spark: SparkSession, root: str) -> DataFrame:
     return PV.redact_tickets(C.canonical_rows(t), c, a).select("ticket_id", "customer_message", "agent_notes")
 
 
-def public_export(spark: SparkSession, root: str) -> DataFrame:
-    """The exception register without names or free text, every identifier pseudonymised."""
-    reg = J._register(spark, root, rank=False)
-    pub = PV.assert_public("exceptions", PV.public_columns(PV.anonymise(reg)))
-    return pub.select("ticket_id", "customer_id", "order_id", "agent_id", "product_sku",
-                      "cross_ticket_partner", "exception_class")
-
-
-def public_tables(spark: SparkSession, root: str) -> dict:
-    """The public report tables, lazily built, keyed by export name."""
-    t, o, p, c, a, lab = _t(spark, root, "tickets", "shop_orders", "products", "customers", "agents", "review_labels")
-    canon = C.resolve_orders(C.canonical_rows(t), o, C.typed_tickets(t))
-    canon = C.attach_products(canon, p)
-    roster = C.attach_roster(canon, a)
-    reg = X.exception_register(canon, rank=False)
-    figures = X.business_figures(canon, reg)
-    tables = {
-        "agent_monthly_refunds": RP.agent_monthly(roster),
-        "agent_totals": RP.agent_peer_zscore(roster),
-        "reason_code_summary": RP.reason_summary(canon),
-        "refund_reconciliation": PV.anonymise_ledger(R.reconciliation_ledger(t)),
-        "refund_replacement_exceptions": reg,
-        "target_sensitivity": X.target_sensitivity(figures),
-        "reconciliation_bridge_clean": R.bridge_with_total(t),
-        "gw_other_review": X.cap_review_table(C.with_text_flags(canon.where("has_refund"), refunds_only=False)),
-        "review_summary": RV.public_review_summary(lab),
-    }
-    return {k: PV.public_columns(PV.anonymise(v)) for k, v in tables.items()}
-
-
-def export_leak_check(spark: SparkSession, root: str) -> DataFrame:
-    """Public tables checked for name or free-text columns and the review summary for ticket ids."""
-    (t,) = _t(spark, root, "tickets")
-    return PV.export_leak_check(public_tables(spark, root), "review_summary", t.select("ticket_id"))
+def write_public_export(spark: SparkSession, root: str, out_dir: str, labels: DataFrame = None) -> dict:
+    """Write the canonical table and all export tables; returns the path of each (scope, name)."""
+    tables = load_tables(spark, root, AU.INPUTS)
+    return AU.write_exports(AU.write_canonical(tables, out_dir), tables["tickets"], out_dir, labels)
+
+
+def public_export(spark: SparkSession, root: str, out_dir: str = None) -> DataFrame:
+    """Write the public and private export tables; returns the public exception register."""
+    paths = write_public_export(spark, root, out_dir or shared_dir(spark, "exports"))
+    return spark.read.parquet(paths["public", "exception_register"]).select(
+        "ticket_id", "customer_id", "order_id", "agent_id", "product_sku", "cross_ticket_partner", "exception_class")
+
+
+def export_leak_check(spark: SparkSession, root: str, out_dir: str = None) -> DataFrame:
+    """The written public tables checked for name or free-text columns, and the review summary for ticket ids."""
+    t, lab = _t(spark, root, "tickets", "review_labels")
+    paths = write_public_export(spark, root, out_dir or shared_dir(spark, "exports"), lab)
+    public = {name: spark.read.parquet(path) for (scope, name), path in paths.items() if scope == "public"}
+    return PV.export_leak_check(public, "review_summary", t.select("ticket_id"))
 
 
 # --- review --------------------------------------------------------------------------------------
@@ -212,8 +201,8 @@ def build_review_sheet(spark: SparkSession, root: str, plan: dict = None, seed:
 
 
 def write_review_sheet(sheet: DataFrame, path: str, force: bool = False) -> None:
-    """Write a sheet as CSV; refuse to overwrite an existing one unless forced."""
-    sheet.coalesce(1).write.mode("overwrite" if force else "errorifexists").option("header", True).csv(path)
+    """Write a sheet as CSV; refuse to overwrite an existing one unless forced.  Quotes in texts are doubled."""
+    sheet.coalesce(1).write.mode("overwrite" if force else "errorifexists").option("header", True).option("escape", '"').csv(path)
 
 
 def review_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -278,53 +267,32 @@ def reaggregate_reasons(spark: SparkSession, root: str, code_sets=(("GW-OTHER",
 # --- runs that write their outputs to the cluster's shared folder --------------------------------
 
 def learned_exception_classifier(spark: SparkSession, root: str) -> DataFrame:
-    """A classifier trained on reviewed labels that predicts the class of every canonical refund."""
-    from refundlens.plans import learned as L
-    (lab,) = _t(spark, root, "review_labels")
-    canon = J._canon_orders(spark, root)
-    reg = X.exception_register(canon, rank=False).select("ticket_id", "exception_class")
-    refunds = canon.where("has_refund").join(reg, "ticket_id", "left")
-    return L.train_and_score(L.refund_features(refunds, lab), lab)
+    """A classifier trained on case decisions and reviews that predicts the class of every canonical refund."""
+    lab, decisions = _t(spark, root, "review_labels", "case_decisions")
+    refunds = J._canon_orders(spark, root).where("has_refund")
+    return L.train_and_score(L.refund_features(refunds), L.training_labels(decisions, lab))
 
 
 def load_published(spark: SparkSession, root: str, out_dir: str = None) -> DataFrame:
-    """Publish four report tables as files, read them back with declared schemas and count rows."""
-    from refundlens.session import shared_dir
-    out_dir = out_dir or shared_dir(spark, "published")
-    t, o, p, a = _t(spark, root, "tickets", "shop_orders", "products", "agents")
-    canon = C.attach_products(C.resolve_orders(C.canonical_rows(t), o, C.typed_tickets(t)), p)
-    figures = X.business_figures(canon, X.exception_register(canon, rank=False))
-    IN.write_published({
-        "reason_summary": RP.reason_summary(canon),
-        "bridge_with_total": R.bridge_with_total(t),
-        "agent_peer_zscore": RP.agent_peer_zscore(C.attach_roster(canon, a)),
-        "target_sensitivity": X.target_sensitivity(figures),
-    }, out_dir)
-    back = IN.read_published(spark, out_dir)
-    out = None
-    for name, df in back.items():
-        part = df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
-        out = part if out is None else out.unionByName(part)
-    return out
+    """Write the public export, read four of its report tables back with declared schemas and count their rows."""
+    out_dir = out_dir or shared_dir(spark, "exports")
+    write_public_export(spark, root, out_dir)
+    counts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
+              for name, df in IN.read_published(spark, f"{out_dir}/public").items()]
+    return reduce(DataFrame.unionByName, counts)
 
 
-def verify_manifest(spark: SparkSession, root: str, manifest_path: str = None) -> DataFrame:
-    """SHA-256 of every input file against a checksum manifest (CSV: file_name, sha256).
+def record_manifest(spark: SparkSession, root: str, manifest_path: str) -> None:
+    """Write the SHA-256 of every file below ``root`` as a manifest (CSV: file_name, sha256) for later checks."""
+    IN.file_digests(spark, root).select("file_name", "sha256").coalesce(1).write.option("header", True).csv(manifest_path)
 
-    Without a manifest, one is recorded from the current files first, as a
-    baseline for later runs, and the files are verified against it.
-    """
-    from refundlens.session import shared_dir
-    digests = IN.file_digests(spark, root, "*.parquet")
-    if manifest_path is None:
-        manifest_path = shared_dir(spark, "manifest")
-        digests.select("file_name", "sha256").coalesce(1).write.option("header", True).csv(manifest_path)
+
+def verify_manifest(spark: SparkSession, root: str, manifest_path: str) -> DataFrame:
+    """SHA-256 of every file below ``root`` against a manifest recorded earlier."""
     manifest = spark.read.schema("file_name string, sha256 string").option("header", True).csv(manifest_path)
-    return IN.verify_manifest(digests, manifest)
+    return IN.verify_manifest(IN.file_digests(spark, root), manifest)
 
 
 def refund_audit_run(spark: SparkSession, root: str, out_dir: str = None) -> DataFrame:
     """The whole batch audit, written under ``out_dir``; returns the written tables and row counts."""
-    from refundlens.plans import audit as AU
-    from refundlens.session import shared_dir
-    return AU.run_audit(spark, root, out_dir or shared_dir(spark, "audit"))
+    return AU.run_audit(spark, root, out_dir or shared_dir(spark, "audit"))
\ No newline at end of file

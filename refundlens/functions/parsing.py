@@ -12,10 +12,10 @@ from refundlens import config
 MISSING_TOKENS = ("na", "n/a", "null", "none", "")
 
 # A plain decimal number: optional minus, digits, optional dot and fraction.
-PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 # The export's timestamp layout, yyyy-MM-dd HH:mm, zone-less local time.
-MINUTE_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}$"
+MINUTE_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}\z"
 
 AMOUNT_TYPE = "decimal(18,2)"
 NORM_TYPE = "decimal(18,4)"

@@ -329,6 +329,26 @@ def explore_refunds(spark: SparkSession, root: str, **filters) -> DataFrame:
         F.col("amount_norm").cast(P.AMOUNT_TYPE).alias("amount_norm"))
 
 
+def explorer_filter_options(spark: SparkSession, root: str) -> DataFrame:
+    """The values that each filter of the refund explorer offers, in order."""
+    from refundlens.plans import reports as RP
+    return RP.explorer_filter_options(_explorer_rows(spark, root))
+
+
+def agent_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Whole-period refund figures per rostered agent with name, team, tier and site."""
+    from refundlens.plans import reports as RP
+    t, a = _t(spark, root, "tickets", "agents")
+    return RP.agent_totals(C.attach_roster(C.canonical_rows(t), a))
+
+
+def order_refund_overrun(spark: SparkSession, root: str) -> DataFrame:
+    """Orders refunded for more than they cost."""
+    from refundlens.plans import controls as X
+    t, o = _t(spark, root, "tickets", "shop_orders")
+    return X.order_refund_overrun(C.resolve_orders(C.canonical_rows(t), o, C.typed_tickets(t)), o)
+
+
 def explorer_totals(spark: SparkSession, root: str, **filters) -> DataFrame:
     """A refund slice's value by month and reason code, plus one ALL row with its count, value and mean."""
     from refundlens.plans import reports as RP

@@ -7,6 +7,8 @@ executor lost later recomputes from the written files, not from the raw
 export).  Private tables (names and free text) and public tables
 (pseudonymised, no free text) go to separate folders.
 """
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +18,10 @@ from refundlens.plans import privacy as PV
 from refundlens.plans import quality as Q
 from refundlens.plans import reconcile as R
 from refundlens.plans import reports as RP
+from refundlens.plans import review as RV
 from refundlens.sources.tables import load_tables
 
+FILES_PER_QUARTER = 64
 INPUTS = ("tickets", "shop_orders", "products", "customers", "agents")
 
 
@@ -33,54 +37,59 @@ def write_canonical(tables: dict, out_dir: str, classifier=C.with_text_flags) ->
                           "customers": (tables["customers"], "customer_id")})
     canon = C.build_canonical(t, tables["shop_orders"], tables["products"], tables["customers"], tables["agents"])
     canon = canon.transform(classifier)
-    canon.write.mode("overwrite").partitionBy("quarter").parquet(f"{out_dir}/processed/canonical_tickets")
+    # Rows of a quarter meet in a few tasks; otherwise every task would write a file into every quarter.
+    (canon.repartition("quarter", F.pmod(F.xxhash64("ticket_id"), F.lit(FILES_PER_QUARTER)))
+     .write.mode("overwrite").partitionBy("quarter").parquet(f"{out_dir}/processed/canonical_tickets"))
     C.dropped_copies(t).drop("copy_rank", "winner_source") \
         .write.mode("overwrite").parquet(f"{out_dir}/processed/dropped_copies")
-    spark = t.sparkSession
-    return spark.read.parquet(f"{out_dir}/processed/canonical_tickets")
+    return t.sparkSession.read.parquet(f"{out_dir}/processed/canonical_tickets")
+
+
+def write_exports(canon: DataFrame, tickets: DataFrame, out_dir: str, labels: DataFrame = None) -> dict:
+    """Write three private tables with names and texts, and eight public ones without; returns their paths.
+
+    ``canon`` is the written canonical table.  The exception register is computed once:
+    the public register and all costs derive from the written private one.  With
+    ``labels``, the public review summary is written too.  A public table with a name
+    or free-text column is an error.
+    """
+    spark, paths = canon.sparkSession, {}
+
+    def write(scope, name, df):
+        paths[scope, name] = f"{out_dir}/{scope}/{name}"
+        df.write.mode("overwrite").parquet(paths[scope, name])
+        return spark.read.parquet(paths[scope, name])
+
+    register = write("private", "exception_register_with_text", X.exception_register(canon))
+    write("private", "agent_monthly_with_names", RP.agent_monthly(canon, names=True))
+    write("private", "agent_totals_with_names", RP.agent_totals(canon))
+    public = {
+        "agent_monthly": RP.agent_monthly(canon),
+        "agent_peer_zscore": RP.agent_peer_zscore(canon),
+        "reason_summary": RP.reason_summary(canon),
+        "reconciliation_ledger": PV.anonymise_ledger(R.reconciliation_ledger(tickets)),
+        "exception_register": PV.public_columns(register),
+        "target_sensitivity": X.target_sensitivity(X.business_figures(canon, register)),
+        "bridge_with_total": R.bridge_with_total(tickets),
+        "cap_review_table": X.cap_review_table(canon.where("has_refund")),
+    }
+    if labels is not None:
+        public["review_summary"] = RV.public_review_summary(labels)
+    for name, df in public.items():
+        write("public", name, PV.assert_public(name, PV.anonymise(df)))
+    return paths
 
 
 def run_audit(spark: SparkSession, tables_dir: str, out_dir: str, classifier=C.with_text_flags) -> DataFrame:
     """Run every stage and write every table; returns (table_name, scope, rows) for what was written."""
     out_dir = out_dir.rstrip("/")
     tables = load_tables(spark, tables_dir, INPUTS)
-    t = tables["tickets"]
     canon = write_canonical(tables, out_dir, classifier)
-    reg = X.exception_register(canon)
-    figures = X.business_figures(canon, reg)
-    peer = RP.agent_peer_zscore(canon.where(F.col("agent_team").isNotNull()))
-    private = {
-        "agent_monthly_refunds_with_names": RP.agent_monthly(canon),
-        "agent_totals": peer,
-        "refund_replacement_exceptions_with_text": reg,
-    }
-    public = {
-        "agent_monthly_refunds": RP.agent_monthly(canon),
-        "agent_totals": peer,
-        "reason_code_summary": RP.reason_summary(canon),
-        "refund_reconciliation": PV.anonymise_ledger(R.reconciliation_ledger(t)),
-        "refund_replacement_exceptions": reg,
-        "target_sensitivity": X.target_sensitivity(figures),
-        "reconciliation_bridge_clean": R.bridge_with_total(t),
-        "gw_other_review": X.cap_review_table(canon.where("has_refund")),
-    }
-    written = []
-    for name, df in private.items():
-        path = f"{out_dir}/private/{name}"
-        df.write.mode("overwrite").parquet(path)
-        written.append((name, "private", path))
-    for name, df in public.items():
-        safe = PV.assert_public(name, PV.public_columns(PV.anonymise(df)))
-        path = f"{out_dir}/public/{name}"
-        safe.write.mode("overwrite").parquet(path)
-        written.append((name, "public", path))
-    business = X.business_case(figures)
-    business.coalesce(1).write.mode("overwrite").json(f"{out_dir}/processed/business_case")
-    written.append(("business_case", "processed", f"{out_dir}/processed/business_case"))
-    parts = [spark.read.parquet(p).select(F.lit(n).alias("table_name"), F.lit(s).alias("scope"))
-             if s != "processed" else spark.read.json(p).select(F.lit(n).alias("table_name"), F.lit(s).alias("scope"))
-             for n, s, p in written]
-    counted = parts[0]
-    for p in parts[1:]:
-        counted = counted.unionByName(p)
-    return counted.groupBy("table_name", "scope").agg(F.count(F.lit(1)).alias("rows"))
+    paths = write_exports(canon, tables["tickets"], out_dir)
+    business = f"{out_dir}/processed/business_case"
+    register = spark.read.parquet(paths["private", "exception_register_with_text"])
+    X.business_case(X.business_figures(canon, register)).coalesce(1).write.mode("overwrite").json(business)
+    rows = [spark.read.parquet(path).select(F.lit(name).alias("table_name"), F.lit(scope).alias("scope"))
+            for (scope, name), path in paths.items()]
+    rows.append(spark.read.json(business).select(F.lit("business_case").alias("table_name"), F.lit("processed").alias("scope")))
+    return reduce(DataFrame.unionByName, rows).groupBy("table_name", "scope").agg(F.count(F.lit(1)).alias("rows"))

@@ -1,13 +1,13 @@
-"""A learned exception classifier, trained on reviewed labels, as a swap-in for the rules.
+"""A learned exception classifier, trained on case decisions, as a swap-in for the keyword rules.
 
-Features are the structured fields the rules read (replacement flag, note
-signal, inferred topic, the rule's own class) plus hashed words of the agent
-note and customer message.  Training and scoring are Spark ML stages, so the
-fit is a distributed aggregation and scoring is a map over the refunds.
+Inputs are the refund's own fields, the signals that the text rules read, and hashed
+words of the agent's note and the customer's message; never an earlier prediction or the
+rules' class.  Fitting and scoring are Spark ML stages: a distributed aggregation, then
+a map over the refunds.
 """
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, IndexToString, OneHotEncoder, RegexTokenizer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import HashingTF, IndexToString, NGram, OneHotEncoder, RegexTokenizer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,98 +16,78 @@ from refundlens import config
 from refundlens.functions import text as TX
 from refundlens.plans.review import clean
 
-TRAIN_ROUNDS = ("dev_2025q4", "round_2026q2")
 HOLDOUT_ROUND = "holdout_2026q1"
-CATEGORICAL = ("rule_class", "replacement_flag", "ai_replacement_signal", "ai_topic")
+HOLDOUT_FROM = "2026-04-01"
+CATEGORICAL = ("replacement_flag", "replacement_signal", "topic", "reason_code", "order_join")
 
 
-def stored_predictions(labels: DataFrame) -> DataFrame:
-    """The earlier run's prediction per reviewed ticket (the latest non-empty one)."""
-    pred = clean("existing_prediction")
-    return (labels.where(pred.isin(*config.REVIEW_LABELS))
-            .groupBy("ticket_id")
-            .agg(F.max_by(pred, F.struct(F.coalesce(F.col("reviewed_at").cast("string"), F.lit("")),
-                                         F.col("review_round"))).alias("stored_prediction")))
+def latest_decisions(decisions: DataFrame) -> DataFrame:
+    """Each ticket's latest case decision: ticket_id, label (null if it isn't a class) and decided_at."""
+    last = decisions.groupBy("ticket_id").agg(F.max(F.struct("decided_at", "decision_id", "decided_class")).alias("d"))
+    label = clean("d.decided_class")
+    return last.select("ticket_id", F.when(label.isin(*config.REVIEW_LABELS), label).alias("label"), F.col("d.decided_at").alias("decided_at"))
 
 
-def refund_features(register_all: DataFrame, labels: DataFrame = None) -> DataFrame:
-    """Model inputs per canonical refund.
+def held_out(decisions: DataFrame, labels: DataFrame) -> DataFrame:
+    """Tickets that no model learns from: decided since HOLDOUT_FROM, or reviewed in the holdout round."""
+    late = latest_decisions(decisions).where(F.col("decided_at") >= F.lit(HOLDOUT_FROM).cast("timestamp_ntz"))
+    return late.select("ticket_id").union(labels.where(F.col("review_round") == HOLDOUT_ROUND).select("ticket_id")).distinct()
 
-    ``register_all``: canonical refunds left-joined to the rule register
-    (``exception_class`` or null).  ``rule_class`` is the earlier run's stored
-    prediction where the ticket has one, else the current rules' class: the
-    model is stacked on the rule output it replaces, and learns where reviewers
-    depart from it.
-    """
+
+def training_labels(decisions: DataFrame, labels: DataFrame) -> DataFrame:
+    """ticket_id and label_text of all labelled tickets outside the holdout."""
+    reviewed = labels.distinct().select("ticket_id", clean("human_label").alias("label"))
+    found = latest_decisions(decisions).select("ticket_id", "label").union(reviewed).where(F.col("label").isin(*config.REVIEW_LABELS))
+    return found.withColumnRenamed("label", "label_text").join(held_out(decisions, labels), "ticket_id", "left_anti")
+
+
+def refund_features(refunds: DataFrame) -> DataFrame:
+    """Model inputs per canonical refund with its resolved order."""
     topic, _ = TX.topic_parts("agent_notes", "customer_message")
-    base = register_all
-    if labels is not None:
-        base = base.join(stored_predictions(labels), "ticket_id", "left")
-    else:
-        base = base.withColumn("stored_prediction", F.lit(None).cast("string"))
-    return base.select(
-        "ticket_id",
-        F.coalesce("stored_prediction", "exception_class", F.lit("not_confirmed")).alias("rule_class"),
-        F.when(F.trim(F.coalesce("replacement_issued", F.lit(""))) == "", F.lit("blank"))
-        .otherwise(F.col("replacement_issued")).alias("replacement_flag"),
-        TX.replacement_signal("agent_notes").alias("ai_replacement_signal"),
-        topic.alias("ai_topic"),
-        F.concat_ws(" ", TX.normalise("agent_notes"), TX.normalise("customer_message")).alias("text"),
-    )
-
-
-def training_labels(labels: DataFrame, rounds=TRAIN_ROUNDS) -> DataFrame:
-    lab = labels.where(F.col("review_round").isin(*rounds)).distinct()
-    return (lab.select("ticket_id", clean("human_label").alias("label_text"))
-            .where(F.col("label_text").isin(*config.REVIEW_LABELS)).distinct())
-
-
-def pipeline(hash_features: int = 1 << 12, use_text: bool = False, reg: float = 0.001) -> Pipeline:
-    """Indexers, encoders and a multinomial logistic regression.
-
-    Hashed words are opt-in: with only a few dozen labels per round they swamp
-    the structured fields, and held-out agreement drops well below the rules'.
-    """
-    stages = [StringIndexer(inputCols=list(CATEGORICAL), outputCols=[f"{c}_ix" for c in CATEGORICAL],
-                            handleInvalid="keep")]
-    stages.append(OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORICAL],
-                                outputCols=[f"{c}_oh" for c in CATEGORICAL], handleInvalid="keep"))
-    inputs = [f"{c}_oh" for c in CATEGORICAL]
-    if use_text:
-        stages += [RegexTokenizer(inputCol="text", outputCol="words", pattern="\\W+", minTokenLength=2),
-                   HashingTF(inputCol="words", outputCol="tf", numFeatures=hash_features)]
-        inputs.append("tf")
-    stages += [VectorAssembler(inputCols=inputs, outputCol="features"),
-               StringIndexer(inputCol="label_text", outputCol="label", stringOrderType="alphabetAsc"),
-               LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=reg,
-                                  family="multinomial")]
-    return Pipeline(stages=stages)
-
-
-def train_and_score(features: DataFrame, labels: DataFrame, min_score: float = 0.9) -> DataFrame:
-    """Fit on the training rounds and score every refund: (ticket_id, predicted_class, score).
-
-    The model departs from the rule output only when it is confident
-    (probability at least ``min_score``) and knows the rule's class; the score
-    is the model's probability of the class finally predicted (0 for a class
-    it has never seen).
-    """
-    # The fit makes many passes over the (small) training set: keep it cached so each
-    # pass does not re-run the canonical build behind it.
-    train = features.join(training_labels(labels), "ticket_id", "inner").persist()
+
+    def filled(c):
+        return F.when(F.trim(F.coalesce(c, F.lit(""))) == "", "blank").otherwise(F.upper(F.trim(F.col(c))))
+
+    return refunds.select(
+        "ticket_id", filled("replacement_issued").alias("replacement_flag"),
+        TX.replacement_signal("agent_notes").alias("replacement_signal"), topic.alias("topic"),
+        filled("refund_reason_code").alias("reason_code"), "order_join",
+        F.concat_ws(" ", TX.normalise("agent_notes"), TX.normalise("customer_message")).alias("text"))
+
+
+def pipeline(hash_features: int = 1 << 13, reg: float = 0.01) -> Pipeline:
+    """Encoded fields, hashed words and word pairs, and a multinomial logistic regression."""
+    return Pipeline(stages=[
+        StringIndexer(inputCols=list(CATEGORICAL), outputCols=[f"{c}_ix" for c in CATEGORICAL], handleInvalid="keep"),
+        OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORICAL], outputCols=[f"{c}_oh" for c in CATEGORICAL], handleInvalid="keep"),
+        RegexTokenizer(inputCol="text", outputCol="words", pattern="\\W+", minTokenLength=2),
+        HashingTF(inputCol="words", outputCol="word_counts", numFeatures=hash_features, binary=True),
+        NGram(inputCol="words", outputCol="pairs"),
+        HashingTF(inputCol="pairs", outputCol="pair_counts", numFeatures=hash_features, binary=True),
+        VectorAssembler(inputCols=[*[f"{c}_oh" for c in CATEGORICAL], "word_counts", "pair_counts"], outputCol="features"),
+        StringIndexer(inputCol="label_text", outputCol="label", stringOrderType="alphabetAsc"),
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=60, regParam=reg, family="multinomial"),
+    ])
+
+
+def train_and_score(features: DataFrame, training: DataFrame) -> DataFrame:
+    """Fit on ``training`` (ticket_id, label_text) and score every refund: ticket_id, predicted_class, score."""
+    # The fit passes over the training set many times; the cache spares each pass the canonical build.
+    train = features.join(training, "ticket_id").persist()
     try:
         model = pipeline().fit(train)
     finally:
         train.unpersist()
-    label_names = model.stages[-2].labels
-    scored = model.transform(features.withColumn("label_text", F.lit(label_names[0])))
-    to_name = IndexToString(inputCol="prediction", outputCol="model_class", labels=label_names)
-    probs = vector_to_array("probability")
-    best = F.array_max(probs)
-    # A class no reviewer has used yet cannot be learned; there the rule output stands.
-    keep_rule = ~F.col("rule_class").isin(*label_names) | (best < min_score)
-    chosen = F.when(keep_rule, F.col("rule_class")).otherwise(F.col("model_class"))
-    position = F.array_position(F.array(*[F.lit(n) for n in label_names]), chosen)
-    score = F.when(position > 0, F.element_at(probs, position.cast("int"))).otherwise(F.lit(0.0))
-    return (to_name.transform(scored)
-            .select("ticket_id", chosen.alias("predicted_class"), score.alias("score")))
+    names = model.stages[-2].labels
+    scored = model.transform(features.withColumn("label_text", F.lit(names[0])))
+    return (IndexToString(inputCol="prediction", outputCol="predicted_class", labels=names).transform(scored)
+            .select("ticket_id", "predicted_class", F.array_max(vector_to_array("probability")).alias("score")))
+
+
+def holdout_agreement(predicted: DataFrame, register: DataFrame, decisions: DataFrame, labels: DataFrame) -> DataFrame:
+    """One row: held-out tickets with a decision, and the share on which the model and the rules agree with it."""
+    decided = latest_decisions(decisions).where("label IS NOT NULL").join(held_out(decisions, labels), "ticket_id", "left_semi")
+    rules = register.select("ticket_id", F.col("exception_class").alias("rule"))
+    return (decided.join(predicted, "ticket_id").join(rules, "ticket_id", "left")
+            .agg(F.count(F.lit(1)).alias("tickets"), F.avg((F.col("predicted_class") == F.col("label")).cast("double")).alias("model"),
+                 F.avg((F.coalesce("rule", F.lit("not_confirmed")) == F.col("label")).cast("double")).alias("rules")))

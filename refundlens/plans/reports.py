@@ -95,24 +95,54 @@ def _rostered(canon_roster: DataFrame) -> DataFrame:
     return canon_roster.where(F.col("roster_match") != "agent_not_in_roster")
 
 
-def agent_monthly(canon_roster: DataFrame) -> DataFrame:
-    """Per month and rostered stint: attended, refunds, attended refunds, rates, top code."""
+def agent_monthly(canon_roster: DataFrame, names: bool = False) -> DataFrame:
+    """Per month and rostered stint: attended, refunds, attended refunds, rates, top code; with ``names``, who it is."""
+    who = ["agent_name"] if names else []
     att = F.col("is_attended")
     g = (_rostered(canon_roster)
-         .groupBy("month", "agent_id", F.col("agent_team").alias("team"), F.col("agent_tier").alias("tier"),
+         .groupBy("month", "agent_id", *who, F.col("agent_team").alias("team"), F.col("agent_tier").alias("tier"),
                   F.col("agent_site").alias("site"))
          .agg(F.count(F.when(att, 1)).alias("resolved_ticket_count"),
               F.count(F.when(F.col("has_refund"), 1)).alias("refund_count"),
               F.sum(F.when(F.col("has_refund"), F.col("amount_norm"))).alias("_value"),
               F.count(F.when(F.col("has_refund") & att, 1)).alias("refund_count_attended"),
               F.mode(F.when(F.col("has_refund"), F.col("refund_reason_code")), deterministic=True).alias("top_reason_code")))
-    return g.select("month", "agent_id", "team", "tier", "site", "resolved_ticket_count", "refund_count",
+    return g.select("month", "agent_id", *who, "team", "tier", "site", "resolved_ticket_count", "refund_count",
                     P.zero_money("_value").alias("refund_value"), "refund_count_attended", "top_reason_code",
                     P.ratio("refund_count_attended", "resolved_ticket_count").alias("refund_rate"),
                     P.ratio(F.coalesce("_value", F.lit(0)), "resolved_ticket_count").alias("value_per_resolved_ticket"),
                     P.ratio("_value", "refund_count").alias("average_refund"))
 
 
+def agent_totals(canon_roster: DataFrame) -> DataFrame:
+    """Whole-period figures per rostered agent and stint attributes; an agent who moved has a row for each team."""
+    att = F.col("is_attended")
+    g = (_rostered(canon_roster)
+         .groupBy("agent_id", "agent_name", F.col("agent_team").alias("team"), F.col("agent_tier").alias("tier"),
+                  F.col("agent_site").alias("site"))
+         .agg(F.count(F.when(att, 1)).alias("attended"), F.count(F.when(F.col("has_refund"), 1)).alias("refund_count"),
+              F.coalesce(F.sum(F.when(F.col("has_refund"), F.col("amount_norm"))), F.lit(0)).cast("decimal(22,4)").alias("refund_value"),
+              F.count(F.when(F.col("has_refund") & att, 1)).alias("refund_attended")))
+    return g.withColumns({"refund_rate": P.ratio("refund_attended", "attended"),
+                          "avg_refund": P.ratio("refund_value", "refund_count"),
+                          "value_per_ticket": P.ratio("refund_value", "attended")})
+
+
+def explorer_filter_options(refunds: DataFrame) -> DataFrame:
+    """The distinct values that each filter of ``explore_refunds`` can take, numbered in order.
+
+    One pass collapses each filter's values before any ordering, so the windows hold
+    distinct values only.
+    """
+    columns = {"months": "month", "codes": "refund_reason_code", "teams": "agent_team", "tiers": "agent_tier",
+               "agent_names": "agent_name", "sources": "source_system", "channels": "order_channel"}
+    pairs = F.array(*[F.struct(F.lit(k).alias("filter"), F.col(c).cast("string").alias("value")) for k, c in columns.items()])
+    values = refunds.select(F.explode(pairs).alias("o")).select("o.*").where("value IS NOT NULL").distinct()
+    number = F.when(F.col("filter") == "tiers", F.col("value").try_cast("int"))
+    return values.withColumn("position", F.row_number().over(
+        Window.partitionBy("filter").orderBy(number, "value")).cast("bigint"))
+
+
 def agent_peer_zscore(canon_roster: DataFrame, limit: float = config.OUTLIER_Z) -> DataFrame:
     """Each rostered agent's attended refund rate against their own team's pooled rate."""
     att = F.col("is_attended")

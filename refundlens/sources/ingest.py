@@ -1,4 +1,6 @@
 """Typing the raw ticket export, published report tables and input checksums."""
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,13 +57,6 @@ PUBLISHED_SCHEMAS = {
 }
 
 
-def write_published(tables: dict, out_dir: str) -> None:
-    """Write each table as a header CSV folder named after it."""
-    for name, df in tables.items():
-        df.select(*[f.split()[0] for f in PUBLISHED_SCHEMAS[name].split(", ")]) \
-          .write.mode("overwrite").option("header", True).csv(f"{out_dir.rstrip('/')}/{name}")
-
-
 def read_published(spark: SparkSession, out_dir: str, names=None) -> dict:
     """Read the published tables back with their declared schemas; one error names every missing table."""
     from refundlens.sources.tables import MissingInputError
@@ -69,8 +64,7 @@ def read_published(spark: SparkSession, out_dir: str, names=None) -> dict:
     out, missing = {}, []
     for name in names or PUBLISHED_SCHEMAS:
         try:
-            out[name] = (spark.read.schema(PUBLISHED_SCHEMAS[name]).option("header", True)
-                         .option("mode", "FAILFAST").csv(f"{out_dir.rstrip('/')}/{name}"))
+            out[name] = spark.read.schema(PUBLISHED_SCHEMAS[name]).parquet(f"{out_dir.rstrip('/')}/{name}")
         except AnalysisException as err:
             if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
                 missing.append(name)
@@ -103,15 +97,17 @@ def _stream_digests(batches):
 
 
 def file_digests(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
-    """(file_name, bytes, sha256) of every file in ``root``, hashed by the executors.
+    """(file_name, bytes, sha256) of every file below ``root``, named by its path from there, hashed by the executors.
 
     The listing reads no file content; each task streams its files through
     SHA-256, so files of any size are fine and hashing spreads over the cluster.
     """
-    listing = (spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(root)
+    listing = (spark.read.format("binaryFile").option("pathGlobFilter", pattern).option("recursiveFileLookup", True).load(root)
                .select("path", "length"))
     hashed = listing.mapInPandas(_stream_digests, "path string, length long, sha256 string")
-    return hashed.select(F.element_at(F.split("path", "/"), -1).alias("file_name"),
+    folder = re.sub(r"^[a-z0-9]+:/*", "/", root.rstrip("/")) + "/"
+    return hashed.select(F.expr("substring(path, position(:folder, path) + length(:folder))".replace(":folder", repr(folder)))
+                         .alias("file_name"),
                          F.col("length").alias("bytes"), "sha256")
 
 

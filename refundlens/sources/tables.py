@@ -22,6 +22,7 @@ REQUIRED_COLUMNS = {
     "review_labels": ["ticket_id", "review_round", "sample_group", "existing_prediction", "predicted_topic",
                       "human_label", "human_confidence", "reviewer_type", "reviewer_topic", "evidence_basis",
                       "reasoning", "reviewed_at"],
+    "case_decisions": ["decision_id", "ticket_id", "decided_class", "decided_at"],
 }
 
 
@@ -41,6 +42,20 @@ def require_columns(df: DataFrame, name: str, required=None) -> DataFrame:
     return df
 
 
+def is_missing_path(err: AnalysisException) -> bool:
+    return "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err)
+
+
+def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet table at ``path``, or no rows if nothing has been written there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if not is_missing_path(err):
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def _read_one(spark: SparkSession, root: str, name: str, fmt: str) -> DataFrame:
     root = root.rstrip("/")
     if fmt == "csv":
@@ -59,7 +74,7 @@ def load_tables(spark: SparkSession, root: str, names, fmt: str = "parquet", che
         try:
             out[name] = _read_one(spark, root, name, fmt)
         except AnalysisException as err:
-            if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+            if is_missing_path(err):
                 missing.append(name)
             else:
                 raise

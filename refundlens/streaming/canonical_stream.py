@@ -13,13 +13,13 @@ the previous version, so a batch replayed after a restart overwrites its own
 output and nothing is counted twice.
 """
 import pandas as pd
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from refundlens.functions import parsing as P
 from refundlens.functions import text as TX
+from refundlens.sources.tables import read_if_present
 
 CHANGE_SCHEMA = ("ticket_id string, sign int, quarter string, refund int, amount string, "
                  "source_system string, export_seq long, alert int")
@@ -76,10 +76,7 @@ TOTALS_SCHEMA = "quarter string, refund_count long, refund_value decimal(20,2)"
 
 def _versions(spark: SparkSession, table_dir: str) -> DataFrame:
     """All committed versions of a small versioned table (partition column ``v``)."""
-    try:
-        return spark.read.schema(TOTALS_SCHEMA + ", v long").parquet(table_dir)
-    except AnalysisException:
-        return spark.createDataFrame([], TOTALS_SCHEMA + ", v long")
+    return read_if_present(spark, table_dir, TOTALS_SCHEMA + ", v long")
 
 
 def latest_totals(spark: SparkSession, totals_dir: str, before: int = None) -> DataFrame:

@@ -1,33 +1,37 @@
-"""Merge newly arrived export batches into a stored canonical ticket table.
+"""Merge newly arrived export rows into a stored canonical ticket table.
 
 Export files arrive as a file stream; each micro-batch is merged in
 ``foreachBatch``:
 
-* rows of export batches already recorded in the batch ledger are skipped, so
-  a batch delivered twice changes nothing;
-* the store is split into buckets of neighbouring ticket ids (the id without
-  its last few characters).  New exports mostly carry new ids, so a batch
-  touches few buckets; only those are read, merged and rewritten;
-* within a touched bucket the stored winners and the new rows are ranked
+* the store is split into ranges of neighbouring ticket ids (the id without its
+  last few characters).  New exports mostly carry new ids, so a micro-batch
+  touches few ranges; only those are read, merged and rewritten;
+* a row is skipped only if that very row (export batch and sequence number) is
+  already stored, as a winner or as a dropped copy.  An export batch may
+  therefore span any number of micro-batches, and may arrive twice;
+* within a touched range the stored winners and the new rows are ranked
   together per ticket id (helpdesk first, then the lowest export sequence) -
   the same rule as the one-shot build, so the end state equals a full rebuild
   whatever the arrival order;
-* the merged buckets are written as version ``v = micro-batch id`` with dynamic
+* the merged ranges are written as version ``v = micro-batch id`` with dynamic
   partition overwrite, losers go to the dropped-copies audit table and batch
   names to the ledger, each under the same version.
 
 Every write of micro-batch ``n`` reads only versions below ``n``, so a replay
 after a crash rewrites the same partitions, and a restart skips committed
-batches through the streaming checkpoint.  Readers take, per bucket, the
+micro-batches through the streaming checkpoint.  Readers take, per range, the
 newest version.
 """
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refundlens.plans import canonical as C
+from refundlens.sources.tables import read_if_present
 
-def id_bucket(digits: int = 4) -> Column:
+ROW_KEY = ["ticket_id", "export_batch", "export_seq"]
+
+
+def id_bucket(digits: int = 6) -> Column:
     """Bucket of neighbouring ticket ids: the id without its last ``digits`` characters.
 
     Prefixed so that a short id never gives an empty (null) folder name.
@@ -36,13 +40,6 @@ def id_bucket(digits: int = 4) -> Column:
     return F.concat(F.lit("b"), F.substring(tid, 1, F.greatest(F.length(tid) - digits, F.lit(0))))
 
 
-def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-
-
 def _newest(df: DataFrame, below: int = None) -> DataFrame:
     """Rows of the newest version of each bucket (versions below ``below`` when given)."""
     if below is not None:
@@ -51,41 +48,46 @@ def _newest(df: DataFrame, below: int = None) -> DataFrame:
     return df.join(newest, ["bucket", "v"], "left_semi")
 
 
-def merge_batch(rows: DataFrame, batch_id: int, store_dir: str, schema: str, digits: int = 4) -> None:
+def merge_batch(rows: DataFrame, batch_id: int, store_dir: str, schema: str, digits: int = 6) -> None:
     """Merge one micro-batch of raw export rows into the bucketed, versioned store."""
     spark = rows.sparkSession
     base = store_dir.rstrip("/")
     store_schema = schema + ", bucket string, v long"
-    ledger = _read(spark, f"{base}/ledger", "export_batch string, v long").where(F.col("v") < batch_id)
-    fresh = (rows.join(ledger.select("export_batch").distinct(), "export_batch", "left_anti")
-             .withColumn("bucket", id_bucket(digits)))
-    fresh.persist()
+    new = rows.withColumn("bucket", id_bucket(digits)).persist()
     try:
-        touched = [r.bucket for r in fresh.select("bucket").distinct().collect()]
-        if touched:
-            # Partition pruning: only the touched buckets' folders are listed and read.
-            current = _newest(_read(spark, f"{base}/store", store_schema)
-                              .where(F.col("bucket").isin(touched)), below=batch_id).drop("v")
-            cols = current.columns
-            ranked = C.ranked_tickets(current.unionByName(fresh.select(*cols)))
-            (ranked.where("copy_rank = 1").select(*cols).withColumn("v", F.lit(batch_id).cast("long"))
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("bucket", "v").parquet(f"{base}/store"))
-            (ranked.where("copy_rank > 1").select(*cols)
-             .write.mode("overwrite").parquet(f"{base}/dropped/v={batch_id}"))
-        fresh.select("export_batch").distinct().write.mode("overwrite").parquet(f"{base}/ledger/v={batch_id}")
+        # A range holds a million ids, so the list of touched ranges stays short; as literals it prunes folders.
+        touched = [r.bucket for r in new.select("bucket").distinct().collect()]
+        if not touched:
+            return
+        in_touched = F.col("bucket").isin(touched)
+        current = _newest(read_if_present(spark, f"{base}/store", store_schema).where(in_touched), below=batch_id).drop("v")
+        dropped = read_if_present(spark, f"{base}/dropped", store_schema).where(in_touched & (F.col("v") < batch_id))
+        stored = current.select(*ROW_KEY).unionByName(dropped.select(*ROW_KEY)).distinct()
+        cols = current.columns
+        ranked = C.ranked_tickets(current.unionByName(new.join(stored, ROW_KEY, "left_anti").select(*cols)))
+        _write_ranges(ranked.where("copy_rank = 1").select(*cols), batch_id, f"{base}/store")
+        _write_ranges(ranked.where("copy_rank > 1").select(*cols), batch_id, f"{base}/dropped")
+        new.select("export_batch").distinct().write.mode("overwrite").parquet(f"{base}/ledger/v={batch_id}")
     finally:
-        fresh.unpersist()
+        new.unpersist()
+
+
+def _write_ranges(rows: DataFrame, version: int, path: str, files_per_range: int = 8) -> None:
+    """Write rows under their range and version; a range's rows meet in a few tasks, so it gets few files."""
+    (rows.withColumn("v", F.lit(version).cast("long"))
+     .repartition("bucket", F.pmod(F.xxhash64("ticket_id"), F.lit(files_per_range)))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket", "v").parquet(path))
 
 
 def stored_table(spark: SparkSession, store_dir: str, schema: str) -> DataFrame:
     """The current canonical table: per bucket, its newest version."""
-    store = _read(spark, f"{store_dir.rstrip('/')}/store", schema + ", bucket string, v long")
+    store = read_if_present(spark, f"{store_dir.rstrip('/')}/store", schema + ", bucket string, v long")
     return _newest(store).drop("bucket", "v")
 
 
 def dropped_table(spark: SparkSession, store_dir: str, schema: str) -> DataFrame:
-    return _read(spark, f"{store_dir.rstrip('/')}/dropped", schema + ", v long").drop("v")
+    """Every copy that lost, once."""
+    return read_if_present(spark, f"{store_dir.rstrip('/')}/dropped", schema + ", bucket string, v long").drop("bucket", "v")
 
 
 def run_incremental_merge(spark: SparkSession, source_dir: str, schema, store_dir: str,

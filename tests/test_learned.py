@@ -1,22 +1,18 @@
-"""The learned classifier on held-out labels: never trained on them, at least as good as the stored
-predictions minus 0.05."""
+"""The learned classifier on held-out tickets: never trained on them, and no worse than the rules minus 0.05."""
 from pyspark.sql import functions as F
 
-from refundlens import audit_jobs
-from refundlens.plans.learned import HOLDOUT_ROUND
-from refundlens.plans.review import clean
-from refundlens.sources.tables import load_table
+from refundlens import audit_jobs, jobs
+from refundlens.plans import learned
+from refundlens.sources.tables import load_tables
 
 
 def test_holdout_agreement(spark, sf001):
-    pred = audit_jobs.learned_exception_classifier(spark, sf001)
+    t = load_tables(spark, sf001, ["case_decisions", "review_labels"])
+    decisions, labels = t["case_decisions"], t["review_labels"]
+    pred = audit_jobs.learned_exception_classifier(spark, sf001).persist()
     assert pred.where((F.col("score") < 0) | (F.col("score") > 1)).count() == 0
-    assert pred.groupBy("ticket_id").count().where("count > 1").count() == 0
-    lab = (load_table(spark, sf001, "review_labels").where(F.col("review_round") == HOLDOUT_ROUND).distinct()
-           .select("ticket_id", clean("human_label").alias("label"), clean("existing_prediction").alias("prior"))
-           .where(F.col("label").isin("confirmed", "likely", "ambiguous", "not_confirmed")))
-    row = (lab.join(pred, "ticket_id", "left")
-           .agg(F.avg(F.coalesce(F.col("label") == F.col("predicted_class"), F.lit(False)).cast("double")).alias("model"),
-                F.avg((F.col("label") == F.col("prior")).cast("double")).alias("prior"))
-           .first())
-    assert row["model"] >= row["prior"] - 0.05
+    assert pred.count() == pred.select("ticket_id").distinct().count()
+    row = learned.holdout_agreement(pred, jobs._register(spark, sf001, rank=False), decisions, labels).first()
+    assert row["tickets"] > 100 and row["model"] >= row["rules"] - 0.05
+    held_out = learned.held_out(decisions, labels)
+    assert learned.training_labels(decisions, labels).join(held_out, "ticket_id", "left_semi").count() == 0

@@ -4,6 +4,7 @@ import os
 import shutil
 import tempfile
 
+from refundlens import audit_jobs
 from refundlens.sources import ingest
 
 
@@ -19,3 +20,16 @@ def test_digests_match_and_changes_are_caught(spark, sf001):
                                       ("gone.parquet", "1" * 64)], "file_name string, sha256 string")
     status = {r.file_name: r.status for r in ingest.verify_manifest(digests, manifest).collect()}
     assert status == {"products.parquet": "ok", "agents.parquet": "changed", "gone.parquet": "missing"}
+
+
+def test_a_changed_part_file_inside_a_table_folder_is_reported(spark):
+    folder, manifest = tempfile.mkdtemp(prefix="run-", dir="/tmp"), tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/manifest"
+    os.makedirs(f"{folder}/tickets")
+    for name in ("tickets/part-0.csv", "tickets/part-1.csv", "notes.txt"):
+        with open(f"{folder}/{name}", "w") as f:
+            f.write(name)
+    audit_jobs.record_manifest(spark, folder, manifest)
+    with open(f"{folder}/tickets/part-1.csv", "a") as f:
+        f.write("changed")
+    status = {r.file_name: r.status for r in audit_jobs.verify_manifest(spark, folder, manifest).collect()}
+    assert status == {"tickets/part-0.csv": "ok", "tickets/part-1.csv": "changed", "notes.txt": "ok"}

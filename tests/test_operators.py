@@ -121,3 +121,28 @@ def test_dimension_join_shuffle_path_equals_broadcast_path(spark):
     broadcast = rows(join_dimension(fact, dim, "k", spread="ticket_id"))
     shuffled = rows(join_dimension(fact, dim, "k", max_rows=0, spread="ticket_id"))
     assert broadcast == shuffled == {"t1": ("a", 1), "t2": (None, None), "t3": ("b", 2), "t4": ("zz", None)}
+
+
+def test_a_batch_in_two_halves_and_delivered_again_gives_the_one_shot_table(spark, sf001):
+    import tempfile
+
+    from refundlens.plans import canonical
+    from refundlens.sources.tables import load_table
+    from refundlens.streaming import incremental
+    tickets = load_table(spark, sf001.replace("sf0.01", "sf0.001"), "tickets")
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in tickets.schema.fields)
+    one = tickets.withColumn("export_batch", F.lit("only"))
+    halves = [one.where(F.col("export_seq") % 2 == k) for k in (1, 0)]
+    store = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/store"
+    for n, rows in enumerate([*halves, halves[0]]):
+        incremental.merge_batch(rows, n, store, schema)
+    key = ["ticket_id", "source_system", "export_seq"]
+    stored = incremental.stored_table(spark, store, schema).select(key)
+    assert sorted(stored.collect()) == sorted(canonical.canonical_rows(one).select(key).collect())
+    assert incremental.dropped_table(spark, store, schema).count() == one.count() - stored.count()
+
+
+def test_a_timestamp_with_a_trailing_newline_is_no_timestamp(spark):
+    from refundlens.functions import parsing
+    rows = spark.createDataFrame([("2025-01-02 03:04",), ("2025-01-02 03:04\n",)], "t string")
+    assert [r[0] is None for r in rows.select(parsing.minute_timestamp("t")).collect()] == [False, True]

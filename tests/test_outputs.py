@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from refundlens import audit_jobs, jobs
 from refundlens.plans import canonical as C
+from refundlens.plans import controls, privacy
 from refundlens.sources.tables import load_table
 
 
@@ -21,6 +22,50 @@ def test_every_public_table_passes_the_leak_check(spark, sf001):
     assert len(rows) == 9 and all(r.passed for r in rows)
 
 
+def test_leak_check_fails_on_a_name_column_and_on_a_ticket_id(spark):
+    ids = spark.createDataFrame([("TK0000000001",), ("TK77",), (None,)], "ticket_id string")
+    summary = spark.createDataFrame([("see TK0000000001.", 1), ("fine", 2), (None, 3)], "note string, n int")
+    named = spark.createDataFrame([("A",)], "agent_name string")
+    got = {r.table_name: (r.forbidden_columns, r.leaked_ids, r.passed)
+           for r in privacy.export_leak_check({"summary": summary, "named": named}, "summary", ids).collect()}
+    assert got == {"summary": (0, 1, False), "named": (1, 0, False)}
+
+
+def test_whole_run_writes_private_names_and_public_pseudonyms(spark, sf001):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    counts = {(r.scope, r.table_name): r["rows"] for r in audit_jobs.refund_audit_run(spark, sf001, out).collect()}
+    assert len([k for k in counts if k[0] == "public"]) == 8 and len([k for k in counts if k[0] == "private"]) == 3
+    assert "agent_name" in spark.read.parquet(f"{out}/private/agent_monthly_with_names").columns
+    agents = {r.agent_id for r in load_table(spark, sf001, "agents").select("agent_id").collect()}
+    for name in ("agent_monthly", "agent_peer_zscore", "exception_register"):
+        ids = {r.agent_id for r in spark.read.parquet(f"{out}/public/{name}").select("agent_id").distinct().collect()}
+        assert ids and not ids & agents
+
+
+def test_agent_totals_foot_to_the_monthly_figures(spark, sf001):
+    totals = jobs.agent_totals(spark, sf001).agg(F.sum("refund_count"), F.sum("attended"), F.sum("refund_attended")).first()
+    monthly = jobs.agent_monthly(spark, sf001).agg(F.sum("refund_count"), F.sum("resolved_ticket_count")).first()
+    assert tuple(totals)[:2] == tuple(monthly)
+
+
+def test_every_listed_filter_value_selects_refunds(spark, sf001):
+    options = jobs.explorer_filter_options(spark, sf001).collect()
+    for name in {r["filter"] for r in options}:
+        values = sorted((r for r in options if r["filter"] == name), key=lambda r: r.position)
+        assert [r.position for r in values] == list(range(1, len(values) + 1))
+        value = values[-1].value
+        assert jobs.explore_refunds(spark, sf001, **{name: [int(value) if name == "tiers" else value]}).count() > 0
+
+
+def test_refund_overruns_against_plain_sums(spark):
+    canon = spark.createDataFrame([("a", "o1", "order_id", 60), ("b", "o1", "fallback_cust_sku", 50), ("c", "o2", "order_id", 100),
+                                   ("d", None, "unmatched", 900), ("e", "gone", "order_id_not_found", 900)],
+                                  "ticket_id string, resolved_order_id string, order_join string, amount_norm decimal(18,4)")
+    orders = spark.createDataFrame([("o1", "c1", 100), ("o2", "c2", 100)], "order_id string, customer_id string, order_value_inr decimal(18,2)")
+    rows = controls.order_refund_overrun(canon.withColumn("has_refund", F.lit(True)), orders).collect()
+    assert [(r.order_id, r.refund_tickets, r.inferred_tickets, r.excess_inr) for r in rows] == [("o1", 2, 1, 10)]
+
+
 def test_review_sheet_quotas_exclusions_and_blank_labels(spark, sf001):
     sheet = audit_jobs.review_sheet_build(spark, sf001).collect()
     labels = {r.ticket_id for r in load_table(spark, sf001, "review_labels").select("ticket_id").collect()}
