@@ -60,8 +60,8 @@ def test_every_listed_filter_value_selects_refunds(spark, sf001):
 def test_refund_overruns_against_plain_sums(spark):
     canon = spark.createDataFrame([("a", "o1", "order_id", 60), ("b", "o1", "fallback_cust_sku", 50), ("c", "o2", "order_id", 100),
                                    ("d", None, "unmatched", 900), ("e", "gone", "order_id_not_found", 900)],
-                                  "ticket_id string, resolved_order_id string, order_join string, amount_norm decimal(18,4)")
-    orders = spark.createDataFrame([("o1", "c1", 100), ("o2", "c2", 100)], "order_id string, customer_id string, order_value_inr decimal(18,2)")
+                                  "ticket_id string, resolved_order_id string, order_join string, amount_norm int")
+    orders = spark.createDataFrame([("o1", "c1", 100), ("o2", "c2", 100)], "order_id string, customer_id string, order_value_inr int")
     rows = controls.order_refund_overrun(canon.withColumn("has_refund", F.lit(True)), orders).collect()
     assert [(r.order_id, r.refund_tickets, r.inferred_tickets, r.excess_inr) for r in rows] == [("o1", 2, 1, 10)]
 
