@@ -11,14 +11,14 @@ from refundlens.llm.decontaminate import drop_leaks
 from refundlens.llm.exact_copies import drop_exact_copies
 from refundlens.llm.mixing import mix_sources
 from refundlens.llm.near_copies import drop_near_copies
-from refundlens.llm.quality import ACCEPTED, fit_quality, labelled_texts, score_quality
+from refundlens.llm.quality import ACCEPTED, fit_quality, score_quality, usable_labels
 from refundlens.llm.storage import written
 from refundlens.sources.tables import load_table
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents whose text the quality classifier accepts."""
-    model = fit_quality(labelled_texts(docs, load_table(spark, tables_dir, "labels")))
+    model = fit_quality(docs, usable_labels(load_table(spark, tables_dir, "labels")))
     scored = score_quality(docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), "text"), model)
     return scored.filter(F.col("score") >= ACCEPTED).select("doc.*")
 

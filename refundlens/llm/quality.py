@@ -121,18 +121,21 @@ class Network:
         return 1 / (1 + np.exp(-np.clip(self.logit(x) / self.temperature, -30, 30)))
 
 
-def fit_quality(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS):
-    """Word vectors and network from ``labelled`` (doc_id, text, label 0 or 1).
+def fit_quality(docs: DataFrame, labels: DataFrame, documents: int = TRAINING_DOCUMENTS):
+    """Word vectors and network from the texts of ``docs`` and ``labels`` (doc_id, label 0 or 1).
 
     Learns from a sample of about ``documents`` rows, half of each label if there are
-    enough.  Rows without a label are ignored.  Without any labelled row, or with one
-    label only, every text gets that share of ones (0.5 without any).
+    enough.  Only labels are read to draw it, and it is small enough to be sent to
+    every task, so the texts stay where they are.  Rows without a label are ignored.
+    Without any labelled text, or with one label only, every text gets that share of
+    ones (0.5 without any).
     """
-    shares = labelled.filter("label IN (0, 1)").agg(F.avg("label"), F.min("label"), F.max("label")).first()
+    labels = labels.select("doc_id", F.col("label").cast("int")).filter("label IN (0, 1)")
+    shares = labels.agg(F.avg("label"), F.min("label"), F.max("label")).first()
     if shares[0] is None or shares[1] == shares[2]:
         return None, 0.5 if shares[0] is None else float(shares[0])
-    sample = written(per_label_sample(labelled.filter("label IN (0, 1)"), "label", documents).select("doc_id", "text", "label"),
-                     "quality-sample")
+    chosen = written(per_label_sample(labels, "label", documents), "quality-labels")
+    sample = written(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "quality-sample")
     vectors = word_vectors(sample)
 
     def features(frames):
@@ -141,6 +144,8 @@ def fit_quality(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS):
             yield pd.DataFrame({"doc_id": frame["doc_id"], "label": frame["label"], "x": list(x)})
 
     rows = sample.mapInPandas(features, "doc_id long, label int, x array<float>").toPandas().sort_values("doc_id", kind="stable")
+    if rows["label"].nunique() < 2:
+        return None, float(shares[0])
     x, y = np.stack(rows["x"].to_numpy()).astype(float), rows["label"].to_numpy(float)
     # The sample is balanced; weights by copying would hide it, so the true share comes back as a shift of the log odds.
     check = np.arange(len(y)) % 5 == 4
@@ -169,16 +174,15 @@ def score_quality(docs: DataFrame, model) -> DataFrame:
     return docs.withColumn("score", score("text"))
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """doc_id, text and label of the documents that models may learn from."""
-    marks = labels.select("doc_id", F.col("quality").cast("int").alias("label")).filter("label IS NOT NULL")
-    return docs.select("doc_id", "text").filter(~held_out()).join(marks, "doc_id")
+def usable_labels(labels: DataFrame) -> DataFrame:
+    """doc_id and label of the documents that models may learn from."""
+    return labels.filter(~held_out()).select("doc_id", F.col("quality").alias("label"))
 
 
 def text_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality score and decision for every document."""
     tables = load_tables(spark, tables_dir, ["documents", "labels"])
     docs = tables["documents"].select("doc_id", "text")
-    scored = score_quality(docs, fit_quality(labelled_texts(docs, tables["labels"])))
+    scored = score_quality(docs, fit_quality(docs, usable_labels(tables["labels"])))
     return scored.select("doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), "score",
                          (F.col("score") >= ACCEPTED).cast("int").alias("predicted"))

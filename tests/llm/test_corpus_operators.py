@@ -40,7 +40,7 @@ OPERATORS = {
     "exact copies dropped": exact_copies.drop_exact_copies, "near copies dropped": near_copies.drop_near_copies,
     "leaks": lambda docs: decontaminate.drop_leaks(docs, docs.limit(0).withColumn("item_id", F.lit(1))),
     "licences": lambda docs: licences.find_licences(docs, docs.sparkSession.createDataFrame([("L", "Word")], "licence_id string, text string")),
-    "quality": lambda docs: quality.score_quality(docs, quality.fit_quality(docs.select("doc_id", "text", (F.col("doc_id") % 2).cast("int").alias("label")))),
+    "quality": lambda docs: quality.score_quality(docs, quality.fit_quality(docs, docs.select("doc_id", (F.col("doc_id") % 2).alias("label")))),
     "language": lambda docs: language.predict_language(docs, language.fit_language(
         docs.select("doc_id", "text", F.lit("aa").alias("label")), language.document_frequencies(docs))),
 }
@@ -48,7 +48,7 @@ OPERATORS = {
 
 @pytest.mark.parametrize("name", OPERATORS)
 def test_odd_rows_and_empty_tables(odd, name):
-    assert OPERATORS[name](odd).collect()is not None
+    assert OPERATORS[name](odd).collect() is not None
     assert OPERATORS[name](odd.limit(0)).count() == 0
 
 
