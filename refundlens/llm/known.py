@@ -40,3 +40,17 @@ def known(hashes: DataFrame, column: str) -> Known:
 def signed(hashes: np.ndarray) -> np.ndarray:
     """Unsigned hashes as the signed numbers that Spark stores."""
     return hashes.view(np.int64)
+
+
+def only_known(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """``rows`` that may have a partner in ``wanted`` by the column ``key``; a join must follow.
+
+    It spares the join the shuffle of long rows that match nothing.
+    """
+    filter_ = known(wanted.select(F.xxhash64(key).alias("hash")).distinct(), "hash")
+
+    def pick(frames):
+        for frame in frames:
+            yield frame[filter_.has(frame["hash"].to_numpy(np.int64).view(np.uint64))].drop(columns="hash")
+
+    return rows.withColumn("hash", F.xxhash64(key)).mapInPandas(pick, rows.schema)
