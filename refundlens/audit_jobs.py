@@ -22,9 +22,14 @@ from refundlens.sources.tables import load_tables
 
 _t = J._t
 
+# The round that a new review sheet belongs to, and how sheets are stored.
+NEXT_ROUND = "round_2026q3"
+SHEET_FORMAT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 
 # --- ingest --------------------------------------------------------------------------------------
 
+
 def ingest_ticket_export(spark: SparkSession, root: str, out_dir: str = None) -> DataFrame:
     """The raw export typed (tokens to nulls, strict timestamps, plain decimals), written and read back."""
     (t,) = _t(spark, root, "tickets")
@@ -175,7 +180,8 @@ def review_sheet_build(spark: SparkSession, root: str) -> DataFrame:
         "human_label")
 
 
-def build_review_sheet(spark: SparkSession, root: str, plan: dict = None, seed: int = config.SAMPLE_SEED) -> DataFrame:
+def build_review_sheet(spark: SparkSession, root: str, plan: dict = None, seed: int = config.SAMPLE_SEED,
+                       review_round: str = NEXT_ROUND) -> DataFrame:
     """Every sheet column, the prediction last.  Only the sampled tickets are joined and redacted."""
     c, a = _t(spark, root, "customers", "agents")
     canon = J._canon_orders(spark, root)
@@ -191,6 +197,7 @@ def build_review_sheet(spark: SparkSession, root: str, plan: dict = None, seed:
                                      "reasoning", "policy_reference", "correct", "review_notes", "reviewer_type")}
     sheet = sample.withColumns({
         **blanks,
+        "review_round": F.lit(review_round),
         "existing_prediction": F.col("stratum"),
         "order_id_basis": X.order_basis(),
         "refund_amount_inr": F.col("amount_norm").cast("decimal(18,2)").cast("string"),
@@ -201,8 +208,33 @@ def build_review_sheet(spark: SparkSession, root: str, plan: dict = None, seed:
 
 
 def write_review_sheet(sheet: DataFrame, path: str, force: bool = False) -> None:
-    """Write a sheet as CSV; refuse to overwrite an existing one unless forced.  Quotes in texts are doubled."""
-    sheet.coalesce(1).write.mode("overwrite" if force else "errorifexists").option("header", True).option("escape", '"').csv(path)
+    """Write a sheet as CSV; refuse to overwrite an existing one unless forced.  Texts come back unchanged."""
+    sheet.coalesce(1).write.mode("overwrite" if force else "errorifexists").options(**SHEET_FORMAT, quoteAll=True).csv(path)
+
+
+def read_review_sheet(spark: SparkSession, path: str) -> DataFrame:
+    """A sheet from ``write_review_sheet``, every column as text and blanks as ''."""
+    return RV.as_text_sheet(spark.read.options(**SHEET_FORMAT, multiLine=True).csv(path))
+
+
+def score_review_round(filled: DataFrame, out_dir: str) -> DataFrame:
+    """Write a filled sheet's scores, summary, disagreements and public summary; returns the scored sheet."""
+    spark = filled.sparkSession
+    RV.with_scores(filled).write.parquet(f"{out_dir}/scored_sheet")
+    scored = spark.read.parquet(f"{out_dir}/scored_sheet")
+    RV.review_summary(filled).select(*RV.REVIEW_SUMMARY_COLUMNS).write.parquet(f"{out_dir}/review_summary")
+    RV.review_disagreements(filled).write.parquet(f"{out_dir}/disagreements")
+    RV.public_review_summary(filled).write.parquet(f"{out_dir}/public_review_summary")
+    return scored
+
+
+def review_round_run(spark: SparkSession, root: str, out_dir: str = None) -> DataFrame:
+    """One review round: draw and write the sheet, read it back, label it from case decisions, score and publish."""
+    out_dir = out_dir or shared_dir(spark, "review-round")
+    (decisions,) = _t(spark, root, "case_decisions")
+    write_review_sheet(build_review_sheet(spark, root), f"{out_dir}/sheet")
+    filled = RV.fill_sheet(read_review_sheet(spark, f"{out_dir}/sheet"), decisions)
+    return score_review_round(filled, out_dir).select("ticket_id", "review_round", "existing_prediction", "label", "valid", "correct", "status")
 
 
 def review_summary(spark: SparkSession, root: str) -> DataFrame:

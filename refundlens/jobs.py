@@ -349,6 +349,27 @@ def order_refund_overrun(spark: SparkSession, root: str) -> DataFrame:
     return X.order_refund_overrun(C.resolve_orders(C.canonical_rows(t), o, C.typed_tickets(t)), o)
 
 
+def refund_growth_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """Each quarter's change in refund value by ticket volume, refund rate and average refund."""
+    from refundlens.plans import history as H
+    (t,) = _t(spark, root, "tickets")
+    return H.refund_growth_drivers(C.canonical_rows(t))
+
+
+def refund_restatement(spark: SparkSession, root: str) -> DataFrame:
+    """Each quarter's canonical refunds as they stood after every month's exports."""
+    from refundlens.plans import history as H
+    (t,) = _t(spark, root, "tickets")
+    return H.refund_restatement(C.typed_tickets(t))
+
+
+def exception_register_by_order(spark: SparkSession, root: str) -> DataFrame:
+    """Orders with exceptions, each with all its tickets and their classes."""
+    from refundlens.plans import controls as X
+    canon = _canon_orders(spark, root)
+    return X.exceptions_by_order(canon, X.exception_register(canon, rank=False))
+
+
 def explorer_totals(spark: SparkSession, root: str, **filters) -> DataFrame:
     """A refund slice's value by month and reason code, plus one ALL row with its count, value and mean."""
     from refundlens.plans import reports as RP

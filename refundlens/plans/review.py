@@ -28,7 +28,7 @@ RESOLUTIONS = {
 DEFAULT_RESOLUTION = "Review case manually."
 
 # Column order of a new review sheet; the prediction is last on purpose (hide it first).
-SHEET_COLUMNS = ["ticket_id", "refund_amount_inr", "refund_reason_code", "replacement_issued", "agent_id", "created_at",
+SHEET_COLUMNS = ["ticket_id", "review_round", "refund_amount_inr", "refund_reason_code", "replacement_issued", "agent_id", "created_at",
                  "order_id_basis", "product_name", "other_tickets_same_order", "customer_message", "agent_notes",
                  "human_label", "human_confidence", "evidence_basis", "evidence_source", "reasoning", "policy_reference",
                  "reviewer_type", "correct", "review_notes", "existing_prediction"]
@@ -217,14 +217,27 @@ def review_sheet_checks(labels: DataFrame, checked_round: str = "round_2026q2")
         .withColumn("passed", F.col("violations") == 0))
 
 
-def score_sheet(labels: DataFrame, target_n: int = config.REVIEW_TARGET_N) -> DataFrame:
-    """Every input row (repeats kept) with label, validity, correct (Yes/No/'') and the round status."""
+def with_scores(labels: DataFrame, target_n: int = config.REVIEW_TARGET_N) -> DataFrame:
+    """Every input row (repeats kept) with its own columns, label, validity, correct (Yes/No/'') and the round status."""
     r = scored_rows(labels, distinct=False)
     correct = (F.when(~F.col("labelled"), F.lit("")).when(F.col("is_correct"), F.lit("Yes")).otherwise(F.lit("No")))
     status = review_summary(labels, target_n).select("review_round", "status")
     return (r.withColumn("correct", correct)
-            .join(F.broadcast(status), "review_round", "left")
-            .select("ticket_id", "review_round", "label", "valid", "correct", "status"))
+            .join(status, "review_round", "left")
+            .select(*labels.drop("correct").columns, "label", "valid", "correct", "status"))
+
+
+def score_sheet(labels: DataFrame, target_n: int = config.REVIEW_TARGET_N) -> DataFrame:
+    """The scores alone, one row per input row."""
+    return with_scores(labels, target_n).select("ticket_id", "review_round", "label", "valid", "correct", "status")
+
+
+def fill_sheet(sheet: DataFrame, decisions: DataFrame) -> DataFrame:
+    """A sheet labelled with each ticket's latest case decision, as stored; '' where there is none."""
+    last = (decisions.join(sheet.select("ticket_id").distinct(), "ticket_id", "left_semi").groupBy("ticket_id")
+            .agg(F.max(F.struct("decided_at", "decision_id", "decided_class")).alias("_last")))
+    return (sheet.join(last, "ticket_id", "left")
+            .withColumn("human_label", F.coalesce("_last.decided_class", F.lit(""))).drop("_last"))
 
 
 # --- sampling ------------------------------------------------------------------------------------
