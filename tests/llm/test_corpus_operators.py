@@ -172,6 +172,12 @@ def test_repeats_find_exact_and_edited_passages(spark):
     assert rows[2].words == 90 and rows[2].similarity == pytest.approx(88 / 90)
 
 
+def test_repeats_of_one_word_find_a_source_that_is_long_enough(spark):
+    texts = ["no " * 20 + " ".join(prose(30, 60)), "no " * 60, " ".join(prose(31, 20)) + " no" * 300, "no " * 200]
+    rows = [r for r in repeats.find_repeats(table(spark, texts)).collect() if r.words >= 50]
+    assert {(2, 1), (3, 1), (3, 2)} <= {(r.doc_id, r.source_id) for r in rows}
+
+
 def test_licences_in_other_spelling_and_layout(spark):
     from refundlens.llm.licence_texts import LICENCES
     mit = dict(reversed(LICENCES))["MIT"]
