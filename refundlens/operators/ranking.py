@@ -27,5 +27,5 @@ def with_global_rank(df: DataFrame, order_by: list, coarse: dict, out: str = "ra
     before = Window.orderBy(*names).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
     return (numbered.join(offsets, names, "left")
-            .withColumn(out, (F.col("_offset") + F.col("_rn")).cast("int"))
+            .withColumn(out, (F.col("_offset") + F.col("_rn")).cast("long"))
             .drop("_rn", "_offset", *names))

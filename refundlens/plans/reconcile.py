@@ -111,35 +111,25 @@ def source_split(tickets: DataFrame) -> DataFrame:
                  P.zero_money(F.sum(F.when(kept, F.col("amount_norm")))).alias("canonical_value")))
 
 
-def _step(label, count, value, label_name="step"):
-    return F.struct(label.alias(label_name), count.cast("long").alias("refund_count"),
-                    value.cast(P.TOTAL_TYPE).alias("refund_value"))
+def _item(name: str, count, value):
+    return F.struct(F.lit(name).alias("item"), count.cast("long").alias("refund_count"), value.cast(P.TOTAL_TYPE).alias("refund_value"))
 
 
-WATERFALL_ITEMS = {
-    1: "1. Raw export (as exported, mixed units)",
-    2: "2. Less re-imported duplicate rows (raw units)",
-    3: "3. After de-duplication, still mixed units",
-    4: "4. Less legacy unit scaling (legacy_fd / 100)",
-    5: "5. Canonical refund total (rupees)",
-}
+def _bridge_items() -> list:
+    """The bridge's value columns as items, each with its refund count."""
+    return [_item("raw_value", F.col("raw_refund_rows"), F.col("raw_value")),
+            _item("duplicates_value", F.col("duplicate_refund_rows"), F.col("duplicates_value")),
+            _item("scaling_value", F.lit(0), F.col("scaling_value")),
+            _item("canonical_value", F.col("canonical_refund_rows"), F.col("canonical_value"))]
 
 
 def total_waterfall(tickets: DataFrame) -> DataFrame:
     """Five signed steps from the raw export total to the canonical total."""
-    g = _bridge_columns(_ranked_amounts(tickets).agg(*_bridge_measures()))
-    kept_raw = P.zero_money("_kept_raw_value")
-    steps = F.array(
-        _step(F.lit(1), F.col("raw_refund_rows"), F.col("raw_value")),
-        _step(F.lit(2), F.col("duplicate_refund_rows"), F.col("duplicates_value")),
-        _step(F.lit(3), F.col("canonical_refund_rows"), kept_raw),
-        _step(F.lit(4), F.lit(0), F.col("scaling_value")),
-        _step(F.lit(5), F.col("canonical_refund_rows"), F.col("canonical_value")),
-    )
-    items = F.create_map(*[x for k, v in WATERFALL_ITEMS.items() for x in (F.lit(k), F.lit(v))])
-    return (g.select(F.inline(steps))
-            .select(F.col("step").cast("int"), items[F.col("step")].alias("item"),
-                    F.col("refund_count").cast("long"), F.col("refund_value").cast(P.TOTAL_TYPE)))
+    total = _bridge_columns(_ranked_amounts(tickets).agg(*_bridge_measures()))
+    raw, duplicates, scaling, canonical = _bridge_items()
+    kept = _item("kept_raw_value", F.col("canonical_refund_rows"), P.zero_money("_kept_raw_value"))
+    return (total.select(F.posexplode(F.array(raw, duplicates, kept, scaling, canonical)).alias("step", "row"))
+            .select((F.col("step") + 1).alias("step"), "row.*"))
 
 
 LEDGER_NOTES = {
@@ -161,12 +151,7 @@ def reconciliation_ledger(tickets: DataFrame) -> DataFrame:
     qb = quarterly_bridge(tickets)
     b = qb.select(
         F.lit("B_quarterly_bridge").alias("section"), F.col("quarter").alias("period"),
-        F.inline(F.array(
-            _step(F.lit("raw export value"), F.col("raw_refund_rows"), F.col("raw_value"), "item"),
-            _step(F.lit("less re-import duplicates"), F.col("duplicate_refund_rows"), F.col("duplicates_value"), "item"),
-            _step(F.lit("less legacy unit scaling"), F.lit(0), F.col("scaling_value"), "item"),
-            _step(F.lit("canonical value"), F.col("canonical_refund_rows"), F.col("canonical_value"), "item"),
-        )))
+        F.inline(F.array(*_bridge_items())))
     canon = C.canonical_rows(tickets)
     refund = F.col("has_refund")
     sets = canon.groupingSets(
@@ -350,12 +335,12 @@ g AS (
          CAST(COALESCE(sum(CASE WHEN copy_rank = 1 THEN amount_norm END), 0) AS DECIMAL(22,2)) AS can_v
   FROM ranked
 )
-SELECT 1 AS step, '1. Raw export (as exported, mixed units)' AS item, CAST(raw_n AS BIGINT) AS refund_count,
+SELECT 1 AS step, 'raw_value' AS item, CAST(raw_n AS BIGINT) AS refund_count,
        raw_v AS refund_value FROM g
-UNION ALL SELECT 2, '2. Less re-imported duplicate rows (raw units)', CAST(-dup_n AS BIGINT), CAST(-dup_v AS DECIMAL(22,2)) FROM g
-UNION ALL SELECT 3, '3. After de-duplication, still mixed units', CAST(can_n AS BIGINT), kept_v FROM g
-UNION ALL SELECT 4, '4. Less legacy unit scaling (legacy_fd / 100)', CAST(0 AS BIGINT), CAST(can_v - kept_v AS DECIMAL(22,2)) FROM g
-UNION ALL SELECT 5, '5. Canonical refund total (rupees)', CAST(can_n AS BIGINT), can_v FROM g"""
+UNION ALL SELECT 2, 'duplicates_value', CAST(-dup_n AS BIGINT), CAST(-dup_v AS DECIMAL(22,2)) FROM g
+UNION ALL SELECT 3, 'kept_raw_value', CAST(can_n AS BIGINT), kept_v FROM g
+UNION ALL SELECT 4, 'scaling_value', CAST(0 AS BIGINT), CAST(can_v - kept_v AS DECIMAL(22,2)) FROM g
+UNION ALL SELECT 5, 'canonical_value', CAST(can_n AS BIGINT), can_v FROM g"""
 
 SCALE_RATIO_EVIDENCE_SQL = "WITH " + C.CANONICAL_SQL_CTE + """
 SELECT t.source_system, CAST(count(*) AS BIGINT) AS rows_used,
@@ -376,17 +361,14 @@ def _ledger_sql(pseudonymise_agents: bool = False, with_note: bool = True) -> st
     if pseudonymise_agents:
         item = ("CASE WHEN section = 'G_agent_canonical' AND item IS NOT NULL AND trim(item) <> '' "
                 "THEN 'agent-' || upper(substr(sha256('agent|' || item), 1, 10)) ELSE item END")
-    steps = " UNION ALL ".join(
-        f"SELECT 'A_total_bridge' AS section, 'all' AS period, '{label}' AS item, refund_count, refund_value "
-        f"FROM ({TOTAL_WATERFALL_SQL}) w WHERE w.step = {k}" for k, label in WATERFALL_ITEMS.items())
     body = "WITH " + C.CANONICAL_SQL_CTE + f""",
 qb AS ({QUARTERLY_BRIDGE_SQL.replace("WITH " + C.CANONICAL_SQL_CTE + ",", "WITH ", 1)}),
 ledger AS (
-  {steps}
-  UNION ALL SELECT 'B_quarterly_bridge', quarter, 'raw export value', raw_refund_rows, raw_value FROM qb
-  UNION ALL SELECT 'B_quarterly_bridge', quarter, 'less re-import duplicates', duplicate_refund_rows, duplicates_value FROM qb
-  UNION ALL SELECT 'B_quarterly_bridge', quarter, 'less legacy unit scaling', 0, scaling_value FROM qb
-  UNION ALL SELECT 'B_quarterly_bridge', quarter, 'canonical value', canonical_refund_rows, canonical_value FROM qb
+  SELECT 'A_total_bridge' AS section, 'all' AS period, item, refund_count, refund_value FROM ({TOTAL_WATERFALL_SQL}) w
+  UNION ALL SELECT 'B_quarterly_bridge', quarter, 'raw_value', raw_refund_rows, raw_value FROM qb
+  UNION ALL SELECT 'B_quarterly_bridge', quarter, 'duplicates_value', duplicate_refund_rows, duplicates_value FROM qb
+  UNION ALL SELECT 'B_quarterly_bridge', quarter, 'scaling_value', 0, scaling_value FROM qb
+  UNION ALL SELECT 'B_quarterly_bridge', quarter, 'canonical_value', canonical_refund_rows, canonical_value FROM qb
   UNION ALL SELECT 'C_source_system_canonical', 'all', source_system, count(amount_raw),
                    CAST(COALESCE(sum(amount_norm), 0) AS DECIMAL(22,2)) FROM canon GROUP BY source_system
   UNION ALL SELECT 'D_monthly_canonical', month, 'all reasons', count(amount_raw),

@@ -87,12 +87,14 @@ def test_sample_is_independent_of_partitioning(spark):
 
 def test_redaction_order(spark):
     # Names, e-mails and phone numbers below are made up for the test.
-    agents = spark.createDataFrame([("Ravi Kumar",), ("Al",)], "name string")
-    canon = spark.createDataFrame([("c1", "Hi Asha Verma, mail asha.v@example.com or +91 98765 43210. Ravi says ok")],
-                                  "customer_id string, agent_notes string")
+    agents = spark.createDataFrame([("Ravi Kumar",), ("Al",), ("Jo Lee",), ("Lee Smithson",)], "name string")
+    canon = spark.createDataFrame([("t1", "c1", "Hi Asha Verma, mail asha.v@example.com or +91 98765 43210. Ravi says ok"),
+                                   ("t2", None, "jo lee smithson, agent X"), ("t3", "c1", None)],
+                                  "ticket_id string, customer_id string, agent_notes string")
     customers = spark.createDataFrame([("c1", "Asha Verma ")], "customer_id string, name string")
-    got = PV.redact_tickets(canon, customers, agents, columns=("agent_notes",)).first()["agent_notes"]
-    assert got == "Hi [CUSTOMER], mail [CUSTOMER][EMAIL] or [PHONE]. [AGENT] says ok"
+    got = {r.ticket_id: r.agent_notes for r in PV.redact_tickets(canon, customers, agents, columns=("agent_notes",)).collect()}
+    assert got == {"t1": "Hi [CUSTOMER], mail [CUSTOMER][EMAIL] or [PHONE]. [AGENT] says ok", "t2": "jo [AGENT], agent X",
+                   "t3": ""}
 
 
 def test_zone_less_times_survive_a_daylight_saving_gap(spark):
