@@ -188,10 +188,8 @@ def build_review_sheet(spark: SparkSession, root: str, plan: dict = None, seed:
     pool = _pool(spark, root)
     chosen = RV.stratified_sample(pool.select("ticket_id", "stratum"), plan, seed)
     sample = canon.join(chosen, "ticket_id", "inner")
-    orders = sample.select("resolved_order_id").where(F.col("resolved_order_id").isNotNull()).distinct()
-    family = canon.join(orders, "resolved_order_id", "left_semi")
-    siblings = RV.sibling_lists(family).select("ticket_id", F.col("other_tickets").alias("other_tickets_same_order"))
-    sample = sample.join(siblings, "ticket_id", "left")
+    sample = (sample.join(RV.siblings_of(sample, canon), "ticket_id", "left")
+              .withColumn("other_tickets_same_order", F.coalesce("other_tickets", F.lit(""))).drop("other_tickets"))
     sample = PV.redact_tickets(sample, c, a)
     blanks = {k: F.lit("") for k in ("human_label", "human_confidence", "evidence_basis", "evidence_source",
                                      "reasoning", "policy_reference", "correct", "review_notes", "reviewer_type")}

@@ -205,8 +205,8 @@ def _median_ratio(rows: DataFrame, amount: str, products: DataFrame) -> DataFram
     r = (join_dimension(rows.where(F.col(amount).isNotNull()), prices, "product_sku", "inner")
          .where(F.col("retail_price_inr") != 0)
          .withColumn("ratio", F.col(amount).cast("double") / F.col("retail_price_inr").cast("double")))
-    return r.groupBy("source_system").agg(F.count(F.lit(1)).alias("rows_used"),
-                                          F.median("ratio").alias("median_ratio"))
+    counted = r.groupBy("source_system", "ratio").agg(F.count(F.lit(1)).alias("n"))
+    return counted.groupBy("source_system").agg(F.sum("n").alias("rows_used"), F.percentile("ratio", F.lit(0.5), F.col("n")).alias("median_ratio"))
 
 
 def scale_ratio_evidence(tickets: DataFrame, products: DataFrame) -> DataFrame:

@@ -29,11 +29,15 @@ def quarterly_refunds(canon: DataFrame) -> DataFrame:
 
 
 def reason_summary(canon: DataFrame) -> DataFrame:
-    """Per recorded code: count, value, mean, exact median, shares and a value rank."""
+    """Per recorded code: count, value, mean, exact median, shares and a value rank.
+
+    Equal amounts are counted first, so a frequent code reaches its task as counts.
+    """
     r = canon.where(F.col("has_refund") & F.col("refund_reason_code").isNotNull())
-    g = (r.groupBy("refund_reason_code")
-         .agg(F.count(F.lit(1)).alias("refund_count"), F.sum("amount_norm").alias("_value"),
-              F.median(F.col("amount_norm").cast("double")).alias("median_refund")))
+    g = (r.groupBy("refund_reason_code", "amount_norm").agg(F.count(F.lit(1)).alias("_n"), F.sum("amount_norm").alias("_sum"))
+         .groupBy("refund_reason_code")
+         .agg(F.sum("_n").alias("refund_count"), F.sum("_sum").alias("_value"),
+              F.percentile(F.col("amount_norm").cast("double"), F.lit(0.5), F.col("_n")).alias("median_refund")))
     every = Window.partitionBy()
     ranked = Window.orderBy(F.col("_value").desc(), F.col("refund_reason_code"))
     return g.select(

@@ -267,20 +267,21 @@ def stratified_sample(pool: DataFrame, plan: dict = None, seed: int = config.SAM
     return chosen.withColumn("draw_order", F.row_number().over(order).cast("int")).drop("_r")
 
 
+def _order_entry():
+    """A ticket as it is listed for others of its order: its id and 'ID (refund=Y|N, replacement_issued=V)'."""
+    return F.struct(F.col("ticket_id").alias("id"),
+                    F.concat(F.col("ticket_id"), F.lit(" (refund="), F.when(F.col("has_refund"), F.lit("Y")).otherwise(F.lit("N")),
+                             F.lit(", replacement_issued="), F.coalesce("replacement_issued", F.lit("")), F.lit(")")).alias("text"))
+
+
 def sibling_lists(canon: DataFrame) -> DataFrame:
-    """Per ticket, the other tickets of its resolved order as 'ID (refund=Y|N, replacement_issued=V)'.
+    """Per ticket, the other tickets of its resolved order.
 
     Each order's entries are gathered once (sorted by id) and every ticket of
     the order filters itself out; the list itself is the requested output.
     """
-    entry = F.struct(F.col("ticket_id").alias("id"),
-                     F.concat(F.col("ticket_id"), F.lit(" (refund="),
-                              F.when(F.col("has_refund"), F.lit("Y")).otherwise(F.lit("N")),
-                              F.lit(", replacement_issued="), F.coalesce(F.col("replacement_issued"), F.lit("")),
-                              F.lit(")")).alias("text"))
     with_order = canon.where(F.col("resolved_order_id").isNotNull())
-    groups = (with_order.groupBy("resolved_order_id")
-              .agg(F.sort_array(F.collect_list(entry)).alias("_entries")))
+    groups = with_order.groupBy("resolved_order_id").agg(F.sort_array(F.collect_list(_order_entry())).alias("_entries"))
     groups = groups.withColumn("_g_key", namespaced("resolved_order_id", "o")).drop("resolved_order_id")
     return (canon.withColumn("_c_key", spread_key("resolved_order_id", "ticket_id", "o"))
             .join(groups, F.col("_c_key") == F.col("_g_key"), "left").drop("_c_key", "_g_key")
@@ -290,6 +291,13 @@ def sibling_lists(canon: DataFrame) -> DataFrame:
             .drop("_entries"))
 
 
+def siblings_of(sample: DataFrame, canon: DataFrame) -> DataFrame:
+    """The same lists for the tickets of a small ``sample`` only; tickets without others have no row."""
+    others = canon.select("resolved_order_id", _order_entry().alias("other"))
+    return (sample.select("ticket_id", "resolved_order_id").join(others, "resolved_order_id").where("other.id <> ticket_id")
+            .groupBy("ticket_id").agg(F.array_join(F.sort_array(F.collect_list("other"))["text"], "; ").alias("other_tickets")))
+
+
 # Cross-check SQL (DuckDB) for the review summaries; exact repeated rows count once.
 _LABELS_SQL_CTE = """
 lab AS (SELECT DISTINCT * FROM review_labels),
