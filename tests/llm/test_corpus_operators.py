@@ -178,6 +178,14 @@ def test_repeats_of_one_word_find_a_source_that_is_long_enough(spark):
     assert {(2, 1), (3, 1), (3, 2)} <= {(r.doc_id, r.source_id) for r in rows}
 
 
+def test_two_passages_in_one_pair_of_documents(spark):
+    one, two = prose(40, 60), prose(41, 60)
+    texts = [" ".join(prose(42, 30) + one + prose(43, 100) + two + prose(44, 30)),
+             " ".join(prose(45, 20) + one + prose(48, 100) + two + prose(47, 20))]
+    rows = repeats.find_repeats(table(spark, texts)).collect()
+    assert {texts[1][r.start:r.end] for r in rows} == {texts[0][r.source_start:r.source_end] for r in rows} == {" ".join(one), " ".join(two)}
+
+
 def test_licences_in_other_spelling_and_layout(spark):
     from refundlens.llm.licence_texts import LICENCES
     mit = dict(reversed(LICENCES))["MIT"]
