@@ -138,6 +138,13 @@ def windows(hashes: np.ndarray, text: np.ndarray, size: int):
     return mix(value), starts
 
 
+def wide_windows(hashes: np.ndarray, start: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of the windows of ``size`` words that begin at ``start``, at a cost that does not grow with ``size``."""
+    powers, inverses = _powers(1 << max(20, len(hashes).bit_length()))
+    sums = np.concatenate([np.zeros(1, _U), np.cumsum(hashes * powers[:len(hashes)], dtype=_U)])
+    return mix((sums[start + size] - sums[start]) * inverses[start])
+
+
 def batches_of(texts, characters: int = 1 << 20):
     """Consecutive slices of ``texts`` with about so many characters."""
     start, size = 0, 0

@@ -186,6 +186,16 @@ def test_two_passages_in_one_pair_of_documents(spark):
     assert {texts[1][r.start:r.end] for r in rows} == {texts[0][r.source_start:r.source_end] for r in rows} == {" ".join(one), " ".join(two)}
 
 
+def test_a_passage_whose_pieces_stand_in_earlier_documents(spark):
+    pieces = [prose(60 + k, 40) for k in range(3)]
+    whole = sum(pieces, [])
+    texts = [" ".join(prose(70 + k, 30) + piece + prose(80 + k, 30)) for k, piece in enumerate(pieces)]
+    texts += [" ".join(prose(90 + k, 40) + part + prose(95 + k, 40)) for k, part in enumerate([whole, whole, whole[35:85], pieces[0] + whole[40:50]])]
+    rows = repeats.find_repeats(table(spark, texts)).collect()
+    assert {(r.doc_id, r.source_id) for r in rows} == {(4, 3), (5, 3), (6, 3)}
+    assert {" ".join(whole), " ".join(whole[35:85])} == {texts[r.doc_id][r.start:r.end] for r in rows if r.doc_id < 6}
+
+
 def test_licences_in_other_spelling_and_layout(spark):
     from refundlens.llm.licence_texts import LICENCES
     mit = dict(reversed(LICENCES))["MIT"]
