@@ -1,4 +1,10 @@
-"""Known licence texts and notices: (SPDX identifier, text).  An identifier may have several."""
+"""Known licence texts and notices: (SPDX identifier, text).  An identifier may have several.
+
+Long licences are files in licence_files, named by identifier.  A full GNU text does not say
+whether later versions are allowed; it counts as "only", and the notices tell them apart.
+"""
+import re
+from importlib.resources import files
 
 _PERMISSIVE_DISCLAIMER = """
 THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES,
@@ -36,7 +42,53 @@ COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER I
 OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.
 """
 
-LICENCES = (
+_GNU = {
+    "GPL": ("GNU General Public License", ("1.0", "2.0", "3.0")), "LGPL": ("GNU Lesser General Public License", ("2.1", "3.0")),
+    "AGPL": ("GNU Affero General Public License", ("3.0",)),
+}
+_CREATIVE_COMMONS = {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives", "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+
+
+def _full_texts():
+    """Each file as it is, and its terms without title and appendix, which copies often leave out or change."""
+    for file in sorted(files("refundlens.llm").joinpath("licence_files").iterdir(), key=lambda f: f.name):
+        name, text = file.name.removesuffix(".txt"), file.read_text("utf-8")
+        yield name, text
+        terms = re.split("END OF TERMS AND CONDITIONS", text)[0]
+        begin = re.search(r"^\s*Preamble\s*$", text, re.M)
+        if begin:
+            yield name, text[begin.end():]
+            yield name, terms[begin.end():]
+        elif terms != text:
+            yield name, terms
+
+
+def _gnu_notices():
+    """The part of the usual notices that is the same in every program."""
+    for short, (name, versions) in _GNU.items():
+        for version in versions:
+            number = version.removesuffix(".0")
+            start = f"you can redistribute it and/or modify it under the terms of the {name}"
+            foundation = "as published by the Free Software Foundation"
+            yield f"{short}-{version}-or-later", f"{start} {foundation}, either version {number} of the License, or (at your option) any later version."
+            yield f"{short}-{version}-only", f"{start} {foundation}, version {number} of the License."
+            yield f"{short}-{version}-only", f"{start} version {number} {foundation}."
+            yield f"{short}-{version}-only", f"This work is licensed under the {name}, version {number}."
+
+
+def _creative_commons_notices():
+    for short, name in _CREATIVE_COMMONS.items():
+        for version, where in (("4.0", "International"), ("3.0", "Unported")):
+            notice = f"This work is licensed under a Creative Commons {name} {version} {where} License."
+            yield f"CC-{short}-{version}", notice
+            yield f"CC-{short}-{version}", f"{notice} To view a copy of this license, visit http://creativecommons.org/licenses/{short.lower()}/{version}/"
+            yield f"CC-{short}-{version}", f"Licensed under CC {short} {version}."
+
+
+_SHORT = (
     ("MIT", _MIT),
     ("MIT", "MIT License\n" + _MIT),
     ("MIT", "The MIT License (MIT)\n" + _MIT),
@@ -68,8 +120,12 @@ Unless required by applicable law or agreed to in writing, software distributed
 "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific
 language governing permissions and limitations under the License.
 """),
-    ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    ("MPL-2.0", """
+This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not
+distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.
+"""),
 )
+
+# Lists of conditions are numbered or not.
+LICENCES = (*_SHORT, *((name, re.sub(r"(?m)^\d\. ", "", text)) for name, text in _SHORT if name.startswith("BSD")),
+            *_full_texts(), *_gnu_notices(), *_creative_commons_notices())

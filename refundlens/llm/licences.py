@@ -1,15 +1,19 @@
 """Licence texts and notices, found by the digest of their canonical form.
 
 A document, each of its paragraphs and each of its lines are compared as entire texts.
+Texts of LONG words or more are also found inside longer ones, however their lines are broken.
 The canonical form is lower case with copyright lines removed, equivalent spellings
 unified and everything but letters and digits replaced by single spaces.
 """
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refundlens.llm.licence_texts import LICENCES
 from refundlens.sources.tables import load_tables
 
+# Shorter notices count only as an entire line, paragraph or document: within a sentence they may be denied or quoted.
+LONG = 20
 # Spellings that licence comparison treats as equal, in canonical form and in this order.  Both sides of a
 # comparison are rewritten alike, so a spelling inside a longer word does no harm.
 EQUIVALENT = {
@@ -21,7 +25,11 @@ EQUIVALENT = {
 
 def canonical(text: Column) -> Column:
     """Canonical form of a text, with its line breaks kept."""
-    text = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\n]*(?:copyright\b(?! (?:holder|owner|notice))|all rights reserved)[^\n]*$", "")
+    return unified(F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\n]*(?:copyright\b(?! (?:holder|owner|notice))|all rights reserved)[^\n]*$", ""))
+
+
+def unified(text: Column) -> Column:
+    """Lower-case text with equivalent spellings, single spaces and line breaks; copyright lines stay."""
     text = F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", " ")
     for found, kept in EQUIVALENT.items():
         text = F.replace(text, F.lit(found), F.lit(kept))
@@ -48,18 +56,48 @@ def known_digests(texts: DataFrame) -> DataFrame:
     return texts.select("licence_id", F.sha2(one_line(canonical(F.col("text"))), 256).alias("digest"))
 
 
+def find_passages(docs: DataFrame, known: DataFrame) -> DataFrame:
+    """Known texts of LONG words or more anywhere in documents: doc_id, licence_id, unit and times.
+
+    The longest are found first and taken out, so a notice that a licence quotes does not count.
+    """
+    def words_of(text):
+        return F.trim(unified(one_line(F.lower(text))))
+
+    rows = known.select("licence_id", words_of(F.col("text")).alias("text")).distinct().collect()
+    texts = sorted(((r.licence_id, f" {r.text} ") for r in rows if len((r.text or "").split()) >= LONG), key=lambda t: (-len(t[1]), t))
+
+    def find(frames):
+        for frame in frames:
+            found = []
+            for doc, text in zip(frame["doc_id"], frame["text"]):
+                text = f" {text} "
+                for licence, passage in texts:
+                    if len(passage) <= len(text) and passage in text:
+                        parts = text.split(passage)
+                        found.append((doc, licence, "passage", len(parts) - 1))
+                        text = " | ".join(parts)
+            yield pd.DataFrame(found, columns=["doc_id", "licence_id", "unit", "times"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return (docs.filter("text IS NOT NULL").select("doc_id", words_of(F.col("text")).alias("text"))
+            .mapInPandas(find, f"doc_id {kind}, licence_id string, unit string, times long"))
+
+
 def find_licences(docs: DataFrame, known: DataFrame) -> DataFrame:
     """Known licences in documents: doc_id, licence_id, unit and times.
 
-    ``unit`` is document if the licence is the entire text, else paragraph or line.
+    ``unit`` is document, paragraph or line if the licence is all of it.  Texts of LONG words or
+    more are also listed as passage, wherever they stand.
     ``known`` has licence_id and text.  A text without letters or digits matches nothing.
     Null texts have no licence.  Repeated rows are counted together.
     """
     parts = (docs.select("doc_id", canonical(F.col("text")).alias("text"))
              .select("doc_id", F.explode(units(F.col("text"))).alias("part")).filter("part.text <> ''"))
     digests = known_digests(known).dropDuplicates(["digest"])
-    return (parts.select("doc_id", "part.unit", F.sha2("part.text", 256).alias("digest")).join(digests, "digest")
-            .groupBy("doc_id", "licence_id", "unit").agg(F.count("*").alias("times")))
+    entire = parts.select("doc_id", "part.unit", F.sha2("part.text", 256).alias("digest")).join(digests, "digest")
+    return (entire.select("doc_id", "licence_id", "unit", F.lit(1).cast("long").alias("times")).union(find_passages(docs, known))
+            .groupBy("doc_id", "licence_id", "unit").agg(F.sum("times").alias("times")))
 
 
 def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:

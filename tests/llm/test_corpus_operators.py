@@ -205,6 +205,21 @@ def test_licences_in_other_spelling_and_layout(spark):
     assert (0, "MIT", "document") in got and (1, "MIT", "line") in got and {d for d, *_ in got} == {0, 1}
 
 
+def test_long_licences_and_texts_inside_longer_files(spark):
+    from refundlens.llm.licence_texts import LICENCES
+    full = {name: max((t for n, t in LICENCES if n == name), key=len) for name, _ in LICENCES}
+    notice = """# Tool is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version.
+import os"""
+    names = ["Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "MPL-2.0", "CC0-1.0", "MIT", "BSD-2-Clause", "BSD-3-Clause", "ISC"]
+    texts = ["Read me first.\n\n" + " ".join(full[name].split()) + "\n\nThe end." for name in names] + [notice, "It is not licensed under CC BY 4.0."]
+    known = spark.createDataFrame(list(LICENCES), "licence_id string, text string")
+    got = {(r.doc_id, r.licence_id) for r in licences.find_licences(table(spark, texts), known).collect()}
+    assert got == {*enumerate(names), (len(names), "GPL-3.0-or-later")}
+
+
 def test_audit_locates_changed_lost_and_added_records(spark):
     # Records made up for the test; the second replica is damaged on purpose.
     rows = [(f"f{k % 3}", k * 400_000, bytes([k]) * 50) for k in range(90)]
