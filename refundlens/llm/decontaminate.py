@@ -7,7 +7,7 @@ stand for the same value of the document; otherwise the match is a coincidence o
 """
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from refundlens.llm.known import known, signed
@@ -18,6 +18,8 @@ from refundlens.sources.tables import load_tables
 WINDOW = 5
 LITERALS = 3
 COVERED = 0.5
+# So many windows of an item in a row are a leak, however long the item is.
+QUOTED = 50
 # Units that may follow a number.
 UNITS = """mm cm m km inch inches foot feet yard yards mile miles mg g kg ton tons tonnes ounce ounces pound pounds lb lbs
 ml l litre litres liter liters gallon gallons second seconds minute minutes hour hours day days week weeks month months
@@ -57,8 +59,8 @@ def template_windows(ids, texts, keep) -> pd.DataFrame:
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents that hold a benchmark item: doc_id, item_id, coverage and verbatim.
 
-    ``coverage`` is the share of the item's windows found in consistent alignments, at
-    least COVERED; ``verbatim`` tells whether all slots also hold the item's own values.
+    ``coverage`` is the share of the item's windows found in consistent alignments.  It is at
+    least COVERED, or one alignment has QUOTED windows in a row; ``verbatim`` tells whether all slots also hold the item's own values.
     An item of fewer than WINDOW words is found only as the whole text of a document.
     Null and empty texts, and rows without an id, match nothing.  Repeated rows give
     one result.  Other columns are ignored.
@@ -74,7 +76,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             yield template_windows(frame["id"], frame["text"].tolist(), telling)
 
     items = written(benchmark.select(F.col("item_id").cast("long").alias("id"), "text").filter("id IS NOT NULL").distinct()
-                    .mapInPandas(of_items, schema), "benchmark-windows")
+                    .mapInPandas(of_items, schema)
+                    .withColumn("rank", F.dense_rank().over(Window.partitionBy("id").orderBy("place"))), "benchmark-windows")
     hashes = known(items.select("hash").distinct(), "hash")
 
     def of_documents(frames):
@@ -87,16 +90,18 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     same = F.zip_with("slots", "values", lambda a, b: F.struct(a.alias("item"), b.alias("doc")))
     aligned = (found.join(items.withColumnsRenamed({"id": "item_id", "place": "item_place"}), "hash")
                .groupBy("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("shift"))
-               .agg(F.collect_set("item_place").alias("places"), F.flatten(F.collect_set(same)).alias("pairs")))
+               .agg(F.array_sort(F.collect_set("rank")).alias("ranks"), F.flatten(F.collect_set(same)).alias("pairs")))
     pairs = F.array_distinct(F.filter("pairs", lambda p: p["item"] != 0))
     consistent = (aligned.withColumn("pairs", pairs)
                   .filter(F.size("pairs") == F.size(F.array_distinct(F.transform("pairs", lambda p: p["item"])))))
-    covered = consistent.groupBy("doc_id", "item_id").agg(
-        F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("covered"),
+    quoted = F.expr(f"size(ranks) >= {QUOTED} AND exists(sequence(0, greatest(size(ranks) - {QUOTED}, 0)), "
+                    f"i -> get(ranks, i + {QUOTED - 1}) - get(ranks, i) = {QUOTED - 1})")
+    covered = consistent.withColumn("quoted", quoted).groupBy("doc_id", "item_id").agg(
+        F.size(F.array_distinct(F.flatten(F.collect_list("ranks")))).alias("covered"), F.max("quoted").alias("quoted"),
         F.min(F.forall("pairs", lambda p: p["item"] == p["doc"])).alias("verbatim"))
     size = items.groupBy(F.col("id").alias("item_id")).agg(F.count_distinct("place").alias("windows"))
     return (covered.join(size, "item_id").withColumn("coverage", F.col("covered") / F.col("windows"))
-            .filter(F.col("coverage") >= COVERED).select("doc_id", "item_id", "coverage", "verbatim"))
+            .filter((F.col("coverage") >= COVERED) | F.col("quoted")).select("doc_id", "item_id", "coverage", "verbatim"))
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

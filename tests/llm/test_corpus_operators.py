@@ -139,6 +139,14 @@ def test_reparameterised_questions_are_leaks_and_mixed_up_ones_are_not(spark):
     assert got == {0: (7, True), 1: (7, False)}
 
 
+def test_a_long_quote_from_a_longer_item_is_a_leak(spark):
+    item = prose(100, 400)
+    benchmark = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    texts = [" ".join(prose(101, 50) + item[100:250] + prose(102, 50)), " ".join(prose(103, 50) + item[100:130] + prose(104, 50))]
+    got = {r.doc_id: r.coverage for r in decontaminate.find_leaks(table(spark, texts), benchmark).collect()}
+    assert got == {0: pytest.approx(146 / 396)}
+
+
 def test_fixed_formats_equal_plain_patterns():
     text = ("a.b@c.d_e@f.g x@y @@ me@host.org. 1.2.3.4.5.6.7.8 256.1.1.1 4111 1111 1111 1111 4111-1111-1111-1112 "
             "+1 (555) 010-9999, +12 3 0.0.0.0 a@b-c.d-e")
