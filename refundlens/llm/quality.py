@@ -1,7 +1,7 @@
 """Text quality scores from random-indexing word vectors and a small neural network.
 
 Every token has a fixed sparse random vector.  A token's meaning is the sum of its
-neighbours' random vectors over the training texts; a document is the mean over its
+neighbours' random vectors over all texts; a document is the mean over its
 tokens.  Two marks join the tokens, one after a word in capitals and one after a
 repeated word.  A network with one hidden layer turns the document's vector into a
 probability, whose temperature is fitted on texts that the network has not seen.
@@ -124,7 +124,7 @@ class Network:
 def fit_quality(docs: DataFrame, labels: DataFrame, documents: int = TRAINING_DOCUMENTS):
     """Word vectors and network from the texts of ``docs`` and ``labels`` (doc_id, label 0 or 1).
 
-    Learns from a sample of about ``documents`` rows, half of each label if there are
+    The vectors come from all texts.  The network learns from a sample of about ``documents`` rows, half of each label if there are
     enough.  Only labels are read to draw it, and it is small enough to be sent to
     every task, so the texts stay where they are.  Rows without a label are ignored.
     Without any labelled text, or with one label only, every text gets that share of
@@ -136,7 +136,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, documents: int = TRAINING_DO
         return None, 0.5 if shares[0] is None else float(shares[0])
     chosen = written(per_label_sample(labels, "label", documents), "quality-labels")
     sample = written(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "quality-sample")
-    vectors = word_vectors(sample)
+    vectors = word_vectors(docs)
 
     def features(frames):
         for frame in frames:

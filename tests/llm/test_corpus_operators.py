@@ -253,6 +253,12 @@ def auc(score, label):
     return (order[ones].sum() - ones.sum() * (ones.sum() + 1) / 2) / (ones.sum() * (~ones).sum())
 
 
+def test_words_of_texts_without_a_label_have_vectors(spark):
+    docs = table(spark, [" ".join(prose(110 + k, 30)) for k in range(20)] + ["quagga zebra okapi"])
+    vectors, _ = quality.fit_quality(docs, docs.filter("doc_id < 20").select("doc_id", (F.col("doc_id") % 2).alias("label")))
+    assert vectors[quality.tokens(["quagga zebra okapi"])[0]].any(axis=1).all()
+
+
 def test_held_out_quality_and_language(spark, sf001):
     scored = quality.text_quality(spark, sf001).filter("held_out").toPandas()
     labels = spark.read.parquet(f"{sf001}/labels.parquet").select("doc_id", "quality").toPandas()
