@@ -45,6 +45,12 @@ def passes_luhn(number: str) -> bool:
     return sum(int(d) if k % 2 == 0 else int(doubled[int(d)]) for k, d in enumerate(reversed(number))) % 10 == 0
 
 
+def is_byte(number: str) -> bool:
+    """At most 255; leading zeros don't count, however many they are."""
+    short = number.lstrip("0")
+    return len(short) < 4 and int(short or 0) < 256
+
+
 def emails(text: str):
     """(start, end) of every address, found from its @ sign."""
     last, at = 0, text.find("@")
@@ -62,7 +68,7 @@ def fixed_formats(text: str):
     """(start, kind, end) of the identifiers in fixed formats, in order."""
     found = [(a, 0, b) for a, b in emails(text)] if "@" in text else []
     if _DIGIT.search(text):
-        found += [(m.start(), 1, m.end()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
+        found += [(m.start(), 1, m.end()) for m in _IP.finditer(text) if all(is_byte(p) for p in m[0].split("."))]
         found += [(m.start(), 2, m.end()) for m in _CARD.finditer(text) if len(m[0]) > 11 and 12 <= len(d := digits(m[0])) <= 19 and passes_luhn(d)]
         if "+" in text:
             found += [(m.start(), 3, m.end()) for m in _PHONE.finditer(text) if 9 <= len(digits(m[0])) <= 15]
@@ -78,7 +84,7 @@ def loose_formats(text: str, taken):
         end = start + len(word)
         while k < len(covered) and covered[k][2] <= start:
             k += 1
-        if not word or len(word) > 100 or any(a < end and start < b for a, _, b in covered[k:k + 4]):
+        if not word or any(a < end and start < b for a, _, b in covered[k:k + 4]):
             continue
         if "@" in word[1:-1]:
             yield start, 0, end
@@ -159,6 +165,11 @@ def confident_patterns(docs: DataFrame, found: DataFrame) -> DataFrame:
     return written(patterns.filter(F.col("trust") >= CONFIDENT).select("kind", "pattern"), "confident-patterns")
 
 
+def count_of(spans, kind: int):
+    """How many of the spans are of a kind."""
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
+
+
 def as_text(spans):
     """kind:start:end of each span, by start and then kind, joined by commas."""
     ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end"))))
@@ -188,6 +199,6 @@ def find_identifiers(docs: DataFrame) -> DataFrame:
 def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts, a digest of the fixed-format identifiers, and all identifiers of every document."""
     found = find_identifiers(load_tables(spark, tables_dir, ["documents"])["documents"])
-    counts = [F.size(F.filter("seeds", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}") for k, name in enumerate(KINDS)]
+    counts = [count_of("seeds", k).alias(f"n_{name}") for k, name in enumerate(KINDS)]
     return found.select("doc_id", *counts, F.sha2(as_text(F.col("seeds")), 256).alias("base_sha256"),
                         as_text(F.concat("seeds", "learned")).alias("spans"))

@@ -1,7 +1,7 @@
 """Language identification by multinomial logistic regression on character n-grams.
 
 Features are TF-IDF weights of hashed letter sequences of length one to three.
-Document frequencies come from all documents.  The model is trained online with
+Document frequencies come from all documents that it may learn from.  The model is trained online with
 follow-the-regularised-leader, whose L1 part leaves most weights at zero and whose L2
 part limits the rest; a temperature fitted on unseen texts calibrates the scores.
 """
@@ -22,7 +22,11 @@ TRAINING_DOCUMENTS = 3000
 UNDETERMINED = "und"
 
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
-_LETTER = re.compile(r"[^\W\d_]")
+
+
+def has_letter(text: str) -> bool:
+    """Fractions, raised digits and circled numbers are no letters."""
+    return any(map(str.isalpha, text))
 
 
 def ngram_counts(text: str) -> np.ndarray:
@@ -135,7 +139,7 @@ def predict_language(docs: DataFrame, model) -> DataFrame:
     def predict(text: pd.Series) -> pd.DataFrame:
         out = []
         for t in text:
-            if model is None or not t or not _LETTER.search(t):
+            if model is None or not t or not has_letter(t):
                 out.append((UNDETERMINED, 0.0))
                 continue
             place, value = features(t, model.idf)
@@ -151,6 +155,6 @@ def document_language(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted language of every document."""
     docs = load_tables(spark, tables_dir, ["documents"])["documents"].select("doc_id", "text", "lang")
     known = docs.filter(~held_out()).withColumnRenamed("lang", "label")
-    model = fit_language(known, document_frequencies(docs))
+    model = fit_language(known, document_frequencies(known))
     return predict_language(docs.select("doc_id", "text"), model).select(
         "doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), "lang_pred", "score")

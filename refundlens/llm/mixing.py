@@ -35,14 +35,15 @@ def source_targets(sizes: DataFrame, weights=WEIGHTS, max_rate: float = MAX_RATE
 
     Sources meet their limit in order of limit / weight.  With the first k at their
     limits, the rest share the remainder at one level per unit of weight; the first
-    source whose limit lies above that level fixes it.  The table has a row per
-    source, so its windows are small.
+    source whose limit lies above that level fixes it; of equal limits, the one that
+    comes first.  The table has a row per source, so its windows are small.
     """
     by_name = Window.orderBy(F.col("source").asc_nulls_last())
     everything = Window.partitionBy()
     by_limit = Window.orderBy("full_at", "place")
     before = by_limit.rowsBetween(Window.unboundedPreceding, -1)
     weight = F.element_at(F.array(*[F.lit(float(w)) for w in weights]), (F.col("place") % len(weights) + 1).cast("int"))
+    above = F.col("full_at") > F.col("level")
     shares = (sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
               .withColumn("place", F.row_number().over(by_name) - 1)
               .withColumn("weight", weight)
@@ -52,8 +53,7 @@ def source_targets(sizes: DataFrame, weights=WEIGHTS, max_rate: float = MAX_RATE
               .withColumn("rest_weight", F.sum("weight").over(everything)
                           - F.coalesce(F.sum("weight").over(before), F.lit(0.0)))
               .withColumn("level", F.col("rest") / F.col("rest_weight"))
-              .withColumn("level", F.min_by(F.when(F.col("full_at") > F.col("level"), F.col("level")),
-                                            F.when(F.col("full_at") > F.col("level"), F.col("full_at"))).over(everything)))
+              .withColumn("level", F.min(F.when(above, F.struct("full_at", "place", "level"))).over(everything)["level"]))
     return shares.select("source", "source_size",
                          F.least("most", F.coalesce(F.col("weight") * F.col("level"), "most")).alias("target"))
 
