@@ -1,7 +1,8 @@
 """Spark session settings the audit jobs are written for, and shared-folder helpers."""
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that matter for the audit's plans: adaptive execution re-plans joins
 # from measured sizes and splits skewed partitions (one reseller raises a tenth
@@ -32,10 +33,19 @@ def build_session(master: str = None, app_name: str = "refundlens", conf: dict =
 def shared_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the cluster's checkpoint directory for this run.
 
-    The checkpoint directory is shared storage that survives executor loss;
-    it must be configured (``spark.checkpoint.dir``).
+    The checkpoint directory is shared storage that survives executor loss; it must be
+    configured (``spark.checkpoint.dir``).  Only a session that runs on this machine
+    alone may leave it out; it then gets a temporary folder.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        raise RuntimeError("spark.checkpoint.dir is not set; it must name a shared folder")
-    return f"{base.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
+    if not spark.conf.get("spark.checkpoint.dir", None):
+        if spark.sparkContext.master.split("[")[0] != "local":
+            raise RuntimeError("spark.checkpoint.dir is not set; it must name a shared folder")
+        spark.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="refundlens-"))
+    return f"{spark.conf.get('spark.checkpoint.dir').rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to a fresh shared folder and read it back, so that a lost executor repeats nothing before it."""
+    path = shared_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
