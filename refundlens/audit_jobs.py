@@ -16,7 +16,7 @@ from refundlens.plans import quality as Q
 from refundlens.plans import reconcile as R
 from refundlens.plans import reports as RP
 from refundlens.plans import review as RV
-from refundlens.session import shared_dir
+from refundlens.session import shared_dir, written
 from refundlens.sources import ingest as IN
 from refundlens.sources.tables import load_tables
 
@@ -104,7 +104,7 @@ def quality_checks(spark: SparkSession, root: str) -> DataFrame:
 
 def anonymise_tickets(spark: SparkSession, root: str) -> DataFrame:
     """Canonical ticket identifiers replaced by stable, unsalted pseudonyms."""
-    canon = J._canon_orders(spark, root, with_products=False)
+    canon = J._canon_orders(spark, root, with_products=False, texts=False)
     return PV.anonymise(canon.select("ticket_id", "customer_id", "order_id", "resolved_order_id",
                                      "agent_id", "product_sku"))
 
@@ -151,14 +151,11 @@ def export_leak_check(spark: SparkSession, root: str, out_dir: str = None) -> Da
 
 # --- review --------------------------------------------------------------------------------------
 
-def _pool(spark, root):
-    """Unreviewed canonical refunds with their predicted stratum."""
-    t, lab = _t(spark, root, "tickets", "review_labels")
-    reg = J._register(spark, root, rank=False).select("ticket_id", "exception_class")
-    refunds = C.canonical_refunds(t)
-    pool = RV.exclude_reviewed(refunds, lab)
-    return pool.join(reg, "ticket_id", "left").withColumn(
-        "stratum", F.coalesce("exception_class", F.lit("not_confirmed")))
+def _pool(canon, labels):
+    """Unreviewed canonical refunds with their predicted stratum, from the canonical rows with orders."""
+    register = X.exception_register(canon, rank=False).select("ticket_id", "exception_class")
+    return RV.exclude_reviewed(canon.where("has_refund"), labels).join(register, "ticket_id", "left").select(
+        "ticket_id", F.coalesce("exception_class", F.lit("not_confirmed")).alias("stratum"))
 
 
 def exclude_reviewed(spark: SparkSession, root: str) -> DataFrame:
@@ -169,24 +166,24 @@ def exclude_reviewed(spark: SparkSession, root: str) -> DataFrame:
 
 def stratified_sample(spark: SparkSession, root: str) -> DataFrame:
     """A seeded sample of exactly the quota per predicted class from the unreviewed pool."""
-    return RV.stratified_sample(_pool(spark, root).select("ticket_id", "stratum")).select(
-        "ticket_id", "stratum", "draw_order")
+    (lab,) = _t(spark, root, "review_labels")
+    return RV.stratified_sample(_pool(J._canon_orders(spark, root), lab)).select("ticket_id", "stratum", "draw_order")
 
 
-def review_sheet_build(spark: SparkSession, root: str) -> DataFrame:
-    """A new review sheet: seeded stratified sample, sibling context and redacted text."""
-    return build_review_sheet(spark, root).select(
-        "ticket_id", "existing_prediction", "other_tickets_same_order", "customer_message", "agent_notes",
-        "human_label")
+def review_sheet_build(spark: SparkSession, root: str, out_dir: str = None) -> DataFrame:
+    """A new review sheet, written: seeded stratified sample, sibling context and redacted text."""
+    sheet = written(build_review_sheet(spark, root).coalesce(1), "sheet-rows")
+    write_review_sheet(sheet, f"{out_dir or shared_dir(spark, 'review')}/sheet")
+    return sheet.select("ticket_id", "existing_prediction", "other_tickets_same_order", "customer_message", "agent_notes",
+                        "human_label")
 
 
 def build_review_sheet(spark: SparkSession, root: str, plan: dict = None, seed: int = config.SAMPLE_SEED,
                        review_round: str = NEXT_ROUND) -> DataFrame:
     """Every sheet column, the prediction last.  Only the sampled tickets are joined and redacted."""
-    c, a = _t(spark, root, "customers", "agents")
+    c, a, lab = _t(spark, root, "customers", "agents", "review_labels")
     canon = J._canon_orders(spark, root)
-    pool = _pool(spark, root)
-    chosen = RV.stratified_sample(pool.select("ticket_id", "stratum"), plan, seed)
+    chosen = written(RV.stratified_sample(_pool(canon, lab), plan, seed), "sample")
     sample = canon.join(chosen, "ticket_id", "inner")
     sample = (sample.join(RV.siblings_of(sample, canon), "ticket_id", "left")
               .withColumn("other_tickets_same_order", F.coalesce("other_tickets", F.lit(""))).drop("other_tickets"))
@@ -277,10 +274,11 @@ def rule_evaluation(spark: SparkSession, root: str) -> DataFrame:
     return RV.rule_evaluation(lab)
 
 
-def review_scoring_run(spark: SparkSession, root: str) -> DataFrame:
-    """Every sheet row marked correct or not, with the round's status."""
+def review_scoring_run(spark: SparkSession, root: str, out_dir: str = None) -> DataFrame:
+    """Every sheet row marked correct or not, with the round's status; the scores and all summaries are written."""
     (lab,) = _t(spark, root, "review_labels")
-    return RV.score_sheet(lab)
+    return score_review_round(lab, out_dir or shared_dir(spark, "review-scores")).select(
+        "ticket_id", "review_round", "label", "valid", "correct", "status")
 
 
 def reaggregate_reasons(spark: SparkSession, root: str, code_sets=(("GW-OTHER", "CANCEL"), ("CANCEL",))) -> DataFrame:
@@ -296,11 +294,20 @@ def reaggregate_reasons(spark: SparkSession, root: str, code_sets=(("GW-OTHER",
 
 # --- runs that write their outputs to the cluster's shared folder --------------------------------
 
-def learned_exception_classifier(spark: SparkSession, root: str) -> DataFrame:
-    """A classifier trained on case decisions and reviews that predicts the class of every canonical refund."""
+def learned_exception_classifier(spark: SparkSession, root: str, out_dir: str = None) -> DataFrame:
+    """A classifier trained on case decisions and reviews that predicts the class of every canonical refund.
+
+    Beside the predictions it writes how far they and the keyword rules agree with the
+    decisions on held-out tickets.
+    """
+    out_dir = out_dir or shared_dir(spark, "learned-classes")
     lab, decisions = _t(spark, root, "review_labels", "case_decisions")
-    refunds = J._canon_orders(spark, root).where("has_refund")
-    return L.train_and_score(L.refund_features(refunds), L.training_labels(decisions, lab))
+    canon = J._canon_orders(spark, root)
+    scored = L.train_and_score(L.refund_features(canon.where("has_refund")), L.training_labels(decisions, lab))
+    scored.write.parquet(f"{out_dir}/predictions")
+    predicted = spark.read.parquet(f"{out_dir}/predictions")
+    L.holdout_agreement(predicted, X.exception_register(canon, rank=False), decisions, lab).write.json(f"{out_dir}/holdout_agreement")
+    return predicted
 
 
 def load_published(spark: SparkSession, root: str, out_dir: str = None) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from refundlens.functions import parsing as P
 from refundlens.plans import canonical as C
 from refundlens.plans import reconcile as R
+from refundlens.session import written
 from refundlens.sources.tables import load_tables
 
 
@@ -172,16 +173,20 @@ def _canon_roster(spark, root):
     return C.attach_roster(C.canonical_rows(t), a)
 
 
-def _canon_orders(spark, root, with_products=True):
-    """Canonical rows with the resolved order (and products for replacement cost)."""
-    t, o = _t(spark, root, "tickets", "shop_orders")
-    p = _t(spark, root, "products")[0] if with_products else None
-
-    def enrich(keys):
-        out = C.resolve_orders(keys, o, C.typed_tickets(t))
-        return C.attach_products(out, p) if p is not None else out
+def _canon_orders(spark, root, with_products=True, texts=True):
+    """Canonical rows with the resolved order (and products for replacement cost).
 
-    return C.enrich_narrow(C.canonical_rows(t), enrich)
+    The export is read once: the canonical rows are written, and so are the resolved
+    orders, which are found from the written keys.  Reports that use the rows
+    several times then read the written tables.
+    """
+    t, o = _t(spark, root, "tickets", "shop_orders")
+    canon = C.canonical_rows(t)
+    canon = written(canon if texts else canon.drop("customer_message", "agent_notes"), "canonical-rows")
+    orders = C.resolve_orders(canon.select(*C.ENRICH_KEYS), o)
+    if with_products:
+        orders = C.attach_products(orders, *_t(spark, root, "products"))
+    return canon.join(written(orders.drop(*[k for k in C.ENRICH_KEYS if k != "ticket_id"]), "resolved-orders"), "ticket_id")
 
 
 def _register(spark, root, rank=True):
@@ -509,7 +514,7 @@ def cap_review_table(spark: SparkSession, root: str) -> DataFrame:
 def sibling_tickets(spark: SparkSession, root: str) -> DataFrame:
     """Other tickets of each canonical ticket's quoted or inferred order."""
     from refundlens.plans import review as RV
-    return RV.sibling_lists(_canon_orders(spark, root, with_products=False)).select("ticket_id", "other_tickets")
+    return RV.sibling_lists(_canon_orders(spark, root, with_products=False, texts=False)).select("ticket_id", "other_tickets")
 
 
 def refund_incidence_by_channel(spark: SparkSession, root: str) -> DataFrame:

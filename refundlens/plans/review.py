@@ -208,7 +208,7 @@ def review_sheet_checks(labels: DataFrame, checked_round: str = "round_2026q2")
                F.when(F.bool_and(F.when(F.col("labelled"), F.col("is_correct"))), 1).otherwise(0))
         .otherwise(0).cast("long").alias("not_all_copied"))
     overlap = (rnd.select("ticket_id").join(earlier, "ticket_id", "left_semi")
-               .agg(F.count(F.lit(1)).alias("no_overlap")))
+               .agg(F.count_distinct("ticket_id").alias("no_overlap")))
     names = ["ids_unique", "no_overlap", "labels_valid", "confidence_valid", "reviewer_type_valid",
              "reasons_filled", "not_all_copied"]
     from refundlens.operators.rows import side_by_side
@@ -449,7 +449,7 @@ WITH r AS (SELECT *, lower(trim(COALESCE(human_label, ''))) AS label,
            FROM review_labels WHERE review_round = 'round_2026q2'),
 earlier AS (SELECT DISTINCT ticket_id FROM review_labels WHERE review_round <> 'round_2026q2')
 SELECT 'ids_unique' AS check_name, CAST(count(*) - count(DISTINCT ticket_id) AS BIGINT) AS violations FROM r
-UNION ALL SELECT 'no_overlap', CAST(count(*) AS BIGINT) FROM r WHERE ticket_id IN (SELECT ticket_id FROM earlier)
+UNION ALL SELECT 'no_overlap', CAST(count(DISTINCT ticket_id) AS BIGINT) FROM r WHERE ticket_id IN (SELECT ticket_id FROM earlier)
 UNION ALL SELECT 'labels_valid', CAST(count(*) AS BIGINT) FROM r
   WHERE label <> '' AND label NOT IN ('confirmed', 'likely', 'ambiguous', 'not_confirmed')
 UNION ALL SELECT 'confidence_valid', CAST(count(*) AS BIGINT) FROM r WHERE conf <> '' AND conf NOT IN ('high', 'medium', 'low')

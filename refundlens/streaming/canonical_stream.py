@@ -38,7 +38,7 @@ def copy_facts(raw: DataFrame) -> DataFrame:
         P.source_priority().cast("int").alias("priority"),
         P.quarter_of(P.minute_timestamp("created_at")).alias("quarter"),
         amount.isNotNull().cast("int").alias("refund"),
-        amount.cast(P.AMOUNT_TYPE).cast("string").alias("amount"),
+        amount.cast("string").alias("amount"),
         F.coalesce(alert, F.lit(False)).cast("int").alias("alert"))
 
 
@@ -71,7 +71,8 @@ def winner_changes(stream: DataFrame) -> DataFrame:
         _track_winner, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
 
-TOTALS_SCHEMA = "quarter string, refund_count long, refund_value decimal(20,2)"
+TOTAL_TYPE = "decimal(24,4)"
+TOTALS_SCHEMA = f"quarter string, refund_count long, refund_value {TOTAL_TYPE}"
 
 
 def _versions(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -79,8 +80,13 @@ def _versions(spark: SparkSession, table_dir: str) -> DataFrame:
     return read_if_present(spark, table_dir, TOTALS_SCHEMA + ", v long")
 
 
-def latest_totals(spark: SparkSession, totals_dir: str, before: int = None) -> DataFrame:
-    """The newest version of the running totals (below ``before`` when given)."""
+def latest_totals(spark: SparkSession, totals_dir: str) -> DataFrame:
+    """The newest version of the running totals, rounded to two decimals."""
+    return stored_totals(spark, totals_dir).withColumn("refund_value", F.col("refund_value").cast("decimal(20,2)"))
+
+
+def stored_totals(spark: SparkSession, totals_dir: str, before: int = None) -> DataFrame:
+    """The newest version of the unrounded totals (below ``before`` when given)."""
     hist = _versions(spark, totals_dir)
     if before is not None:
         hist = hist.where(F.col("v") < before)
@@ -91,14 +97,14 @@ def latest_totals(spark: SparkSession, totals_dir: str, before: int = None) -> D
 def apply_totals(changes: DataFrame, batch_id: int, totals_dir: str) -> None:
     """Fold one micro-batch of changes into the per-quarter running totals (new version per batch)."""
     spark = changes.sparkSession
-    base = latest_totals(spark, totals_dir, before=batch_id)
+    base = stored_totals(spark, totals_dir, before=batch_id)
     delta = (changes.where("refund = 1")
              .groupBy("quarter")
              .agg(F.sum("sign").cast("long").alias("refund_count"),
-                  F.sum(F.col("sign") * F.col("amount").cast("decimal(20,2)")).cast("decimal(20,2)").alias("refund_value")))
+                  F.sum(F.col("sign") * F.col("amount").cast(P.NORM_TYPE)).cast(TOTAL_TYPE).alias("refund_value")))
     new = (base.unionByName(delta).groupBy("quarter")
            .agg(F.sum("refund_count").cast("long").alias("refund_count"),
-                F.sum("refund_value").cast("decimal(20,2)").alias("refund_value"))
+                F.sum("refund_value").cast(TOTAL_TYPE).alias("refund_value"))
            .where("refund_count <> 0 OR refund_value <> 0"))
     new.coalesce(1).write.mode("overwrite").parquet(f"{totals_dir.rstrip('/')}/v={batch_id}")
 
@@ -126,7 +132,7 @@ def current_alerts(spark: SparkSession, log_dir: str) -> DataFrame:
                    F.max_by(F.struct("amount", "source_system"),
                             F.struct(F.col("batch_id"), F.col("sign"))).alias("_last")))
     return (latest.where("_net > 0")
-            .select("ticket_id", F.col("_last.amount").cast(P.AMOUNT_TYPE).alias("amount"),
+            .select("ticket_id", F.col("_last.amount").cast(P.NORM_TYPE).alias("amount"),
                     F.col("_last.source_system").alias("source_system")))
 
 

@@ -6,13 +6,14 @@ from refundlens.plans import learned
 from refundlens.sources.tables import load_tables
 
 
-def test_holdout_agreement(spark, sf001):
+def test_holdout_agreement(spark, sf001, tmp_path):
     t = load_tables(spark, sf001, ["case_decisions", "review_labels"])
     decisions, labels = t["case_decisions"], t["review_labels"]
-    pred = audit_jobs.learned_exception_classifier(spark, sf001).persist()
+    pred = audit_jobs.learned_exception_classifier(spark, sf001, str(tmp_path / "out"))
     assert pred.where((F.col("score") < 0) | (F.col("score") > 1)).count() == 0
     assert pred.count() == pred.select("ticket_id").distinct().count()
     row = learned.holdout_agreement(pred, jobs._register(spark, sf001, rank=False), decisions, labels).first()
     assert row["tickets"] > 100 and row["model"] >= row["rules"] - 0.05
+    assert spark.read.json(str(tmp_path / "out/holdout_agreement")).select(*row.asDict()).first() == row
     held_out = learned.held_out(decisions, labels)
     assert learned.training_labels(decisions, labels).join(held_out, "ticket_id", "left_semi").count() == 0

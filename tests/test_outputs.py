@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from refundlens import audit_jobs, jobs
 from refundlens.plans import canonical as C
-from refundlens.plans import controls, privacy
+from refundlens.plans import controls, privacy, review
 from refundlens.sources.tables import load_table
 
 
@@ -67,12 +67,16 @@ def test_refund_overruns_against_plain_sums(spark):
 
 
 def test_review_sheet_quotas_exclusions_and_blank_labels(spark, sf001):
-    sheet = audit_jobs.review_sheet_build(spark, sf001).collect()
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    sheet = audit_jobs.review_sheet_build(spark, sf001, out).collect()
+    stored = audit_jobs.read_review_sheet(spark, f"{out}/sheet")
+    assert stored.columns[-1] == "existing_prediction"
+    assert {(r.ticket_id, r.agent_notes) for r in stored.collect()} == {(r.ticket_id, r.agent_notes or "") for r in sheet}
     labels = {r.ticket_id for r in load_table(spark, sf001, "review_labels").select("ticket_id").collect()}
     ids = [r.ticket_id for r in sheet]
     assert len(ids) == len(set(ids)) and not (set(ids) & labels)
     assert all(r.human_label == "" for r in sheet)
-    pool = audit_jobs._pool(spark, sf001).groupBy("stratum").count().collect()
+    pool = audit_jobs._pool(jobs._canon_orders(spark, sf001), load_table(spark, sf001, "review_labels")).groupBy("stratum").count().collect()
     sizes = {r.stratum: r["count"] for r in pool}
     plan = {"confirmed": 10, "likely": 10, "ambiguous": 8, "not_confirmed": 12}
     drawn = {}
@@ -81,3 +85,27 @@ def test_review_sheet_quotas_exclusions_and_blank_labels(spark, sf001):
     assert drawn == {k: min(v, sizes.get(k, 0)) for k, v in plan.items() if min(v, sizes.get(k, 0)) > 0}
     refunds = {r.ticket_id for r in C.canonical_refunds(load_table(spark, sf001, "tickets")).select("ticket_id").collect()}
     assert set(ids) <= refunds
+
+
+def test_scores_and_summaries_of_a_round_are_written(spark, sf001):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    scored = audit_jobs.review_scoring_run(spark, sf001, out)
+    labels = load_table(spark, sf001, "review_labels")
+    stored = spark.read.parquet(f"{out}/scored_sheet")
+    assert stored.count() == scored.count() == labels.count()
+    own = [c for c in labels.columns if c != "correct"]
+    assert stored.select(*own).exceptAll(labels.select(*own)).count() == 0
+    for name, query in (("review_summary", audit_jobs.review_summary), ("disagreements", audit_jobs.review_disagreements),
+                        ("public_review_summary", audit_jobs.public_review_summary)):
+        rows, want = spark.read.parquet(f"{out}/{name}"), query(spark, sf001)
+        assert rows.columns == want.columns and rows.count() == want.count() > 0 == rows.exceptAll(want).count()
+
+
+def test_overlap_counts_tickets_not_rows(spark):
+    """Labels made up for the test; ticket a stands twice in the checked round and once in an earlier one."""
+    rows = [("a", "round_2026q2"), ("a", "round_2026q2"), ("b", "round_2026q2"), ("a", "dev_2025q4")]
+    columns = ("sample_group existing_prediction predicted_topic human_label human_confidence reviewer_type reviewer_topic "
+               "evidence_basis reasoning").split()
+    labels = spark.createDataFrame(rows, "ticket_id string, review_round string").withColumns({c: F.lit("") for c in columns})
+    checks = {r.check_name: r.violations for r in review.review_sheet_checks(labels).collect()}
+    assert checks["no_overlap"] == checks["ids_unique"] == 1

@@ -45,3 +45,9 @@ def test_bridge_reads_only_the_columns_it_needs(spark, sf001):
 def test_dedupe_limits_before_the_shuffle(spark, sf001):
     plan = plan_text(jobs.normalise_money(spark, sf001))
     assert "WindowGroupLimit" in plan
+
+
+@pytest.mark.parametrize("query", [jobs.exception_register, jobs.business_case, jobs.exception_register_by_order, audit_jobs.stratified_sample])
+def test_reports_with_several_passes_do_not_reread_the_export(spark, sf001, query):
+    plan = plan_text(query(spark, sf001))
+    assert "tickets.parquet" not in plan and "shop_orders.parquet" not in plan
