@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from refundlens.plans import canonical as C
-from refundlens.plans import order_risk, rates, service
+from refundlens.plans import order_risk, period_store, rates, service
 from refundlens.plans import reports as RP
+from refundlens.session import shared_dir
 from refundlens.sources.tables import load_table, load_tables
 
 
@@ -56,3 +57,10 @@ def agent_rate_shrinkage(spark: SparkSession, root: str) -> DataFrame:
 def customer_agent_excess(spark: SparkSession, root: str) -> DataFrame:
     """Customer and agent pairs against their own refund habits."""
     return rates.customer_agent_excess(_canonical(spark, root))
+
+
+def refund_period_store(spark: SparkSession, root: str, store_dir: str = None) -> DataFrame:
+    """Write a summary per month, and answer every span of months from the summaries."""
+    store_dir = store_dir or shared_dir(spark, "refund-months")
+    period_store.write_months(C.canonical_refunds(load_table(spark, root, "tickets")), store_dir)
+    return period_store.spans(spark, store_dir)
