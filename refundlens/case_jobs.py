@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from refundlens.plans import canonical as C
-from refundlens.plans import order_risk, period_store, rates, service
+from refundlens.plans import linkage, order_risk, period_store, rates, service
 from refundlens.plans import reports as RP
 from refundlens.session import shared_dir
 from refundlens.sources.tables import load_table, load_tables
@@ -64,3 +64,13 @@ def refund_period_store(spark: SparkSession, root: str, store_dir: str = None) -
     store_dir = store_dir or shared_dir(spark, "refund-months")
     period_store.write_months(C.canonical_refunds(load_table(spark, root, "tickets")), store_dir)
     return period_store.spans(spark, store_dir)
+
+
+def cross_system_case_links(spark: SparkSession, root: str, out_dir: str = None) -> DataFrame:
+    """Tickets of both helpdesks that describe one case; the links and how good they are get written."""
+    out_dir = out_dir or shared_dir(spark, "case-links")
+    tickets = load_table(spark, root, "tickets")
+    linkage.case_links(tickets).write.parquet(f"{out_dir}/links")
+    links = spark.read.parquet(f"{out_dir}/links")
+    linkage.link_quality(links, tickets).write.json(f"{out_dir}/quality")
+    return links
