@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from refundlens.plans import canonical as C
-from refundlens.plans import linkage, order_risk, period_store, rates, service
+from refundlens.plans import accounts, catch_all, linkage, order_risk, period_store, rates, service
 from refundlens.plans import reports as RP
-from refundlens.session import shared_dir
+from refundlens.session import shared_dir, written
 from refundlens.sources.tables import load_table, load_tables
 
 
@@ -74,3 +74,20 @@ def cross_system_case_links(spark: SparkSession, root: str, out_dir: str = None)
     links = spark.read.parquet(f"{out_dir}/links")
     linkage.link_quality(links, tickets).write.json(f"{out_dir}/quality")
     return links
+
+
+def linked_customer_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Customer accounts that belong to one person, with the refunds paid to that person."""
+    tables = load_tables(spark, root, ["customers", "tickets"])
+    return accounts.linked_accounts(tables["customers"], C.canonical_refunds(tables["tickets"]))
+
+
+def catch_all_reasons(spark: SparkSession, root: str, out_dir: str = None) -> DataFrame:
+    """The ordinary reason behind each catch-all refund; agreement per code and value per reason are written beside it."""
+    out_dir = out_dir or shared_dir(spark, "catch-all-reasons")
+    refunds = written(C.canonical_refunds(load_table(spark, root, "tickets")), "refunds")
+    catch_all.catch_all_reasons(refunds).write.parquet(f"{out_dir}/predictions")
+    predicted = spark.read.parquet(f"{out_dir}/predictions")
+    catch_all.agreement_by_code(predicted, refunds).write.json(f"{out_dir}/holdout_agreement")
+    catch_all.catch_all_value(predicted, refunds).write.json(f"{out_dir}/value_by_reason")
+    return predicted

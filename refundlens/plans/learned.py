@@ -55,27 +55,27 @@ def refund_features(refunds: DataFrame) -> DataFrame:
         F.concat_ws(" ", TX.normalise("agent_notes"), TX.normalise("customer_message")).alias("text"))
 
 
-def pipeline(hash_features: int = 1 << 13, reg: float = 0.01) -> Pipeline:
+def pipeline(categorical=CATEGORICAL, hash_features: int = 1 << 13, reg: float = 0.01) -> Pipeline:
     """Encoded fields, hashed words and word pairs, and a multinomial logistic regression."""
     return Pipeline(stages=[
-        StringIndexer(inputCols=list(CATEGORICAL), outputCols=[f"{c}_ix" for c in CATEGORICAL], handleInvalid="keep"),
-        OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORICAL], outputCols=[f"{c}_oh" for c in CATEGORICAL], handleInvalid="keep"),
+        StringIndexer(inputCols=list(categorical), outputCols=[f"{c}_ix" for c in categorical], handleInvalid="keep"),
+        OneHotEncoder(inputCols=[f"{c}_ix" for c in categorical], outputCols=[f"{c}_oh" for c in categorical], handleInvalid="keep"),
         RegexTokenizer(inputCol="text", outputCol="words", pattern="\\W+", minTokenLength=2),
         HashingTF(inputCol="words", outputCol="word_counts", numFeatures=hash_features, binary=True),
         NGram(inputCol="words", outputCol="pairs"),
         HashingTF(inputCol="pairs", outputCol="pair_counts", numFeatures=hash_features, binary=True),
-        VectorAssembler(inputCols=[*[f"{c}_oh" for c in CATEGORICAL], "word_counts", "pair_counts"], outputCol="features"),
+        VectorAssembler(inputCols=[*[f"{c}_oh" for c in categorical], "word_counts", "pair_counts"], outputCol="features"),
         StringIndexer(inputCol="label_text", outputCol="label", stringOrderType="alphabetAsc"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=60, regParam=reg, family="multinomial"),
     ])
 
 
-def train_and_score(features: DataFrame, training: DataFrame) -> DataFrame:
+def train_and_score(features: DataFrame, training: DataFrame, categorical=CATEGORICAL) -> DataFrame:
     """Fit on ``training`` (ticket_id, label_text) and score every refund: ticket_id, predicted_class, score."""
     # The fit passes over the training set many times; the cache spares each pass the canonical build.
     train = features.join(training, "ticket_id").persist()
     try:
-        model = pipeline().fit(train)
+        model = pipeline(categorical).fit(train)
     finally:
         train.unpersist()
     names = model.stages[-2].labels
