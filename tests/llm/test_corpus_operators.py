@@ -169,6 +169,16 @@ def test_patterns_reveal_identifiers_in_looser_formats(spark):
     assert [(s.kind, s.start, s.end) for s in got[12]] == [(3, 15, 25)] and not got[13]
 
 
+def test_patterns_recover_hidden_phone_numbers(spark):
+    """Phone numbers made up for the test: a third lack the country code, and as many other numbers have no such wording."""
+    openings = ["call me", "my mobile", "text us", "ring dad"]
+    texts = [f"{' '.join(prose(200 + k, 30))} {openings[k % 4]} {'555' if k % 3 == 0 else '+1 555'}{' ' if k % 3 else ''}010{1000 + k} {' '.join(prose(300 + k, 20))}"
+             for k in range(96)] + [f"{' '.join(prose(400 + k, 30))} 555010{2000 + k} {' '.join(prose(500 + k, 20))}" for k in range(32)]
+    learned = {r.doc_id for r in identifiers.find_identifiers(table(spark, texts)).filter(F.size("learned") > 0).collect()}
+    hidden = {k for k in range(96) if k % 3 == 0}
+    assert len(learned & hidden) >= 0.9 * len(hidden) and learned <= hidden
+
+
 def test_repeats_find_exact_and_edited_passages(spark):
     passage = prose(9, 90)
     edited = passage[:40] + ["other", "words"] + passage[42:]
