@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from refundlens.plans import canonical as C
-from refundlens.plans import accounts, catch_all, linkage, order_risk, period_store, rates, service
+from refundlens.plans import accounts, catch_all, linkage, order_risk, period_store, rates, register_changes, service
 from refundlens.plans import reports as RP
 from refundlens.session import shared_dir, written
 from refundlens.sources.tables import load_table, load_tables
@@ -91,3 +91,12 @@ def catch_all_reasons(spark: SparkSession, root: str, out_dir: str = None) -> Da
     catch_all.agreement_by_code(predicted, refunds).write.json(f"{out_dir}/holdout_agreement")
     catch_all.catch_all_value(predicted, refunds).write.json(f"{out_dir}/value_by_reason")
     return predicted
+
+
+def exception_register_changes(spark: SparkSession, root: str, out_dir: str = None) -> DataFrame:
+    """Exceptions that each month's exports raised, reclassified or withdrew; the feed is written, a folder per month."""
+    feed = f"{out_dir or shared_dir(spark, 'register-changes')}/feed"
+    tables = load_tables(spark, root, ["tickets", "shop_orders"])
+    changes = register_changes.register_changes(tables["tickets"], tables["shop_orders"])
+    changes.repartition("as_of_month").write.partitionBy("as_of_month").parquet(feed)
+    return spark.read.schema(changes.schema).parquet(feed).select(*changes.columns)
