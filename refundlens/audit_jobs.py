@@ -79,15 +79,18 @@ def control_totals(spark: SparkSession, root: str) -> DataFrame:
 def quality_checks(spark: SparkSession, root: str) -> DataFrame:
     """The 26 automated checks over the canonical table and its reports.
 
-    The canonical table feeds about eight checks, so it is persisted for the
-    run and its de-duplication and joins run once.  The job computes its 26
+    The canonical table feeds about eight checks, so the columns they need are
+    persisted for the run, and its de-duplication and joins run once.  What the
+    register needs of the free text is found before; the text itself is not
+    kept.  The job computes its 26
     result rows, releases the cache and returns the rows as a small local
     table, so nothing stays cached after it.
     """
     from pyspark import StorageLevel
     t, o, p, c, a = _t(spark, root, "tickets", "shop_orders", "products", "customers", "agents")
     ranked = C.ranked_tickets(t)
-    canon = C.build_canonical(t, o, p, c, a, ranked=ranked).persist(StorageLevel.MEMORY_AND_DISK)
+    canon = (X.with_replacement_texts(C.build_canonical(t, o, p, c, a, ranked=ranked))
+             .select(*Q.CHECKED_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK))
     try:
         checks = Q.quality_checks(
             tickets=t, canon=canon, dropped=C.dropped_copies(t, ranked),
@@ -125,7 +128,8 @@ def name_dictionary(spark: SparkSession, root: str) -> DataFrame:
 def redact_text(spark: SparkSession, root: str) -> DataFrame:
     """Messages and notes with customer and agent names, e-mails and phone numbers masked."""
     t, c, a = _t(spark, root, "tickets", "customers", "agents")
-    return PV.redact_tickets(C.canonical_rows(t), c, a).select("ticket_id", "customer_message", "agent_notes")
+    texts = written(C.canonical_rows(t).select("ticket_id", "customer_id", *PV.FREE_TEXT_COLUMNS), "canonical-texts")
+    return PV.redact_tickets(texts, c, a).select("ticket_id", *PV.FREE_TEXT_COLUMNS)
 
 
 def write_public_export(spark: SparkSession, root: str, out_dir: str, labels: DataFrame = None) -> dict:

@@ -296,11 +296,16 @@ def team_agents(spark: SparkSession, root: str, team: str = "logistics") -> Data
 
 
 def board_kpis(spark: SparkSession, root: str) -> DataFrame:
-    """One row of headline figures for the audit board."""
+    """One row of headline figures for the audit board.
+
+    The export is read and ranked once; all figures come from the few columns written then.
+    """
     from refundlens.plans import reports as RP
     t, a = _t(spark, root, "tickets", "agents")
-    canon = C.canonical_rows(t)
-    raw = C.typed_tickets(t).agg(P.zero_money(F.sum("amount_raw")).alias("raw_total"))
+    ranked = written(C.ranked_tickets(t).select("ticket_id", "copy_rank", "agent_id", "created_date", "quarter", "amount_raw",
+                                                "amount_norm", "has_refund", "is_attended"), "ranked-amounts")
+    canon = ranked.where("copy_rank = 1")
+    raw = ranked.agg(P.zero_money(F.sum("amount_raw")).alias("raw_total"))
     tot = canon.where("has_refund").agg(P.zero_money(F.sum("amount_norm")).alias("canonical_total"),
                                         F.count(F.lit(1)).alias("canonical_refunds"))
     q = RP.quarterly_refunds(canon).where(F.col("quarter") != "unknown")

@@ -12,6 +12,8 @@ from refundlens.functions import parsing as P
 from refundlens.operators.dedupe import rank_copies
 from refundlens.operators.sizing import join_dimension
 from refundlens.plans import canonical as C
+from refundlens.plans.privacy import FREE_TEXT_COLUMNS
+from refundlens.session import written
 
 
 def _ranked_amounts(tickets: DataFrame) -> DataFrame:
@@ -123,15 +125,19 @@ def _bridge_items() -> list:
             _item("canonical_value", F.col("canonical_refund_rows"), F.col("canonical_value"))]
 
 
-def total_waterfall(tickets: DataFrame) -> DataFrame:
-    """Five signed steps from the raw export total to the canonical total."""
-    total = _bridge_columns(_ranked_amounts(tickets).agg(*_bridge_measures()))
+def _waterfall_steps(total: DataFrame) -> DataFrame:
+    """The one row of whole-period bridge columns as five numbered steps."""
     raw, duplicates, scaling, canonical = _bridge_items()
     kept = _item("kept_raw_value", F.col("canonical_refund_rows"), P.zero_money("_kept_raw_value"))
     return (total.select(F.posexplode(F.array(raw, duplicates, kept, scaling, canonical)).alias("step", "row"))
             .select((F.col("step") + 1).alias("step"), "row.*"))
 
 
+def total_waterfall(tickets: DataFrame) -> DataFrame:
+    """Five signed steps from the raw export total to the canonical total."""
+    return _waterfall_steps(_bridge_columns(_ranked_amounts(tickets).agg(*_bridge_measures())))
+
+
 LEDGER_NOTES = {
     "A_total_bridge": "Whole period; duplicates removed first, then legacy paise scaled",
     "B_quarterly_bridge": "Quarter of each row's own created_at",
@@ -144,37 +150,35 @@ LEDGER_NOTES = {
 
 
 def reconciliation_ledger(tickets: DataFrame) -> DataFrame:
-    """Long ledger: waterfall (A), quarterly bridge (B) and canonical breakdowns (C-G)."""
-    a = (total_waterfall(tickets)
-         .select(F.lit("A_total_bridge").alias("section"), F.lit("all").alias("period"), "item",
-                 "refund_count", "refund_value"))
-    qb = quarterly_bridge(tickets)
-    b = qb.select(
-        F.lit("B_quarterly_bridge").alias("section"), F.col("quarter").alias("period"),
-        F.inline(F.array(*_bridge_items())))
-    canon = C.canonical_rows(tickets)
-    refund = F.col("has_refund")
-    sets = canon.groupingSets(
-        [["source_system"], ["month"], ["quarter"], ["refund_reason_code"], ["agent_id"]],
-        "source_system", "month", "quarter", "refund_reason_code", "agent_id",
-    ).agg(F.count(F.when(refund, 1)).alias("refund_count"),
-          P.zero_money(F.sum(F.when(refund, F.col("amount_norm")))).alias("refund_value"),
-          F.grouping_id().alias("_gid"))
+    """Long ledger: waterfall (A), quarterly bridge (B) and canonical breakdowns (C-G).
+
+    The export is ranked and summed once, for every grouping together; the sums are
+    written, and all sections are read from them.
+    """
+    keys = ["source_system", "month", "quarter", "refund_reason_code", "agent_id"]
+    groups = written(
+        _ranked_amounts(tickets).groupingSets([[k] for k in keys], *keys)
+        .agg(*_bridge_measures(), F.count(F.when(F.col("copy_rank") == 1, 1)).alias("kept_rows"), F.grouping_id().alias("_gid")),
+        "ledger-sums")
     # grouping_id bits, most significant first: source, month, quarter, reason, agent.
-    section = (F.when(F.col("_gid") == 15, F.lit("C_source_system_canonical"))
-               .when(F.col("_gid") == 23, F.lit("D_monthly_canonical"))
-               .when(F.col("_gid") == 27, F.lit("E_quarterly_canonical"))
-               .when(F.col("_gid") == 29, F.lit("F_reason_canonical"))
-               .otherwise(F.lit("G_agent_canonical")))
-    item = (F.when(F.col("_gid") == 15, F.col("source_system"))
-            .when(F.col("_gid").isin(23, 27), F.lit("all reasons"))
-            .when(F.col("_gid") == 29, F.col("refund_reason_code"))
-            .otherwise(F.col("agent_id")))
-    period = (F.when(F.col("_gid") == 23, F.col("month"))
-              .when(F.col("_gid") == 27, F.col("quarter")).otherwise(F.lit("all")))
-    cg = (sets.withColumns({"section": section, "item": item, "period": period})
-          .where(~(F.col("_gid").isin(29, 30)) | ((F.col("refund_count") > 0) & F.col("item").isNotNull()))
-          .select("section", "period", "item", "refund_count", "refund_value"))
+    source, month, quarter, reason, agent = (F.col("_gid") == gid for gid in (15, 23, 27, 29, 30))
+    measures = [c for c in groups.columns if c not in [*keys, "kept_rows", "_gid"]]
+    whole = groups.where(quarter).agg(*[F.sum(m).alias(m) for m in measures]).fillna(0)
+    a = (_waterfall_steps(_bridge_columns(whole))
+         .select(F.lit("A_total_bridge").alias("section"), F.lit("all").alias("period"), "item", "refund_count", "refund_value"))
+    b = _bridge_columns(groups.where(quarter)).select(
+        F.lit("B_quarterly_bridge").alias("section"), F.col("quarter").alias("period"), F.inline(F.array(*_bridge_items())))
+    breakdowns = [(source, "C_source_system_canonical", F.lit("all"), F.col("source_system")),
+                  (month, "D_monthly_canonical", F.col("month"), F.lit("all reasons")),
+                  (quarter, "E_quarterly_canonical", F.col("quarter"), F.lit("all reasons")),
+                  (reason, "F_reason_canonical", F.lit("all"), F.col("refund_reason_code")),
+                  (agent, "G_agent_canonical", F.lit("all"), F.col("agent_id"))]
+    row = F.coalesce(*[F.when(grouped, F.struct(F.lit(section).alias("section"), period.alias("period"), item.alias("item")))
+                       for grouped, section, period, item in breakdowns])
+    cg = (groups.where("kept_rows > 0")
+          .select(row.alias("row"), "_gid", F.col("canonical_refund_rows").alias("refund_count"), P.zero_money("_canonical_value").alias("refund_value"))
+          .select("row.*", "_gid", "refund_count", "refund_value")
+          .where(~(reason | agent) | ((F.col("refund_count") > 0) & F.col("item").isNotNull())).drop("_gid"))
     notes = F.create_map(*[x for k, v in LEDGER_NOTES.items() for x in (F.lit(k), F.lit(v))])
     return (a.unionByName(b).unionByName(cg)
             .withColumn("refund_count", F.col("refund_count").cast("long"))
@@ -228,13 +232,15 @@ def duplicate_field_diff(tickets: DataFrame) -> DataFrame:
 
     The kept copy's fields reach every copy of its ticket id as one struct,
     taken by a single window function in the same exchange that ranks the
-    copies: one shuffle, no self-join.
+    copies: one shuffle, no self-join.  Free text is compared by its SHA-256
+    digest, so the shuffle moves no text.
     """
     compared = [c for c in tickets.columns if c not in COPY_IDENTITY]
     w = Window.partitionBy("ticket_id").orderBy(*C.copy_order())
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     kept = F.struct(F.col("source_system").alias("_w_source_system"), *[F.col(c).alias(f"_w_{c}") for c in compared])
-    t = (tickets.select("ticket_id", "source_system", "export_seq", *compared)
+    digests = {c: F.sha2(c, 256) for c in FREE_TEXT_COLUMNS if c in compared}
+    t = (tickets.select("ticket_id", "source_system", "export_seq", *compared).withColumns(digests)
          .withColumn("_rank", F.row_number().over(w))
          .withColumn("_w", F.first(kept).over(whole))
          .where("_rank > 1")

@@ -1,6 +1,7 @@
 """Operators against brute-force versions on small rows built here, odd rows included."""
 import datetime as dt
 import itertools
+import re
 
 from pyspark.sql import functions as F
 
@@ -97,6 +98,25 @@ def test_redaction_order(spark):
                    "t3": ""}
 
 
+def test_agent_names_are_masked_as_if_each_were_tried(spark):
+    # Names and notes below are made up for the test.
+    names = ["Ravi Kumar", "Sunil Kumar", "Kumar", "O'Neil Das", "Agent Roy", "Zoë Lang", "Ann-Marie", "  ", None] + [f"Nila{k} Kumar" for k in range(40)]
+    notes = ["kumar met RAVI KUMAR", "O'Neil das; Neil", "agent Roy and zoë lang", "Ann Marie, ann-marie", "Nila7 kumar, nila7kumar", "nobody", None, "roy"]
+    agents = spark.createDataFrame([(n,) for n in names], "name string")
+    canon = spark.createDataFrame([(str(k), None, n) for k, n in enumerate(notes)], "ticket_id string, customer_id string, agent_notes string")
+    customers = spark.createDataFrame([], "customer_id string, name string")
+    tokens = {n.strip() for n in names if n and n.strip()}
+    tokens |= {part for n in tokens for part in n.split() if len(part) >= 3}
+    want = {}
+    for k, note in enumerate(notes):
+        text = note or ""
+        for token in sorted(tokens, key=lambda t: (-len(t), t)):
+            text = re.sub(rf"\b{re.escape(token)}\b", "[AGENT]", text, flags=re.I)
+        want[str(k)] = text
+    got = PV.redact_tickets(canon, customers, agents, columns=("agent_notes",)).collect()
+    assert {r.ticket_id: r.agent_notes for r in got} == want
+
+
 def test_zone_less_times_survive_a_daylight_saving_gap(spark):
     from refundlens.functions import parsing as P
     previous = spark.conf.get("spark.sql.session.timeZone")

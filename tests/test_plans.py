@@ -47,7 +47,8 @@ def test_dedupe_limits_before_the_shuffle(spark, sf001):
     assert "WindowGroupLimit" in plan
 
 
-@pytest.mark.parametrize("query", [jobs.exception_register, jobs.business_case, jobs.exception_register_by_order, audit_jobs.stratified_sample])
+@pytest.mark.parametrize("query", [jobs.exception_register, jobs.business_case, jobs.exception_register_by_order, audit_jobs.stratified_sample,
+                                   jobs.reconciliation_ledger, jobs.board_kpis, audit_jobs.redact_text])
 def test_reports_with_several_passes_do_not_reread_the_export(spark, sf001, query):
     plan = plan_text(query(spark, sf001))
     assert "tickets.parquet" not in plan and "shop_orders.parquet" not in plan
