@@ -238,6 +238,23 @@ import os"""
     assert got == {*enumerate(names), (len(names), "GPL-3.0-or-later")}
 
 
+def test_licence_passages_against_a_search_in_words(spark):
+    # Licence texts made up for the test; one begins like another, and one holds a third.
+    short, other = prose(301, 25), prose(302, 30)
+    texts = {"A": short, "A-long": short + prose(303, 40), "B": prose(304, 20) + other + ["end"], "C": other, "too short": prose(305, 19)}
+    known = spark.createDataFrame([(k, " ".join(w)) for k, w in texts.items()] + [("none", None)], "licence_id string, text string")
+    rng = np.random.default_rng(306)
+    docs = [sum([prose(int(rng.integers(1 << 30)), int(rng.integers(0, 60))) + texts[k] for k in rng.choice(list(texts), 4)], ["the"]) for _ in range(60)]
+    docs += [short[:24], short + short, texts["B"][1:], []]
+
+    def times(doc):
+        at = {(i, i + len(w), k) for k, w in texts.items() if len(w) >= licences.LONG for i in range(len(doc)) if doc[i:i + len(w)] == w}
+        return collections.Counter(k for i, j, k in at if not any(a <= i and j <= b and (a, b) != (i, j) for a, b, _ in at))
+
+    rows = licences.find_licences(table(spark, [", ".join(d).upper() for d in docs]), known).filter("unit = 'passage'").collect()
+    assert {(r.doc_id, r.licence_id): r.times for r in rows} == {(i, k): n for i, d in enumerate(docs) for k, n in times(d).items()}
+
+
 def test_audit_locates_changed_lost_and_added_records(spark):
     # Records made up for the test; the second replica is damaged on purpose.
     rows = [(f"f{k % 3}", k * 400_000, bytes([k]) * 50) for k in range(90)]
@@ -257,6 +274,26 @@ def test_archive_records_are_split_at_their_lengths():
     assert [r[1:] for r in fixity.warc_records("a", packed * 2)] == [(0, packed), (len(packed), packed)]
 
 
+def test_audit_of_archive_files(spark, tmp_path):
+    # Archives made up for the test; one record of the second copy is damaged on purpose.
+    import gzip
+
+    def record(k):
+        return b"WARC/1.1\r\nContent-Length: 7\r\n\r\npage %02d\r\n\r\n" % k
+
+    sides = []
+    for side, hurt in (("one", None), ("two", 11)):
+        folder = tmp_path / side
+        folder.mkdir()
+        plain = [record(k).replace(b"page", b"pagf") if k == hurt else record(k) for k in range(20)]
+        (folder / "a.warc").write_bytes(b"".join(plain))
+        (folder / "b.warc.gz").write_bytes(b"".join(gzip.compress(record(k), mtime=0) for k in range(20)))
+        (folder / "empty.warc").write_bytes(b"")
+        sides.append(fixity.read_warc(spark, folder.as_uri()))
+    assert sides[0].count() == 40
+    assert [tuple(r) for r in fixity.audit_replicas(*sides).collect()] == [("a.warc", 11 * len(record(0)), len(record(0)), len(record(0)), "changed")]
+
+
 def auc(score, label):
     order = np.argsort(np.argsort(score)) + 1
     ones = label == 1
