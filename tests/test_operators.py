@@ -145,6 +145,17 @@ def test_dimension_join_shuffle_path_equals_broadcast_path(spark):
     assert broadcast == shuffled == {"t1": ("a", 1), "t2": (None, None), "t3": ("b", 2), "t4": ("zz", None)}
 
 
+def test_a_dimension_of_many_customers_is_not_broadcast_by_force(spark, capsys):
+    from refundlens.operators.sizing import join_dimension
+    fact = spark.createDataFrame([("t1", "7")], "ticket_id string, k string")
+
+    def plan(rows):
+        join_dimension(fact, spark.range(rows).select(F.col("id").cast("string").alias("k"), "id"), "k", spread="ticket_id").explain("extended")
+        return capsys.readouterr().out
+
+    assert "strategy=broadcast" in plan(1_000) and "strategy=broadcast" not in plan(400_000)
+
+
 def test_a_batch_in_two_halves_and_delivered_again_gives_the_one_shot_table(spark, sf001):
     import tempfile
 
