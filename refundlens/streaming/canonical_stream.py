@@ -2,30 +2,26 @@
 
 Copies of a ticket can arrive in any order and in different micro-batches; a
 later copy may beat the current winner (a helpdesk copy arriving after its
-legacy twin) or lose to it (a late re-export).  ``applyInPandasWithState``
-keeps the current winner per ticket id in the state store (checkpointed,
-partitioned by key across executors) and emits *changes*: a retraction of the
-old winner's contribution and an insertion of the new one.
+legacy twin) or lose to it (a late re-export).  A streaming aggregation keeps
+the few facts of each ticket's copies in the state store (checkpointed,
+partitioned by key across executors).  From these, each micro-batch gives the
+*changes*: a retraction of the old winner's contribution and an insertion of
+the new one.
 
 Downstream sinks apply those changes idempotently in ``foreachBatch``: each
 micro-batch writes a new version folder named by its batch id, derived from
 the previous version, so a batch replayed after a restart overwrites its own
 output and nothing is counted twice.
 """
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from refundlens.functions import parsing as P
 from refundlens.functions import text as TX
 from refundlens.sources.tables import read_if_present
 
-CHANGE_SCHEMA = ("ticket_id string, sign int, quarter string, refund int, amount string, "
-                 "source_system string, export_seq long, alert int")
-STATE_SCHEMA = ("priority int, export_seq long, quarter string, refund int, amount string, "
-                "source_system string, alert int")
-
+# The facts of a copy that decide which one wins come first, as copies are compared field by field.
+COPY_FIELDS = ("priority", "export_seq", "arrived", "quarter", "refund", "amount", "source_system", "alert")
 
 
 def copy_facts(raw: DataFrame) -> DataFrame:
@@ -42,33 +38,20 @@ def copy_facts(raw: DataFrame) -> DataFrame:
         F.coalesce(alert, F.lit(False)).cast("int").alias("alert"))
 
 
-def _track_winner(key, batches, state):
-    best = state.get if state.exists else None
-    old = best
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        top = pdf.sort_values(["priority", "export_seq"], kind="stable").iloc[0]
-        cand = (int(top["priority"]), int(top["export_seq"]), top["quarter"], int(top["refund"]),
-                None if pd.isna(top["amount"]) else top["amount"], top["source_system"], int(top["alert"]))
-        if best is None or (cand[0], cand[1]) < (best[0], best[1]):
-            best = cand
-    if best is None or best == old:
-        return
-    state.update(best)
-    out = []
-    if old is not None:
-        out.append((key[0], -1, old[2], old[3], old[4], old[5], old[1], old[6]))
-    out.append((key[0], 1, best[2], best[3], best[4], best[5], best[1], best[6]))
-    yield pd.DataFrame(out, columns=["ticket_id", "sign", "quarter", "refund", "amount",
-                                     "source_system", "export_seq", "alert"])
-
-
 def winner_changes(stream: DataFrame) -> DataFrame:
-    """Streaming DataFrame of (retract, insert) changes of the winning copy per ticket id."""
-    facts = copy_facts(stream)
-    return facts.groupBy("ticket_id").applyInPandasWithState(
-        _track_winner, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    """Streaming DataFrame of (retract, insert) changes of the winning copy per ticket id.
+
+    ``arrived`` is the time of the micro-batch, the same for all its rows.  A ticket is
+    only looked at when copies arrive, so its latest ``arrived`` marks the new ones.
+    """
+    copies = (copy_facts(stream).withColumn("arrived", F.current_timestamp())
+              .groupBy("ticket_id").agg(F.collect_set(F.struct(*COPY_FIELDS)).alias("copies"))
+              .withColumn("now", F.array_max("copies.arrived")))
+    won = copies.select("ticket_id", "now", F.array_min("copies").alias("new"),
+                        F.array_min(F.filter("copies", lambda c: c.arrived < F.col("now"))).alias("old"))
+    both = F.array(F.struct(F.lit(-1).alias("sign"), F.col("old").alias("copy")), F.struct(F.lit(1).alias("sign"), F.col("new").alias("copy")))
+    return (won.where("new.arrived = now").select("ticket_id", F.explode(both).alias("change")).where("change.copy IS NOT NULL")
+            .select("ticket_id", "change.sign", "change.copy.*").drop("priority", "arrived"))
 
 
 TOTAL_TYPE = "decimal(24,4)"
@@ -155,7 +138,7 @@ def run_canonical_stream(spark: SparkSession, source_dir: str, schema, work_dir:
         finally:
             batch.unpersist()
 
-    q = (changes.writeStream.foreachBatch(sink).option("checkpointLocation", f"{work}/checkpoint")
+    q = (changes.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", f"{work}/checkpoint")
          .trigger(availableNow=True).start())
     q.awaitTermination()
     return {"totals": f"{work}/totals", "alerts": f"{work}/alerts"}

@@ -45,6 +45,13 @@ def test_a_waiting_ticket_is_reported_and_withdrawn(spark, tmp_path):
     assert got == [{}, {"a": None, "b": None, "c": 90}, {"b": 61, "c": 90}]
 
 
+def test_the_winning_copies_are_followed_without_python_per_ticket(spark, data_dir, capsys):
+    tickets = load_table(spark, f"{data_dir}/odd", "tickets")
+    canonical_stream.winner_changes(spark.readStream.schema(tickets.schema).parquet(f"{data_dir}/odd/tickets.parquet")).explain()
+    plan = capsys.readouterr().out
+    assert "StateStoreSave" in plan and "Pandas" not in plan
+
+
 def test_fractions_of_a_paisa_are_kept(spark, data_dir, tmp_path):
     template = load_table(spark, f"{data_dir}/sf0.001", "tickets").limit(1).drop("ticket_id", "export_seq")
     rows = template.withColumns({"source_system": F.lit("legacy_fd"), "refund_amount_inr": F.lit("1234.56"), "replacement_issued": F.lit("Y"),
