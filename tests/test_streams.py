@@ -52,6 +52,21 @@ def test_the_winning_copies_are_followed_without_python_per_ticket(spark, data_d
     assert "StateStoreSave" in plan and "Pandas" not in plan
 
 
+def test_an_alert_of_a_copy_that_loses_later_is_withdrawn_or_corrected(spark, data_dir, tmp_path):
+    """Exports made up for the test: each ticket's legacy copy comes first, then a helpdesk copy that beats it."""
+    template = load_table(spark, f"{data_dir}/sf0.001", "tickets").limit(1).drop("ticket_id", "export_seq", "source_system", "replacement_issued")
+    template = template.withColumns({"refund_amount_inr": F.lit("100"), "agent_notes": F.lit("ok"), "created_at": F.lit("2025-01-05 10:00")})
+    got = []
+    for k, rows in enumerate([[("a", "legacy_fd", "Y"), ("b", "legacy_fd", "Y"), ("c", "helpdesk", "Y")],
+                              [("a", "helpdesk", "N"), ("b", "helpdesk", "Y"), ("c", "legacy_fd", "N")]]):
+        copies = spark.createDataFrame([(*r, k) for r in rows], "ticket_id string, source_system string, replacement_issued string, export_seq long")
+        table = template.crossJoin(copies)
+        table.coalesce(1).write.parquet(f"{tmp_path}/source/{k}")
+        paths = canonical_stream.run_canonical_stream(spark, f"{tmp_path}/source/*", table.schema, f"{tmp_path}/work")
+        got.append({r.ticket_id: str(r.amount) for r in canonical_stream.current_alerts(spark, paths["alerts"]).collect()})
+    assert got == [{"a": "1.0000", "b": "1.0000", "c": "100.0000"}, {"b": "100.0000", "c": "100.0000"}]
+
+
 def test_fractions_of_a_paisa_are_kept(spark, data_dir, tmp_path):
     template = load_table(spark, f"{data_dir}/sf0.001", "tickets").limit(1).drop("ticket_id", "export_seq")
     rows = template.withColumns({"source_system": F.lit("legacy_fd"), "refund_amount_inr": F.lit("1234.56"), "replacement_issued": F.lit("Y"),
