@@ -67,6 +67,14 @@ def test_an_alert_of_a_copy_that_loses_later_is_withdrawn_or_corrected(spark, da
     assert got == [{"a": "1.0000", "b": "1.0000", "c": "100.0000"}, {"b": "100.0000", "c": "100.0000"}]
 
 
+def test_response_times_are_followed_without_python_per_ticket(spark, data_dir, capsys):
+    tickets = load_table(spark, f"{data_dir}/odd", "tickets")
+    stream = spark.readStream.schema(tickets.schema).parquet(f"{data_dir}/odd/tickets.parquet")
+    response_alerts.first_responses(response_alerts.response_facts(stream)).explain()
+    plan = capsys.readouterr().out
+    assert "StateStoreSave" in plan and "Pandas" not in plan
+
+
 def test_fractions_of_a_paisa_are_kept(spark, data_dir, tmp_path):
     template = load_table(spark, f"{data_dir}/sf0.001", "tickets").limit(1).drop("ticket_id", "export_seq")
     rows = template.withColumns({"source_system": F.lit("legacy_fd"), "refund_amount_inr": F.lit("1234.56"), "replacement_issued": F.lit("Y"),
