@@ -3,91 +3,78 @@
 Export files arrive as a file stream; each micro-batch is merged in
 ``foreachBatch``:
 
-* the store is split into ranges of neighbouring ticket ids (the id without its
-  last few characters).  New exports mostly carry new ids, so a micro-batch
-  touches few ranges; only those are read, merged and rewritten;
-* a row is skipped only if that very row (export batch and sequence number) is
-  already stored, as a winner or as a dropped copy.  An export batch may
-  therefore span any number of micro-batches, and may arrive twice;
-* within a touched range the stored winners and the new rows are ranked
-  together per ticket id (helpdesk first, then the lowest export sequence) -
-  the same rule as the one-shot build, so the end state equals a full rebuild
-  whatever the arrival order;
-* the merged ranges are written as version ``v = micro-batch id`` with dynamic
-  partition overwrite, losers go to the dropped-copies audit table and batch
-  names to the ledger, each under the same version.
-
-Every write of micro-batch ``n`` reads only versions below ``n``, so a replay
-after a crash rewrites the same partitions, and a restart skips committed
-micro-batches through the streaming checkpoint.  Readers take, per range, the
-newest version.
+* the rows are written once, as they came, under version ``v = micro-batch id``.
+  No stored row is written again, however many ticket ids a later micro-batch touches;
+* the new rows and the stored rows of the same ticket ids are ranked by their keys
+  alone (helpdesk first, then the lowest export sequence) - the same rule as the
+  one-shot build, so the end state equals a full rebuild whatever the arrival order;
+* rows that lose, new ones and former winners, are listed in an audit table.  A row
+  is a mere repeat if that very row (export batch and sequence number) came in an
+  earlier micro-batch.  An export batch may therefore span any number of
+  micro-batches, and may arrive twice;
+* the names of the export batches go to the ledger last.
+
+Every write of micro-batch ``n`` reads only versions up to ``n``, so a replay
+after a crash rewrites the same folders, and a restart skips committed
+micro-batches through the streaming checkpoint.  Readers take the versions that
+the ledger lists; the canonical table is every stored row that has not lost.
 """
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from refundlens.plans import canonical as C
 from refundlens.sources.tables import read_if_present
 
 ROW_KEY = ["ticket_id", "export_batch", "export_seq"]
+LOST_SCHEMA = "v long, row long, repeated boolean, since long"
 
 
-def id_bucket(digits: int = 6) -> Column:
-    """Bucket of neighbouring ticket ids: the id without its last ``digits`` characters.
+def merge_batch(rows: DataFrame, batch_id: int, store_dir: str, schema: str) -> None:
+    """Merge one micro-batch of raw export rows into the versioned store."""
+    spark, base = rows.sparkSession, store_dir.rstrip("/")
+    rows.withColumn("row", F.monotonically_increasing_id()).write.mode("overwrite").parquet(f"{base}/rows/v={batch_id}")
+    keys = _rows(spark, base, schema, batch_id).select(*ROW_KEY, "source_system", "v", "row")
+    new = keys.where(F.col("v") == batch_id)
+    past = keys.where(F.col("v") < batch_id).join(new.select("ticket_id").distinct(), "ticket_id", "left_semi")
+    _lost(past.unionByName(new), batch_id).write.mode("overwrite").parquet(f"{base}/lost/since={batch_id}")
+    new.select("export_batch").distinct().write.mode("overwrite").parquet(f"{base}/ledger/v={batch_id}")
 
-    Prefixed so that a short id never gives an empty (null) folder name.
-    """
-    tid = F.col("ticket_id")
-    return F.concat(F.lit("b"), F.substring(tid, 1, F.greatest(F.length(tid) - digits, F.lit(0))))
 
+def _lost(keys: DataFrame, batch_id: int) -> DataFrame:
+    """The rows that lose with this version: new ones behind their ticket's winner, and winners until now."""
+    order = [*C.copy_order(), F.col("v"), F.col("row")]
+    is_new = F.col("v") == batch_id
+    ranked = keys.withColumns({
+        "place": F.row_number().over(Window.partitionBy("ticket_id").orderBy(*order)),
+        "place_among_peers": F.row_number().over(Window.partitionBy("ticket_id", is_new).orderBy(*order)),
+        "first_v": F.min("v").over(Window.partitionBy(*ROW_KEY)),
+    })
+    return (ranked.where((F.col("place") > 1) & (is_new | (F.col("place_among_peers") == 1)))
+            .select("v", "row", (F.col("first_v") < F.col("v")).alias("repeated")))
 
-def _newest(df: DataFrame, below: int = None) -> DataFrame:
-    """Rows of the newest version of each bucket (versions below ``below`` when given)."""
-    if below is not None:
-        df = df.where(F.col("v") < below)
-    newest = df.groupBy("bucket").agg(F.max("v").alias("v"))
-    return df.join(newest, ["bucket", "v"], "left_semi")
 
+def _rows(spark: SparkSession, base: str, schema: str, last: int) -> DataFrame:
+    """Every row as it came, up to version ``last``."""
+    return read_if_present(spark, f"{base}/rows", schema + ", row long, v long").where(F.col("v") <= last)
 
-def merge_batch(rows: DataFrame, batch_id: int, store_dir: str, schema: str, digits: int = 6) -> None:
-    """Merge one micro-batch of raw export rows into the bucketed, versioned store."""
-    spark = rows.sparkSession
+
+def _committed(spark: SparkSession, store_dir: str, schema: str):
+    """The stored rows and the list of those that lost, up to the ledger's last version."""
     base = store_dir.rstrip("/")
-    store_schema = schema + ", bucket string, v long"
-    new = rows.withColumn("bucket", id_bucket(digits)).persist()
-    try:
-        # A range holds a million ids, so the list of touched ranges stays short; as literals it prunes folders.
-        touched = [r.bucket for r in new.select("bucket").distinct().collect()]
-        if not touched:
-            return
-        in_touched = F.col("bucket").isin(touched)
-        current = _newest(read_if_present(spark, f"{base}/store", store_schema).where(in_touched), below=batch_id).drop("v")
-        dropped = read_if_present(spark, f"{base}/dropped", store_schema).where(in_touched & (F.col("v") < batch_id))
-        stored = current.select(*ROW_KEY).unionByName(dropped.select(*ROW_KEY)).distinct()
-        cols = current.columns
-        ranked = C.ranked_tickets(current.unionByName(new.join(stored, ROW_KEY, "left_anti").select(*cols)))
-        _write_ranges(ranked.where("copy_rank = 1").select(*cols), batch_id, f"{base}/store")
-        _write_ranges(ranked.where("copy_rank > 1").select(*cols), batch_id, f"{base}/dropped")
-        new.select("export_batch").distinct().write.mode("overwrite").parquet(f"{base}/ledger/v={batch_id}")
-    finally:
-        new.unpersist()
-
-
-def _write_ranges(rows: DataFrame, version: int, path: str, files_per_range: int = 8) -> None:
-    """Write rows under their range and version; a range's rows meet in a few tasks, so it gets few files."""
-    (rows.withColumn("v", F.lit(version).cast("long"))
-     .repartition("bucket", F.pmod(F.xxhash64("ticket_id"), F.lit(files_per_range)))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket", "v").parquet(path))
+    last = read_if_present(spark, f"{base}/ledger", "export_batch string, v long").agg(F.coalesce(F.max("v"), F.lit(-1))).first()[0]
+    return _rows(spark, base, schema, last), read_if_present(spark, f"{base}/lost", LOST_SCHEMA).where(F.col("since") <= last)
 
 
 def stored_table(spark: SparkSession, store_dir: str, schema: str) -> DataFrame:
-    """The current canonical table: per bucket, its newest version."""
-    store = read_if_present(spark, f"{store_dir.rstrip('/')}/store", schema + ", bucket string, v long")
-    return _newest(store).drop("bucket", "v")
+    """The current canonical table: the rows that have not lost."""
+    rows, lost = _committed(spark, store_dir, schema)
+    return rows.join(lost, ["v", "row"], "left_anti").drop("v", "row")
 
 
 def dropped_table(spark: SparkSession, store_dir: str, schema: str) -> DataFrame:
     """Every copy that lost, once."""
-    return read_if_present(spark, f"{store_dir.rstrip('/')}/dropped", schema + ", bucket string, v long").drop("bucket", "v")
+    rows, lost = _committed(spark, store_dir, schema)
+    return rows.join(lost.where("NOT repeated"), ["v", "row"], "left_semi").drop("v", "row")
 
 
 def run_incremental_merge(spark: SparkSession, source_dir: str, schema, store_dir: str,

@@ -1,11 +1,12 @@
 """Streams over small exports that arrive in several orders, and restarts."""
 import datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from refundlens.sources.tables import load_table
-from refundlens.streaming import canonical_stream, response_alerts
+from refundlens.streaming import canonical_stream, incremental, response_alerts
 from tests.helpers import duckdb_rows, spark_rows
 
 
@@ -75,6 +76,15 @@ def test_response_times_are_followed_without_python_per_ticket(spark, data_dir,
     assert "StateStoreSave" in plan and "Pandas" not in plan
 
 
+def test_stored_rows_are_not_written_again_by_later_batches(spark, data_dir, tmp_path):
+    tickets = load_table(spark, f"{data_dir}/sf0.001", "tickets")
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in tickets.schema.fields)
+    for n in range(3):
+        incremental.merge_batch(tickets.where(F.col("export_seq") % 3 == n), n, f"{tmp_path}/store", schema)
+    files = [pq.ParquetFile(f) for f in tmp_path.rglob("*.parquet")]
+    assert sum(f.metadata.num_rows for f in files if "customer_message" in f.schema.names) == tickets.count()
+
+
 def test_fractions_of_a_paisa_are_kept(spark, data_dir, tmp_path):
     template = load_table(spark, f"{data_dir}/sf0.001", "tickets").limit(1).drop("ticket_id", "export_seq")
     rows = template.withColumns({"source_system": F.lit("legacy_fd"), "refund_amount_inr": F.lit("1234.56"), "replacement_issued": F.lit("Y"),
