@@ -21,7 +21,6 @@ from refundlens.plans import reports as RP
 from refundlens.plans import review as RV
 from refundlens.sources.tables import load_tables
 
-FILES_PER_QUARTER = 64
 INPUTS = ("tickets", "shop_orders", "products", "customers", "agents")
 
 
@@ -37,9 +36,8 @@ def write_canonical(tables: dict, out_dir: str, classifier=C.with_text_flags) ->
                           "customers": (tables["customers"], "customer_id")})
     canon = C.build_canonical(t, tables["shop_orders"], tables["products"], tables["customers"], tables["agents"])
     canon = canon.transform(classifier)
-    # Rows of a quarter meet in a few tasks; otherwise every task would write a file into every quarter.
-    (canon.repartition("quarter", F.pmod(F.xxhash64("ticket_id"), F.lit(FILES_PER_QUARTER)))
-     .write.mode("overwrite").partitionBy("quarter").parquet(f"{out_dir}/processed/canonical_tickets"))
+    # Every task writes a file into every quarter: that costs less than to shuffle all texts once more.
+    (canon.write.mode("overwrite").partitionBy("quarter").parquet(f"{out_dir}/processed/canonical_tickets"))
     C.dropped_copies(t).drop("copy_rank", "winner_source") \
         .write.mode("overwrite").parquet(f"{out_dir}/processed/dropped_copies")
     return t.sparkSession.read.parquet(f"{out_dir}/processed/canonical_tickets")

@@ -52,10 +52,14 @@ def typed_tickets(tickets: DataFrame) -> DataFrame:
 
 
 def ranked_tickets(tickets: DataFrame) -> DataFrame:
-    """Every raw row with ``copy_rank`` (1 = kept), ``copies``, ``in_reimport_pair``, ``winner_source``."""
-    return (rank_with_group_facts(typed_tickets(tickets), "ticket_id", copy_order(), "source_system")
-            .withColumnRenamed("distinct_groups_gt1", "in_reimport_pair")
-            .withColumnRenamed("winner_group", "winner_source"))
+    """Every raw row with ``copy_rank`` (1 = kept), ``copies``, ``in_reimport_pair``, ``winner_source``.
+
+    The rows are shuffled as they came; their fields are typed afterwards.
+    """
+    ranked = (rank_with_group_facts(tickets, "ticket_id", copy_order(), "source_system")
+              .withColumnRenamed("distinct_groups_gt1", "in_reimport_pair")
+              .withColumnRenamed("winner_group", "winner_source"))
+    return typed_tickets(ranked)
 
 
 def canonical_rows(tickets: DataFrame) -> DataFrame:
