@@ -34,12 +34,17 @@ def write_canonical(tables: dict, out_dir: str, classifier=C.with_text_flags) ->
     Q.assert_unique_keys({"shop_orders": (tables["shop_orders"], "order_id"),
                           "products": (tables["products"], "sku"),
                           "customers": (tables["customers"], "customer_id")})
-    canon = C.build_canonical(t, tables["shop_orders"], tables["products"], tables["customers"], tables["agents"])
-    canon = canon.transform(classifier)
-    # Every task writes a file into every quarter: that costs less than to shuffle all texts once more.
-    (canon.write.mode("overwrite").partitionBy("quarter").parquet(f"{out_dir}/processed/canonical_tickets"))
-    C.dropped_copies(t).drop("copy_rank", "winner_source") \
-        .write.mode("overwrite").parquet(f"{out_dir}/processed/dropped_copies")
+    # Both tables come from one ranking, so the texts are shuffled once.
+    ranked = C.ranked_tickets(t).persist()
+    try:
+        canon = C.build_canonical(t, tables["shop_orders"], tables["products"], tables["customers"], tables["agents"], ranked)
+        # Every task writes a file into every quarter: that costs less than to shuffle all texts once more.
+        (canon.transform(classifier).write.mode("overwrite").partitionBy("quarter")
+         .parquet(f"{out_dir}/processed/canonical_tickets"))
+        (C.dropped_copies(t, ranked).drop("copy_rank", "winner_source")
+         .write.mode("overwrite").parquet(f"{out_dir}/processed/dropped_copies"))
+    finally:
+        ranked.unpersist()
     return t.sparkSession.read.parquet(f"{out_dir}/processed/canonical_tickets")
 
 

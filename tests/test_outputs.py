@@ -4,9 +4,10 @@ import tempfile
 from pyspark.sql import functions as F
 
 from refundlens import audit_jobs, jobs
+from refundlens.plans import audit
 from refundlens.plans import canonical as C
 from refundlens.plans import controls, privacy, review
-from refundlens.sources.tables import load_table
+from refundlens.sources.tables import load_table, load_tables
 
 
 def test_published_tables_read_back_with_their_row_counts(spark, sf001):
@@ -42,6 +43,15 @@ def test_whole_run_writes_private_names_and_public_pseudonyms(spark, sf001):
         assert ids and not ids & agents
 
 
+def test_both_tables_of_tickets_come_from_one_ranking(spark, sf001, tmp_path, monkeypatch):
+    calls, rank = [], C.ranked_tickets
+    monkeypatch.setattr(C, "ranked_tickets", lambda tickets: calls.append(tickets) or rank(tickets))
+    tables = load_tables(spark, sf001, audit.INPUTS)
+    kept = audit.write_canonical(tables, str(tmp_path))
+    dropped = spark.read.parquet(f"{tmp_path}/processed/dropped_copies")
+    assert len(calls) == 1 and kept.count() + dropped.count() == tables["tickets"].count()
+
+
 def test_agent_totals_foot_to_the_monthly_figures(spark, sf001):
     totals = jobs.agent_totals(spark, sf001).agg(F.sum("refund_count"), F.sum("attended"), F.sum("refund_attended")).first()
     monthly = jobs.agent_monthly(spark, sf001).agg(F.sum("refund_count"), F.sum("resolved_ticket_count")).first()
