@@ -63,8 +63,8 @@ def ranked_tickets(tickets: DataFrame) -> DataFrame:
 
 
 def canonical_rows(tickets: DataFrame) -> DataFrame:
-    """One typed row per ticket id (the winner), without joins."""
-    return keep_first(typed_tickets(tickets), "ticket_id", copy_order())
+    """One row per ticket id (the winner), without joins; only winners are typed."""
+    return typed_tickets(keep_first(tickets, "ticket_id", copy_order()))
 
 
 def canonical_refunds(tickets: DataFrame) -> DataFrame:

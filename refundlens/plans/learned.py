@@ -42,7 +42,7 @@ def training_labels(decisions: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def refund_features(refunds: DataFrame) -> DataFrame:
-    """Model inputs per canonical refund with its resolved order."""
+    """Model inputs per canonical refund with its resolved order, and what else the exception register needs of its texts."""
     topic, _ = TX.topic_parts("agent_notes", "customer_message")
 
     def filled(c):
@@ -52,6 +52,7 @@ def refund_features(refunds: DataFrame) -> DataFrame:
         "ticket_id", filled("replacement_issued").alias("replacement_flag"),
         TX.replacement_signal("agent_notes").alias("replacement_signal"), topic.alias("topic"),
         filled("refund_reason_code").alias("reason_code"), "order_join",
+        TX.mentions_replacement("customer_message").alias("customer_message_mentions_replacement"),
         F.concat_ws(" ", TX.normalise("agent_notes"), TX.normalise("customer_message")).alias("text"))
 
 

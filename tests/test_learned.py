@@ -17,3 +17,14 @@ def test_holdout_agreement(spark, sf001, tmp_path):
     assert spark.read.json(str(tmp_path / "out/holdout_agreement")).select(*row.asDict()).first() == row
     held_out = learned.held_out(decisions, labels)
     assert learned.training_labels(decisions, labels).join(held_out, "ticket_id", "left_semi").count() == 0
+
+
+def test_the_rules_read_the_texts_once(spark, data_dir, tmp_path, monkeypatch, capsys):
+    """The model is left out: what it would be given comes from a written table, without a search in texts."""
+    def without_model(features, training):
+        features.explain()
+        return features.select("ticket_id", F.lit("likely").alias("predicted_class"), F.lit(0.5).alias("score"))
+    monkeypatch.setattr(learned, "train_and_score", without_model)
+    audit_jobs.learned_exception_classifier(spark, f"{data_dir}/sf0.001", str(tmp_path / "out"))
+    plan = capsys.readouterr().out
+    assert "refund-features" in plan and "RLIKE" not in plan and "Join" not in plan
