@@ -12,6 +12,10 @@ Downstream sinks apply those changes idempotently in ``foreachBatch``: each
 micro-batch writes a new version folder named by its batch id, derived from
 the previous version, so a batch replayed after a restart overwrites its own
 output and nothing is counted twice.
+
+Alerts concern few tickets, so they need no state for every ticket: each micro-batch
+stores the narrow facts of its copies, and only tickets with an alert copy among them
+are ranked against the copies stored before.
 """
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,21 +25,20 @@ from refundlens.functions import text as TX
 from refundlens.sources.tables import read_if_present
 
 # The facts of a copy that decide which one wins come first, as copies are compared field by field.
-COPY_FIELDS = ("priority", "export_seq", "arrived", "quarter", "refund", "amount", "source_system", "alert")
+COPY_FIELDS = ("priority", "export_seq", "arrived", "quarter", "refund", "amount")
+# What a stream of exports must carry for them.
+EXPORT_COLUMNS = ("ticket_id", "source_system", "export_seq", "created_at", "refund_amount_inr", "replacement_issued", "agent_notes")
 
 
 def copy_facts(raw: DataFrame) -> DataFrame:
     """The per-copy facts the winner logic needs (narrow; no free text leaves this step)."""
     amount = P.rupees(P.plain_number("refund_amount_inr"))
-    alert = (amount.isNotNull() & (F.col("replacement_issued") == "Y")
-             & (TX.replacement_signal("agent_notes") != "declined_or_not_given"))
     return raw.select(
-        "ticket_id", "source_system", "export_seq",
+        "ticket_id", "export_seq",
         P.source_priority().cast("int").alias("priority"),
         P.quarter_of(P.minute_timestamp("created_at")).alias("quarter"),
         amount.isNotNull().cast("int").alias("refund"),
-        amount.cast("string").alias("amount"),
-        F.coalesce(alert, F.lit(False)).cast("int").alias("alert"))
+        amount.cast("string").alias("amount"))
 
 
 def winner_changes(stream: DataFrame) -> DataFrame:
@@ -93,52 +96,68 @@ def apply_totals(changes: DataFrame, batch_id: int, totals_dir: str) -> None:
 
 
 ALERT_LOG_SCHEMA = "ticket_id string, batch_id long, sign int, amount string, source_system string, alert int"
+ALERT_COPY_SCHEMA = "ticket_id string, priority int, export_seq long, alert struct<amount: string, source_system: string>, v long"
+
+
+def alert_facts(raw: DataFrame) -> DataFrame:
+    """Per copy its place among the ticket's copies, and the alert that it raises if it wins.
+
+    The note is read in a CASE branch: joined by AND, Spark would normalise it for every copy.
+    """
+    amount = P.rupees(P.plain_number("refund_amount_inr"))
+    both = F.when(amount.isNotNull() & (F.col("replacement_issued") == "Y"), TX.replacement_signal("agent_notes") != "declined_or_not_given")
+    return raw.select("ticket_id", P.source_priority().cast("int").alias("priority"), "export_seq",
+                      F.when(both, F.struct(amount.cast("string").alias("amount"), "source_system")).alias("alert"))
 
 
-def append_alerts(changes: DataFrame, batch_id: int, log_dir: str) -> None:
+def append_alerts(rows: DataFrame, batch_id: int, log_dir: str, copies_dir: str) -> None:
     """Append the micro-batch's alert insertions and withdrawals to the correction log.
 
-    The log is partitioned by batch id and a replayed batch overwrites its own
-    partition, so the log holds each change once.
+    Log and stored copies are partitioned by batch id.  A replayed batch overwrites its own
+    partitions and reads only earlier ones, so the log holds each change once.
     """
-    rows = (changes.where("alert = 1")
-            .select("ticket_id", F.lit(batch_id).cast("long").alias("batch_id"), "sign", "amount",
-                    "source_system", "alert"))
-    rows.write.mode("overwrite").parquet(f"{log_dir.rstrip('/')}/batch_id={batch_id}")
+    spark = rows.sparkSession
+    alert_facts(rows).write.mode("overwrite").parquet(f"{copies_dir}/v={batch_id}")
+    copies = spark.read.schema(ALERT_COPY_SCHEMA).parquet(copies_dir).where(F.col("v") <= batch_id)
+    touched = (copies.where(F.col("v") == batch_id).select("ticket_id")
+               .join(copies.where("alert IS NOT NULL").select("ticket_id").distinct(), "ticket_id", "left_semi").distinct())
+    won = (copies.join(touched, "ticket_id", "left_semi").groupBy("ticket_id")
+           .agg(F.min(F.struct("priority", "export_seq", "v", "alert")).alias("copy")).select("ticket_id", F.col("copy.alert").alias("new")))
+    said = standing(read_if_present(spark, log_dir, ALERT_LOG_SCHEMA).where(F.col("batch_id") < batch_id))
+    both = F.array(F.struct(F.lit(-1).alias("sign"), F.col("old").alias("alert")), F.struct(F.lit(1).alias("sign"), F.col("new").alias("alert")))
+    changes = (won.join(said.select("ticket_id", F.col("last").alias("old")), "ticket_id", "left").where("NOT old <=> new")
+               .select("ticket_id", F.explode(both).alias("change")).where("change.alert IS NOT NULL"))
+    (changes.select("ticket_id", F.lit(batch_id).cast("long").alias("batch_id"), "change.sign", "change.alert.*", F.lit(1).alias("alert"))
+     .write.mode("overwrite").parquet(f"{log_dir}/batch_id={batch_id}"))
+
+
+def standing(log: DataFrame) -> DataFrame:
+    """What the log says last (amount and source) about each ticket with more insertions than withdrawals."""
+    latest = log.groupBy("ticket_id").agg(
+        F.sum("sign").alias("net"), F.max_by(F.struct("amount", "source_system"), F.struct("batch_id", "sign")).alias("last"))
+    return latest.where("net > 0").drop("net")
 
 
 def current_alerts(spark: SparkSession, log_dir: str) -> DataFrame:
     """Alerts standing after all corrections: insertions minus withdrawals per ticket."""
-    log = spark.read.schema(ALERT_LOG_SCHEMA).parquet(log_dir)
-    latest = (log.groupBy("ticket_id")
-              .agg(F.sum("sign").alias("_net"),
-                   F.max_by(F.struct("amount", "source_system"),
-                            F.struct(F.col("batch_id"), F.col("sign"))).alias("_last")))
-    return (latest.where("_net > 0")
-            .select("ticket_id", F.col("_last.amount").cast(P.NORM_TYPE).alias("amount"),
-                    F.col("_last.source_system").alias("source_system")))
+    return standing(spark.read.schema(ALERT_LOG_SCHEMA).parquet(log_dir)).select(
+        "ticket_id", F.col("last.amount").cast(P.NORM_TYPE).alias("amount"), F.col("last.source_system").alias("source_system"))
 
 
 def run_canonical_stream(spark: SparkSession, source_dir: str, schema, work_dir: str,
                          files_per_trigger: int = 4, totals: bool = True, alerts: bool = True) -> dict:
     """Process every file in ``source_dir`` (available-now trigger) into the running
-    totals and the alert log under ``work_dir``; restartable from its checkpoint."""
+    totals and the alert log under ``work_dir``; each restarts from its own checkpoint."""
     work = work_dir.rstrip("/")
+
+    def run(rows: DataFrame, sink, checkpoint: str) -> None:
+        (rows.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", f"{work}/{checkpoint}")
+         .trigger(availableNow=True).start().awaitTermination())
+
     stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
               .parquet(source_dir))
-    changes = winner_changes(stream)
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            if totals:
-                apply_totals(batch, batch_id, f"{work}/totals")
-            if alerts:
-                append_alerts(batch, batch_id, f"{work}/alerts")
-        finally:
-            batch.unpersist()
-
-    q = (changes.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", f"{work}/checkpoint")
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
+    if totals:
+        run(winner_changes(stream), lambda batch, n: apply_totals(batch, n, f"{work}/totals"), "checkpoint")
+    if alerts:
+        run(stream, lambda batch, n: append_alerts(batch, n, f"{work}/alerts", f"{work}/alert-copies"), "alerts-checkpoint")
     return {"totals": f"{work}/totals", "alerts": f"{work}/alerts"}

@@ -5,6 +5,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from refundlens.functions import text
+from refundlens.plans import canonical
 from refundlens.sources.tables import load_table
 from refundlens.streaming import canonical_stream, incremental, response_alerts
 from tests.helpers import duckdb_rows, spark_rows
@@ -68,6 +70,17 @@ def test_an_alert_of_a_copy_that_loses_later_is_withdrawn_or_corrected(spark, da
     assert got == [{"a": "1.0000", "b": "1.0000", "c": "100.0000"}, {"b": "100.0000", "c": "100.0000"}]
 
 
+def test_alerts_keep_no_state_for_every_ticket(spark, data_dir, tmp_path):
+    tickets = load_table(spark, f"{data_dir}/odd", "tickets")
+    source = arrivals(tickets, f"{tmp_path}/source", 3, backwards=True)
+    paths = canonical_stream.run_canonical_stream(spark, f"{source}/*", tickets.schema, f"{tmp_path}/work", files_per_trigger=1, totals=False)
+    won = canonical.canonical_refunds(tickets).where(F.col("replacement_issued") == "Y")
+    won = won.where(text.replacement_signal("agent_notes") != "declined_or_not_given").select("ticket_id", "amount_norm", "source_system")
+    want = spark_rows(won)
+    assert spark_rows(canonical_stream.current_alerts(spark, paths["alerts"])) == want and len(want) > 10
+    assert not list(tmp_path.glob("work/*/state"))
+
+
 def test_response_times_are_followed_without_python_per_ticket(spark, data_dir, capsys):
     tickets = load_table(spark, f"{data_dir}/odd", "tickets")
     stream = spark.readStream.schema(tickets.schema).parquet(f"{data_dir}/odd/tickets.parquet")
