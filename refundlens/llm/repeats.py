@@ -2,8 +2,8 @@
 
 Seeds are runs of SEED words, thinned to the smallest hash in every WINDOW of them, so
 equal passages keep equal seeds.  A seed found in several documents is matched with its
-first document only: the number of matches stays that of the seeds, however common a
-passage is.  That document may hold only a piece of the passage, so where all seeds are
+first document, and with the other sources that the document's seeds lead to, however common
+a passage is.  The first document may hold only a piece of the passage, so where all seeds are
 shared, whole windows of LEAST_WORDS words are matched with their first document too.  For each pair of documents, matches in the same order form chains; a
 Fenwick tree finds the best chain end before each match, less a cost for the words
 between them.  Chains are then aligned word by word and split where the texts differ.
@@ -108,6 +108,31 @@ def chains(x: np.ndarray, y: np.ndarray):
 
     x and y are sorted by x, then y.  A link costs GAP_COST per word between two matches on either side.
     """
+    score, back = in_line(x, y) if (np.diff(x) > 0).all() and (np.diff(y) > 0).all() else best_links(x, y)
+    used = [False] * len(x)
+    for i in sorted(range(len(x)), key=lambda i: -score[i]):
+        chain = []
+        while i >= 0 and not used[i]:
+            used[i] = True
+            chain.append(i)
+            i = back[i]
+        if chain:
+            yield chain[::-1]
+
+
+def in_line(x: np.ndarray, y: np.ndarray):
+    """``best_links`` of matches that all follow one another: the best link is to the match just before."""
+    far = [GAP_COST * float(place) for place in (x + y).tolist()]
+    score, back = [float(SEED)], [-1]
+    for i in range(1, len(far)):
+        gain = score[-1] + far[i - 1] - far[i]
+        score.append(SEED + max(gain, 0.0))
+        back.append(i - 1 if gain > 0 else -1)
+    return score, back
+
+
+def best_links(x: np.ndarray, y: np.ndarray):
+    """For each match the score of the best chain that ends there, and the match before it in that chain (or -1)."""
     rank = np.searchsorted(np.unique(y), y) + 1
     tree = [(-1e18, -1)] * (int(rank.max()) + 1)
     score, back = [0.0] * len(x), [-1] * len(x)
@@ -130,15 +155,7 @@ def chains(x: np.ndarray, y: np.ndarray):
                 tree[k] = max(tree[k], entry)
                 k += k & -k
         at = end
-    used = [False] * len(x)
-    for i in sorted(range(len(x)), key=lambda i: -score[i]):
-        chain = []
-        while i >= 0 and not used[i]:
-            used[i] = True
-            chain.append(i)
-            i = back[i]
-        if chain:
-            yield chain[::-1]
+    return score, back
 
 
 def with_runs(pair: np.ndarray) -> np.ndarray:
@@ -150,6 +167,8 @@ def with_runs(pair: np.ndarray) -> np.ndarray:
     """
     pair = pair[np.lexsort((pair[:, 0], pair[:, 1]))]
     near = (np.diff(pair[:, 1]) == 0) & (np.diff(pair[:, 0]) <= SEED)
+    if not near.any():
+        return pair[np.lexsort((pair[:, 1], pair[:, 0]))]
     run = np.concatenate([[0], np.cumsum(~near)])
     start = pair[np.searchsorted(run, run), 0]
     more = np.stack([pair[:, 0], pair[:, 1] + pair[:, 0] - start], axis=1)
@@ -157,11 +176,17 @@ def with_runs(pair: np.ndarray) -> np.ndarray:
 
 
 def chained(frames):
-    """Chains that may reach LEAST_WORDS, from rows (doc_id, source_id, matches)."""
+    """Chains that may reach LEAST_WORDS, from rows (doc_id, source_id, matches).
+
+    A match is one number: the place in its upper half, the source place in its lower half.
+    """
     for frame in frames:
         rows = []
         for doc, source, matches in zip(frame["doc_id"], frame["source_id"], frame["matches"]):
-            pair = with_runs(np.array([(m["place"], m["source_place"]) for m in matches], np.int64))
+            matches = np.asarray(matches, np.int64)
+            if (matches.max() >> 32) - (matches.min() >> 32) + SEED + 2 * REACH < LEAST_WORDS:
+                continue
+            pair = with_runs(np.stack([matches >> 32, matches & 0xFFFFFFFF], axis=1))
             for chain in chains(pair[:, 0], pair[:, 1]):
                 x, y = pair[chain, 0], pair[chain, 1]
                 if x[-1] - x[0] + SEED + 2 * REACH >= LEAST_WORDS:
@@ -302,6 +327,22 @@ def whole_matches(texts: DataFrame, held: DataFrame) -> DataFrame:
             .selectExpr("doc_id", "source_id", "place + step AS place", "source_place + step AS source_place"))
 
 
+def later_matches(held: DataFrame) -> DataFrame:
+    """Matches (doc_id, source_id, place, source_place) of seeds that a document's sources hold too, but not first.
+
+    A document whose seeds lead to several sources may share an edited passage with one of
+    them, though pieces of it stand in still earlier documents.
+    """
+    seed = held.filter("doc_id <> source_id")
+    # Equal seeds have the same first place.
+    first_place = F.col("source_id").alias("first_id"), F.col("source_place").alias("first_place")
+    sources = seed.groupBy("doc_id").agg(F.collect_set("source_id").alias("sources")).filter("size(sources) > 1")
+    asked = (seed.join(sources, "doc_id")
+             .select("doc_id", "place", *first_place, F.explode(F.filter("sources", lambda s: s > F.col("source_id"))).alias("source_id")))
+    also = seed.filter("first").select(F.col("doc_id").alias("source_id"), *first_place, F.col("place").alias("source_place"))
+    return asked.join(also, ["source_id", "first_id", "first_place"]).select("doc_id", "source_id", "place", "source_place")
+
+
 def find_repeats(docs: DataFrame) -> DataFrame:
     """Passages of at least LEAST_WORDS words that an earlier document holds too.
 
@@ -317,9 +358,10 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     shared = (found.filter("first").groupBy("hash")
               .agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last"), F.min_by("place", "doc_id").alias("source_place"))
               .filter("source_id < last").drop("last"))
-    held = written(found.join(written(shared, "shared-seeds"), "hash").select("doc_id", "source_id", "place", "source_place"), "shared-places")
-    matches = held.filter("doc_id <> source_id").union(whole_matches(texts, held))
-    pairs = matches.groupBy("doc_id", "source_id").agg(F.collect_set(F.struct("place", "source_place")).alias("matches"))
+    held = written(found.join(written(shared, "shared-seeds"), "hash").select("doc_id", "source_id", "place", "source_place", "first"), "shared-places")
+    matches = (held.filter("doc_id <> source_id").select("doc_id", "source_id", "place", "source_place")
+               .union(later_matches(held)).union(whole_matches(texts, held)))
+    pairs = matches.groupBy("doc_id", "source_id").agg(F.collect_set(F.expr("shiftleft(bigint(place), 32) + source_place")).alias("matches"))
     chain = written(pairs.mapInPandas(chained, "doc_id long, source_id long, x array<long>, y array<long>, begin int, end int, "
                                                "source_begin int, source_end int"), "chains")
     in_source = chain.select(F.col("source_id").alias("doc_id"), F.col("source_begin").alias("begin"), F.col("source_end").alias("end"),

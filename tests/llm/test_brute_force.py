@@ -40,6 +40,15 @@ def test_every_repeat_of_fifty_words_is_covered(spark, seed):
         assert r.source_id < r.doc_id and r.words >= repeats.LEAST_WORDS and r.similarity >= repeats.ALIKE
 
 
+def test_an_edited_passage_is_found_though_pieces_of_it_stand_in_earlier_documents(spark):
+    rng = np.random.default_rng(5)
+    passage, other = list(rng.choice(WORDS, 80)), [list(rng.choice(WORDS, 30)) for _ in range(4)]
+    edited = passage[:40] + ["changed"] + passage[41:]
+    texts = [other[0] + passage[:30] + other[1], other[1] + passage[50:] + other[2], other[2] + passage + other[3], other[3][::-1] + edited + other[0][::-1]]
+    rows = [r for r in repeats.find_repeats(documents(spark, texts)).collect() if r.doc_id == 3]
+    assert [(r.source_id, r.words) for r in rows] == [(2, 80)]
+
+
 def test_leaks_equal_a_count_of_shared_windows(spark):
     rng = np.random.default_rng(3)
     items = [list(rng.choice(WORDS, n)) for n in (6, 12, 30, 57, 200)]
