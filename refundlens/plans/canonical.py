@@ -11,7 +11,7 @@ Steps, all lazy DataFrame transformations:
    skew split by adaptive execution) and the roster stint (per-agent arrays,
    broadcast after a size check).
 """
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from refundlens import config
@@ -20,7 +20,7 @@ from refundlens.functions import text as T
 from refundlens.operators.asof import latest_on_or_before
 from refundlens.operators.dedupe import keep_first, rank_with_group_facts
 from refundlens.operators.intervals import pick_stint, stint_arrays
-from refundlens.operators.sizing import join_dimension, namespaced, spread_key
+from refundlens.operators.sizing import fits, join_dimension, namespaced, spread_key
 
 
 def far_future():
@@ -100,7 +100,7 @@ def inferred_orders(probes: DataFrame, orders: DataFrame) -> DataFrame:
                                out_id="inferred_order_id", out_day="inferred_order_date")
 
 
-def resolve_orders(canon: DataFrame, orders: DataFrame, probe_rows: DataFrame = None) -> DataFrame:
+def resolve_orders(canon: DataFrame, orders: DataFrame, probe_rows: DataFrame = None, replacements: bool = False) -> DataFrame:
     """Attach the quoted order, or infer one for tickets without an order id.
 
     Adds ``order_join``, ``resolved_order_id``, the order's date, channel, qty,
@@ -109,6 +109,9 @@ def resolve_orders(canon: DataFrame, orders: DataFrame, probe_rows: DataFrame =
     ``probe_rows`` (default ``canon``) supplies the (customer, SKU, day) points to
     look up; passing the typed raw rows gives a superset of points with no
     de-duplication window, so the canonical rows are computed once.
+
+    With ``replacements``, ``order_replacement_ticket`` is added too: the lowest ticket id in
+    ``canon`` that recorded a replacement on the same order.
     """
     probes = (canon if probe_rows is None else probe_rows).where(F.col("order_id").isNull())
     found = (inferred_orders(probes, orders)
@@ -126,8 +129,13 @@ def resolve_orders(canon: DataFrame, orders: DataFrame, probe_rows: DataFrame =
     # Tickets with no order at all (null key) are spread by their own id rather than hashed together.
     lookup = _orders_for_lookup(orders).withColumn("_o_key", namespaced("_o_id", "o"))
     joined = (both.withColumn("_t_key", spread_key("resolved_order_id", "ticket_id", "o"))
-              .join(lookup, F.col("_t_key") == F.col("_o_key"), "left")
-              .drop("_t_key", "_o_key"))
+              .join(lookup, F.col("_t_key") == F.col("_o_key"), "left"))
+    if replacements:
+        # The rows already lie by order here, so this moves none of them.
+        replaced = F.when(F.col("replacement_issued") == "Y", F.col("ticket_id"))
+        joined = joined.withColumn("order_replacement_ticket", F.when(
+            F.col("resolved_order_id").isNotNull(), F.min(replaced).over(Window.partitionBy("_t_key"))))
+    joined = joined.drop("_t_key", "_o_key")
     matched = F.col("_o_id").isNotNull()
     quoted_hit = F.col("order_id").isNotNull() & matched
     return (joined
@@ -199,33 +207,28 @@ def attach_roster(df: DataFrame, agents: DataFrame, day: str = "created_date") -
 ENRICH_KEYS = ["ticket_id", "customer_id", "product_sku", "order_id", "agent_id", "created_date"]
 
 
-def enrich_narrow(canon: DataFrame, enrich) -> DataFrame:
-    """Run ``enrich`` (joins on keys) over a narrow projection and join the result back by ticket id.
-
-    The wide canonical rows (free text included) are hash-partitioned by
-    ``ticket_id`` after de-duplication and are not shuffled again; only the
-    narrow key rows travel through the order, customer and roster joins.
-    """
-    keys = canon.select(*ENRICH_KEYS)
-    added = enrich(keys).drop(*[k for k in ENRICH_KEYS if k != "ticket_id"])
-    return canon.join(added, "ticket_id", "inner")
-
-
 def build_canonical(tickets: DataFrame, orders: DataFrame, products: DataFrame,
                     customers: DataFrame, agents: DataFrame, ranked: DataFrame = None) -> DataFrame:
     """The full canonical ticket table: every source column plus the derived,
-    order, product, customer and roster attributes (``ranked``: an already ranked export)."""
+    order, product, customer and roster attributes (``ranked``: an already ranked export).
+
+    The wide canonical rows (free text included) are hash-partitioned by ``ticket_id`` after
+    de-duplication and are not shuffled again: only keys travel through the customer and order
+    joins, whose results are joined back by ticket id.  Order attributes come last, as they are the
+    widest.  Products and roster are broadcast to the wide rows, or joined to the keys if too large.
+    """
     ranked = ranked_tickets(tickets) if ranked is None else ranked
     canon = ranked.where("copy_rank = 1").drop("copy_rank", "winner_source", "copies")
-    probes = typed_tickets(tickets)
-
-    def enrich(keys: DataFrame) -> DataFrame:
-        out = resolve_orders(keys, orders, probes)
-        out = attach_products(out, products)
-        out = attach_customers(out, customers)
-        return attach_roster(out, agents)
-
-    return enrich_narrow(canon, enrich)
+    dimensions = [(attach, dim, fits(dim, config.BROADCAST_MAX_ROWS))
+                  for attach, dim in ((attach_products, products), (attach_roster, agents))]
+    added = canon.select(*ENRICH_KEYS, "replacement_issued")
+    for attach, dim, small in dimensions:
+        added = added if small else attach(added, dim)
+    added = resolve_orders(attach_customers(added, customers), orders, typed_tickets(tickets), replacements=True)
+    out = canon.join(added.drop(*[k for k in [*ENRICH_KEYS, "replacement_issued"] if k != "ticket_id"]), "ticket_id", "inner")
+    for attach, dim, small in dimensions:
+        out = attach(out, dim) if small else out
+    return out
 
 
 def with_text_flags(df: DataFrame, refunds_only: bool = True) -> DataFrame:

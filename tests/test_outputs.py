@@ -52,6 +52,16 @@ def test_both_tables_of_tickets_come_from_one_ranking(spark, sf001, tmp_path, mo
     assert len(calls) == 1 and kept.count() + dropped.count() == tables["tickets"].count()
 
 
+def test_only_keys_and_order_attributes_are_joined_apart_from_the_texts(spark, sf001, monkeypatch):
+    seen = {}
+    for name in ("attach_products", "attach_roster", "attach_customers"):
+        monkeypatch.setattr(C, name, lambda rows, dim, name=name, f=getattr(C, name): seen.setdefault(name, rows.columns) and f(rows, dim))
+    tables = load_tables(spark, sf001, audit.INPUTS)
+    C.build_canonical(*(tables[t] for t in ("tickets", "shop_orders", "products", "customers", "agents")))
+    assert "order_date" not in seen["attach_customers"]
+    assert all({"customer_message", "order_date"} <= set(seen[name]) for name in ("attach_products", "attach_roster"))
+
+
 def test_agent_totals_foot_to_the_monthly_figures(spark, sf001):
     totals = jobs.agent_totals(spark, sf001).agg(F.sum("refund_count"), F.sum("attended"), F.sum("refund_attended")).first()
     monthly = jobs.agent_monthly(spark, sf001).agg(F.sum("refund_count"), F.sum("resolved_ticket_count")).first()
