@@ -62,6 +62,16 @@ def test_only_keys_and_order_attributes_are_joined_apart_from_the_texts(spark, s
     assert all({"customer_message", "order_date"} <= set(seen[name]) for name in ("attach_products", "attach_roster"))
 
 
+def test_register_of_the_written_table_joins_no_refund_to_its_order(spark, sf001, tmp_path):
+    canon = audit.write_canonical(load_tables(spark, sf001, audit.INPUTS), str(tmp_path))
+    register = controls.exception_register(canon, rank=False)
+    assert "Join" not in register._jdf.queryExecution().optimizedPlan().toString()
+    joined = controls.exception_register(canon.drop("order_replacement_ticket"), rank=False)
+    assert register.columns == joined.columns and register.where("cross_ticket_partner IS NOT NULL").count() > 0
+    columns = ["ticket_id", "cross_ticket_partner", "exception_class", "evidence_source"]
+    assert set(register.select(*columns).collect()) == set(joined.select(*columns).collect())
+
+
 def test_agent_totals_foot_to_the_monthly_figures(spark, sf001):
     totals = jobs.agent_totals(spark, sf001).agg(F.sum("refund_count"), F.sum("attended"), F.sum("refund_attended")).first()
     monthly = jobs.agent_monthly(spark, sf001).agg(F.sum("refund_count"), F.sum("resolved_ticket_count")).first()
