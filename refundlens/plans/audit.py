@@ -25,7 +25,7 @@ INPUTS = ("tickets", "shop_orders", "products", "customers", "agents")
 
 
 def write_canonical(tables: dict, out_dir: str, classifier=C.with_text_flags) -> DataFrame:
-    """Build, write (partitioned by quarter) and re-read the canonical table and the dropped copies.
+    """Build, write (partitioned by quarter) and re-read the canonical table; write the dropped copies and all ranked amounts.
 
     ``classifier`` attaches the text columns (``DataFrame -> DataFrame``); the
     keyword rules are the default and any other classifier can be swapped in.
@@ -34,15 +34,16 @@ def write_canonical(tables: dict, out_dir: str, classifier=C.with_text_flags) ->
     Q.assert_unique_keys({"shop_orders": (tables["shop_orders"], "order_id"),
                           "products": (tables["products"], "sku"),
                           "customers": (tables["customers"], "customer_id")})
-    # Both tables come from one ranking, so the texts are shuffled once.
+    # All tables come from one ranking, so the texts are shuffled once.
     ranked = C.ranked_tickets(t).persist()
     try:
         canon = C.build_canonical(t, tables["shop_orders"], tables["products"], tables["customers"], tables["agents"], ranked)
         # Every task writes a file into every quarter: that costs less than to shuffle all texts once more.
-        (canon.transform(classifier).write.mode("overwrite").partitionBy("quarter")
+        (canon.transform(classifier).write.mode("overwrite").option("compression", "zstd").partitionBy("quarter")
          .parquet(f"{out_dir}/processed/canonical_tickets"))
         (C.dropped_copies(t, ranked).drop("copy_rank", "winner_source")
-         .write.mode("overwrite").parquet(f"{out_dir}/processed/dropped_copies"))
+         .write.mode("overwrite").option("compression", "zstd").parquet(f"{out_dir}/processed/dropped_copies"))
+        ranked.select(*R.RANKED_COLUMNS).write.mode("overwrite").option("compression", "zstd").parquet(f"{out_dir}/processed/ranked_amounts")
     finally:
         ranked.unpersist()
     return t.sparkSession.read.parquet(f"{out_dir}/processed/canonical_tickets")
@@ -51,16 +52,17 @@ def write_canonical(tables: dict, out_dir: str, classifier=C.with_text_flags) ->
 def write_exports(canon: DataFrame, tickets: DataFrame, out_dir: str, labels: DataFrame = None) -> dict:
     """Write three private tables with names and texts, and eight public ones without; returns their paths.
 
-    ``canon`` is the written canonical table.  The exception register is computed once:
+    ``canon`` is the canonical table that ``write_canonical`` wrote to ``out_dir``.  The exception register is computed once:
     the public register and all costs derive from the written private one.  With
     ``labels``, the public review summary is written too.  A public table with a name
     or free-text column is an error.
     """
     spark, paths = canon.sparkSession, {}
+    ranked = spark.read.parquet(f"{out_dir}/processed/ranked_amounts")
 
     def write(scope, name, df):
         paths[scope, name] = f"{out_dir}/{scope}/{name}"
-        df.write.mode("overwrite").parquet(paths[scope, name])
+        df.write.mode("overwrite").option("compression", "zstd").parquet(paths[scope, name])
         return spark.read.parquet(paths[scope, name])
 
     register = write("private", "exception_register_with_text", X.exception_register(canon))
@@ -70,10 +72,10 @@ def write_exports(canon: DataFrame, tickets: DataFrame, out_dir: str, labels: Da
         "agent_monthly": RP.agent_monthly(canon),
         "agent_peer_zscore": RP.agent_peer_zscore(canon),
         "reason_summary": RP.reason_summary(canon),
-        "reconciliation_ledger": PV.anonymise_ledger(R.reconciliation_ledger(tickets)),
+        "reconciliation_ledger": PV.anonymise_ledger(R.reconciliation_ledger(tickets, ranked)),
         "exception_register": PV.public_columns(register),
         "target_sensitivity": X.target_sensitivity(X.business_figures(canon, register)),
-        "bridge_with_total": R.bridge_with_total(tickets),
+        "bridge_with_total": R.bridge_with_total(tickets, ranked),
         "cap_review_table": X.cap_review_table(canon.where("has_refund")),
     }
     if labels is not None:

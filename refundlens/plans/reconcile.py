@@ -58,9 +58,10 @@ def quarterly_bridge(tickets: DataFrame, ranked: DataFrame = None) -> DataFrame:
         "scaling_value", "canonical_refund_rows", "canonical_value")
 
 
-def bridge_with_total(tickets: DataFrame) -> DataFrame:
-    """The quarterly bridge with a TOTAL row (a rollup) and a check column that is zero."""
-    agg = (_ranked_amounts(tickets).rollup("quarter").agg(*_bridge_measures(), F.grouping("quarter").alias("_g"))
+def bridge_with_total(tickets: DataFrame, ranked: DataFrame = None) -> DataFrame:
+    """The quarterly bridge with a TOTAL row (a rollup) and a check column that is zero (``ranked``: as in ``quarterly_bridge``)."""
+    ranked = _ranked_amounts(tickets) if ranked is None else ranked
+    agg = (ranked.rollup("quarter").agg(*_bridge_measures(), F.grouping("quarter").alias("_g"))
            .withColumn("quarter", F.when(F.col("_g") == 1, F.lit("TOTAL")).otherwise(F.col("quarter"))))
     b = _bridge_columns(agg)
     check = (F.col("raw_value") + F.col("duplicates_value") + F.col("scaling_value") - F.col("canonical_value"))
@@ -149,20 +150,25 @@ LEDGER_NOTES = {
 }
 
 
-def reconciliation_ledger(tickets: DataFrame) -> DataFrame:
+# What the ledger groups refunds by, and all that the bridges and the ledger need of a ranked export.
+LEDGER_KEYS = ["source_system", "month", "quarter", "refund_reason_code", "agent_id"]
+RANKED_COLUMNS = [*LEDGER_KEYS, "amount_raw", "amount_norm", "copy_rank"]
+
+
+def reconciliation_ledger(tickets: DataFrame, ranked: DataFrame = None) -> DataFrame:
     """Long ledger: waterfall (A), quarterly bridge (B) and canonical breakdowns (C-G).
 
     The export is ranked and summed once, for every grouping together; the sums are
-    written, and all sections are read from them.
+    written, and all sections are read from them (``ranked``: as in ``quarterly_bridge``).
     """
-    keys = ["source_system", "month", "quarter", "refund_reason_code", "agent_id"]
+    ranked = _ranked_amounts(tickets) if ranked is None else ranked
     groups = written(
-        _ranked_amounts(tickets).groupingSets([[k] for k in keys], *keys)
+        ranked.groupingSets([[k] for k in LEDGER_KEYS], *LEDGER_KEYS)
         .agg(*_bridge_measures(), F.count(F.when(F.col("copy_rank") == 1, 1)).alias("kept_rows"), F.grouping_id().alias("_gid")),
         "ledger-sums")
     # grouping_id bits, most significant first: source, month, quarter, reason, agent.
     source, month, quarter, reason, agent = (F.col("_gid") == gid for gid in (15, 23, 27, 29, 30))
-    measures = [c for c in groups.columns if c not in [*keys, "kept_rows", "_gid"]]
+    measures = [c for c in groups.columns if c not in [*LEDGER_KEYS, "kept_rows", "_gid"]]
     whole = groups.where(quarter).agg(*[F.sum(m).alias(m) for m in measures]).fillna(0)
     a = (_waterfall_steps(_bridge_columns(whole))
          .select(F.lit("A_total_bridge").alias("section"), F.lit("all").alias("period"), "item", "refund_count", "refund_value"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from refundlens import audit_jobs, jobs
 from refundlens.plans import audit
 from refundlens.plans import canonical as C
-from refundlens.plans import controls, privacy, review
+from refundlens.plans import controls, privacy, reconcile, review
 from refundlens.sources.tables import load_table, load_tables
 
 
@@ -72,6 +72,15 @@ def test_register_of_the_written_table_joins_no_refund_to_its_order(spark, sf001
     assert set(register.select(*columns).collect()) == set(joined.select(*columns).collect())
 
 
+def test_exports_do_not_rank_the_tickets_again(spark, sf001, tmp_path, monkeypatch):
+    tables = load_tables(spark, sf001, audit.INPUTS)
+    bridge = set(jobs.bridge_with_total(spark, sf001).collect())
+    canon = audit.write_canonical(tables, str(tmp_path))
+    monkeypatch.setattr(reconcile, "_ranked_amounts", None)
+    paths = audit.write_exports(canon, tables["tickets"], str(tmp_path))
+    assert set(spark.read.parquet(paths["public", "bridge_with_total"]).collect()) == bridge
+
+
 def test_agent_totals_foot_to_the_monthly_figures(spark, sf001):
     totals = jobs.agent_totals(spark, sf001).agg(F.sum("refund_count"), F.sum("attended"), F.sum("refund_attended")).first()
     monthly = jobs.agent_monthly(spark, sf001).agg(F.sum("refund_count"), F.sum("resolved_ticket_count")).first()
