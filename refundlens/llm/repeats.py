@@ -68,8 +68,9 @@ def seeds(frames):
             extra, at_run = run_seeds(found.hash, found.text)
             value, start = np.concatenate([value[pick], extra]), np.concatenate([start[pick], at_run])
             text = found.text[start]
-            first = np.zeros(len(value), bool)
-            first[np.unique(np.stack([text.astype(np.uint64), value]), axis=1, return_index=True)[1]] = True
+            order = np.lexsort((value, text))
+            first = np.ones(len(value), bool)
+            first[order[1:]] = (np.diff(value[order]) != 0) | (np.diff(text[order]) != 0)
             yield pd.DataFrame({"hash": signed(value), "doc_id": frame["doc_id"].to_numpy()[at + text],
                                 "place": (start - begin[text]).astype(np.int32), "first": first})
 
@@ -95,7 +96,7 @@ def whole_windows(frames):
                 start, low, high = (v[low <= high] for v in (start, low, high))
                 full = (place[low] - start < WINDOW) & (start + last_seed - place[high] < WINDOW) & (apart[low] == apart[high])
                 start, low, high = start[full], low[full], high[full]
-                value = wide_windows(found.hash, edge[k] + start, LEAST_WORDS)
+                value = wide_windows(found.hash[edge[k]:edge[k + 1]], start, LEAST_WORDS)
                 first = np.zeros(len(value), bool)
                 first[np.unique(value, return_index=True)[1]] = True
                 parts.append((signed(value), np.full(len(value), frame["doc_id"].iloc[at + k]), start.astype(np.int32), first, source[low],
@@ -108,9 +109,15 @@ def chains(x: np.ndarray, y: np.ndarray):
 
     x and y are sorted by x, then y.  A link costs GAP_COST per word between two matches on either side.
     """
-    score, back = in_line(x, y) if (np.diff(x) > 0).all() and (np.diff(y) > 0).all() else best_links(x, y)
+    step, source_step = np.diff(x), np.diff(y)
+    in_order = (step > 0).all() and (source_step > 0).all()
+    if in_order and ((step + source_step + 1) * GAP_COST < SEED).all():
+        # Every link costs less than the next match gains.
+        yield list(range(len(x)))
+        return
+    score, back = in_line(x, y) if in_order else best_links(x, y)
     used = [False] * len(x)
-    for i in sorted(range(len(x)), key=lambda i: -score[i]):
+    for i in np.argsort(-np.array(score), kind="stable").tolist():
         chain = []
         while i >= 0 and not used[i]:
             used[i] = True
@@ -133,26 +140,29 @@ def in_line(x: np.ndarray, y: np.ndarray):
 
 def best_links(x: np.ndarray, y: np.ndarray):
     """For each match the score of the best chain that ends there, and the match before it in that chain (or -1)."""
-    rank = np.searchsorted(np.unique(y), y) + 1
-    tree = [(-1e18, -1)] * (int(rank.max()) + 1)
+    rank = (np.searchsorted(np.unique(y), y) + 1).tolist()
+    far = [GAP_COST * float(place) for place in (x + y).tolist()]
+    x = x.tolist()
+    tree = [(-1e18, -1)] * (max(rank) + 1)
     score, back = [0.0] * len(x), [-1] * len(x)
     at = 0
     while at < len(x):
         end = at
         while end < len(x) and x[end] == x[at]:
-            far, k = GAP_COST * float(x[end] + y[end]), int(rank[end]) - 1
-            best = (-1e18, -1)
+            k, best = rank[end] - 1, tree[0]
             while k > 0:
-                best = max(best, tree[k])
+                if tree[k] > best:
+                    best = tree[k]
                 k &= k - 1
-            gain = best[0] - far
+            gain = best[0] - far[end]
             score[end] = SEED + max(gain, 0.0)
             back[end] = best[1] if gain > 0 else -1
             end += 1
         for i in range(at, end):
-            entry, k = (score[i] + GAP_COST * float(x[i] + y[i]), i), int(rank[i])
+            entry, k = (score[i] + far[i], i), rank[i]
             while k < len(tree):
-                tree[k] = max(tree[k], entry)
+                if entry > tree[k]:
+                    tree[k] = entry
                 k += k & -k
         at = end
     return score, back
@@ -187,9 +197,10 @@ def chained(frames):
             if (matches.max() >> 32) - (matches.min() >> 32) + SEED + 2 * REACH < LEAST_WORDS:
                 continue
             pair = with_runs(np.stack([matches >> 32, matches & 0xFFFFFFFF], axis=1))
+            place = pair[:, 0].tolist()
             for chain in chains(pair[:, 0], pair[:, 1]):
-                x, y = pair[chain, 0], pair[chain, 1]
-                if x[-1] - x[0] + SEED + 2 * REACH >= LEAST_WORDS:
+                if place[chain[-1]] - place[chain[0]] + SEED + 2 * REACH >= LEAST_WORDS:
+                    x, y = pair[chain, 0], pair[chain, 1]
                     rows.append((doc, source, x, y, max(int(x[0]) - REACH, 0), int(x[-1]) + SEED + REACH,
                                  max(int(y[0]) - REACH, 0), int(y[-1]) + SEED + REACH))
         yield pd.DataFrame(rows, columns=["doc_id", "source_id", "x", "y", "begin", "end", "source_begin", "source_end"])
@@ -206,13 +217,15 @@ def slices(frames):
         rows = []
         for at, texts in batches_of(frame["text"].tolist()):
             found = words(texts)
-            edge = np.searchsorted(found.text, np.arange(len(texts) + 1))
-            for k in range(len(texts)):
-                for r in frame["ranges"].iloc[at + k]:
+            edge = np.searchsorted(found.text, np.arange(len(texts) + 1)).tolist()
+            short = found.hash.astype(np.uint32)
+            places = np.stack([np.diff(found.start, prepend=0), found.end - found.start]).astype(np.int32)
+            for k, (doc, ranges) in enumerate(zip(frame["doc_id"].iloc[at:at + len(texts)], frame["ranges"].iloc[at:at + len(texts)])):
+                for r in ranges:
                     part = slice(edge[k] + r["begin"], min(edge[k] + r["end"], edge[k + 1]))
-                    places = np.stack([np.diff(found.start[part], prepend=0), found.end[part] - found.start[part]])
-                    rows.append((frame["doc_id"].iloc[at + k], *[r[c] for c in RANGE],
-                                 packed(found.hash[part].astype(np.uint32)), packed(places.astype(np.int32))))
+                    own = places[:, part].copy()
+                    own[0, :1] = found.start[part][:1]
+                    rows.append((doc, *[r[c] for c in RANGE], packed(short[part]), packed(own)))
         yield pd.DataFrame(rows, columns=["doc_id", *RANGE, "words", "places"])
 
 
@@ -228,21 +241,30 @@ def word_places(stored: bytes) -> np.ndarray:
 
 
 def in_common(a: np.ndarray, b: np.ndarray) -> int:
-    """Length of the longest common subsequence."""
-    if len(a) == len(b) and (a == b).all():
-        return len(a)
-    row = np.zeros(len(b) + 1, np.int64)
-    for word in a:
-        new = np.maximum(row[1:], np.where(b == word, row[:-1] + 1, 0))
-        row[1:] = np.maximum.accumulate(new)
-    return int(row[-1])
+    """Length of the longest common subsequence.
+
+    One long integer stands for a row of the usual table: a bit is 0 where the length grows.
+    """
+    if not len(a) or not len(b):
+        return 0
+    spots, every = {}, (1 << len(b)) - 1
+    for i, word in enumerate(b.tolist()):
+        spots[word] = spots.get(word, 0) | 1 << i
+    row = every
+    for word in a.tolist():
+        equal = row & spots.get(word, 0)
+        row = (row + equal | row - equal) & every
+    return len(b) - row.bit_count()
 
 
 def equal_run(a: np.ndarray, b: np.ndarray) -> int:
     """How many words agree from the start."""
     n = min(len(a), len(b))
-    differ = np.flatnonzero(a[:n] != b[:n])
-    return int(differ[0]) if len(differ) else n
+    if not n or a[0] != b[0]:
+        return 0
+    differ = a[:n] != b[:n]
+    first = int(differ.argmax())
+    return first if differ[first] else n
 
 
 def equal_runs(a: np.ndarray, b: np.ndarray, x, y) -> np.ndarray:
@@ -297,8 +319,11 @@ def aligned(frames):
         rows = []
         for r in frame.itertuples(index=False):
             a, b = word_hashes(r.words), word_hashes(r.source_words)
+            parts = list(alike_parts(a, b, np.asarray(r.x) - r.begin, np.asarray(r.y) - r.source_begin))
+            if not parts:
+                continue
             at, source_at = word_places(r.places), word_places(r.source_places)
-            for i, end, j, source_end, alike in alike_parts(a, b, np.asarray(r.x) - r.begin, np.asarray(r.y) - r.source_begin):
+            for i, end, j, source_end, alike in parts:
                 rows.append((r.doc_id, at[0, i], at[1, end - 1], r.source_id, source_at[0, j], source_at[1, source_end - 1], end - i, alike))
         yield pd.DataFrame(rows, columns=["doc_id", "start", "end", "source_id", "source_start", "source_end", "words", "similarity"])
 

@@ -1,5 +1,6 @@
 """Corpus operators on random rows made up for the tests, compared with plain Python that tries everything."""
 import numpy as np
+import pandas as pd
 import pytest
 
 from refundlens.llm import decontaminate, fixity, repeats
@@ -79,3 +80,27 @@ def test_audit_equals_a_comparison_of_all_records(spark):
     want = {(*key, len(one[key]) if key in one else None, len(two[key]) if key in two else None)
             for key in one.keys() | two.keys() if one.get(key) != two.get(key)}
     assert {tuple(r)[:4] for r in fixity.audit_replicas(*sides).collect()} == want
+
+
+def test_whole_windows_read_each_text_once(monkeypatch):
+    read, hashes = [], repeats.wide_windows
+    monkeypatch.setattr(repeats, "wide_windows", lambda words, *rest: read.append(len(words)) or hashes(words, *rest))
+    text = " ".join(f"word{i}" for i in range(80))
+    place = list(range(0, 73, 6))
+    frame = pd.DataFrame({"doc_id": range(20), "text": [text] * 20, "place": [place] * 20,
+                          "source_id": [[0] * len(place)] * 20, "source_place": [place] * 20})
+    found = pd.concat(repeats.whole_windows([frame]))
+    assert sum(read) == 20 * 80 and len(found) == 20 * 31 and found["hash"].nunique() == 31
+
+
+def test_words_in_common_against_the_usual_table():
+    rng = np.random.default_rng(3)
+    for _ in range(200):
+        a, b = (rng.integers(0, 6, rng.integers(0, 90)).astype(np.uint32) for _ in range(2))
+        row = [0] * (len(b) + 1)
+        for word in a:
+            new = [0]
+            for j, other in enumerate(b):
+                new.append(row[j] + 1 if word == other else max(row[j + 1], new[-1]))
+            row = new
+        assert repeats.in_common(a, b) == row[-1]
