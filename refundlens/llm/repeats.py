@@ -64,7 +64,9 @@ def seeds(frames):
             if len(value) < WINDOW:
                 continue
             view = np.lib.stride_tricks.sliding_window_view(value, WINDOW)
-            pick = np.unique((np.arange(len(view)) + view.argmin(axis=1))[text[:len(view)] == text[WINDOW - 1:]])
+            pick = (np.arange(len(view)) + view.argmin(axis=1))[text[:len(view)] == text[WINDOW - 1:]]
+            # The smallest hash never moves back from one window to the next.
+            pick = pick[np.diff(pick, prepend=-1) != 0]
             extra, at_run = run_seeds(found.hash, found.text)
             value, start = np.concatenate([value[pick], extra]), np.concatenate([start[pick], at_run])
             text = found.text[start]
@@ -274,7 +276,7 @@ def equal_runs(a: np.ndarray, b: np.ndarray, x, y) -> np.ndarray:
     x, y = x[sound], y[sound]
     sound = (a[x[:, None] + seeds_at] == b[y[:, None] + seeds_at]).all(axis=1)
     runs, i, j = [], 0, 0
-    for p, q in zip(x[sound], y[sound]):
+    for p, q in zip(x[sound].tolist(), y[sound].tolist()):
         taken = max(i - p, j - q, 0)
         if taken < SEED:
             p, q = p + taken, q + taken

@@ -16,7 +16,8 @@ _U = np.uint64
 
 
 WORD, SYMBOL, SPACE = 1, 2, 0
-_STOPS = np.array([ord(c) for c in ".!?:\n"], np.uint32)
+_STOPS = np.zeros(0x110000, bool)
+_STOPS[[ord(c) for c in ".!?:\n"]] = True
 
 
 class Words(NamedTuple):
@@ -103,7 +104,7 @@ def _words_of(batch, symbols: bool) -> Words:
     which = np.searchsorted(begins, start, "right") - 1
     shift = np.array([offset for _, offset, _ in batch])[which] - begins[which]
     capital = chars != lower[chars]
-    stops = np.concatenate([[0], np.cumsum(np.isin(chars, _STOPS), dtype=np.int32)])
+    stops = np.concatenate([[0], np.cumsum(_STOPS[chars], dtype=np.int32)])
     opens = stops[start] > stops[np.concatenate([start[:0], [0], end[:-1]])[:len(start)]]
     opens[:1] |= start[:1] + shift[:1] == 0
     second = np.minimum(start + 1, end - 1)
